@@ -1,0 +1,81 @@
+"""Supervised binning that tries cuts at quantiles only, for features with very many distinct values.
+
+The shuffle is then a few thousand cells per feature instead of every value. Counts within the
+returned cuts are still exact.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from segscore.functions.constants import constant
+from segscore.functions.features import feature_value
+from segscore.functions.metrics import ratio
+from segscore.operators.binning import BinLimits, bin_table, find_edges
+from segscore.operators.histogram import rank_values, value_counts
+from segscore.operators.ordered import running_totals
+from segscore.session import materialize
+
+N_QUANTILES = 4096
+# The grid is too coarse for a bin that spans fewer of its cells than this.
+MIN_CELLS_PER_BIN = 20
+# Below this chi-square, chance clusters between grid points are a noticeable part of the gain.
+MIN_CHI_SQUARE = 300
+
+
+def approximate_bins(
+    rows: DataFrame, features: Sequence[str], label: str, limits: BinLimits = BinLimits()
+) -> DataFrame:
+    """A ``bin_table`` for the numeric ``features``; one that no cut improves keeps a single bin.
+
+    A feature whose bins turn out too weak or too narrow to trust the grid is searched exactly.
+    """
+    amounts = {"rows": F.col("n_rows"), "positives": F.col("n_positive")}
+    cells = running_totals(_cell_counts(rows, features, label), ["feature"], ["number"], amounts, ["lowest"])
+    ranked = cells.withColumnRenamed("next_lowest", "next_number")
+    bins = materialize(bin_table(find_edges(ranked, limits=limits, median_fallback=False)))
+    doubtful = _doubtful_features(bins)
+    if not doubtful:
+        return bins
+    all_values = rank_values(value_counts(rows, doubtful, label).where(F.col("number").isNotNull()))
+    exact_bins = bin_table(find_edges(all_values, limits=limits, median_fallback=False))
+    return bins.where(~F.col("feature").isin(doubtful)).unionByName(exact_bins)
+
+
+def _cell_counts(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Counts at and between neighbouring quantiles; ``lowest`` and ``number`` are a cell's extremes."""
+    numbers = [feature_value(rows.schema[name]).cast("double") for name in features]
+    shares = constant([step / N_QUANTILES for step in range(1, N_QUANTILES)], "array<double>")
+    quantiles = rows.agg(*[F.percentile_approx(number, shares) for number in numbers]).first()
+    grids = [sorted(set(values or [])) for values in quantiles]
+
+    number, cell = F.col("number"), F.col("cell")
+    grid = F.get(constant(grids, "array<array<double>>"), F.col("feature_no"))
+    values = rows.select(label, F.posexplode(F.array(*numbers)).alias("feature_no", "number"))
+    located = values.where(number.isNotNull()).withColumn("cell", F.lit(0))
+    # A binary search for the number of quantiles below the value, one bit per projection.
+    for bit in reversed(range(max(map(len, grids)).bit_length())):
+        further = cell + 2**bit
+        located = located.withColumn("cell", F.when(F.get(grid, further - 1) < number, further).otherwise(cell))
+    # A value equal to a quantile gets a cell of its own, so a heap can be cut off on either side.
+    return (
+        located.groupBy("feature_no", "cell", F.get(grid, cell) == number)
+        .agg(
+            F.min(number).alias("lowest"),
+            F.max(number).alias("number"),
+            F.count("*").alias("n_rows"),
+            F.sum(label).alias("n_positive"),
+        )
+        .withColumn("feature", F.get(constant(features, "array<string>"), F.col("feature_no")))
+        .select("feature", "lowest", "number", "n_rows", "n_positive")
+    )
+
+
+def _doubtful_features(bins: DataFrame) -> list[str]:
+    n_rows, positives = F.col("n_rows"), F.col("n_positive").cast("double")
+    rate = F.sum(positives) / F.sum(n_rows)
+    chi_square = ratio(F.sum(positives * positives / n_rows) - F.sum(positives) * rate, rate * (1 - rate))
+    is_narrow = F.min(n_rows) / F.sum(n_rows) < MIN_CELLS_PER_BIN / N_QUANTILES
+    verdicts = bins.groupBy("feature").agg(((chi_square < MIN_CHI_SQUARE) | is_narrow).alias("is_doubtful"))
+    return [row.feature for row in verdicts.where("is_doubtful").collect()]
