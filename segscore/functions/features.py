@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
+from segscore.functions.constants import constant
+
 # A numeric feature with fewer distinct values than this is treated as categorical.
 MIN_CONTINUOUS_VALUES = 10
 # A bin's variable is <feature>_Bin_<number>; a category's is <feature>_<value>.
@@ -53,6 +55,14 @@ def bin_index(value: Column, cuts: Iterable[Column | float]) -> Column:
     return sum(((value > cut).cast("int") for cut in cuts), F.when(value.isNotNull(), 0))
 
 
+def one_hot(text: Column, categories: Sequence[str]) -> Column:
+    """An array with 1.0 at the place of ``text`` among ``categories`` and 0.0 everywhere else."""
+    width = len(categories)
+    place = F.coalesce(F.array_position(constant(categories, "array<string>"), text).cast("int"), F.lit(0))
+    # A window that slides over a single one, so the generated code does not grow with the categories.
+    return F.slice(constant([0] * width + [1] + [0] * width, "array<double>"), width + 2 - place, width)
+
+
 def feature_of(variable_name: Column, features: Sequence[str]) -> Column:
     """The feature that a variable was made from, however many underscores either holds."""
     longest_first = sorted(features, key=len, reverse=True)

@@ -5,7 +5,7 @@ every distinct value, the worth of a cut there is plain arithmetic, so each step
 over all groups and features together. Nothing is collected and no feature is held by one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,12 +51,13 @@ def find_edges(
         (median_here() if median_fallback else no_cut).alias("median"),
     )
     ends = F.array(_edge(F.lit(0), F.lit(0), no_cut), _edge("rows_total", "positives_total", no_cut))
-    found = _add_best_cut(values.withColumn("edges", ends), keys, limits)
+    add_best_cut = _search_step(keys, limits)
+    found = add_best_cut(values.withColumn("edges", ends))
     for _ in range(limits.max_bins - 2):
         # A feature's edges travel to each block that holds some of its values, so no join key is hot.
         blocks = F.explode(F.sequence("first_block", "last_block")).alias("block")
         edges_per_block = found.select(*keys, "edges", blocks).hint("shuffle_hash")
-        found = _add_best_cut(join_null_safe(values, edges_per_block, [*keys, "block"]), keys, limits)
+        found = add_best_cut(join_null_safe(values, edges_per_block, [*keys, "block"]))
 
     from_median = (F.size("edges") == 2) & F.col("median_edge").isNotNull()
     edges = F.when(from_median, F.array_insert("edges", 2, F.col("median_edge"))).otherwise(F.col("edges"))
@@ -67,11 +68,11 @@ def _edge(rows: Column | str, positives: Column | str, cut: Column | str) -> Col
     return F.struct(rows, positives, cut).cast("struct<rows: bigint, positives: bigint, cut: double>")
 
 
-def _add_best_cut(values: DataFrame, keys: Sequence[str], limits: BinLimits) -> DataFrame:
-    """Try a cut after every value, within the bin that its ``edges`` put it in, and keep the best."""
+def _search_step(keys: Sequence[str], limits: BinLimits) -> Callable[[DataFrame], DataFrame]:
+    """The step that tries a cut after every value, within the bin it is in, and adds the best to ``edges``."""
     rows, positives = F.col("rows_upto"), F.col("positives_upto")
     inner_edges = [F.get("edges", edge_no)["rows"] for edge_no in range(1, limits.max_bins - 1)]
-    placed = values.withColumn("bin_no", bin_index(rows, [F.coalesce(edge, rows) for edge in inner_edges]))
+    bin_no = bin_index(rows, [F.coalesce(edge, rows) for edge in inner_edges])
     lower, upper = F.get("edges", F.col("bin_no")), F.get("edges", F.col("bin_no") + 1)
     sides = {
         "n_left": rows - lower["rows"],
@@ -79,18 +80,24 @@ def _add_best_cut(values: DataFrame, keys: Sequence[str], limits: BinLimits) ->
         "n_right": upper["rows"] - rows,
         "positive_right": upper["positives"] - positives,
     }
-    tried = placed.withColumns(sides).withColumn("gain", impurity_drop(*map(F.col, sides)))
+    gain = impurity_drop(*map(F.col, sides))
     has_room = F.least("n_left", "n_right") >= limits.min_bin_rows
     merit = F.when(has_room & (F.col("gain") > 0) & F.col("cut").isNotNull(), F.struct("gain", -rows))
-    best = tried.groupBy(*keys).agg(
+    findings = [
         F.first("edges").alias("edges"),
         F.max_by(_edge(rows, positives, "cut"), merit).alias("best"),
         F.max_by(_edge(rows, positives, "median"), "median").alias("median_edge"),
         F.min("block").alias("first_block"),
         F.max("block").alias("last_block"),
-    )
+    ]
     extended = F.sort_array(F.array_append("edges", F.col("best")))
-    return best.withColumn("edges", F.when(F.col("best").isNull(), F.col("edges")).otherwise(extended))
+    edges = F.when(F.col("best").isNull(), F.col("edges")).otherwise(extended)
+
+    def step(values: DataFrame) -> DataFrame:
+        tried = values.withColumn("bin_no", bin_no).withColumns(sides).withColumn("gain", gain)
+        return tried.groupBy(*keys).agg(*findings).withColumn("edges", edges)
+
+    return step
 
 
 def cut_point_table(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

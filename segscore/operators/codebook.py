@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from segscore.functions.constants import computed_once, constant, lookup
+from segscore.functions.constants import compiled_apart, computed_once, lookup, pick
 from segscore.functions.features import BIN_PREFIX, bin_index, category_text, feature_value
 from segscore.sources.tables import collect_bounded, local_table, require_columns
 
@@ -64,15 +64,18 @@ class Codebook:
     def per_group(self, values: Mapping[Group, object], data_type: str) -> Column:
         """The entry of ``values`` that belongs to a row's group."""
         in_order = [values[group] for group in self.variables]
-        return F.get(constant(in_order, f"array<{data_type}>"), self.group_no())
+        return pick(in_order, data_type, self.group_no())
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``hot_positions``, ascending. A projection, so no row depends on another."""
         require_columns(rows, self.features)
-        positions = F.array(*[self._position(rows.schema[name]) for name in self.features])
-        hot = F.sort_array(F.array_remove(positions, _NO_VARIABLE))
-        numbered = rows.withColumn("_group_no", self.group_no())
-        return numbered.withColumn("hot_positions", computed_once(hot)).drop("_group_no")
+        positions = F.array(*[compiled_apart(self._position(rows.schema[name])) for name in self.features])
+        return (
+            rows.withColumn("_group_no", self.group_no())
+            .withColumn("_hot", F.sort_array(F.array_remove(positions, _NO_VARIABLE)))
+            .withColumn("hot_positions", computed_once(F.col("_hot")))
+            .drop("_group_no", "_hot")
+        )
 
     def _position(self, field: StructField) -> Column:
         """The position of the one variable that a feature sets."""
@@ -93,9 +96,9 @@ class Codebook:
                 [points[cut_no] if cut_no < len(points) else math.inf for points in cuts]
                 for cut_no in range(max(map(len, cuts)))
             ]
-            own_cuts = [F.get(constant(points, "array<double>"), group_no) for points in nth_cuts]
+            own_cuts = [pick(points, "double", group_no) for points in nth_cuts]
             bin_no = bin_index(feature_value(field).try_cast("double"), own_cuts)
-            choices.append(F.get(F.get(constant(bins, "array<array<int>>"), group_no), bin_no))
+            choices.append(F.get(pick(bins, "array<int>", group_no), bin_no))
         if any(categories):
             choices.append(lookup(categories, group_no, category_text(field)))
         return F.coalesce(*choices, F.lit(_NO_VARIABLE))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segscore.functions.constants import constant
+from segscore.functions.constants import pick
 from segscore.functions.features import MIN_CONTINUOUS_VALUES, feature_value, number_text, value_type
 from segscore.operators.ordered import running_totals
 
@@ -38,7 +38,7 @@ def value_counts(
     )
     return counts.select(
         *by,
-        F.get(constant(features, "array<string>"), F.col("_feature_no")).alias("feature"),
+        pick(features, "string", F.col("_feature_no")).alias("feature"),
         F.coalesce("_double", F.col("_bigint").cast("double")).alias("number"),
         F.coalesce("_string", F.col("_bigint").cast("string"), number_text(F.col("_double"))).alias(
             "category"

@@ -15,6 +15,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segscore.functions.constants import compiled_apart
 from segscore.operators import codebook as codebooks
 from segscore.operators import newton
 from segscore.operators.codebook import Codebook, Group
@@ -52,7 +53,7 @@ class Regressions:
     def score(self, encoded: DataFrame, name: str = "lr_proba") -> DataFrame:
         """Add the probability of label 1 to encoded rows or patterns."""
         terms = [
-            F.coalesce(F.get("_weights", F.get("hot_positions", index)), F.lit(0.0))
+            compiled_apart(F.coalesce(F.get("_weights", F.get("hot_positions", index)), F.lit(0.0)))
             for index in range(len(self.codebook.features))
         ]
         log_odds = sum(terms, F.element_at("_weights", -1))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segscore.functions.constants import constant
+from segscore.functions.constants import pick
 
 # Bounds what a task holds and what a pass returns. Groups that do not fit wait for a later pass.
 MAX_CELLS_PER_PASS = 8_000_000
@@ -85,9 +85,9 @@ def minimise(patterns: DataFrame, starts: Mapping[int, np.ndarray]) -> dict[int,
 def _sum_derivatives(patterns: DataFrame, searches: Sequence[_Search]) -> list[np.ndarray]:
     """One pass over the patterns; the cells of each search at its present weights."""
     places = {search.group_no: place for place, search in enumerate(searches)}
-    place_of_group = constant([places.get(group_no) for group_no in range(max(places) + 1)], "array<int>")
+    place_of_group = [places.get(group_no) for group_no in range(max(places) + 1)]
     totals = (
-        patterns.withColumn("place", F.get(place_of_group, F.col("group_no")))
+        patterns.withColumn("place", pick(place_of_group, "int", F.col("group_no")))
         .where(F.col("place").isNotNull())
         .select("place", "hot_positions", "n_rows", "n_positive")
         .mapInArrow(_partial_sums(searches), "cell bigint, amount double")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segscore.functions.constants import constant
+from segscore.functions.constants import constant, pick
 from segscore.functions.features import feature_value
 from segscore.functions.metrics import ratio
 from segscore.operators.binning import BinLimits, bin_table, find_edges
@@ -51,7 +51,7 @@ def _cell_counts(rows: DataFrame, features: Sequence[str], label: str) -> DataFr
     grids = [sorted(set(values or [])) for values in quantiles]
 
     number, cell = F.col("number"), F.col("cell")
-    grid = F.get(constant(grids, "array<array<double>>"), F.col("feature_no"))
+    grid = pick(grids, "array<double>", F.col("feature_no"))
     values = rows.select(label, F.posexplode(F.array(*numbers)).alias("feature_no", "number"))
     located = values.where(number.isNotNull()).withColumn("cell", F.lit(0))
     # A binary search for the number of quantiles below the value, one bit per projection.
@@ -67,7 +67,7 @@ def _cell_counts(rows: DataFrame, features: Sequence[str], label: str) -> DataFr
             F.count("*").alias("n_rows"),
             F.sum(label).alias("n_positive"),
         )
-        .withColumn("feature", F.get(constant(features, "array<string>"), F.col("feature_no")))
+        .withColumn("feature", pick(features, "string", F.col("feature_no")))
         .select("feature", "lowest", "number", "n_rows", "n_positive")
     )
 

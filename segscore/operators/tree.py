@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segscore.functions.constants import constant
+from segscore.functions.constants import compiled_apart, constant, pick
 from segscore.functions.features import category_text, feature_value
 from segscore.sources.tables import require_columns
 
@@ -97,9 +97,9 @@ class Tree:
             [{"leaf_path": node.path, "dt_proba": node.probability, "segment": self.segment(node)}]
             for node in self.reachable
         ]
-        by_node = constant(results, "array<array<struct<leaf_path: string, dt_proba: double, segment: string>>>")
+        result = pick(results, "array<struct<leaf_path: string, dt_proba: double, segment: string>>", F.col("_node"))
         # A generator, so that filters on the results are not rewritten in terms of all the steps.
-        return walking.select("*", F.inline(F.get(by_node, F.col("_node")))).drop("_inputs", "_node")
+        return walking.select("*", F.inline(result)).drop("_inputs", "_node")
 
     def _step(self, rows: DataFrame) -> tuple[Column, Column]:
         """The array of a row's tested values, and the expression that moves ``_node`` one level down.
@@ -131,9 +131,9 @@ class Tree:
                 code = categories[node.feature].index(node.category) + 1.0
                 layout.append((len(numeric) + list(categories).index(node.feature), code - 1, code, targets))
         input_no, low, high, targets = (
-            F.get(constant(values, f"array<{kind}>"), F.col("_node"))
+            pick(values, kind, F.col("_node"))
             for values, kind in zip(zip(*layout), ("int", "double", "double", "array<int>"))
         )
         value = F.get("_inputs", input_no)
         answer = F.coalesce(((value > low) & (value <= high)).cast("int"), F.lit(2))
-        return F.array(*inputs), F.get(targets, answer)
+        return compiled_apart(F.array(*inputs)), compiled_apart(F.get(targets, answer))

@@ -1,14 +1,18 @@
 """Fitting the segmentation tree: quickly with MLlib's thinned cuts, or exactly level by level."""
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from segscore.functions.features import category_text, feature_value, named, numeric_features
+from segscore.functions.constants import compiled_apart
+from segscore.functions.features import category_text, feature_value, named, numeric_features, one_hot
 from segscore.operators.histogram import rank_values, value_counts
 from segscore.operators.matrix import INDICATOR_ORDER, Indicators, fit_indicators
 from segscore.operators.profiling import continuous_features
@@ -75,18 +79,19 @@ def fit_tree(
 
 def _input_vector(rows: DataFrame, inputs: Sequence[tuple[str, str | None]]) -> Column:
     """Indicators are declared binary, so MLlib tries them even if its sample of rows misses them."""
-    values, attributes = [], {"numeric": [], "binary": []}
-    texts = {feature: category_text(rows.schema[feature]) for feature in dict(inputs)}
-    for index, (feature, category) in enumerate(inputs):
-        if category is None:
+    parts = []
+    for feature, entries in groupby(inputs, key=itemgetter(0)):
+        field, categories = rows.schema[feature], [category for _, category in entries]
+        if categories == [None]:
             unfilled = F.raise_error(F.lit(f"Fill the missing values of {feature} before fitting the tree."))
-            values.append(F.coalesce(feature_value(rows.schema[feature]), unfilled))
+            parts.append(F.array(F.coalesce(feature_value(field).cast("double"), unfilled)))
         else:
-            values.append(texts[feature].eqNullSafe(category))
+            parts.append(one_hot(category_text(field), categories))
+    attributes = defaultdict(list)
+    for index, (_, category) in enumerate(inputs):
         attributes["numeric" if category is None else "binary"].append({"idx": index})
-    vector = array_to_vector(F.array(*[value.cast("double") for value in values]))
-    declared = {kind: entries for kind, entries in attributes.items() if entries}
-    return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(inputs), "attrs": declared}})
+    metadata = {"ml_attr": {"num_attrs": len(inputs), "attrs": attributes}}
+    return array_to_vector(F.concat(*map(compiled_apart, parts))).alias("features", metadata=metadata)
 
 
 def _convert(
@@ -137,7 +142,7 @@ def fit_exact_tree(
             nodes[path + LEFT] = _leaf(path + LEFT, split.n_left, split.positive_left)
             nodes[path + RIGHT] = _leaf(path + RIGHT, split.n_right, split.positive_right)
             frontier += [path + LEFT, path + RIGHT]
-    return _with_null_sides(iter(nodes.values()), numeric_features(rows, features))
+    return _with_null_sides(nodes.values(), numeric_features(rows, features))
 
 
 def _may_split(node: Node, limits: TreeLimits) -> bool:
@@ -153,7 +158,7 @@ def _leaf(path: str, n_rows: int, n_positive: int) -> Node:
     return Node(path, n_positive / n_rows if n_rows else 0.0, n_rows=n_rows, n_positive=n_positive)
 
 
-def _with_null_sides(nodes: Iterator[Node], numeric: Sequence[str]) -> Tree:
+def _with_null_sides(nodes: Iterable[Node], numeric: Sequence[str]) -> Tree:
     """Training saw no nulls. A missing number follows the larger branch; missing text equals nothing."""
     by_path = {node.path: node for node in nodes}
 

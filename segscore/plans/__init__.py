@@ -5,3 +5,15 @@ write tables also take ``output``; without it they write to a new folder under t
 checkpoint folder. A ``*_sql`` module states the results of the module beside it in DuckDB SQL,
 which the tests compare with.
 """
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+BY_SEGMENT = ["segment"]
+
+
+def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a function as a job, which offers it on the command line. The function is not changed."""
+    function.is_job = True
+    return function

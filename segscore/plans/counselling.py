@@ -10,7 +10,7 @@ from segscore.operators.keys import with_grand_totals
 from segscore.operators.logistic import strongest_variables, variable_totals
 from segscore.operators.ordered import with_row_number
 from segscore.operators.tree import LOW, SEGMENTS
-from segscore.plans.encoding import BY_SEGMENT
+from segscore.plans import BY_SEGMENT, job
 from segscore.plans.scoring import SCORE_DECIMALS
 from segscore.session import materialize
 from segscore.sources import students
@@ -52,11 +52,13 @@ def segment_facts(rows: DataFrame) -> DataFrame:
     )
 
 
+@job
 def cohort_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """State each segment's size and completion rate, its share of resources and who could be won back."""
     return segment_facts(students.cohort(spark, data_dir))
 
 
+@job
 def top_drivers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """List each segment's five strongest protective or risk factors and how many applicants carry them."""
     model = students.stored_model(spark, model_dir or data_dir)
@@ -78,6 +80,7 @@ def top_drivers(spark: SparkSession, data_dir: str, model_dir: str | None = None
     )
 
 
+@job
 def applicant_risk_factors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Explain each application's score by the factors it carries, so that help can be tailored."""
     model = students.stored_model(spark, model_dir or data_dir)
@@ -85,6 +88,7 @@ def applicant_risk_factors(spark: SparkSession, data_dir: str, model_dir: str |
     return explained.select(KEY, "segment", "lr_proba", "n_risk_factors", "n_protective_factors", "main_risks")
 
 
+@job
 def counselling_list(
     spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -99,6 +103,7 @@ def counselling_list(
     return Output(spark, output).publish(counselling_list=placed).read("counselling_list")
 
 
+@job
 def market_resource_allocation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Share counselling among markets and segments in proportion to the applicants expected to quit."""
     model = students.stored_model(spark, model_dir or data_dir)

@@ -10,14 +10,14 @@ from segscore.operators.histogram import rank_values, value_counts
 from segscore.operators.levels import bin_levels, category_levels, fit_levels
 from segscore.operators.matrix import Matrix, fit_indicators, indicator_matrix, level_matrix
 from segscore.operators.quantile_binning import approximate_bins
+from segscore.plans import BY_SEGMENT, job
 from segscore.sources import students
 from segscore.sources.output import Output, Partitioned, Version
 from segscore.sources.students import FEATURES, KEY, LABEL, MEASURES, NUMERIC_FEATURES
 from segscore.sources.tables import read_table
 
-BY_SEGMENT = ["segment"]
-
 
+@job
 def supervised_bin_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the best bins of each segment's continuous features, with their counts and rules."""
     counts = value_counts(students.cohort(spark, data_dir), NUMERIC_FEATURES, LABEL, BY_SEGMENT)
@@ -25,6 +25,7 @@ def supervised_bin_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.in_school_terms(bins.drop("is_bin", "variable_name"))
 
 
+@job
 def market_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin credit, age and income within every market at once; small or pure markets cut at the median."""
     rows = students.labelled_enrolments(spark, data_dir).where(F.col("market").isNotNull())
@@ -32,18 +33,21 @@ def market_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_point_table(find_edges(ranked, ["market"]), ["market"])
 
 
+@job
 def approx_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin credit, age and income nearly as well as the exact search, trying cuts at quantiles only."""
     bins = approximate_bins(students.labelled_enrolments(spark, data_dir), MEASURES, LABEL)
     return students.in_school_terms(bins.drop("from_median"))
 
 
+@job
 def above_median_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag credit, age and income from the segment's median on: the encoding that needs no label."""
     flagged = flag_above_median(students.cohort(spark, data_dir), "member_id", MEASURES, BY_SEGMENT)
     return flagged.select("member_id", "segment", *[f"{name}_above_median" for name in MEASURES])
 
 
+@job
 def encoding_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each segment's categories: the baseline that is dropped, and the rule of every other."""
     counts = value_counts(students.cohort(spark, data_dir), FEATURES, by=BY_SEGMENT)
@@ -52,6 +56,7 @@ def encoding_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.select("segment", "feature", "category", "n_rows", is_baseline, "variable_name", "rule_text")
 
 
+@job
 def one_hot_full(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the tree's input, an indicator for every category, and save the list that aligns new rows."""
     enrolments = read_table(spark, data_dir, "enrolments")
@@ -78,6 +83,7 @@ def write_encoding(segmented: DataFrame, key: str, out: Version) -> Matrix:
     return matrix
 
 
+@job
 def transform_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Encode each segment with its own bins and categories, naming the variables that each row sets."""
     with Output(spark, output).new_version() as out:
@@ -99,6 +105,7 @@ def write_stacked(matrix: DataFrame, codebook: Codebook, out: Version) -> Codebo
     return merged
 
 
+@job
 def single_model_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Align both segments' 0/1 variables to one sorted list and stack their rows for the single model."""
     with Output(spark, output).new_version() as out:

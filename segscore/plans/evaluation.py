@@ -14,7 +14,7 @@ from segscore.operators.evaluation import (
     recommend,
     scope_figure,
 )
-from segscore.plans.encoding import BY_SEGMENT
+from segscore.plans import BY_SEGMENT, job
 from segscore.sources import students
 from segscore.sources.output import Output
 from segscore.sources.students import LABEL
@@ -44,23 +44,27 @@ def scores_by_scope(spark: SparkSession, data_dir: str, *more: tuple[str, str])
     return rival_scores(spark, data_dir, "scope", (F.col("segment"), "lr_proba"), (ALL, "single_proba"), *more)
 
 
+@job
 def approach_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set the two segment models beside the single model at the default, best-F1 and best-F2 thresholds."""
     comparison = compare_approaches(scores_by_scope(spark, data_dir))
     return Output(spark, output).publish(comparison=comparison).read("comparison")
 
 
+@job
 def approach_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend two stages or the single model. The pooled AUC is shown but does not decide."""
     comparison = compare_approaches(scores_by_scope(spark, data_dir, (_POOLED, "lr_proba")))
     return recommend(comparison, scope_figure(_POOLED, "auc").alias("pooled_auc"))
 
 
+@job
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact ROC curve of each segment model and of the single model, without redundant points."""
     return ranking.roc_points(scores_by_scope(spark, data_dir), ["scope"])
 
 
+@job
 def auc_by_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade both approaches by exact AUC on the same rows: each segment's, and all together."""
     per_segment = ranking.distinct_scores(scores_by_approach(spark, data_dir), ["approach", "segment"])
@@ -69,23 +73,27 @@ def auc_by_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.in_school_terms(graded.drop("mean_score"))
 
 
+@job
 def approx_auc(spark: SparkSession, data_dir: str, max_error: float = 0.002) -> DataFrame:
     """Estimate every market's AUC within ``max_error``, cheaply enough for frequent checks."""
     estimates = approximate_auc(_segment_scores(spark, data_dir), ["market"], max_error)
     return students.in_school_terms(estimates).withColumnRenamed("auc", "approx_auc")
 
 
+@job
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate each segment's confusion counts and metrics at all 80 candidate thresholds."""
     return thresholds.sweep(thresholds.grid_counts(_segment_scores(spark, data_dir), BY_SEGMENT), BY_SEGMENT)
 
 
+@job
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each segment's full confusion matrix at the default, best-F1 and best-F2 thresholds."""
     tuned = thresholds.tune(thresholds.grid_counts(_segment_scores(spark, data_dir), BY_SEGMENT), BY_SEGMENT)
     return thresholds.confusion_table(tuned, BY_SEGMENT, LABEL)
 
 
+@job
 def market_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and judge decision thresholds separately for every market and segment."""
     by = ["market", "segment"]
@@ -93,11 +101,13 @@ def market_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuned.drop("accuracy", "precision_score", "recall_score")
 
 
+@job
 def best_threshold_all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best F1 and F2 thresholds among all observed scores, which the fixed grid can miss."""
     return ranking.best_observed_thresholds(_segment_scores(spark, data_dir), BY_SEGMENT)
 
 
+@job
 def score_decile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare predicted and real completion by decile, and count the quitters reached from the bottom up."""
     return students.in_school_terms(ranking.decile_table(_segment_scores(spark, data_dir), BY_SEGMENT))

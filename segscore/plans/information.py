@@ -10,7 +10,7 @@ from segscore.functions.metrics import iv_strength
 from segscore.operators import information
 from segscore.operators.levels import apply_cuts, fit_levels
 from segscore.operators.ranking import auc
-from segscore.plans.encoding import BY_SEGMENT
+from segscore.plans import BY_SEGMENT, job
 from segscore.session import materialize
 from segscore.sources import students
 from segscore.sources.model_store import load_pooled_cuts
@@ -52,6 +52,7 @@ def _variable_details(evidence: DataFrame) -> DataFrame:
     return students.in_school_terms(details)
 
 
+@job
 def woe_by_variable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every 0/1 variable of each segment its Weight of Evidence and its part of Information Value."""
     return _variable_details(information.weights_of_evidence(_cohort_levels(spark, data_dir), BY_SEGMENT))
@@ -68,6 +69,7 @@ def write_information(levels: DataFrame, out: Version) -> None:
     )
 
 
+@job
 def information_value_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank and grade each segment's features by the Information Value of their 0/1 variables."""
     with Output(spark, output).new_version() as out:
@@ -82,18 +84,21 @@ def warning_indicators(feature_summary: DataFrame) -> DataFrame:
     return leading.select("segment", "place", "feature", "iv", "strength", "cut_points", theme)
 
 
+@job
 def early_warning_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each segment's five most telling features, with their cut points and what they stand for."""
     evidence = information.weights_of_evidence(_cohort_levels(spark, data_dir), BY_SEGMENT)
     return warning_indicators(information.rank_features(evidence, BY_SEGMENT, N_WARNING_INDICATORS))
 
 
+@job
 def iv_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the raw features by Information Value over every level, and show what the baseline adds."""
     labelled = students.labelled_enrolments(spark, data_dir)
     return information.screen_features(labelled, LABEL, 1, FEATURES).drop("cut_points")
 
 
+@job
 def iv_by_year(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Track each feature's Information Value by start year, on the stored cuts so that years compare."""
     rows = students.labelled_enrolments(spark, data_dir).where(F.col("start_year").isNotNull())
@@ -102,6 +107,7 @@ def iv_by_year(spark: SparkSession, data_dir: str, model_dir: str | None = None)
     return information.value_information(evidence, ["start_year"])
 
 
+@job
 def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the time columns give the outcome away, which is why training drops them."""
     evidence = information.value_evidence(students.labelled_enrolments(spark, data_dir), TIME_COLUMNS, LABEL)
@@ -114,6 +120,7 @@ def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def returns_iv_screen(
     spark: SparkSession,
     data_dir: str,

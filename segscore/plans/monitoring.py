@@ -12,7 +12,7 @@ from segscore.operators.keys import with_grand_totals
 from segscore.operators.levels import apply_cuts
 from segscore.operators.matrix import fit_indicators
 from segscore.operators.thresholds import CELLS, METRICS, confusion_counts
-from segscore.plans.encoding import BY_SEGMENT
+from segscore.plans import BY_SEGMENT, job
 from segscore.plans.evaluation import scores_by_approach
 from segscore.plans.scoring import SCORE_DECIMALS
 from segscore.session import materialize
@@ -21,6 +21,7 @@ from segscore.sources.students import FEATURES, LABEL
 from segscore.sources.tables import local_table, read_table
 
 
+@job
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find category values among applicants that training never saw, and how many applicants have each."""
     continuous, known = fit_indicators(read_table(spark, data_dir, "enrolments"), FEATURES)
@@ -41,6 +42,7 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def population_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure how far applicants have moved from the training population, feature by feature.
 
@@ -61,6 +63,7 @@ def population_drift(spark: SparkSession, data_dir: str, model_dir: str | None =
     )
 
 
+@job
 def monthly_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show month by month how well the logged probabilities matched outcomes."""
     dated = scores_by_approach(spark, data_dir).where(F.col("scored_at").isNotNull())
@@ -82,6 +85,7 @@ def monthly_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def stored_model_backtest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score all labelled history with the stored model and judge it at each threshold it has stored."""
     model = students.stored_model(spark, model_dir or data_dir)

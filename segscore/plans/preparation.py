@@ -9,6 +9,7 @@ from segscore.operators.cleaning import drop_required, fill_value_table, fit_cle
 from segscore.operators.histogram import value_counts
 from segscore.operators.keys import with_grand_totals
 from segscore.operators.profiling import describe_columns, feature_types, missing_counts, sketch_columns
+from segscore.plans import job
 from segscore.sources import students
 from segscore.sources.output import Output, Version
 from segscore.sources.students import FEATURES, KEY, LABEL, NOT_FOR_TRAINING, NUMERIC_FEATURES, STATUS
@@ -19,12 +20,14 @@ log = logging.getLogger(__name__)
 RAW_COLUMNS = (KEY, *NOT_FOR_TRAINING, STATUS, *FEATURES)
 
 
+@job
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what cleaning will have to fill: null features, and statuses that are no outcome."""
     labelled = students.with_label(read_table(spark, data_dir, "enrolments"))
     return missing_counts(labelled.withColumn(STATUS, F.col(LABEL)), [*FEATURES, STATUS])
 
 
+@job
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw columns with exact distinct counts and the role that training gives each."""
     name = F.col("column_name")
@@ -33,12 +36,14 @@ def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.withColumn("column_role", role.otherwise(F.col("feature_type"))).drop("feature_type")
 
 
+@job
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the numeric columns' distinct counts and medians without shuffling their values."""
     enrolments = read_table(spark, data_dir, "enrolments")
     return sketch_columns(enrolments, ["cust_id", "weeks_with_service", *NUMERIC_FEATURES])
 
 
+@job
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the label that each raw status gets, and how unequal the classes are."""
     labelled = students.with_label(read_table(spark, data_dir, "enrolments"))
@@ -53,11 +58,13 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each feature's exact median or mode, so that other rows can be cleaned the same way."""
     return fill_value_table(read_table(spark, data_dir, "enrolments"), FEATURES)
 
 
+@job
 def segment_feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every feature within each segment; a code may be continuous in one and not in the other."""
     return feature_types(value_counts(students.cohort(spark, data_dir), FEATURES, by=["segment"]), ["segment"])
@@ -83,6 +90,7 @@ def write_cleaned(raw: DataFrame, out: Version, unlabelled: str = "fill") -> Non
     log.info("Missing values: %s. Fills and label counts are in %s.", cleaner.n_missing, out.path)
 
 
+@job
 def clean_training_table(
     spark: SparkSession, data_dir: str, output: str | None = None, unlabelled: str = "fill"
 ) -> DataFrame:

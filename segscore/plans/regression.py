@@ -18,7 +18,8 @@ from segscore.operators.logistic import (
 from segscore.operators.ranking import roc_points
 from segscore.operators.thresholds import CELLS, DEFAULT, METRICS
 from segscore.operators.two_stage import TwoStageModel
-from segscore.plans.encoding import BY_SEGMENT, encoded_cohort, write_stacked
+from segscore.plans import BY_SEGMENT, job
+from segscore.plans.encoding import encoded_cohort, write_stacked
 from segscore.session import materialize
 from segscore.sources import students
 from segscore.sources.model_store import regression_tables, save_model
@@ -52,6 +53,7 @@ def write_fit(matrix: DataFrame, codebook: Codebook, out: Version) -> None:
     write_regressions(fit_regressions(patterns, codebook), patterns, out)
 
 
+@job
 def group_logistic_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save one penalised regression per segment, and list the coefficients."""
     with Output(spark, output).new_version() as out:
@@ -70,6 +72,7 @@ def write_evaluation(scores: DataFrame, out: Version) -> None:
     )
 
 
+@job
 def evaluate_group_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Judge each segment's regression on its training rows and tune the thresholds that scoring uses."""
     regressions, patterns = fit_groups(students.cohort(spark, data_dir), FEATURES, LABEL, "segment")
@@ -84,6 +87,7 @@ def write_single_model(matrix: DataFrame, codebook: Codebook, out: Version) -> N
     write_fit(out.read("stacked_matrix"), merged, out)
 
 
+@job
 def single_model_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit one regression on both segments' stacked variables, as the rival of the two-stage model."""
     with Output(spark, output).new_version() as out:
@@ -96,6 +100,7 @@ def as_one_segment(rows: DataFrame) -> DataFrame:
     return rows.withColumn("segment", F.lit(ALL))
 
 
+@job
 def global_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one regression with bins learned on all labelled students and no segmentation at all."""
     rows = as_one_segment(students.labelled_enrolments(spark, data_dir))
@@ -103,6 +108,7 @@ def global_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return regressions.coefficient_table(spark).drop("segment", "direction")
 
 
+@job
 def market_logistic_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every market its own variables and regression, all fitted in the same passes."""
     rows = students.labelled_enrolments(spark, data_dir).where(F.col("market").isNotNull())
@@ -110,6 +116,7 @@ def market_logistic_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_many_groups(rows, others, LABEL, "market").drop("direction")
 
 
+@job
 def refit_stored_weights(
     spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

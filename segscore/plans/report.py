@@ -12,8 +12,8 @@ from segscore.operators.evaluation import ALL, SINGLE_MODEL, compare_approaches,
 from segscore.operators.logistic import strongest_variables
 from segscore.operators.thresholds import BEST_F1, THRESHOLD_TYPES, display_name
 from segscore.operators.tree import SEGMENTS
+from segscore.plans import BY_SEGMENT, job
 from segscore.plans.counselling import N_STRONGEST_FACTORS, RECOVERY_RATE, cohort_facts
-from segscore.plans.encoding import BY_SEGMENT
 from segscore.plans.evaluation import scores_by_scope
 from segscore.plans.information import early_warning_indicators
 from segscore.session import materialize, side_by_side
@@ -187,6 +187,7 @@ def _summary_table(spark: SparkSession, findings: Findings) -> DataFrame:
     return local_table(spark, records, _SUMMARY_SCHEMA)
 
 
+@job
 def insight_report(
     spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

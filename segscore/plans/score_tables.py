@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from segscore.functions.constants import constant
 from segscore.operators.two_stage import TwoStageModel
+from segscore.plans import job
 from segscore.sources import students
 from segscore.sources.keyed_table import KeyedTable
 from segscore.sources.output import Output, Partitioned, Version
@@ -43,6 +44,7 @@ def arrival_batches(rows: DataFrame, n_batches: int) -> list[DataFrame]:
     return [rows.where(this & ~following) for this, following in pairwise([F.lit(True), *has_begun, F.lit(False)])]
 
 
+@job
 def latest_prediction_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -88,6 +90,7 @@ def write_months(model: TwoStageModel, enrolments: DataFrame, months: Sequence[M
         out.write(scores=Partitioned(model.predict(rows), MONTH_COLUMNS))
 
 
+@job
 def score_history_backfill(
     spark: SparkSession,
     data_dir: str,

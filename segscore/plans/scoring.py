@@ -13,7 +13,9 @@ from segscore.operators.evaluation import ALL
 from segscore.operators.thresholds import BEST_F1, THRESHOLD_TYPES, Policy
 from segscore.operators.tree import HIGH, LOW, SEGMENTS
 from segscore.operators.two_stage import RESULT_COLUMNS
+from segscore.plans import job
 from segscore.plans.preparation import clean
+from segscore.session import materialize
 from segscore.sources import students
 from segscore.sources.output import Output
 from segscore.sources.students import FEATURES, KEY, LABEL
@@ -47,6 +49,7 @@ def summarise_predictions(scored: DataFrame) -> DataFrame:
     return counts.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
+@job
 def score_applicants(
     spark: SparkSession,
     data_dir: str,
@@ -64,6 +67,7 @@ def score_applicants(
     return out.read("scores")
 
 
+@job
 def score_custom_thresholds(
     spark: SparkSession,
     data_dir: str,
@@ -77,15 +81,18 @@ def score_custom_thresholds(
     return scored.select(KEY, *(RESULT_COLUMNS if details else ["prediction"]))
 
 
+@job
 def score_first_rows(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, n_rows: int = 100
 ) -> DataFrame:
     """Try the stored model on the first cleaned training rows before starting a large run."""
-    first_rows = clean(read_table(spark, data_dir, "enrolments")).orderBy(KEY).limit(n_rows)
+    # On its own this is a top-k scan; under the scoring plan Spark would sort the whole table.
+    first_rows = materialize(clean(read_table(spark, data_dir, "enrolments")).orderBy(KEY).limit(n_rows))
     model = students.stored_model(spark, model_dir or data_dir)
     return model.predict(first_rows).select(KEY, LABEL, *RESULT_COLUMNS)
 
 
+@job
 def apply_stored_encoding(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Route each application and encode it as 0/1 flags aligned to its segment's trained variables."""
     model = students.stored_model(spark, model_dir or data_dir)
@@ -93,6 +100,7 @@ def apply_stored_encoding(spark: SparkSession, data_dir: str, model_dir: str | N
     return encoded.select(KEY, "leaf_path", "segment", model.regressions.codebook.flags().alias("flags"))
 
 
+@job
 def prediction_summary(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, policy: Policy = BEST_F1
 ) -> DataFrame:
@@ -101,6 +109,7 @@ def prediction_summary(
     return summarise_predictions(model.predict(read_table(spark, data_dir, "applicants"), policy))
 
 
+@job
 def policy_comparison(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score applicants once and show what each threshold policy would predict, against best F1."""
     model = students.stored_model(spark, model_dir or data_dir)

@@ -13,6 +13,7 @@ from segscore.operators.profiling import CATEGORICAL, CONTINUOUS
 from segscore.operators.splits import best_splits
 from segscore.operators.tree import LEFT, RIGHT, ROOT
 from segscore.operators.tree_growth import TreeLimits, fit_exact_tree, fit_tree
+from segscore.plans import job
 from segscore.plans.preparation import clean
 from segscore.sources import students
 from segscore.sources.model_store import load_tree
@@ -46,6 +47,7 @@ def write_segments(cleaned: DataFrame, out: Version, limits: TreeLimits = TreeLi
     out.write_text("tree_settings.json", json.dumps({"threshold": tree.threshold, **asdict(limits)}))
 
 
+@job
 def tree_segmentation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the tree on the cleaned enrolments and split them at its mean predicted probability."""
     with Output(spark, output).new_version() as out:
@@ -60,16 +62,19 @@ def _fitted_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_tables.rule_table(spark, fit_tree(cleaned, FEATURES, LABEL))
 
 
+@job
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tree and spell out every node as a rule that can be checked against the rows."""
     return _fitted_rules(spark, data_dir).drop("n_positive", "impurity_drop")
 
 
+@job
 def tree_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tree and sum it up in one row: threshold, segment sizes and rates, size and accuracy."""
     return tree_tables.split_summary(_fitted_rules(spark, data_dir))
 
 
+@job
 def tree_feature_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the tree and rank features by the impurity they remove. Single inputs are ranked on disk."""
     cleaned = clean(read_table(spark, data_dir, "enrolments"))
@@ -82,6 +87,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, output: str | No
     return published.read("feature_importance")
 
 
+@job
 def exact_tree_top_levels(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
     """Grow the top of the tree trying every cut, so that the rules shown to management are reproducible."""
     cleaned = clean(read_table(spark, data_dir, "enrolments"))
@@ -90,6 +96,7 @@ def exact_tree_top_levels(spark: SparkSession, data_dir: str, depth: int = 3) ->
     return nodes.select("node_path", "feature", "cut_point", "category", "n_rows", "n_completed")
 
 
+@job
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the one split of each feature that best parts completers from quitters, over all its values."""
     ranked = rank_values(value_counts(students.labelled_enrolments(spark, data_dir), FEATURES, LABEL))
@@ -102,12 +109,14 @@ def _prepared_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.labelled_enrolments(spark, data_dir).fillna(students.SCORING_FILLS)
 
 
+@job
 def stored_tree_node_audit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Hold every node of the stored tree against known outcomes, to see which splits still pay."""
     tree = load_tree(spark, model_dir or data_dir)
     return students.in_school_terms(tree_tables.audit_nodes(tree, _prepared_history(spark, data_dir), LABEL))
 
 
+@job
 def stored_tree_resplit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Keep the stored rules, take leaf probabilities from current outcomes and split at their new mean."""
     tree = load_tree(spark, model_dir or data_dir)

@@ -8,7 +8,7 @@ from segscore.operators.keys import join_salted, latest_per_key, salt_of
 from segscore.operators.ranking import as_scores, auc, distinct_scores
 from segscore.operators.tree import HIGH
 from segscore.operators.two_stage import fit_two_stage
-from segscore.plans.encoding import BY_SEGMENT
+from segscore.plans import BY_SEGMENT, job
 from segscore.plans.preparation import RAW_COLUMNS, clean
 from segscore.session import materialize, side_by_side
 from segscore.sources import students
@@ -56,6 +56,7 @@ def _term_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("enrolments", "applicants", "status_updates")]
 
 
+@job
 def term_refresh_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the new term's ``enrolments``, which training can read, and set ``unmatched_updates`` aside."""
     enrolments, applicants, updates = _term_tables(spark, data_dir)
@@ -67,6 +68,7 @@ def term_refresh_merge(spark: SparkSession, data_dir: str, output: str | None =
     return published.read("enrolments").select(KEY, "change_kind", *_COMPARED)
 
 
+@job
 def term_retrain(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Retrain on the refreshed table, publish the model in ``model_dir`` and compare it with the old one.
 

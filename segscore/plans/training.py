@@ -11,8 +11,9 @@ from segscore.operators.codebook import Codebook
 from segscore.operators.evaluation import compare_approaches
 from segscore.operators.ranking import as_scores, distinct_scores
 from segscore.operators.two_stage import fit_two_stage
+from segscore.plans import BY_SEGMENT, job
 from segscore.plans.counselling import segment_facts
-from segscore.plans.encoding import BY_SEGMENT, write_encoding
+from segscore.plans.encoding import write_encoding
 from segscore.plans.information import warning_indicators, write_information
 from segscore.plans.preparation import RAW_COLUMNS, clean, write_cleaned
 from segscore.plans.regression import write_evaluation, write_fit, write_single_model
@@ -61,6 +62,7 @@ class _Run:
         return out
 
 
+@job
 def train_full_run(
     spark: SparkSession, data_dir: str, output: str | None = None, resume: bool = True
 ) -> DataFrame:
@@ -112,12 +114,14 @@ def train_full_run(
     return comparison.read("comparison")
 
 
+@job
 def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train just what scoring needs, publish it in ``model_dir`` and return its decision thresholds."""
     model, _ = fit_two_stage(clean(read_table(spark, data_dir, "enrolments")), FEATURES, LABEL)
     return save_model(spark, model, model_dir).read("model_thresholds")
 
 
+@job
 def train_then_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a model, then score training rows and applicants from the saved copy alone.
 

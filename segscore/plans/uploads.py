@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from segscore.operators.keys import join_salted
 from segscore.operators.thresholds import BEST_F1, Policy
 from segscore.operators.two_stage import RESULT_COLUMNS
+from segscore.plans import job
 from segscore.session import cached, scratch_folder
 from segscore.sources import students, uploads
 from segscore.sources.output import Output, Version, read_together
@@ -24,11 +25,13 @@ def _rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") != OK).select(*LINE_COLUMNS, "verdict")
 
 
+@job
 def upload_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every uploaded file's header for the 13 features before anything is scored."""
     return uploads.check_headers(read_table(spark, data_dir, "upload_lines"), FEATURES)
 
 
+@job
 def upload_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load new uploads into ``typed_rows`` and a ``quarantine``, and return every line loaded so far.
 
@@ -72,6 +75,7 @@ def score_file(
         )
 
 
+@job
 def score_uploaded_files(
     spark: SparkSession,
     data_dir: str,

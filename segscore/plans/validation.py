@@ -9,6 +9,7 @@ from segscore.operators.logistic import fit_groups
 from segscore.operators.ranking import as_scores, auc
 from segscore.operators.two_stage import fit_two_stage
 from segscore.operators.validation import cross_validate
+from segscore.plans import job
 from segscore.plans.regression import as_one_segment
 from segscore.session import side_by_side
 from segscore.sources import students
@@ -21,6 +22,7 @@ _VALIDATION_SCHEMA = (
 )
 
 
+@job
 def out_of_time_validation(spark: SparkSession, data_dir: str, first_test_year: int = 2025) -> DataFrame:
     """Train both approaches on earlier years alone and see how each fares on later students."""
     rows = students.labelled_enrolments(spark, data_dir).where(F.col("start_year").isNotNull())
@@ -48,6 +50,7 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, first_test_year:
     return students.in_school_terms(auc(scores, ["approach", "sample_name"]))
 
 
+@job
 def cross_validated_auc(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
     """Show how far in-sample AUC flatters the model, keeping each student account within one fold."""
     account = F.coalesce("cust_id", KEY)

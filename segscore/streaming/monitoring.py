@@ -10,7 +10,7 @@ from segscore.operators.information import value_information, weights_of_evidenc
 from segscore.operators.keys import join_group_facts, salt_of
 from segscore.operators.ranking import as_scores
 from segscore.operators.thresholds import grid_counts, tune
-from segscore.plans.encoding import BY_SEGMENT
+from segscore.plans import BY_SEGMENT, job
 from segscore.plans.terms import UPDATE_ORDER
 from segscore.sources import students
 from segscore.sources.keyed_table import KeyedTable
@@ -19,6 +19,7 @@ from segscore.sources.students import KEY, LABEL, OUTCOMES, STATUS, TEXT_FEATURE
 from segscore.streaming.runtime import arriving_rows, keep_published, start
 
 
+@job
 def stream_threshold_tuning(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -39,6 +40,7 @@ def _category_evidence(counts: DataFrame) -> DataFrame:
     return students.in_school_terms(with_iv.select(*columns))
 
 
+@job
 def stream_information_value(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -48,6 +50,7 @@ def stream_information_value(
     return keep_published(counts, _category_evidence, "evidence", Output(spark, output), every)
 
 
+@job
 def stream_outcome_match(
     spark: SparkSession,
     data_dir: str,

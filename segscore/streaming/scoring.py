@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from segscore.functions.dates import utc_day
 from segscore.operators.two_stage import RESULT_COLUMNS, TwoStageModel
+from segscore.plans import job
 from segscore.sources import students
 from segscore.sources.output import Output, read_together
 from segscore.sources.students import FEATURES, KEY
@@ -27,6 +28,7 @@ def _scored_once(spark: SparkSession, data_dir: str, model_dir: str | None, *kep
     return scored.select(KEY, *kept, *RESULT_COLUMNS).dropDuplicates([KEY])
 
 
+@job
 def stream_score_applicants(
     spark: SparkSession,
     data_dir: str,
@@ -42,6 +44,7 @@ def stream_score_applicants(
     return spark.read.schema(scored.schema).parquet(path)
 
 
+@job
 def stream_daily_predictions(
     spark: SparkSession,
     data_dir: str,
@@ -92,6 +95,7 @@ def read_tagged_scores(output: Output) -> DataFrame:
     return read_together(list(output.versions()), "scores")
 
 
+@job
 def stream_with_newest_model(
     spark: SparkSession,
     data_dir: str,
