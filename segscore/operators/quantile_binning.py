@@ -34,13 +34,16 @@ def approximate_bins(
     amounts = {"rows": F.col("n_rows"), "positives": F.col("n_positive")}
     cells = running_totals(_cell_counts(rows, features, label), ["feature"], ["number"], amounts, ["lowest"])
     ranked = cells.withColumnRenamed("next_lowest", "next_number")
-    bins = materialize(bin_table(find_edges(ranked, limits=limits, median_fallback=False)))
+    bins = materialize(_best_bins(ranked, limits))
     doubtful = _doubtful_features(bins)
     if not doubtful:
         return bins
     all_values = rank_values(value_counts(rows, doubtful, label).where(F.col("number").isNotNull()))
-    exact_bins = bin_table(find_edges(all_values, limits=limits, median_fallback=False))
-    return bins.where(~F.col("feature").isin(doubtful)).unionByName(exact_bins)
+    return bins.where(~F.col("feature").isin(doubtful)).unionByName(_best_bins(all_values, limits))
+
+
+def _best_bins(ranked: DataFrame, limits: BinLimits) -> DataFrame:
+    return bin_table(find_edges(ranked, limits=limits, median_fallback=False)).drop("from_median")
 
 
 def _cell_counts(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:

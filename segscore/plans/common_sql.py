@@ -12,11 +12,12 @@ LABEL = "CASE service_status WHEN 'Complete' THEN 1 WHEN 'Quit' THEN 0 END"
 LABELLED = f"(SELECT *, {LABEL} AS completed FROM enrolments WHERE service_status IN ('Complete', 'Quit'))"
 COHORT = "(SELECT * FROM split_cohort WHERE segment IN ('High', 'Low') AND completed IN (0, 1))"
 APPLICATIONS = "(SELECT DISTINCT * FROM applicants)"
+# DuckDB skips a range test that Parquet's statistics satisfy, and those leave NaN out.
 SEGMENT_SCORES = """(
     SELECT * FROM past_scores
-    WHERE segment IN ('High', 'Low') AND completed IN (0, 1) AND lr_proba BETWEEN 0 AND 1
+    WHERE segment IN ('High', 'Low') AND completed IN (0, 1) AND lr_proba BETWEEN 0 AND 1 AND NOT isnan(lr_proba)
 )"""
-COMPARABLE_SCORES = f"(SELECT * FROM {SEGMENT_SCORES} WHERE single_proba BETWEEN 0 AND 1)"
+COMPARABLE_SCORES = f"(SELECT * FROM {SEGMENT_SCORES} WHERE single_proba BETWEEN 0 AND 1 AND NOT isnan(single_proba))"
 
 # For a split with nl and nr rows on its sides, of which pl and pr are positive.
 IMPURITY_DROP = "2 * ((pl * nr - pr * nl) * (pl * nr - pr * nl))::DOUBLE / (nl * nr * (nl + nr))::DOUBLE"

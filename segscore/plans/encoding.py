@@ -37,7 +37,7 @@ def market_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin credit, age and income nearly as well as the exact search, trying cuts at quantiles only."""
     bins = approximate_bins(students.labelled_enrolments(spark, data_dir), MEASURES, LABEL)
-    return students.in_school_terms(bins.drop("from_median"))
+    return students.in_school_terms(bins)
 
 
 @job

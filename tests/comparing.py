@@ -4,7 +4,9 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -38,3 +40,18 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     assert found.num_rows == expected.num_rows, (found.num_rows, expected.num_rows)
     for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert _is_close(found_row, expected_row), f"found {found_row}, expected {expected_row}"
+
+
+def frame(table: pa.Table) -> pd.DataFrame:
+    """A pandas frame whose integer columns stay exact beside nulls."""
+    return table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+
+
+def sql_frame(subquery: str, data_dir: str) -> pd.DataFrame:
+    return frame(run_sql(f"SELECT * FROM {subquery}", data_dir))
+
+
+def as_tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or the given columns of them, sorted with nulls first."""
+    chosen = rows.select(*columns) if columns else rows
+    return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
