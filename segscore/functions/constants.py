@@ -1,20 +1,16 @@
-"""Model parameters as literals, so that applying a model is a projection and not a join."""
+"""Small tables as literals, so that using one is a projection and not a join."""
 
-import json
-import zlib
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark searches a literal entry by entry, so long tables are split into hash buckets of about this size.
-ENTRIES_PER_BUCKET = 48
+from segscore.functions import sql_text
 
 
 def constant(value: Sequence | Mapping, data_type: str) -> Column:
-    """Nested lists and dicts as one literal of ``data_type``. Catalyst folds the parsing away."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    """Nested lists and dicts as one literal of ``data_type``."""
+    return F.expr(sql_text.literal(value, data_type))
 
 
 def pick(values: Sequence, element_type: str, index: Column) -> Column:
@@ -22,36 +18,6 @@ def pick(values: Sequence, element_type: str, index: Column) -> Column:
     return F.get(constant(values, f"array<{element_type}>"), index)
 
 
-def lookup(tables: Sequence[Mapping[str, int]], table_no: Column, key: Column) -> Column:
-    """``tables[table_no][key]``, or null, at a cost that does not grow with the tables."""
-    per_table = [_hash_buckets(table) for table in tables]
-    buckets = [bucket for table in per_table for bucket in table]
-    bucket_no = table_no
-    if len(buckets) > len(tables):
-        sizes = [len(table) for table in per_table]
-        within_table = F.crc32(key.cast("binary")) % pick(sizes, "int", table_no)
-        bucket_no = pick([0, *accumulate(sizes)], "int", table_no) + within_table.cast("int")
-    found_at = F.array_position(pick([list(bucket) for bucket in buckets], "array<string>", bucket_no), key)
-    values = pick([[None, *bucket.values()] for bucket in buckets], "array<int>", bucket_no)
-    return F.get(values, found_at.cast("int"))
-
-
-def _hash_buckets(table: Mapping[str, int]) -> list[dict[str, int]]:
-    buckets = [{} for _ in range(len(table) // ENTRIES_PER_BUCKET + 1)]
-    for key, value in table.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    return buckets
-
-
 def computed_once(value: Column) -> Column:
     """``value`` as a column whose expression is never copied into later filters or lambdas."""
     return F.explode(F.array(value))
-
-
-def compiled_apart(value: Column) -> Column:
-    """``value``, written twice so that Spark evaluates it once in a small method of its own.
-
-    Otherwise all of a model ends up in one generated method. The JVM does not compile methods of over
-    8,000 bytes, and scoring then runs ten times slower.
-    """
-    return F.least(value, value)

@@ -1,13 +1,12 @@
 """How a feature's values are read, binned and named. Training and scoring share these rules."""
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField
+from pyspark.sql.types import NumericType, StructField
 
-from segscore.functions.constants import constant
+from segscore.functions import sql_text
 
 # A numeric feature with fewer distinct values than this is treated as categorical.
 MIN_CONTINUOUS_VALUES = 10
@@ -17,7 +16,7 @@ BIN_PREFIX = "Bin_"
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(sql_text.quoted(name))
 
 
 def numeric_features(rows: DataFrame, features: Sequence[str]) -> list[str]:
@@ -25,29 +24,14 @@ def numeric_features(rows: DataFrame, features: Sequence[str]) -> list[str]:
     return [name for name in features if isinstance(rows.schema[name].dataType, NumericType)]
 
 
-def value_type(field: StructField) -> str:
-    """The type that a feature's values are compared in: bigint, double or string."""
-    if isinstance(field.dataType, IntegralType):
-        return "bigint"
-    return "double" if isinstance(field.dataType, NumericType) else "string"
-
-
 def feature_value(field: StructField) -> Column:
-    """A feature in its ``value_type``. NaN and the infinities count as missing."""
-    value = named(field.name).cast(value_type(field))
-    return F.when(F.abs(value) < math.inf, value) if value_type(field) == "double" else value
-
-
-def number_text(number: Column) -> Column:
-    """A double as category text. Whole numbers are plain digits, so 2.0 and 2 are one category."""
-    is_whole = (number == F.rint(number)) & (F.abs(number) < 2.0**63)
-    return F.when(is_whole, number.cast("bigint").cast("string")).otherwise(number.cast("string"))
+    """A feature as a bigint, double or string. NaN and the infinities count as missing."""
+    return F.expr(sql_text.feature_value(field))
 
 
 def category_text(field: StructField) -> Column:
-    """A feature's value as category text. Text is never trimmed, folded or normalised."""
-    value = feature_value(field)
-    return number_text(value) if value_type(field) == "double" else value.cast("string")
+    """A feature's value as category text: text as it is, whole numbers in plain digits."""
+    return F.expr(sql_text.category_text(field))
 
 
 def bin_index(value: Column, cuts: Iterable[Column | float]) -> Column:
@@ -55,14 +39,6 @@ def bin_index(value: Column, cuts: Iterable[Column | float]) -> Column:
     return sum(((value > cut).cast("int") for cut in cuts), F.when(value.isNotNull(), 0))
 
 
-def one_hot(text: Column, categories: Sequence[str]) -> Column:
-    """An array with 1.0 at the place of ``text`` among ``categories`` and 0.0 everywhere else."""
-    width = len(categories)
-    place = F.coalesce(F.array_position(constant(categories, "array<string>"), text).cast("int"), F.lit(0))
-    # A window that slides over a single one, so the generated code does not grow with the categories.
-    return F.slice(constant([0] * width + [1] + [0] * width, "array<double>"), width + 2 - place, width)
-
-
 def feature_of(variable_name: Column, features: Sequence[str]) -> Column:
     """The feature that a variable was made from, however many underscores either holds."""
     longest_first = sorted(features, key=len, reverse=True)

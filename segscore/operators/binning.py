@@ -1,20 +1,28 @@
 """Supervised binning: the cuts of a numeric feature that best separate the two outcomes.
 
-Cuts are added one by one, each where it removes the most Gini impurity. With running totals beside
-every distinct value, the worth of a cut there is plain arithmetic, so each step is one aggregate
-over all groups and features together. Nothing is collected and no feature is held by one task.
+Cuts are added one by one, each where it removes the most Gini impurity. The search needs only the
+counts per distinct value. Where those were measured to fit a task, it runs there. Otherwise they stay
+spread out in short stretches, and each cut is one pass over all groups and features together.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from segscore.functions.features import bin_index, feature_value
-from segscore.functions.metrics import impurity_drop
-from segscore.operators.histogram import cut_after, median_here, rank_values, value_counts
-from segscore.operators.keys import join_group_facts, join_null_safe, salt_of
+from segscore.functions.features import feature_value
+from segscore.kernels.cuts import search_feature, search_stretches
+from segscore.operators.histogram import Histogram, median_here, rank_values, summed_counts, value_counts
+from segscore.operators.keys import join_group_facts, salt_of
+from segscore.operators.ordered import running_totals
+from segscore.session import materialize
+
+VALUES_PER_STRETCH = 8192
+_EDGE = "struct<rows: bigint, positives: bigint, cut: double>"
 
 
 @dataclass(frozen=True)
@@ -29,75 +37,69 @@ class BinLimits:
             raise ValueError("Binning needs room for at least two bins of at least one row.")
 
 
-def find_edges(
-    ranked: DataFrame, by: Sequence[str] = (), limits: BinLimits = BinLimits(), median_fallback: bool = True
-) -> DataFrame:
-    """Search the cuts of every numeric feature in ``rank_values`` output, exactly.
+def find_edges(values: Histogram, limits: BinLimits = BinLimits(), median_fallback: bool = True) -> DataFrame:
+    """Search the cuts of every feature in a histogram of numeric ones, exactly.
 
     One row per group and feature with ``edges``: an open end, the cuts in ascending order and the
     other open end, each with the ``rows`` and ``positives`` up to it. Ties go to the smallest cut.
     Where no cut gains anything, the median is the only one and ``from_median`` is true.
     """
-    keys = [*by, "feature"]
-    no_cut = F.lit(None).cast("double")
-    values = ranked.select(
-        *keys,
-        "block",
-        "rows_upto",
-        "positives_upto",
-        "rows_total",
-        "positives_total",
-        cut_after().alias("cut"),
-        (median_here() if median_fallback else no_cut).alias("median"),
-    )
-    ends = F.array(_edge(F.lit(0), F.lit(0), no_cut), _edge("rows_total", "positives_total", no_cut))
-    add_best_cut = _search_step(keys, limits)
-    found = add_best_cut(values.withColumn("edges", ends))
-    for _ in range(limits.max_bins - 2):
-        # A feature's edges travel to each block that holds some of its values, so no join key is hot.
-        blocks = F.explode(F.sequence("first_block", "last_block")).alias("block")
-        edges_per_block = found.select(*keys, "edges", blocks).hint("shuffle_hash")
-        found = add_best_cut(join_null_safe(values, edges_per_block, [*keys, "block"]))
-
-    from_median = (F.size("edges") == 2) & F.col("median_edge").isNotNull()
+    found = (_search_within_tasks if values.fits_tasks else _search_across_tasks)(values, limits)
+    from_median = F.lit(median_fallback) & (F.size("edges") == 2) & F.col("median_edge").isNotNull()
     edges = F.when(from_median, F.array_insert("edges", 2, F.col("median_edge"))).otherwise(F.col("edges"))
-    return found.select(*keys, edges.alias("edges"), from_median.alias("from_median"))
+    return found.select(*values.keys, edges.alias("edges"), from_median.alias("from_median"))
 
 
-def _edge(rows: Column | str, positives: Column | str, cut: Column | str) -> Column:
-    return F.struct(rows, positives, cut).cast("struct<rows: bigint, positives: bigint, cut: double>")
+def _keys_and(values: Histogram, fields: str) -> StructType:
+    return StructType([*values.counts.select(values.keys).schema, *StructType.fromDDL(fields)]).toNullable()
 
 
-def _search_step(keys: Sequence[str], limits: BinLimits) -> Callable[[DataFrame], DataFrame]:
-    """The step that tries a cut after every value, within the bin it is in, and adds the best to ``edges``."""
-    rows, positives = F.col("rows_upto"), F.col("positives_upto")
-    inner_edges = [F.get("edges", edge_no)["rows"] for edge_no in range(1, limits.max_bins - 1)]
-    bin_no = bin_index(rows, [F.coalesce(edge, rows) for edge in inner_edges])
-    lower, upper = F.get("edges", F.col("bin_no")), F.get("edges", F.col("bin_no") + 1)
-    sides = {
-        "n_left": rows - lower["rows"],
-        "positive_left": positives - lower["positives"],
-        "n_right": upper["rows"] - rows,
-        "positive_right": upper["positives"] - positives,
-    }
-    gain = impurity_drop(*map(F.col, sides))
-    has_room = F.least("n_left", "n_right") >= limits.min_bin_rows
-    merit = F.when(has_room & (F.col("gain") > 0) & F.col("cut").isNotNull(), F.struct("gain", -rows))
-    findings = [
-        F.first("edges").alias("edges"),
-        F.max_by(_edge(rows, positives, "cut"), merit).alias("best"),
-        F.max_by(_edge(rows, positives, "median"), "median").alias("median_edge"),
-        F.min("block").alias("first_block"),
-        F.max("block").alias("last_block"),
-    ]
-    extended = F.sort_array(F.array_append("edges", F.col("best")))
-    edges = F.when(F.col("best").isNull(), F.col("edges")).otherwise(extended)
-
-    def step(values: DataFrame) -> DataFrame:
-        tried = values.withColumn("bin_no", bin_no).withColumns(sides).withColumn("gain", gain)
-        return tried.groupBy(*keys).agg(*findings).withColumn("edges", edges)
-
-    return step
+def _search_within_tasks(values: Histogram, limits: BinLimits) -> DataFrame:
+    settings = (values.keys, limits.max_bins - 1, limits.min_bin_rows)
+
+    def search(counts: pa.Table) -> pa.Table:
+        return search_feature(*settings, counts)
+
+    features = values.counts.select(*values.keys, "number", "n_rows", "n_positive").groupBy(values.keys)
+    return features.applyInArrow(search, _keys_and(values, f"edges array<{_EDGE}>, median_edge {_EDGE}"))
+
+
+def _search_across_tasks(values: Histogram, limits: BinLimits) -> DataFrame:
+    keys, stretches = values.keys, _stretches(values)
+    schema = _keys_and(values, f"edges array<{_EDGE}>, gain double, best {_EDGE}, median_edge {_EDGE}")
+    best = F.max_by("best", F.struct("gain", -F.col("best.rows")))
+    extended = F.sort_array(F.array_compact(F.array_append(F.first("edges"), best)))
+
+    def add_best_cut(with_edges: DataFrame) -> DataFrame:
+        needed = with_edges.select(*keys, "edges", "values", "before", "next_number")
+        tried = needed.mapInArrow(partial(search_stretches, limits.min_bin_rows), schema)
+        return materialize(tried.groupBy(keys).agg(extended.alias("edges"), F.min("median_edge").alias("median_edge")))
+
+    open_ends = F.array(_open_end(F.lit(0), F.lit(0)), _open_end(F.col("rows_total"), F.col("positives_total")))
+    found = add_best_cut(stretches.withColumn("edges", open_ends))
+    for _ in range(limits.max_bins - 2):
+        found = add_best_cut(join_group_facts(stretches, found, keys, salt_of("stretch_no")))
+    return found
+
+
+def _stretches(values: Histogram) -> DataFrame:
+    """Each feature's ``values`` in short sorted runs, with the counts ``before`` and the number after each."""
+    keys, fields = values.keys, ["number", "n_rows", "n_positive"]
+    if_present = {name: F.when(F.col("number").isNotNull(), F.col(name)).otherwise(0) for name in fields[1:]}
+    in_order = values.counts.withColumns(if_present).repartitionByRange(*keys, "number")
+    packed = (
+        in_order.sortWithinPartitions(*keys, *fields)
+        .withColumn("stretch_no", F.expr(f"monotonically_increasing_id() div {VALUES_PER_STRETCH}"))
+        .groupBy(*keys, "stretch_no")
+        .agg(F.collect_list(F.struct(*fields)).alias("values"), F.min("number").alias("number"), *summed_counts())
+    )
+    amounts = {"rows": F.col("n_rows"), "positives": F.col("n_positive")}
+    before = F.array(*[F.col(f"{name}_upto") - amount for name, amount in amounts.items()])
+    return running_totals(packed, keys, ["stretch_no"], amounts, ["number"]).withColumn("before", before)
+
+
+def _open_end(rows: Column, positives: Column) -> Column:
+    return F.struct(rows, positives, F.lit(None)).cast(_EDGE)
 
 
 def cut_point_table(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscore.functions.features import feature_value, value_type
+from segscore.functions import sql_text
 from segscore.operators.histogram import median_here, rank_values, value_counts
 from segscore.sources.tables import local_table, require_columns
 
@@ -54,8 +54,8 @@ def fill_missing(rows: DataFrame, fills: Fills) -> DataFrame:
     filled = {}
     for name, fill in fills.items():
         field = rows.schema[name]
-        kind = "string" if value_type(field) == "string" else "double"
-        filled[name] = F.coalesce(feature_value(field).cast(kind), F.lit(fill).cast(kind))
+        kind = "string" if sql_text.value_type(field) == "string" else "double"
+        filled[name] = F.expr(f"coalesce({kind}({sql_text.feature_value(field)}), {sql_text.pick([fill], kind, '0')})")
     return rows.withColumns(filled)
 
 

@@ -7,15 +7,17 @@ which Spark's column names would not.
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from segscore.functions.constants import compiled_apart, computed_once, lookup, pick
-from segscore.functions.features import BIN_PREFIX, bin_index, category_text, feature_value
+from segscore.functions import sql_text
+from segscore.functions.constants import computed_once, pick
+from segscore.functions.features import BIN_PREFIX
 from segscore.sources.tables import collect_bounded, local_table, require_columns
 
 Group = str | int
@@ -58,63 +60,85 @@ class Codebook:
 
     def group_no(self) -> Column:
         """The number of a row's group, in the order of ``variables``; null for an unknown group."""
+        return F.expr(self._group_no_text())
+
+    def _group_no_text(self) -> str:
         numbers = {str(group): group_no for group_no, group in enumerate(self.variables)}
-        return lookup([numbers], F.lit(0), F.col(self.by).cast("string"))
+        return sql_text.lookup([numbers], "int", "0", f"string({sql_text.quoted(self.by)})")
 
     def per_group(self, values: Mapping[Group, object], data_type: str) -> Column:
         """The entry of ``values`` that belongs to a row's group."""
-        in_order = [values[group] for group in self.variables]
-        return pick(in_order, data_type, self.group_no())
+        return pick([values[group] for group in self.variables], data_type, self.group_no())
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``hot_positions``, ascending. A projection, so no row depends on another."""
-        require_columns(rows, self.features)
-        positions = F.array(*[compiled_apart(self._position(rows.schema[name])) for name in self.features])
+        positions = {group: range(len(names)) for group, names in self.variables.items()}
+        terms = ", ".join(self._terms(rows, positions, "int", _NO_VARIABLE))
         return (
             rows.withColumn("_group_no", self.group_no())
-            .withColumn("_hot", F.sort_array(F.array_remove(positions, _NO_VARIABLE)))
+            .withColumn("_hot", F.expr(f"sort_array(array_remove(array({terms}), {_NO_VARIABLE}))"))
             .withColumn("hot_positions", computed_once(F.col("_hot")))
             .drop("_group_no", "_hot")
         )
 
-    def _position(self, field: StructField) -> Column:
-        """The position of the one variable that a feature sets."""
-        prefix, group_no = f"{field.name}_", F.col("_group_no")
+    def sum_weights(self, rows: DataFrame, weights: Mapping[Group, Sequence[float]], name: str) -> DataFrame:
+        """Add the sum of a group's last weight and those of the variables that a row sets, without encoding it."""
+        start = sql_text.pick([weights[group][-1] for group in self.variables], "double", "_group_no")
+        total = " + ".join([start, *self._terms(rows, weights, "double", 0)])
+        return rows.withColumn("_group_no", self.group_no()).withColumn(name, F.expr(total)).drop("_group_no")
+
+    def _terms(self, rows: DataFrame, entries: Mapping[Group, Sequence], kind: str, default: int) -> list[str]:
+        """Per feature, in the order of the variables: SQL for the entry at the position of the one it sets."""
+        require_columns(rows, self.features)
+        terms = []
+        for name in sorted(self.features, key=lambda name: f"{name}_"):
+            choices = [*self._choices(rows.schema[name], entries, kind), f"{kind}({default})"]
+            terms.append(sql_text.compiled_apart(f"coalesce({', '.join(choices)})"))
+        return terms
+
+    def _choices(self, field: StructField, entries: Mapping[Group, Sequence], kind: str) -> Iterator[str]:
+        """SQL for a feature's entry in the groups that bin it, and in those where it is categorical."""
+        prefix = f"{field.name}_"
         cuts, bins, categories = [], [], []
         for group, names in self.variables.items():
-            levels = {name.removeprefix(prefix): at for at, name in enumerate(names) if name.startswith(prefix)}
+            by_name = zip(names, entries[group])
+            levels = {name.removeprefix(prefix): entry for name, entry in by_name if name.startswith(prefix)}
             points = self.cuts.get((group, field.name))
             n_bins = 0 if points is None else len(points) + 1
             cuts.append(points or [])
             bins.append([levels.get(f"{BIN_PREFIX}{bin_no}") for bin_no in range(n_bins)])
             categories.append({} if n_bins else levels)
-
-        choices = []
         if any(bins):
             # Groups with fewer cuts than others are padded with cuts that no value exceeds.
-            nth_cuts = [
-                [points[cut_no] if cut_no < len(points) else math.inf for points in cuts]
-                for cut_no in range(max(map(len, cuts)))
-            ]
-            own_cuts = [pick(points, "double", group_no) for points in nth_cuts]
-            bin_no = bin_index(feature_value(field).try_cast("double"), own_cuts)
-            choices.append(F.get(pick(bins, "array<int>", group_no), bin_no))
+            nth_cuts = list(zip_longest(*cuts, fillvalue=math.inf)) or [[math.inf] * len(cuts)]
+            number = sql_text.feature_number(field)
+            bin_no = " + ".join(f"int({number} > {sql_text.pick(cut, 'double', '_group_no')})" for cut in nth_cuts)
+            yield f"get({sql_text.pick(bins, f'array<{kind}>', '_group_no')}, {bin_no})"
         if any(categories):
-            choices.append(lookup(categories, group_no, category_text(field)))
-        return F.coalesce(*choices, F.lit(_NO_VARIABLE))
+            yield sql_text.lookup(categories, kind, "_group_no", sql_text.category_text(field))
+
+    def hot_entries(self, entries: Mapping[Group, Sequence], kind: str) -> Column:
+        """On encoded rows: of the group's ``entries``, which go by position, those of the variables that are 1."""
+        own = sql_text.pick([entries[group] for group in self.variables], f"array<{kind}>", self._group_no_text())
+        # A term per feature and not ``transform``, whose lambda Spark would interpret.
+        found = ", ".join(f"get({own}, get(hot_positions, {at}))" for at in range(len(self.features)))
+        return F.expr(f"slice(array({found}), 1, size(hot_positions))")
 
     def variable_names(self) -> Column:
         """On encoded rows: the names of the variables that are 1, in position order."""
-        names = self.per_group(self.variables, "array<string>")
-        return F.transform("hot_positions", lambda position: F.get(names, position))
+        return self.hot_entries(self.variables, "string")
 
     def flags(self) -> Column:
         """On encoded rows: the dense form, a 0 or 1 for every variable of the row's group."""
-        width = self.per_group({group: len(names) for group, names in self.variables.items()}, "int")
-        return F.transform(
-            F.array_repeat(F.lit(0), width),
-            lambda _, position: F.array_contains("hot_positions", position).cast("int"),
-        )
+        widths = {group: len(names) for group, names in self.variables.items()}
+        widest = max(widths.values(), default=0)
+        zeros_then_one = sql_text.literal([0] * widest + [1], "array<int>")
+        runs = []
+        for at in range(len(self.features)):
+            length = f"coalesce(get(hot_positions, {at}) - coalesce(get(hot_positions, {at - 1}), -1), 0)"
+            runs.append(F.expr(sql_text.compiled_apart(f"slice({zeros_then_one}, {widest + 2} - {length}, {length})")))
+        n_zeros_after = self.per_group(widths, "int") - F.zeroifnull(F.array_max("hot_positions") + 1)
+        return F.concat(*runs, F.slice(F.expr(zeros_then_one), 1, n_zeros_after))
 
     def stack(self, encoded: DataFrame, name: str) -> tuple[DataFrame, "Codebook"]:
         """Put all groups' encoded rows into one group ``name``, where equally named variables are one.
@@ -124,8 +148,7 @@ class Codebook:
         merged = sorted({variable for names in self.variables.values() for variable in names})
         positions = {variable: position for position, variable in enumerate(merged)}
         moves = {group: [positions[variable] for variable in names] for group, names in self.variables.items()}
-        own_moves = self.per_group(moves, "array<int>")
-        moved = F.transform("hot_positions", lambda position: F.get(own_moves, position))
+        moved = self.hot_entries(moves, "int")
         stacked = encoded.withColumn("hot_positions", computed_once(moved)).withColumn(self.by, F.lit(name))
         return stacked, Codebook(self.features, self.by, {name: merged}, {})
 

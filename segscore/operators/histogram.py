@@ -4,16 +4,22 @@ Medians, modes, feature types, cut points, categories and Weight of Evidence all
 table, which has one row per value however often the value repeats.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segscore.functions.constants import pick
-from segscore.functions.features import MIN_CONTINUOUS_VALUES, feature_value, number_text, value_type
-from segscore.operators.ordered import running_totals
+from segscore.functions import sql_text
+from segscore.functions.features import MIN_CONTINUOUS_VALUES, named
+from segscore.operators.keys import join_group_facts, salt_of
+from segscore.operators.ordered import running_totals, window_totals
+from segscore.session import materialize
 
-_VALUE_TYPES = ("bigint", "double", "string")
+# The most distinct values of one group's feature that a single task is given.
+MAX_VALUES_PER_TASK = 500_000
 
 
 def value_counts(
@@ -22,29 +28,31 @@ def value_counts(
     """One row per group, feature and value, with ``n_rows`` and the label's sum ``n_positive``.
 
     ``category`` is the value as text and ``number`` the value of a numeric feature. Missing values
-    are counted in a row where both are null. Works on streams too.
+    are counted in a row where both are null. Works on streams too, for features of one type.
     """
-    nulls = {kind: F.lit(None).cast(kind).alias(f"_{kind}") for kind in _VALUE_TYPES}
-    cells = []
-    for feature_no, name in enumerate(features):
-        field = rows.schema[name]
-        slots = nulls | {value_type(field): feature_value(field).alias(f"_{value_type(field)}")}
-        cells.append(F.struct(F.lit(feature_no).alias("_feature_no"), *slots.values()))
-    outcome = F.col(label) if label else F.lit(0)
-    counts = (
-        rows.select(*by, outcome.alias("_label"), F.inline(F.array(*cells)))
-        .groupBy(*by, "_feature_no", "_bigint", "_double", "_string")
+    labelled = rows.withColumn("_label", named(label) if label else F.lit(0))
+    names_by_kind = defaultdict(list)
+    for name in features:
+        names_by_kind[sql_text.value_type(rows.schema[name])].append(name)
+    # Each type reads only its own columns and is counted under a plain key, twice as fast as a mixed one.
+    parts = [_count_one_kind(labelled, kind, names, by) for kind, names in names_by_kind.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _count_one_kind(rows: DataFrame, kind: str, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    values = ", ".join(sql_text.feature_value(rows.schema[name]) for name in features)
+    return (
+        rows.select(*by, "_label", F.expr(f"posexplode(array({values})) as (_feature_no, _value)"))
+        .groupBy(*by, "_feature_no", "_value")
         .agg(F.count("*").alias("n_rows"), F.sum("_label").alias("n_positive"))
-    )
-    return counts.select(
-        *by,
-        pick(features, "string", F.col("_feature_no")).alias("feature"),
-        F.coalesce("_double", F.col("_bigint").cast("double")).alias("number"),
-        F.coalesce("_string", F.col("_bigint").cast("string"), number_text(F.col("_double"))).alias(
-            "category"
-        ),
-        "n_rows",
-        "n_positive",
+        .selectExpr(
+            *map(sql_text.quoted, by),
+            f"{sql_text.pick(features, 'string', '_feature_no')} as feature",
+            f"double({'null' if kind == 'string' else '_value'}) as number",
+            f"{sql_text.as_category('_value', kind)} as category",
+            "n_rows",
+            "n_positive",
+        )
     )
 
 
@@ -53,19 +61,58 @@ def summed_counts() -> list[Column]:
     return [F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive")]
 
 
-def rank_values(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Order each feature's values (numbers numerically, text by code point) and total them up.
+@dataclass(frozen=True)
+class Histogram:
+    """``value_counts`` that were computed once and measured.
 
-    Adds ``_upto`` and ``_total`` of ``values``, ``rows`` and ``positives``, to which missing values
-    add nothing, and ``next_number``.
+    ``sizes`` has each feature's number of distinct numeric values, and ``fits_tasks`` says that no
+    feature of any group has more rows here than ``MAX_VALUES_PER_TASK``.
     """
-    present = F.col("category").isNotNull().cast("bigint")
-    amounts = {
-        "values": present,
-        "rows": present * F.col("n_rows"),
-        "positives": present * F.col("n_positive"),
-    }
-    return running_totals(counts, [*by, "feature"], ["number", "category"], amounts, ["number"])
+
+    counts: DataFrame
+    by: Sequence[str]
+    sizes: DataFrame
+    fits_tasks: bool
+
+    @classmethod
+    def of(cls, counts: DataFrame, by: Sequence[str] = ()) -> "Histogram":
+        """Materialize and measure ``counts``."""
+        counts = materialize(counts)
+        measures = [F.count("*").alias("n_values"), F.count("number").alias("n_numbers")]
+        sizes = materialize(counts.groupBy(*by, "feature").agg(*measures))
+        return cls(counts, by, sizes, sizes.where(F.col("n_values") > MAX_VALUES_PER_TASK).isEmpty())
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that name one feature of one group."""
+        return [*self.by, "feature"]
+
+    def split_by_type(self) -> tuple["Histogram", "Histogram"]:
+        """The values of the continuous features, and the rest: categories and all missing values."""
+        sized = join_group_facts(self.counts, self.sizes, self.keys, salt_of("category"))
+        is_cut = F.col("number").isNotNull() & (F.col("n_numbers") >= MIN_CONTINUOUS_VALUES)
+        continuous, rest = (sized.where(kept).select(self.counts.columns) for kept in (is_cut, ~is_cut))
+        return replace(self, counts=continuous), replace(self, counts=rest)
+
+    def ranked(self) -> DataFrame:
+        """Order each feature's values (numbers numerically, text by code point) and total them up.
+
+        Adds ``_upto`` and ``_total`` of ``values``, ``rows`` and ``positives``, to which missing values
+        add nothing, and ``next_number``. Features too large for one task are spread over blocks.
+        """
+        present = F.col("category").isNotNull().cast("bigint")
+        amounts = {
+            "values": present,
+            "rows": present * F.col("n_rows"),
+            "positives": present * F.col("n_positive"),
+        }
+        add_totals = window_totals if self.fits_tasks else running_totals
+        return add_totals(self.counts, self.keys, ["number", "category"], amounts, ["number"])
+
+
+def rank_values(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``value_counts`` as ``Histogram.ranked``."""
+    return Histogram.of(counts, by).ranked()
 
 
 def is_continuous() -> Column:

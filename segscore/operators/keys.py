@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segscore.session import materialize
+from segscore.sources.tables import TooLargeError, fetch_bounded
 
 MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 32 * 2**20
 SALTS_PER_KEY = 1024
 
 
@@ -34,16 +34,16 @@ def join_salted(
     """
     salted = rows.withColumn("_salt", salt)
     copies = join_null_safe(salted.select(*keys, "_salt").distinct(), per_key, keys, how)
-    return join_null_safe(salted, copies, [*keys, "_salt"]).drop("_salt")
+    return join_null_safe(salted, copies, [*keys, "_salt"], "semi" if how == "anti" else how).drop("_salt")
 
 
 def join_group_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
     """Append each group's row of ``facts``: broadcast if they measure small, else by a salted join."""
-    first_rows = facts.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if first_rows.num_rows > MAX_BROADCAST_ROWS or first_rows.nbytes > MAX_BROADCAST_BYTES:
+    try:
+        small = fetch_bounded(facts, MAX_BROADCAST_ROWS, "groups")
+    except TooLargeError:
         return join_salted(rows, facts, keys, salt, "left")
-    small = rows.sparkSession.createDataFrame(first_rows, facts.schema)
-    return join_null_safe(rows, F.broadcast(small), keys, "left")
+    return join_null_safe(rows, F.broadcast(rows.sparkSession.createDataFrame(small, facts.schema)), keys, "left")
 
 
 def with_grand_totals(summary: DataFrame, **totals: Column) -> DataFrame:

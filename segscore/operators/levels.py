@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from segscore.functions.features import BIN_PREFIX, bin_index, feature_value, numeric_features
 from segscore.operators.binning import BinLimits, bin_table, find_edges
-from segscore.operators.histogram import is_continuous, rank_values, value_counts
+from segscore.operators.histogram import Histogram, value_counts
 from segscore.session import materialize
 
 
@@ -35,14 +35,14 @@ def fit_levels(
 
 def levels_from_counts(counts: DataFrame, by: Sequence[str] = (), limits: BinLimits = BinLimits()) -> DataFrame:
     """``fit_levels`` for ``value_counts`` that are already at hand."""
-    ranked = rank_values(counts, by)
-    bins, categories = bin_levels(ranked, by, limits), category_levels(ranked, by)
+    continuous, categorical = Histogram.of(counts, by).split_by_type()
+    bins, categories = bin_levels(continuous, limits), category_levels(categorical)
     return materialize(bins.unionByName(categories, allowMissingColumns=True))
 
 
-def bin_levels(ranked: DataFrame, by: Sequence[str] = (), limits: BinLimits = BinLimits()) -> DataFrame:
-    """The levels of the continuous features in ``rank_values`` output."""
-    bins = bin_table(find_edges(ranked.where(is_continuous()), by, limits), by)
+def bin_levels(continuous: Histogram, limits: BinLimits = BinLimits()) -> DataFrame:
+    """The levels of continuous features."""
+    bins = bin_table(find_edges(continuous, limits), continuous.by)
     lower, upper = F.col("lower_cut"), F.col("upper_cut")
     interval = F.concat_ws(
         " ",
@@ -59,13 +59,13 @@ def bin_levels(ranked: DataFrame, by: Sequence[str] = (), limits: BinLimits = Bi
     )
 
 
-def category_levels(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The levels of the categorical features in ``rank_values`` output, and all missing values."""
+def category_levels(categorical: Histogram) -> DataFrame:
+    """The levels of categorical features, and the missing values of any."""
     category = F.col("category")
     level_no = F.when(category.isNotNull(), F.col("values_upto") - 1)
-    levels = ranked.where(~is_continuous()).withColumn("level_no", level_no)
+    levels = categorical.ranked().withColumn("level_no", level_no)
     return levels.select(
-        *by,
+        *categorical.by,
         "feature",
         "level_no",
         "category",

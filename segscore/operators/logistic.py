@@ -6,7 +6,7 @@ penalised and variables are not rescaled.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscore.functions.constants import compiled_apart
+from segscore.functions.sql_text import compiled_apart
 from segscore.operators import codebook as codebooks
 from segscore.operators import newton
 from segscore.operators.codebook import Codebook, Group
@@ -46,19 +46,45 @@ class Regressions:
         """The groups that had both outcomes."""
         return [group for group, weights in self.weights.items() if math.isfinite(weights[-1])]
 
-    def own_weights(self) -> Column:
-        """The weights of a row's group."""
-        return self.codebook.per_group(self.weights, "array<double>")
+    def score_rows(self, rows: DataFrame, name: str = "lr_proba") -> DataFrame:
+        """Add the probability of label 1 to rows that have the features and the group's column."""
+        return self.codebook.sum_weights(rows, self.weights, name).withColumn(name, _chance(F.col(name)))
 
     def score(self, encoded: DataFrame, name: str = "lr_proba") -> DataFrame:
-        """Add the probability of label 1 to encoded rows or patterns."""
+        """``score_rows`` for encoded rows or patterns."""
         terms = [
-            compiled_apart(F.coalesce(F.get("_weights", F.get("hot_positions", index)), F.lit(0.0)))
-            for index in range(len(self.codebook.features))
+            compiled_apart(f"coalesce(get(_weights, get(hot_positions, {at})), double(0))")
+            for at in range(len(self.codebook.features))
         ]
-        log_odds = sum(terms, F.element_at("_weights", -1))
-        with_weights = encoded.withColumn("_weights", self.own_weights())
-        return with_weights.withColumn(name, 1 / (1 + F.exp(-log_odds))).drop("_weights")
+        log_odds = F.expr(" + ".join(["element_at(_weights, -1)", *terms]))
+        own_weights = self.codebook.per_group(self.weights, "array<double>")
+        return encoded.withColumn("_weights", own_weights).withColumn(name, _chance(log_odds)).drop("_weights")
+
+    def explain(self, rows: DataFrame, n_risks: int) -> DataFrame:
+        """``score_rows``, with counts of the variables that lower and raise the score, and the worst by name."""
+        # With each group's variables in order of their coefficients, a position tells what kind one is.
+        names, first_harmless, first_protective = {}, {}, {}
+        for group, variables in self.codebook.variables.items():
+            coefficients = self.weights[group][:-1]
+            names[group] = [name for _, name in sorted(zip(coefficients, variables))]
+            first_harmless[group] = sum(coefficient < 0 for coefficient in coefficients)
+            first_protective[group] = sum(coefficient <= 0 for coefficient in coefficients)
+        worst_first = replace(self.codebook, variables=names)
+
+        def n_set(condition: str) -> Column:
+            places = range(len(worst_first.features))
+            return F.expr(" + ".join(f"if(get(hot_positions, {at}) {condition}, 1, 0)" for at in places))
+
+        limits = {"_first_harmless": first_harmless, "_first_protective": first_protective}
+        n_named = F.least("n_risk_factors", F.lit(n_risks))
+        return (
+            worst_first.encode(self.score_rows(rows))
+            .withColumns({name: worst_first.per_group(limit, "int") for name, limit in limits.items()})
+            .withColumn("n_risk_factors", n_set("< _first_harmless"))
+            .withColumn("n_protective_factors", n_set(">= _first_protective"))
+            .withColumn("main_risks", F.slice(worst_first.variable_names(), 1, n_named))
+            .drop("hot_positions", *limits)
+        )
 
     def fitted_scores(self, patterns: DataFrame) -> DataFrame:
         """The patterns of the fitted groups with their ``score``, ready for evaluation."""
@@ -85,6 +111,10 @@ class Regressions:
         return Regressions(self.codebook, fitted, self.support).weight_table(spark).withColumns(described)
 
 
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def count_patterns(encoded: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
     """Merge encoded rows with equal variables into one *pattern* with ``n_rows`` and ``n_positive``.
 

@@ -5,15 +5,17 @@ sums loss, gradient and Hessian over whichever rows it holds, Spark adds those u
 all groups take a step. Less than ten passes do, and a group's size has no bearing on any one task.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segscore.functions.constants import pick
+from segscore.kernels import derivatives
+from segscore.session import materialize
 
 # Bounds what a task holds and what a pass returns. Groups that do not fit wait for a later pass.
 MAX_CELLS_PER_PASS = 8_000_000
@@ -35,31 +37,23 @@ class _Search:
     n_passes: int = 0
     is_done: bool = False
 
-    @property
-    def n_slots(self) -> int:
-        """Slot 0 takes the padding of rows with fewer variables set than others."""
-        return len(self.weights) + 1
-
     @property
     def n_cells(self) -> int:
-        """One row for the loss, one for the gradient, then the Hessian."""
-        return (2 + self.n_slots) * self.n_slots
+        return derivatives.n_cells(len(self.weights))
 
     def advance(self, cells: np.ndarray) -> None:
         """Take a Newton step, or half of the last one back if that made things worse."""
         self.n_passes += 1
         if self.n_passes > MAX_PASSES:
             raise RuntimeError(f"A regression did not converge in {MAX_PASSES} passes.")
-        sums = cells.reshape(-1, self.n_slots)
+        loss, gradient, hessian = derivatives.unpack_sums(cells, len(self.weights))
         is_penalised = np.arange(len(self.weights)) < len(self.weights) - 1
-        objective = sums[0, 0] + np.sum(is_penalised * self.weights**2) / 2
+        objective = loss + np.sum(is_penalised * self.weights**2) / 2
         if objective > self.best_objective * (1 + 1e-12):
             self.step = self.step / 2
             self.weights = self.weights - self.step
             return
-        pairs = sums[2:][1:, 1:]
-        hessian = pairs + pairs.T + np.diag(is_penalised - pairs.diagonal())
-        step = -np.linalg.solve(hessian, sums[1, 1:] + is_penalised * self.weights)
+        step = -np.linalg.solve(hessian + np.diag(is_penalised), gradient + is_penalised * self.weights)
         length = np.abs(step).max()
         self.step = step * MAX_STEP / max(length, MAX_STEP)
         self.weights = self.weights + self.step
@@ -73,24 +67,25 @@ def minimise(patterns: DataFrame, starts: Mapping[int, np.ndarray]) -> dict[int,
     first guesses for the groups to fit, each of which must have both outcomes. The intercept comes
     last and is not penalised.
     """
-    searches = [_Search(group_no, start) for group_no, start in starts.items()]
+    if not starts:
+        return {}
+    is_fitted = pick([group_no in starts for group_no in range(max(starts) + 1)], "boolean", F.col("group_no"))
+    fitted = patterns.where(is_fitted).select("group_no", "hot_positions", "n_rows", "n_positive")
+    packed = materialize(fitted.mapInArrow(derivatives.pack_patterns, derivatives.PACKED_SCHEMA))
+    searches = [_Search(group_no, starts[group_no]) for group_no in sorted(starts)]
     while waiting := [search for search in searches if not search.is_done]:
         cells_needed = np.cumsum([search.n_cells for search in waiting])
         active = waiting[: max(1, np.count_nonzero(cells_needed <= MAX_CELLS_PER_PASS))]
-        for search, cells in zip(active, _sum_derivatives(patterns, active)):
+        for search, cells in zip(active, _sum_derivatives(packed, active)):
             search.advance(cells)
     return {search.group_no: search.weights for search in searches}
 
 
-def _sum_derivatives(patterns: DataFrame, searches: Sequence[_Search]) -> list[np.ndarray]:
+def _sum_derivatives(packed: DataFrame, searches: Sequence[_Search]) -> list[np.ndarray]:
     """One pass over the patterns; the cells of each search at its present weights."""
-    places = {search.group_no: place for place, search in enumerate(searches)}
-    place_of_group = [places.get(group_no) for group_no in range(max(places) + 1)]
+    weights = {search.group_no: search.weights for search in searches}
     totals = (
-        patterns.withColumn("place", pick(place_of_group, "int", F.col("group_no")))
-        .where(F.col("place").isNotNull())
-        .select("place", "hot_positions", "n_rows", "n_positive")
-        .mapInArrow(_partial_sums(searches), "cell bigint, amount double")
+        packed.mapInArrow(partial(derivatives.sum_derivatives, weights), derivatives.SUM_SCHEMA)
         .groupBy("cell")
         .agg(F.sum("amount").alias("amount"))
         .toArrow()
@@ -99,39 +94,3 @@ def _sum_derivatives(patterns: DataFrame, searches: Sequence[_Search]) -> list[n
     cells = np.zeros(ends[-1])
     cells[totals["cell"].to_numpy()] = totals["amount"].to_numpy()
     return np.split(cells, ends[:-1])
-
-
-def _partial_sums(searches: Sequence[_Search]) -> Callable[[Iterator], Iterator]:
-    """The work of one task. It refers to arrays only, so executors need not have this package."""
-    n_slots = np.array([search.n_slots for search in searches])
-    n_cells = np.array([search.n_cells for search in searches])
-    first_slot, first_cell = np.cumsum(n_slots) - n_slots, np.cumsum(n_cells) - n_cells
-    weights = np.concatenate([np.append(0.0, search.weights) for search in searches])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(n_cells.sum())
-        for batch in batches:
-            place, hot = batch["place"].to_numpy(), batch["hot_positions"]
-            n_rows, n_positive = batch["n_rows"].to_numpy(), batch["n_positive"].to_numpy()
-            width, start, lengths = n_slots[place], first_cell[place], hot.value_lengths().to_numpy()
-            padded = np.zeros((len(batch), lengths.max(initial=0)), dtype=np.int64)
-            padded[np.arange(padded.shape[1]) < lengths[:, None]] = hot.flatten().to_numpy() + 1
-            slots = np.ascontiguousarray(np.vstack([padded.T, width - 1]))
-
-            log_odds = weights[first_slot[place] + slots].sum(axis=0)
-            loss_if_positive, loss_if_negative = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
-            chance, counter_chance = np.exp(-loss_if_positive), np.exp(-loss_if_negative)
-            n_negative = n_rows - n_positive
-            slope = n_negative * chance - n_positive * counter_chance
-            curvature = n_rows * chance * counter_chance
-
-            np.add.at(sums, start, n_positive * loss_if_positive + n_negative * loss_if_negative)
-            for slot_no, slot in enumerate(slots):
-                np.add.at(sums, start + width + slot, slope)
-                hessian_row = start + width * (2 + slot)
-                for partner in slots[slot_no:]:
-                    np.add.at(sums, hessian_row + partner, curvature)
-        used = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": used, "amount": sums[used]})
-
-    return add_up

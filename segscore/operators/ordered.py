@@ -23,7 +23,29 @@ def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
 
     Spark picks the limits anew for each evaluation, so use the result once or materialize it.
     """
-    return rows.repartitionByRange(*by, *order).withColumn("block", F.spark_partition_id())
+    numbered = rows.repartitionByRange(*by, *order).withColumn("block", F.spark_partition_id())
+    # A window would deal the blocks out by hash, which gives some tasks several and others none.
+    return numbered.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
+
+
+def window_totals(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    following: Sequence[str] = (),
+) -> DataFrame:
+    """Sum ``amounts`` along ``order``, which ascends and is unique, in groups known to fit one task.
+
+    Adds for every amount ``<name>_upto`` (this row included) and ``<name>_total``. For each column in
+    ``following``, ``next_<name>`` is its value one row on.
+    """
+    in_order = Window.partitionBy(*by).orderBy(*order)
+    up_to_here, whole_group = in_order.rowsBetween(*UP_TO_HERE), in_order.rowsBetween(*WHOLE_WINDOW)
+    added = {f"next_{name}": F.lead(name).over(in_order) for name in following}
+    for name, amount in amounts.items():
+        added |= {f"{name}_upto": F.sum(amount).over(up_to_here), f"{name}_total": F.sum(amount).over(whole_group)}
+    return rows.withColumns(added)
 
 
 def running_totals(
@@ -33,31 +55,27 @@ def running_totals(
     amounts: Mapping[str, Column],
     following: Sequence[str] = (),
 ) -> DataFrame:
-    """Sum ``amounts`` along ``order``, which ascends and is unique within each group.
+    """``window_totals`` for groups of any size, with each row's ``block``.
 
-    Adds ``block``, and for every amount ``<name>_upto`` (this row included) and ``<name>_total``.
-    For each column in ``following``, which may be null only in a group's first rows, ``next_<name>``
-    is its value one row on. The result is cheap to evaluate repeatedly.
+    Columns in ``following`` may be null only in a group's first rows. The result is cheap to evaluate
+    repeatedly.
     """
-    inside = Window.partitionBy(*by, "block").orderBy(*order)
     across = Window.partitionBy(*by).orderBy("block")
-    local = {"_opens_block": F.row_number().over(inside) == 1}
     carried = {"_n_blocks": F.count("*").over(across.rowsBetween(*WHOLE_WINDOW))}
     combined = {}
-    for name, amount in amounts.items():
+    for name in amounts:
         upto, total = f"{name}_upto", f"{name}_total"
-        local[upto] = F.sum(amount).over(inside.rowsBetween(*UP_TO_HERE))
-        local[total] = F.sum(amount).over(inside.rowsBetween(*WHOLE_WINDOW))
         carried[f"_{upto}"] = F.sum(total).over(across.rowsBetween(*UP_TO_HERE)) - F.col(total)
         carried[f"_{total}"] = F.sum(total).over(across.rowsBetween(*WHOLE_WINDOW))
         combined[upto] = F.col(upto) + F.coalesce(f"_{upto}", F.lit(0))
         combined[total] = F.coalesce(f"_{total}", total)
     for name in following:
-        local[f"next_{name}"] = F.lead(name).over(inside)
         carried[f"_next_{name}"] = F.lead(name).over(across)
         combined[f"next_{name}"] = F.coalesce(f"next_{name}", f"_next_{name}")
 
-    blocks = materialize(in_blocks(rows, by, order).withColumns(local))
+    opens_block = F.row_number().over(Window.partitionBy(*by, "block").orderBy(*order)) == 1
+    within_blocks = window_totals(in_blocks(rows, by, order), [*by, "block"], order, amounts, following)
+    blocks = materialize(within_blocks.withColumn("_opens_block", opens_block))
     summaries = blocks.where("_opens_block").withColumns(carried).select(*by, "block", *carried)
     # Only a block's first and last group can reach into another: two rows per partition at most.
     spanning = F.broadcast(summaries.where(F.col("_n_blocks") > 1))

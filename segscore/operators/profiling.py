@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DatetimeType, NumericType
 
 from segscore.functions.constants import constant
-from segscore.functions.features import MIN_CONTINUOUS_VALUES, category_text, feature_value, value_type
+from segscore.functions.features import MIN_CONTINUOUS_VALUES, category_text, feature_value
+from segscore.functions.sql_text import value_type
 from segscore.operators.histogram import value_counts
 from segscore.sources.tables import local_table
 

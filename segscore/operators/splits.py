@@ -1,6 +1,7 @@
 """The exact best two-way split of every feature, for any number of groups at once."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,16 @@ from segscore.functions.metrics import impurity_drop
 from segscore.operators.histogram import cut_after
 
 
+class Split(NamedTuple):
+    """A test on one feature, and the rows and positives that it sends right."""
+
+    feature: str
+    cut_point: float | None
+    category: str | None
+    n_right: int
+    positive_right: int
+
+
 def best_splits(ranked: DataFrame, is_cut: Column, min_side_rows: int, by: Sequence[str] = ()) -> DataFrame:
     """Per group and feature in ``rank_values`` output, the split that removes the most impurity.
 

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segscore.functions.constants import compiled_apart, constant, pick
-from segscore.functions.features import category_text, feature_value
+from segscore.functions.sql_text import category_text, compiled_apart, feature_number, literal, pick
 from segscore.sources.tables import require_columns
 
 HIGH, LOW = "High", "Low"
@@ -97,9 +96,9 @@ class Tree:
             [{"leaf_path": node.path, "dt_proba": node.probability, "segment": self.segment(node)}]
             for node in self.reachable
         ]
-        result = pick(results, "array<struct<leaf_path: string, dt_proba: double, segment: string>>", F.col("_node"))
+        result = pick(results, "array<struct<leaf_path: string, dt_proba: double, segment: string>>", "_node")
         # A generator, so that filters on the results are not rewritten in terms of all the steps.
-        return walking.select("*", F.inline(result)).drop("_inputs", "_node")
+        return walking.selectExpr("*", f"inline({result})").drop("_inputs", "_node")
 
     def _step(self, rows: DataFrame) -> tuple[Column, Column]:
         """The array of a row's tested values, and the expression that moves ``_node`` one level down.
@@ -113,8 +112,8 @@ class Tree:
             if node.cut_point is None and node.category not in categories.setdefault(node.feature, []):
                 categories[node.feature].append(node.category)
         numeric = sorted({node.feature for node in tests if node.cut_point is not None})
-        inputs = [feature_value(rows.schema[name]).try_cast("double") for name in numeric] + [
-            F.array_position(constant(values, "array<string>"), category_text(rows.schema[name])).cast("double")
+        inputs = [feature_number(rows.schema[name]) for name in numeric] + [
+            f"double(array_position({literal(values, 'array<string>')}, {category_text(rows.schema[name])}))"
             for name, values in categories.items()
         ]
 
@@ -131,9 +130,8 @@ class Tree:
                 code = categories[node.feature].index(node.category) + 1.0
                 layout.append((len(numeric) + list(categories).index(node.feature), code - 1, code, targets))
         input_no, low, high, targets = (
-            pick(values, kind, F.col("_node"))
-            for values, kind in zip(zip(*layout), ("int", "double", "double", "array<int>"))
+            pick(values, kind, "_node") for values, kind in zip(zip(*layout), ("int", "double", "double", "array<int>"))
         )
-        value = F.get("_inputs", input_no)
-        answer = F.coalesce(((value > low) & (value <= high)).cast("int"), F.lit(2))
-        return compiled_apart(F.array(*inputs)), compiled_apart(F.get(targets, answer))
+        value = f"get(_inputs, {input_no})"
+        step = f"get({targets}, coalesce(int({value} > {low} and {value} <= {high}), 2))"
+        return F.expr(compiled_apart(f"array({', '.join(inputs)})")), F.expr(compiled_apart(step))

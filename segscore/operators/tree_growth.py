@@ -1,40 +1,43 @@
-"""Fitting the segmentation tree: quickly with MLlib's thinned cuts, or exactly level by level."""
+"""Fitting the segmentation tree level by level.
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+MLlib's trees do not suit: the classifier merges sibling leaves that predict the same class and so loses
+their probabilities, and both kinds need a vector with an indicator per category for every row and draw
+their cuts from a sample. Here a tree does not depend on how its rows are ordered or partitioned.
+"""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segscore.functions.constants import compiled_apart
-from segscore.functions.features import category_text, feature_value, named, numeric_features, one_hot
+from segscore.functions.features import numeric_features
+from segscore.operators.cell_search import CellSearch, list_cells
 from segscore.operators.histogram import rank_values, value_counts
-from segscore.operators.matrix import INDICATOR_ORDER, Indicators, fit_indicators
 from segscore.operators.profiling import continuous_features
-from segscore.operators.splits import best_splits
+from segscore.operators.splits import Split, best_splits
 from segscore.operators.tree import LEFT, RIGHT, ROOT, Node, Tree
-from segscore.session import scratch_folder, use_all_cores
-from segscore.sources.tables import TooLargeError, collect_bounded
+from segscore.session import side_by_side
+from segscore.sources.tables import TooLargeError
 
-# MLlib keeps a dense vector per row. With more indicators than this the exact search is cheaper.
-MAX_DENSE_INDICATORS = 1000
-# Gains below this are floating-point noise in MLlib's variance.
-_MIN_GAIN = 1e-14
-_SEED = 42
+# Takes the nodes so far and the paths of the leaves that may split; returns their best splits by path.
+Search = Callable[[Mapping[str, Node], Sequence[str]], dict[str, Split]]
 
 
 @dataclass(frozen=True)
 class TreeLimits:
-    """How large the tree may grow, and into how many ranges ``fit_tree`` thins a continuous feature."""
+    """How large the tree may grow, and into how many ranges a continuous feature is thinned.
+
+    With ``max_ranges`` None, every cut is tried.
+    """
 
     max_depth: int = 10
     min_leaf_rows: int = 50
-    max_ranges: int = 256
+    max_ranges: int | None = 1024
+
+    def __post_init__(self):
+        if self.max_depth < 0 or self.min_leaf_rows < 1 or (self.max_ranges is not None and self.max_ranges < 2):
+            raise ValueError("A tree needs a depth of 0 or more, leaves of at least one row and two ranges to cut.")
 
 
 def fit_tree(
@@ -42,128 +45,83 @@ def fit_tree(
     features: Sequence[str],
     label: str,
     limits: TreeLimits = TreeLimits(),
-    indicators: Indicators | None = None,
+    ranked: DataFrame | None = None,
 ) -> Tree:
-    """Grow a greedy Gini tree on cleaned rows, trying cuts at quantiles and every category.
+    """Grow a greedy Gini tree on cleaned rows. Ties go to the earlier feature, then to the smaller value.
 
-    MLlib's regressor is used on purpose. The variance of a 0/1 label is half its Gini impurity, so it
-    picks the same splits, while the classifier would merge sibling leaves that predict the same class
-    and lose their probabilities.
+    ``ranked`` saves a pass if the ``rank_values`` of these features and this label are at hand.
     """
-    continuous, categories = indicators or fit_indicators(rows, features)
-    # A rarer category could never fill a leaf.
-    usable = categories.where(F.col("n_rows") >= limits.min_leaf_rows).orderBy(*INDICATOR_ORDER)
-    try:
-        listed = collect_bounded(usable.select("feature", "category"), MAX_DENSE_INDICATORS, "categories")
-    except TooLargeError:
-        return fit_exact_tree(rows, features, label, limits)
-    inputs = [(name, None) for name in continuous] + [tuple(row) for row in listed]
-    if not inputs:
-        return Tree([_root(rows, label)])
-
-    learner = DecisionTreeRegressor(
-        maxDepth=limits.max_depth,
-        minInstancesPerNode=limits.min_leaf_rows,
-        maxBins=limits.max_ranges,
-        minInfoGain=_MIN_GAIN,
-        seed=_SEED,
+    if ranked is None:
+        ranked = rank_values(value_counts(rows, features, label))
+    root, search = side_by_side(
+        rows.sparkSession,
+        lambda: _root(ranked.where(F.col("feature") == features[0])),
+        lambda: _choose_search(rows, features, label, limits, ranked),
     )
-    spread = use_all_cores(rows.select(label, *map(named, features)))
-    fitted = learner.fit(spread.select(_input_vector(rows, inputs), F.col(label).cast("double").alias("label")))
-    # The saved node table is the only public way to read a fitted tree from Python.
-    folder = scratch_folder(rows.sparkSession)
-    fitted.save(folder)
-    saved = {node.id: node for node in rows.sparkSession.read.parquet(f"{folder}/data").collect()}
-    return _with_null_sides(_convert(saved, 0, ROOT, inputs), numeric_features(rows, features))
-
-
-def _input_vector(rows: DataFrame, inputs: Sequence[tuple[str, str | None]]) -> Column:
-    """Indicators are declared binary, so MLlib tries them even if its sample of rows misses them."""
-    parts = []
-    for feature, entries in groupby(inputs, key=itemgetter(0)):
-        field, categories = rows.schema[feature], [category for _, category in entries]
-        if categories == [None]:
-            unfilled = F.raise_error(F.lit(f"Fill the missing values of {feature} before fitting the tree."))
-            parts.append(F.array(F.coalesce(feature_value(field).cast("double"), unfilled)))
-        else:
-            parts.append(one_hot(category_text(field), categories))
-    attributes = defaultdict(list)
-    for index, (_, category) in enumerate(inputs):
-        attributes["numeric" if category is None else "binary"].append({"idx": index})
-    metadata = {"ml_attr": {"num_attrs": len(inputs), "attrs": attributes}}
-    return array_to_vector(F.concat(*map(compiled_apart, parts))).alias("features", metadata=metadata)
-
-
-def _convert(
-    saved: dict[int, Row], node_id: int, path: str, inputs: Sequence[tuple[str, str | None]]
-) -> Iterator[Node]:
-    """The nodes from ``node_id`` of MLlib's table downwards."""
-    entry = saved[node_id]
-    n_rows, n_positive, _ = entry.impurityStats
-    node = _leaf(path, int(n_rows), int(n_positive))
-    if entry.leftChild < 0:
-        yield node
-        return
-    feature, category = inputs[entry.split.featureIndex]
-    (left_value,) = entry.split.leftCategoriesOrThreshold
-    left, right = entry.leftChild, entry.rightChild
-    if category is not None and left_value == 1:
-        left, right = right, left
-    yield replace(node, feature=feature, cut_point=left_value if category is None else None, category=category)
-    yield from _convert(saved, left, path + LEFT, inputs)
-    yield from _convert(saved, right, path + RIGHT, inputs)
-
-
-def fit_exact_tree(
-    rows: DataFrame, features: Sequence[str], label: str, limits: TreeLimits = TreeLimits()
-) -> Tree:
-    """Grow the greedy Gini tree that tries every cut, with one pass over the cleaned rows per level.
-
-    Ties go to the earlier feature and then to the smaller value, so the tree does not depend on how
-    the rows are ordered or partitioned.
-    """
-    nodes = {ROOT: _root(rows, label)}
-    frontier, continuous = [ROOT], None
+    nodes, frontier = {ROOT: root}, [ROOT]
     for _ in range(limits.max_depth):
         open_paths = [path for path in frontier if _may_split(nodes[path], limits)]
         if not open_paths:
             break
+        splits = search(nodes, open_paths)
+        nodes |= {node.path: node for path, split in splits.items() for node in _split_node(nodes[path], split)}
+        frontier = [path + side for path in splits for side in (LEFT, RIGHT)]
+    return _with_null_sides(nodes, numeric_features(rows, features))
+
+
+def _choose_search(
+    rows: DataFrame, features: Sequence[str], label: str, limits: TreeLimits, ranked: DataFrame
+) -> Search:
+    try:
+        cells = list_cells(ranked, limits.max_ranges, limits.min_leaf_rows)
+    except TooLargeError:
+        return _value_search(rows, features, label, continuous_features(ranked, features), limits.min_leaf_rows)
+    return CellSearch(rows, features, label, cells, limits.min_leaf_rows)
+
+
+def _value_search(
+    rows: DataFrame, features: Sequence[str], label: str, continuous: Sequence[str], min_leaf_rows: int
+) -> Search:
+    """The search for any number of candidates: each level's counts per node and value stay a table."""
+    by = ["leaf_path"]
+
+    def search(nodes: Mapping[str, Node], open_paths: Sequence[str]) -> dict[str, Split]:
         routed = Tree(nodes.values()).route(rows).where(F.col("leaf_path").isin(open_paths))
-        ranked = rank_values(value_counts(routed, features, label, ["leaf_path"]), ["leaf_path"])
-        if continuous is None:
-            continuous = continuous_features(ranked, features)
+        ranked = rank_values(value_counts(routed, features, label, by), by)
         # One row per open node and feature.
-        splits = best_splits(ranked, F.col("feature").isin(continuous), limits.min_leaf_rows, ["leaf_path"])
-        worst_first = sorted(splits.collect(), key=lambda row: (row.impurity_drop, -features.index(row.feature)))
-        frontier = []
-        for path, split in {split.leaf_path: split for split in worst_first}.items():
-            test = {"feature": split.feature, "cut_point": split.cut_point, "category": split.category}
-            nodes[path] = replace(nodes[path], **test)
-            nodes[path + LEFT] = _leaf(path + LEFT, split.n_left, split.positive_left)
-            nodes[path + RIGHT] = _leaf(path + RIGHT, split.n_right, split.positive_right)
-            frontier += [path + LEFT, path + RIGHT]
-    return _with_null_sides(nodes.values(), numeric_features(rows, features))
+        splits = best_splits(ranked, F.col("feature").isin(continuous), min_leaf_rows, by).collect()
+        worst_first = sorted(splits, key=lambda row: (row.impurity_drop, -features.index(row.feature)))
+        return {row.leaf_path: Split(*[row[name] for name in Split._fields]) for row in worst_first}
+
+    return search
 
 
 def _may_split(node: Node, limits: TreeLimits) -> bool:
     return node.n_rows >= 2 * limits.min_leaf_rows and 0 < node.n_positive < node.n_rows
 
 
-def _root(rows: DataFrame, label: str) -> Node:
-    n_rows, n_positive = rows.agg(F.count("*"), F.sum(label)).first()
-    return _leaf(ROOT, n_rows, n_positive or 0)
+def _root(counts: DataFrame) -> Node:
+    n_rows, n_positive = counts.agg(F.sum("n_rows"), F.sum("n_positive")).first()
+    return _leaf(ROOT, n_rows or 0, n_positive or 0)
 
 
 def _leaf(path: str, n_rows: int, n_positive: int) -> Node:
     return Node(path, n_positive / n_rows if n_rows else 0.0, n_rows=n_rows, n_positive=n_positive)
 
 
-def _with_null_sides(nodes: Iterable[Node], numeric: Sequence[str]) -> Tree:
+def _split_node(node: Node, split: Split) -> Iterable[Node]:
+    return (
+        replace(node, feature=split.feature, cut_point=split.cut_point, category=split.category),
+        _leaf(node.path + LEFT, node.n_rows - split.n_right, node.n_positive - split.positive_right),
+        _leaf(node.path + RIGHT, split.n_right, split.positive_right),
+    )
+
+
+def _with_null_sides(nodes: Mapping[str, Node], numeric: Sequence[str]) -> Tree:
     """Training saw no nulls. A missing number follows the larger branch; missing text equals nothing."""
-    by_path = {node.path: node for node in nodes}
 
     def null_side(node: Node) -> str:
-        right_is_larger = by_path[node.path + RIGHT].n_rows > by_path[node.path + LEFT].n_rows
+        right_is_larger = nodes[node.path + RIGHT].n_rows > nodes[node.path + LEFT].n_rows
         return RIGHT if node.feature in numeric and right_is_larger else LEFT
 
-    return Tree(node if node.is_leaf else replace(node, null_side=null_side(node)) for node in by_path.values())
+    return Tree(node if node.is_leaf else replace(node, null_side=null_side(node)) for node in nodes.values())

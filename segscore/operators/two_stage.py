@@ -1,7 +1,8 @@
 """The whole model: a tree picks a row's segment, and that segment's regression scores it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,16 +42,18 @@ class TwoStageModel:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf_path``, ``dt_proba``, ``segment`` and the segment's ``hot_positions``."""
-        codebook = self.regressions.codebook
-        require_columns(rows, codebook.features)
-        copies = {name: f"_given_{name}" for name in self.fills}
-        prepared = fill_missing(rows.withColumns({copy: named(name) for name, copy in copies.items()}), self.fills)
-        encoded = codebook.encode(self.tree.route(prepared))
-        return encoded.withColumns({name: named(copy) for name, copy in copies.items()}).drop(*copies.values())
+        return self._route_then(self.regressions.codebook.encode, rows)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Like ``encode``, with ``lr_proba``, the probability of the positive outcome."""
-        return self.regressions.score(self.encode(rows))
+        """Add ``leaf_path``, ``dt_proba``, ``segment`` and ``lr_proba``, the chance of the positive outcome."""
+        return self._route_then(self.regressions.score_rows, rows)
+
+    def _route_then(self, second_stage: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+        require_columns(rows, self.regressions.codebook.features)
+        copies = {name: f"_given_{name}" for name in self.fills}
+        prepared = fill_missing(rows.withColumns({copy: named(name) for name, copy in copies.items()}), self.fills)
+        done = second_stage(self.tree.route(prepared))
+        return done.withColumns({name: named(copy) for name, copy in copies.items()}).drop(*copies.values())
 
     def threshold(self, policy: Policy = BEST_F1) -> Column:
         """On routed rows: the threshold of the row's segment."""
@@ -66,20 +69,7 @@ class TwoStageModel:
 
     def explain(self, rows: DataFrame, n_risks: int) -> DataFrame:
         """Like ``score``, with counts of the variables that lower and raise it, and the worst by name."""
-        names = self.regressions.codebook.per_group(self.regressions.codebook.variables, "array<string>")
-        weights = self.regressions.own_weights()
-        factors = F.transform(
-            "hot_positions",
-            lambda at: F.struct(F.get(weights, at).alias("coefficient"), F.get(names, at).alias("name")),
-        )
-        risks = F.sort_array(F.filter("_factors", lambda factor: factor["coefficient"] < 0))
-        explained = {
-            "n_risk_factors": F.size("_risks"),
-            "n_protective_factors": F.size(F.filter("_factors", lambda factor: factor["coefficient"] > 0)),
-            "main_risks": F.slice("_risks.name", 1, n_risks),
-        }
-        with_factors = self.score(rows).withColumn("_factors", factors).withColumn("_risks", risks)
-        return with_factors.withColumns(explained).drop("_factors", "_risks")
+        return self._route_then(partial(self.regressions.explain, n_risks=n_risks), rows)
 
 
 class Training(NamedTuple):

@@ -16,6 +16,7 @@ from segscore.session import materialize
 from segscore.sources import students
 from segscore.sources.output import Output
 from segscore.sources.students import FEATURES, KEY, LABEL
+from segscore.sources.tables import read_table
 
 # The share of Low-segment quitters that an intervention is assumed to win back.
 RECOVERY_RATE = 0.3
@@ -88,13 +89,18 @@ def applicant_risk_factors(spark: SparkSession, data_dir: str, model_dir: str |
     return explained.select(KEY, "segment", "lr_proba", "n_risk_factors", "n_protective_factors", "main_risks")
 
 
+def _scored_applications(spark: SparkSession, data_dir: str, model_dir: str | None, *kept: str) -> DataFrame:
+    """Each application once. Scoring comes first, so only the scores and the ``kept`` columns are shuffled."""
+    scored = students.stored_model(spark, model_dir or data_dir).score(read_table(spark, data_dir, "applicants"))
+    return scored.select(KEY, *kept, "segment", "lr_proba").distinct()
+
+
 @job
 def counselling_list(
     spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """List all Low-segment applications by falling risk, numbered overall and within each market."""
-    model = students.stored_model(spark, model_dir or data_dir)
-    scored = model.score(students.distinct_applicants(spark, data_dir, "cust_id"))
+    scored = _scored_applications(spark, data_dir, model_dir, "cust_id", "market")
     listed = [KEY, "cust_id", "market", "lr_proba"]
     chance = F.round("lr_proba", SCORE_DECIMALS).alias("chance")
     at_risk = materialize(scored.where(F.col("segment") == LOW).select(*listed, "segment", chance))
@@ -106,9 +112,8 @@ def counselling_list(
 @job
 def market_resource_allocation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Share counselling among markets and segments in proportion to the applicants expected to quit."""
-    model = students.stored_model(spark, model_dir or data_dir)
     needs = (
-        model.score(students.distinct_applicants(spark, data_dir))
+        _scored_applications(spark, data_dir, model_dir, "market")
         .groupBy("market", "segment")
         .agg(F.count("*").alias("n_applicants"), F.sum(1 - F.col("lr_proba")).alias("expected_quits"))
     )

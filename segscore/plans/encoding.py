@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscore.operators.binning import cut_point_table, find_edges, flag_above_median
+from segscore.operators.coarse_binning import approximate_bins
 from segscore.operators.codebook import Codebook
 from segscore.operators.evaluation import ALL
-from segscore.operators.histogram import rank_values, value_counts
+from segscore.operators.histogram import Histogram, value_counts
 from segscore.operators.levels import bin_levels, category_levels, fit_levels
 from segscore.operators.matrix import Matrix, fit_indicators, indicator_matrix, level_matrix
-from segscore.operators.quantile_binning import approximate_bins
 from segscore.plans import BY_SEGMENT, job
 from segscore.sources import students
 from segscore.sources.output import Output, Partitioned, Version
@@ -21,7 +21,8 @@ from segscore.sources.tables import read_table
 def supervised_bin_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the best bins of each segment's continuous features, with their counts and rules."""
     counts = value_counts(students.cohort(spark, data_dir), NUMERIC_FEATURES, LABEL, BY_SEGMENT)
-    bins = bin_levels(rank_values(counts, BY_SEGMENT), BY_SEGMENT).withColumnRenamed("level_no", "bin_no")
+    continuous, _ = Histogram.of(counts, BY_SEGMENT).split_by_type()
+    bins = bin_levels(continuous).withColumnRenamed("level_no", "bin_no")
     return students.in_school_terms(bins.drop("is_bin", "variable_name"))
 
 
@@ -29,13 +30,13 @@ def supervised_bin_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin credit, age and income within every market at once; small or pure markets cut at the median."""
     rows = students.labelled_enrolments(spark, data_dir).where(F.col("market").isNotNull())
-    ranked = rank_values(value_counts(rows, MEASURES, LABEL, ["market"]), ["market"])
-    return cut_point_table(find_edges(ranked, ["market"]), ["market"])
+    values = Histogram.of(value_counts(rows, MEASURES, LABEL, ["market"]), ["market"])
+    return cut_point_table(find_edges(values), ["market"])
 
 
 @job
 def approx_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin credit, age and income nearly as well as the exact search, trying cuts at quantiles only."""
+    """Bin credit, age and income nearly as well as the exact search, trying cuts on a fine grid only."""
     bins = approximate_bins(students.labelled_enrolments(spark, data_dir), MEASURES, LABEL)
     return students.in_school_terms(bins)
 
@@ -51,7 +52,8 @@ def above_median_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each segment's categories: the baseline that is dropped, and the rule of every other."""
     counts = value_counts(students.cohort(spark, data_dir), FEATURES, by=BY_SEGMENT)
-    levels = category_levels(rank_values(counts.where(F.col("category").isNotNull()), BY_SEGMENT), BY_SEGMENT)
+    _, categorical = Histogram.of(counts, BY_SEGMENT).split_by_type()
+    levels = category_levels(categorical).where(F.col("category").isNotNull())
     is_baseline = (F.col("level_no") == 0).alias("is_baseline")
     return levels.select("segment", "feature", "category", "n_rows", is_baseline, "variable_name", "rule_text")
 

@@ -8,7 +8,6 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscore.functions.constants import constant
 from segscore.operators.two_stage import TwoStageModel
 from segscore.plans import job
 from segscore.sources import students
@@ -61,7 +60,8 @@ def latest_prediction_upsert(
 
 
 def _in_months(months: Sequence[Month]) -> Column:
-    listed = F.array_contains(constant(months, "array<array<bigint>>"), F.array(*MONTH_COLUMNS))
+    parts = [F.coalesce(F.col(name).cast("string"), F.lit(str(None))) for name in MONTH_COLUMNS]
+    listed = F.concat_ws("/", *parts).isin([f"{year}/{month}" for year, month in months])
     # Implied by the list, but simple enough for Parquet to skip the other years by.
     year = F.col("start_year")
     return listed & (year.isNull() | year.isin(*{start_year for start_year, _ in months} - {None}))

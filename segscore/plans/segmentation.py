@@ -8,41 +8,39 @@ from pyspark.sql import functions as F
 
 from segscore.operators import tree_tables
 from segscore.operators.histogram import is_continuous, rank_values, value_counts
-from segscore.operators.matrix import Indicators, fit_indicators
-from segscore.operators.profiling import CATEGORICAL, CONTINUOUS
+from segscore.operators.profiling import feature_types
 from segscore.operators.splits import best_splits
 from segscore.operators.tree import LEFT, RIGHT, ROOT
-from segscore.operators.tree_growth import TreeLimits, fit_exact_tree, fit_tree
+from segscore.operators.tree_growth import TreeLimits, fit_tree
 from segscore.plans import job
 from segscore.plans.preparation import clean
 from segscore.sources import students
 from segscore.sources.model_store import load_tree
 from segscore.sources.output import Output, Partitioned, Version
 from segscore.sources.students import FEATURES, KEY, LABEL
-from segscore.sources.tables import local_table, read_table
+from segscore.sources.tables import read_table
 
 
-def _input_columns(spark: SparkSession, indicators: Indicators) -> DataFrame:
+def _input_columns(ranked: DataFrame) -> DataFrame:
     """What the tree could test: each continuous feature, and each category of the others."""
-    continuous = local_table(spark, zip(indicators.continuous), "feature string")
-    return indicators.categories.select("feature", "category").unionByName(continuous, allowMissingColumns=True)
+    inputs = ranked.where(F.col("category").isNotNull() & (~is_continuous() | (F.col("values_upto") == 1)))
+    return inputs.select("feature", F.when(~is_continuous(), F.col("category")).alias("category"))
 
 
 def write_segments(cleaned: DataFrame, out: Version, limits: TreeLimits = TreeLimits()) -> None:
     """Fit the tree; write the ``segmented`` rows, the tables that describe it, and the tree itself."""
     spark = cleaned.sparkSession
-    indicators = fit_indicators(cleaned, FEATURES)
-    tree = fit_tree(cleaned, FEATURES, LABEL, limits, indicators)
+    ranked = rank_values(value_counts(cleaned, FEATURES, LABEL))
+    tree = fit_tree(cleaned, FEATURES, LABEL, limits, ranked)
     rules = tree_tables.rule_table(spark, tree)
-    types = [(name, CONTINUOUS if name in indicators.continuous else CATEGORICAL) for name in FEATURES]
     out.write(
         segmented=Partitioned(tree.route(cleaned), ["segment"]),
         split_summary=tree_tables.split_summary(rules),
         feature_importance=tree_tables.feature_importance(rules, FEATURES),
         tree_rules=students.in_school_terms(rules),
         model_nodes=tree_tables.node_table(spark, tree),
-        tree_inputs=_input_columns(spark, indicators),
-        feature_types=local_table(spark, types, "feature string, feature_type string"),
+        tree_inputs=_input_columns(ranked),
+        feature_types=feature_types(ranked),
     )
     out.write_text("tree_settings.json", json.dumps({"threshold": tree.threshold, **asdict(limits)}))
 
@@ -78,11 +76,11 @@ def tree_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_feature_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the tree and rank features by the impurity they remove. Single inputs are ranked on disk."""
     cleaned = clean(read_table(spark, data_dir, "enrolments"))
-    indicators = fit_indicators(cleaned, FEATURES)
-    rules = tree_tables.rule_table(spark, fit_tree(cleaned, FEATURES, LABEL, indicators=indicators))
+    ranked = rank_values(value_counts(cleaned, FEATURES, LABEL))
+    rules = tree_tables.rule_table(spark, fit_tree(cleaned, FEATURES, LABEL, ranked=ranked))
     published = Output(spark, output).publish(
         feature_importance=tree_tables.feature_importance(rules, FEATURES),
-        input_importance=tree_tables.input_importance(rules, _input_columns(spark, indicators)),
+        input_importance=tree_tables.input_importance(rules, _input_columns(ranked)),
     )
     return published.read("feature_importance")
 
@@ -91,7 +89,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, output: str | No
 def exact_tree_top_levels(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
     """Grow the top of the tree trying every cut, so that the rules shown to management are reproducible."""
     cleaned = clean(read_table(spark, data_dir, "enrolments"))
-    tree = fit_exact_tree(cleaned, FEATURES, LABEL, TreeLimits(max_depth=depth))
+    tree = fit_tree(cleaned, FEATURES, LABEL, TreeLimits(max_depth=depth, max_ranges=None))
     nodes = students.in_school_terms(tree_tables.rule_table(spark, tree))
     return nodes.select("node_path", "feature", "cut_point", "category", "n_rows", "n_completed")
 

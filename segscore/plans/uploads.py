@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from segscore.operators.keys import join_salted
 from segscore.operators.thresholds import BEST_F1, Policy
-from segscore.operators.two_stage import RESULT_COLUMNS
 from segscore.plans import job
 from segscore.session import cached, scratch_folder
 from segscore.sources import students, uploads

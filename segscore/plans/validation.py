@@ -38,8 +38,7 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, first_test_year:
 
     def by_global_model() -> DataFrame:
         regressions, _ = fit_groups(as_one_segment(training), FEATURES, LABEL, "segment")
-        scored = regressions.score(regressions.codebook.encode(as_one_segment(rows)))
-        return scored.withColumn("approach", F.lit(GLOBAL))
+        return regressions.score_rows(as_one_segment(rows)).withColumn("approach", F.lit(GLOBAL))
 
     sample_name = F.when(is_training, "train").otherwise("test").alias("sample_name")
     first, second = (

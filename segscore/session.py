@@ -52,12 +52,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a table that has fewer partitions than there are cores. Larger ones are left alone."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > n_cores else rows.repartition(n_cores)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block. Lost parts are computed again."""

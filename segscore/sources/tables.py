@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from segscore.sources import files
 from segscore.sources.output import Output
 
+MAX_FETCHED_BYTES = 32 * 2**20
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that the work needs."""
@@ -57,6 +59,14 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return collected
 
 
+def fetch_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
+    """``collect_bounded`` for tables that go on to every task: as Arrow, and bounded in bytes as well."""
+    table = rows.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows or table.nbytes > MAX_FETCHED_BYTES:
+        raise TooLargeError(f"There are more than {max_rows:,} {what}, or they are too long.")
+    return table
+
+
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """Python records as a DataFrame. They travel as Arrow, so reading them starts no Python task."""
     fields = StructType.fromDDL(schema)

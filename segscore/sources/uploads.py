@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from segscore.functions.constants import computed_once, constant
 from segscore.functions.csv_fields import is_bad_integer, raw_fields, unquote
-from segscore.operators.keys import join_salted
+from segscore.operators.keys import join_group_facts
 from segscore.operators.ordered import with_row_number
 
 LINE_COLUMNS = ("upload_id", "line_no", "file_name", "line_text")
@@ -72,14 +72,14 @@ def _layouts(lines: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
-    """Every data line with its ``verdict`` and, if that is ok, its typed columns and ``extra_columns``.
+    """Every data line's ``verdict``, with its typed and ``extra_columns`` if that is ok, else its raw text.
 
     ``column_types`` maps the required columns to ``string`` or ``bigint``. Nothing is trimmed or
     repaired, and null or empty lines are skipped.
     """
     required = list(column_types)
     split = (
-        join_salted(lines, _layouts(lines, required), ["upload_id"], chunk_no(), "left")
+        join_group_facts(lines, _layouts(lines, required), ["upload_id"], chunk_no())
         .where(_is_data_line())
         .withColumn("fields", computed_once(raw_fields(F.col("line_text"))))
     )
@@ -98,7 +98,10 @@ def parse_lines(lines: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
     is_ok = F.col("verdict") == OK
     judged = split.withColumns(texts).withColumn("verdict", verdict.otherwise(OK))
     return judged.select(
-        *LINE_COLUMNS,
+        "upload_id",
+        "line_no",
+        "file_name",
+        F.when(~is_ok, F.col("line_text")).alias("line_text"),
         "verdict",
         *[F.when(is_ok, F.col(name).try_cast(kind)).alias(name) for name, kind in column_types.items()],
         F.when(is_ok, extra_columns).alias("extra_columns"),

@@ -16,7 +16,7 @@ from segscore.plans import job
 from segscore.sources import students
 from segscore.sources.output import Output, read_together
 from segscore.sources.students import FEATURES, KEY
-from segscore.streaming.runtime import arriving_rows, keep_published, start
+from segscore.streaming.runtime import arriving_rows, first_deliveries, keep_published, start
 
 # The tag of rows scored before any model was published.
 INITIAL_MODEL = "stored"
@@ -25,7 +25,7 @@ INITIAL_MODEL = "stored"
 def _scored_once(spark: SparkSession, data_dir: str, model_dir: str | None, *kept: str) -> DataFrame:
     model = students.stored_model(spark, model_dir or data_dir)
     scored = model.predict(arriving_rows(spark, data_dir, "applicants"))
-    return scored.select(KEY, *kept, *RESULT_COLUMNS).dropDuplicates([KEY])
+    return first_deliveries(scored.select(KEY, *kept, *RESULT_COLUMNS), KEY)
 
 
 @job
@@ -86,7 +86,7 @@ def start_following_models(
         with output.new_version({"batch_id": batch_id}) as out:
             out.write(scores=model.predict(batch).drop(*FEATURES).withColumn("model_version", F.lit(tag)))
 
-    unseen = applicants.select(KEY, "cust_id", *FEATURES).dropDuplicates([KEY])
+    unseen = first_deliveries(applicants.select(KEY, "cust_id", *FEATURES), KEY)
     return start(unseen.writeStream.foreachBatch(score_batch), output, every, state_per_row=True)
 
 

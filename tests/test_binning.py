@@ -1,4 +1,4 @@
-"""Exact and approximate supervised binning."""
+"""Exact supervised binning, for features that fit one task and for those that do not."""
 
 import math
 
@@ -7,20 +7,27 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from segscore.operators import binning, histogram
 from segscore.operators.binning import BinLimits, bin_table, cut_point_table, find_edges
-from segscore.operators.histogram import rank_values, value_counts
-from segscore.operators.quantile_binning import approximate_bins
-from segscore.plans import common_sql, encoding
-from segscore.sources.students import MEASURES
+from segscore.operators.histogram import Histogram, value_counts
 from segscore.sources.tables import local_table
 from tests import brute_force
-from tests.comparing import as_tuples, sql_frame
+from tests.comparing import as_tuples
+
+
+@pytest.fixture(scope="module", params=["within tasks", "across tasks"])
+def either_search(request):
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "across tasks":
+            patch.setattr(histogram, "MAX_VALUES_PER_TASK", 0)
+            patch.setattr(binning, "VALUES_PER_STRETCH", 3)
+        yield
 
 
 def edges_of(spark, groups: list[list[tuple]], limits: BinLimits = BinLimits()):
     records = [(group_no, *row) for group_no, rows in enumerate(groups) for row in rows]
     counts = value_counts(local_table(spark, records, "g int, x double, y int"), ["x"], "y", ["g"])
-    return find_edges(rank_values(counts, ["g"]), ["g"], limits)
+    return find_edges(Histogram.of(counts, ["g"]), limits)
 
 
 def assert_cuts_match_brute_force(spark, groups: list[list[tuple]], limits: BinLimits) -> None:
@@ -37,11 +44,11 @@ def assert_cuts_match_brute_force(spark, groups: list[list[tuple]], limits: BinL
     groups=st.lists(st.lists(st.tuples(st.integers(-6, 6), st.integers(0, 1)), min_size=1, max_size=40), min_size=20),
     limits=st.builds(BinLimits, st.integers(2, 6), st.integers(1, 3)),
 )
-def test_small_groups_full_of_ties_are_cut_like_brute_force(spark, groups, limits):
+def test_small_groups_full_of_ties_are_cut_like_brute_force(spark, either_search, groups, limits):
     assert_cuts_match_brute_force(spark, groups, limits)
 
 
-def test_a_group_spanning_many_blocks_is_cut_like_brute_force(spark):
+def test_a_group_spanning_many_blocks_is_cut_like_brute_force(spark, either_search):
     rng = np.random.default_rng(0)
     groups = []
     for size in (20_000, 101, 100, 99, *rng.integers(1, 600, 60)):
@@ -50,7 +57,7 @@ def test_a_group_spanning_many_blocks_is_cut_like_brute_force(spark):
     assert_cuts_match_brute_force(spark, groups, BinLimits())
 
 
-def test_bins_at_their_edges(spark):
+def test_bins_at_their_edges(spark, either_search):
     just_above_one = math.nextafter(1.0, 2.0)
     groups = [
         [(7.0, 0), (7.0, 1)] * 60,
@@ -70,44 +77,3 @@ def test_bins_at_their_edges(spark):
         (4, 0, None, 1.6e308, False, 50, 0),
         (4, 1, 1.6e308, None, False, 50, 50),
     ]
-
-
-def assert_nearly_best(bins: list[tuple], values: np.ndarray, labels: np.ndarray) -> None:
-    """``bins`` holds number, lower cut, upper cut, rows and positives."""
-    cuts = [upper for _, _, upper, _, _ in bins[:-1]]
-    parts, exact_cuts = np.searchsorted(cuts, values), brute_force.greedy_cuts(values, labels)
-    limits = [None, *cuts, None]
-    assert bins == [(at, *limits[at : at + 2], (parts == at).sum(), labels[parts == at].sum()) for at in range(len(bins))]
-    assert len(bins) <= 5 and bool(cuts) == bool(exact_cuts)
-    assert not cuts or min(np.bincount(parts)) >= 50
-    best = brute_force.impurity_removed(labels, np.searchsorted(exact_cuts, values))
-    assert brute_force.impurity_removed(labels, parts) >= 0.9 * best
-
-
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_approximate_cuts_remove_nearly_as_much_as_exact_ones(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    rows, bins = sql_frame(common_sql.LABELLED, data_dir), as_tuples(encoding.approx_cut_points(spark, data_dir))
-    for name in MEASURES:
-        known = rows[rows[name].notna()]
-        own_bins = [row[1:] for row in bins if row[0] == name]
-        assert_nearly_best(own_bins, known[name].to_numpy(float), known["completed"].to_numpy())
-
-
-def test_approximate_cuts_cope_with_noise_narrow_signals_heaps_and_nulls(spark):
-    rng, size = np.random.default_rng(1), 300_000
-    labels = (rng.random(size) < 0.02).astype(int)
-    narrow = rng.random(size)
-    narrow[np.flatnonzero(labels)[:55]] += 1
-    columns = {
-        "noise": rng.random(size),
-        "narrow": narrow,
-        "heap": np.where(rng.random(size) < 0.3 + 0.4 * labels, 0.5, rng.random(size)),
-        "constant": np.ones(size),
-    }
-    records = zip(*[values.tolist() for values in (*columns.values(), labels)], [None] * size)
-    rows = local_table(spark, records, "noise double, narrow double, heap double, constant double, y int, empty int")
-    bins = as_tuples(approximate_bins(rows, [*columns, "empty"], "y"))
-    assert {row[0] for row in bins} == set(columns)
-    for name, values in columns.items():
-        assert_nearly_best([row[1:] for row in bins if row[0] == name], values, labels)

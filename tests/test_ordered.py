@@ -50,12 +50,12 @@ def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
     assert as_tuples(salted) == as_tuples(keys.join_null_safe(rows, facts, ["team"], how))
 
 
-@pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
+@pytest.mark.parametrize("limit", ["operators.keys.MAX_BROADCAST_ROWS", "sources.tables.MAX_FETCHED_BYTES"])
 def test_facts_too_large_to_broadcast_join_the_same(spark, skewed, monkeypatch, limit):
     rows = local_table(spark, skewed, "team string, place int, amount int")
     facts = rows.groupBy("team").count()
     broadcast = as_tuples(keys.join_group_facts(rows, facts, ["team"], keys.salt_of("place")))
-    monkeypatch.setattr(keys, limit, 10)
+    monkeypatch.setattr(f"segscore.{limit}", 10)
     assert as_tuples(keys.join_group_facts(rows, facts, ["team"], keys.salt_of("place"))) == broadcast
     assert {count for *_, count in broadcast} == {1, 1500, 6000}
 

@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from segscore.plans import score_tables, score_tables_sql
 from segscore.session import checkpoint_folder

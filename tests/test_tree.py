@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from segscore.operators import tree_growth, tree_tables
+from segscore.operators import cell_search, tree_tables
 from segscore.operators.tree import Node, Tree
-from segscore.operators.tree_growth import TreeLimits, fit_exact_tree, fit_tree
+from segscore.operators.tree_growth import TreeLimits, fit_tree
 from segscore.plans import common_sql, segmentation
+from segscore.plans.preparation import clean
 from segscore.sources.model_store import load_tree
 from segscore.sources.students import FEATURES
 from segscore.sources.tables import local_table, read_table
@@ -91,15 +92,16 @@ def test_the_separate_tree_jobs_describe_the_same_tree(spark, odd_dir, tmp_path)
     assert used == pytest.approx(dict(as_tuples(features.where("n_splits > 0"), "feature", "importance")))
 
 
-@pytest.mark.parametrize("fit", [fit_tree, fit_exact_tree])
+@pytest.mark.parametrize("max_cells", [cell_search.MAX_CELLS, -1], ids=["by cells", "by values"])
 @pytest.mark.parametrize(
     "records",
     [[], [(number, number % 2) for number in range(99)], [(number, 0) for number in range(300)], [(None, 0), (None, 1)] * 80],
     ids=["no rows", "too few rows", "one class", "no values"],
 )
-def test_nothing_to_split_gives_one_leaf_that_is_high(spark, fit, records):
+def test_nothing_to_split_gives_one_leaf_that_is_high(spark, monkeypatch, max_cells, records):
+    monkeypatch.setattr(cell_search, "MAX_CELLS", max_cells)
     rows = local_table(spark, records, "x int, y int")
-    tree = fit(rows, ["x"], "y")
+    tree = fit_tree(rows, ["x"], "y")
     assert list(tree.nodes) == ["T"]
     assert as_tuples(tree.route(rows), "segment") == [("High",)] * len(records)
     assert as_tuples(tree_tables.feature_importance(tree_tables.rule_table(spark, tree), ["x"])) == [("x", 0, 0.0, 1)]
@@ -113,13 +115,33 @@ def test_missing_numbers_follow_the_larger_branch_and_missing_text_goes_left(spa
     assert (by_text.category, by_text.null_side) == ("common", "L")
 
 
-def test_too_many_indicators_for_dense_vectors_are_searched_exactly(spark, monkeypatch):
+def test_more_categories_than_tasks_can_carry_are_searched_as_a_table(spark, monkeypatch):
     records = [(f"kind {number % 5}", int(number % 5 == 3 or number % 15 == 0)) for number in range(600)]
-    monkeypatch.setattr(tree_growth, "MAX_DENSE_INDICATORS", 2)
+    monkeypatch.setattr(cell_search, "MAX_CELLS", 2)
     tree = fit_tree(local_table(spark, records, "kind string, y int"), ["kind"], "y", TreeLimits(max_depth=2))
     assert [node.category for node in tree.reachable if not node.is_leaf] == ["kind 3", "kind 0"]
 
 
+def test_without_thinning_the_tree_is_the_one_that_tries_every_cut(spark, odd_dir):
+    tree = fit_tree(clean(read_table(spark, odd_dir, "enrolments")), FEATURES, "completed", TreeLimits(max_ranges=None))
+    removed = tree_tables.rule_table(spark, tree).dropna(subset="feature").groupBy("feature").sum("impurity_drop")
+    exact = brute_force.greedy_tree_gains(sql_frame(common_sql.CLEANED, odd_dir), FEATURES)
+    assert dict(as_tuples(removed)) == pytest.approx(dict(exact))
+
+
+def test_the_tree_depends_neither_on_partitions_nor_on_nodes_per_pass(spark, odd_dir, monkeypatch):
+    cleaned, limits = clean(read_table(spark, odd_dir, "enrolments")), TreeLimits(max_depth=4, max_ranges=16)
+    expected = fit_tree(cleaned, FEATURES, "completed", limits).nodes
+    monkeypatch.setattr(cell_search, "MAX_CELLS_PER_PASS", 250)
+    assert fit_tree(cleaned.repartition(5), FEATURES, "completed", limits).nodes == expected
+
+
+def test_unfilled_numbers_are_refused(spark):
+    rows = local_table(spark, [(number or None, number % 2) for number in range(200)], "x int, y int")
+    with pytest.raises(Exception, match="Fill the missing values of x"):
+        fit_tree(rows, ["x"], "y")
+
+
 def test_a_tree_without_both_children_is_refused():
     with pytest.raises(ValueError, match="lacks node TR"):
         Tree([Node("T", 0.5, "x", 1.0), Node("TL", 0.2)])

@@ -61,11 +61,15 @@ def test_a_file_read_by_many_tasks_keeps_its_line_numbers(spark, tmp_path):
 
 def test_csv_files_and_tables_score_alike(spark, odd_dir, tmp_path):
     header = ["enrolment_id", *reversed(FEATURES)]
-    records = [header, *[[row[name] for name in header] for row in odd_tables.build()["applicants"]], ["too", "short"]]
+    applicants = odd_tables.build()["applicants"]
+    records = [header, *[[row[name] for name in header] for row in applicants], ["too", "short"]]
+    # An empty CSV field is null, so the table with the same content has null for every empty text.
+    same_content = [{name: None if value == "" else value for name, value in row.items()} for row in applicants]
+    odd_tables.write({"applicants": same_content}, tmp_path)
     (tmp_path / "whole.csv").write_text("\n".join(map(odd_tables.csv_line, records)), encoding="utf-8-sig")
     (tmp_path / "lacking.csv").write_text("age,credit\n1,2\n")
     from_csv = uploads.score_file(spark, f"{tmp_path}/*.csv", odd_dir, str(tmp_path / "out"), policy=0.3)
-    from_table = uploads.score_file(spark, f"{odd_dir}/applicants.parquet", odd_dir, policy=0.3)
+    from_table = uploads.score_file(spark, f"{tmp_path}/applicants.parquet", odd_dir, policy=0.3)
 
     given_id = F.map_from_entries("extra_columns")["enrolment_id"].cast("bigint")
     scored_lines = from_csv.read("predictions").withColumn("enrolment_id", given_id)
