@@ -1,6 +1,6 @@
 """Segment-and-score analytics for flat tables with a binary outcome, on Spark.
 
 ``functions`` holds column expressions, ``operators`` the DataFrame building blocks that work on
-any table, ``sources`` reading and writing, and ``plans`` and ``streaming`` the batch and
-continuous jobs that predict which students will complete a course.
+any table, ``kernels`` the arithmetic that some of them run inside tasks, ``sources`` reading and
+writing, and ``plans`` and ``streaming`` the jobs that predict which students will complete a course.
 """

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from segscore.plans import (
+    any_table,
     counselling,
     encoding,
     evaluation,
@@ -49,6 +50,7 @@ JOB_MODULES = (
     monitoring,
     score_tables,
     terms,
+    any_table,
     live_scoring,
     live_monitoring,
 )

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscore.functions import sql_text
-from segscore.operators.histogram import median_here, rank_values, value_counts
+from segscore.functions.features import named
+from segscore.operators.histogram import median_here, rank_values, value_counts, with_every_feature
 from segscore.sources.tables import local_table, require_columns
 
 Fills = Mapping[str, float | str | None]
@@ -19,6 +20,11 @@ def encode_label(status: Column, outcomes: Mapping[str, int]) -> Column:
     return F.coalesce(*[F.when(status == text, label) for text, label in outcomes.items()])
 
 
+def with_binary_label(rows: DataFrame, target: str, positive: object, label: str) -> DataFrame:
+    """The rows that have a ``target``, with ``label`` 1 where it equals ``positive`` and 0 elsewhere."""
+    return rows.where(named(target).isNotNull()).withColumn(label, (named(target) == positive).cast("int"))
+
+
 def has_both_labels(rows: DataFrame, label: str) -> bool:
     """Whether there is anything to learn: at least one row with each label."""
     return tuple(rows.agg(F.min(label), F.max(label)).first()) == (0, 1)
@@ -39,16 +45,21 @@ def fill_value_table(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     category, n_rows = F.col("category"), F.col("n_rows")
     is_text = category.isNotNull() & F.col("number").isNull()
     return (
-        rank_values(value_counts(rows, features))
+        with_every_feature(rank_values(value_counts(rows, features)), features)
         .groupBy("feature")
         .agg(
-            F.sum(F.when(category.isNull(), n_rows).otherwise(0)).alias("n_missing"),
+            F.zeroifnull(F.sum(F.when(category.isNull(), n_rows))).alias("n_missing"),
             F.max(median_here()).alias("fill_number"),
             F.min_by(category, F.when(is_text, F.struct(-n_rows, category))).alias("fill_text"),
         )
     )
 
 
+def number_and_text(fill: float | str | None) -> tuple[float | None, str | None]:
+    """A fill value as ``fill_number`` and ``fill_text``, one of which stays null."""
+    return (None, fill) if isinstance(fill, str) else (fill, None)
+
+
 def fill_missing(rows: DataFrame, fills: Fills) -> DataFrame:
     """Replace missing values by ``fills``. Numeric columns become doubles, as a median may be a half."""
     filled = {}
@@ -77,7 +88,7 @@ class Cleaner:
     def fill_table(self, spark: SparkSession) -> DataFrame:
         """What was learned, in the form of ``fill_value_table``."""
         records = [
-            (name, self.n_missing[name], *((None, fill) if isinstance(fill, str) else (fill, None)))
+            (name, self.n_missing[name], *number_and_text(fill))
             for name, fill in {**self.fills, self.label: self.label_fill}.items()
         ]
         return local_table(spark, records, "feature string, n_missing bigint, fill_number double, fill_text string")
@@ -98,8 +109,8 @@ def fit_cleaner(
     label_as_text = rows.withColumn(label, F.col(label).cast("string"))
     found = fill_value_table(label_as_text, [*features, label]).collect()
     fills = {row.feature: row.fill_text if row.fill_number is None else row.fill_number for row in found}
-    n_missing = dict.fromkeys([*features, label], 0) | {row.feature: row.n_missing for row in found}
+    n_missing = {row.feature: row.n_missing for row in found}
     if unlabelled == "error" and n_missing[label]:
         raise ValueError(f"{n_missing[label]:,} rows have no label.")
-    label_fill = int(fills.get(label) or 0) if unlabelled == "fill" else None
-    return Cleaner(label, label_fill, {name: fills.get(name) for name in features}, n_missing)
+    label_fill = int(fills[label] or 0) if unlabelled == "fill" else None
+    return Cleaner(label, label_fill, {name: fills[name] for name in features}, n_missing)

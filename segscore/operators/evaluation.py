@@ -9,7 +9,7 @@ from segscore.operators.histogram import summed_counts
 from segscore.operators.keys import join_group_facts, join_null_safe, salt_of
 from segscore.operators.ordered import UP_TO_HERE
 from segscore.operators.ranking import auc, distinct_scores
-from segscore.operators.thresholds import BEST_F1, METRICS, grid_counts, tune
+from segscore.operators.thresholds import BEST_F1, CELLS, METRICS, grid_counts, tune
 from segscore.operators.tree import HIGH, LOW
 from segscore.session import materialize
 
@@ -56,7 +56,12 @@ def approximate_auc(scores: DataFrame, by: Sequence[str], max_error: float) -> D
 
 def compare_approaches(scores: DataFrame) -> DataFrame:
     """Evaluate scores whose ``scope`` is a segment, for its own model, or All, for the single model."""
-    return evaluate(scores, ["scope"]).select(
+    return as_comparison(evaluate(scores, ["scope"]))
+
+
+def as_comparison(evaluated: DataFrame) -> DataFrame:
+    """``compare_approaches`` for scopes that ``evaluate`` has already judged."""
+    return evaluated.select(
         "scope",
         "threshold_type",
         F.when(F.col("scope") == ALL, SINGLE_MODEL).otherwise(TWO_STAGE).alias("approach"),
@@ -65,6 +70,7 @@ def compare_approaches(scores: DataFrame) -> DataFrame:
         (F.col("n_positive") / F.col("n_rows")).alias("positive_rate"),
         "auc",
         *METRICS,
+        *CELLS,
     )
 
 

@@ -17,6 +17,7 @@ from segscore.functions.features import MIN_CONTINUOUS_VALUES, named
 from segscore.operators.keys import join_group_facts, salt_of
 from segscore.operators.ordered import running_totals, window_totals
 from segscore.session import materialize
+from segscore.sources.tables import local_table
 
 # The most distinct values of one group's feature that a single task is given.
 MAX_VALUES_PER_TASK = 500_000
@@ -61,6 +62,12 @@ def summed_counts() -> list[Column]:
     return [F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive")]
 
 
+def with_every_feature(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add an otherwise null row per feature, so that grouping lists it even for an empty table."""
+    listed = local_table(counts.sparkSession, zip(features), "feature string")
+    return counts.unionByName(listed, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class Histogram:
     """``value_counts`` that were computed once and measured.

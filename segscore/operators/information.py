@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segscore.functions.metrics import evidence_share, iv_strength
-from segscore.operators.histogram import value_counts
+from segscore.operators.cleaning import with_binary_label
+from segscore.operators.histogram import value_counts, with_every_feature
 from segscore.operators.keys import join_group_facts, salt_of
 from segscore.operators.levels import fit_levels
 from segscore.operators.ordered import top_rows
 from segscore.session import materialize
-from segscore.sources.tables import local_table, require_columns
+from segscore.sources.tables import require_columns
 
 
 def weights_of_evidence(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -90,7 +91,7 @@ def screen_features(rows: DataFrame, target: str, positive: object, features: Se
     Rows whose ``target`` equals ``positive`` are the one class, all others with a target the other.
     """
     require_columns(rows, [target, *features])
-    labelled = rows.dropna(subset=[target]).withColumn("_is_positive", (F.col(target) == positive).cast("int"))
+    labelled = with_binary_label(rows, target, positive, "_is_positive")
     level_no = F.col("level_no")
     evidence = weights_of_evidence(fit_levels(labelled, features, "_is_positive"))
     screened = with_every_feature(evidence, features).groupBy("feature")
@@ -100,9 +101,3 @@ def screen_features(rows: DataFrame, target: str, positive: object, features: Se
         information_value(level_no >= 0).alias("iv"),
         information_value(level_no > 0).alias("iv_without_baseline"),
     ).withColumn("strength", iv_strength(F.col("iv")))
-
-
-def with_every_feature(levels: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add an otherwise null row per feature, so that grouping lists it even for an empty table."""
-    listed = local_table(levels.sparkSession, [(name,) for name in features], "feature string")
-    return levels.unionByName(listed, allowMissingColumns=True)

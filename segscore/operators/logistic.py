@@ -15,6 +15,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segscore.functions.features import named
 from segscore.functions.sql_text import compiled_apart
 from segscore.operators import codebook as codebooks
 from segscore.operators import newton
@@ -22,6 +23,7 @@ from segscore.operators.codebook import Codebook, Group
 from segscore.operators.levels import fit_levels
 from segscore.operators.ordered import top_rows
 from segscore.session import materialize
+from segscore.sources.output import stash
 from segscore.sources.tables import local_table
 
 INTERCEPT = "Intercept"
@@ -204,14 +206,18 @@ def fit_groups(rows: DataFrame, features: Sequence[str], label: str, by: str) ->
 def fit_many_groups(rows: DataFrame, features: Sequence[str], label: str, by: str) -> DataFrame:
     """The coefficient table of ``fit_groups``, for more groups than one codebook may hold.
 
-    Groups are dealt into as many waves as it takes; each wave's result goes to shared storage.
+    Groups are dealt into as many waves as it takes; each wave reads only its own rows.
     """
     levels = fit_levels(rows, features, label, [by])
     n_waves = 1 + 2 * levels.count() // codebooks.MAX_LEVELS
+    wave = F.pmod(F.xxhash64(by), n_waves)
+    dealt = rows.select(by, label, *map(named, features), wave.alias("wave_no"))
+    if n_waves > 1:
+        dealt = stash(dealt, partition_by=["wave_no"])
     tables = []
     for wave_no in range(n_waves):
-        in_wave = F.pmod(F.xxhash64(by), n_waves) == wave_no
-        regressions, _ = fit_on_levels(rows.where(in_wave), levels.where(in_wave), features, label, by)
+        own_rows, own_levels = dealt.where(F.col("wave_no") == wave_no), levels.where(wave == wave_no)
+        regressions, _ = fit_on_levels(own_rows, own_levels, features, label, by)
         tables.append(materialize(regressions.coefficient_table(rows.sparkSession)))
     return reduce(DataFrame.unionByName, tables)
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, DatetimeType, NumericType
 from segscore.functions.constants import constant
 from segscore.functions.features import MIN_CONTINUOUS_VALUES, category_text, feature_value
 from segscore.functions.sql_text import value_type
-from segscore.operators.histogram import value_counts
+from segscore.operators.histogram import value_counts, with_every_feature
 from segscore.sources.tables import local_table
 
 CONTINUOUS, CATEGORICAL = "continuous", "categorical"
@@ -58,7 +58,7 @@ def describe_columns(rows: DataFrame) -> DataFrame:
         for column_no, field in enumerate(rows.schema, start=1)
     }
     entry = constant(layout, "map<string, struct<column_no: int, data_kind: string>>")[F.col("feature")]
-    return feature_types(value_counts(rows, rows.columns)).select(
+    return feature_types(with_every_feature(value_counts(rows, rows.columns), rows.columns)).select(
         F.col("feature").alias("column_name"),
         entry["column_no"].alias("column_no"),
         entry["data_kind"].alias("data_kind"),

@@ -1,10 +1,12 @@
 """The segmentation tree, and sending rows down it."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segscore.functions.sql_text import category_text, compiled_apart, feature_number, literal, pick
@@ -44,6 +46,14 @@ class Node:
         return f"{self.feature} {'!=' if side == LEFT else '=='} {self.category!r}"
 
 
+class _Interval(NamedTuple):
+    """A node's test in numbers: a row goes right if ``low < value <= high`` for this one of its inputs."""
+
+    input_no: int
+    low: float
+    high: float
+
+
 class Tree:
     """A binary tree whose leaves split rows into High and Low at the root's probability."""
 
@@ -83,55 +93,51 @@ class Tree:
     def route(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``leaf_path``, that leaf's ``dt_proba`` and its ``segment``, without a shuffle.
 
-        The tree is laid out in literal arrays and every row takes ``depth`` steps through them. Nested
+        Each level of the tree is laid out in literal arrays, and every row takes one step per level. Nested
         conditions would grow the generated code with the tree, until the JVM no longer compiles it.
         """
-        walking = rows.drop("leaf_path", "dt_proba", "segment").withColumn("_node", F.lit(0))
+        walking = rows.drop("leaf_path", "dt_proba", "segment").withColumn("_place", F.lit(0))
+        level = [self.nodes[ROOT]]
         if self.depth:
-            inputs, step = self._step(rows)
-            walking = walking.withColumn("_inputs", inputs)
+            inputs, intervals = _number_inputs(rows, [node for node in self.reachable if not node.is_leaf])
+            walking = walking.withColumn("_inputs", F.expr(f"array({', '.join(map(compiled_apart, inputs))})"))
             for _ in range(self.depth):
-                walking = walking.withColumn("_node", step)
+                step, level = self._step_down(level, intervals)
+                walking = walking.withColumn("_place", F.expr(compiled_apart(step)))
         results = [
-            [{"leaf_path": node.path, "dt_proba": node.probability, "segment": self.segment(node)}]
-            for node in self.reachable
+            [{"leaf_path": leaf.path, "dt_proba": leaf.probability, "segment": self.segment(leaf)}] for leaf in level
         ]
-        result = pick(results, "array<struct<leaf_path: string, dt_proba: double, segment: string>>", "_node")
+        result = pick(results, "array<struct<leaf_path: string, dt_proba: double, segment: string>>", "_place")
         # A generator, so that filters on the results are not rewritten in terms of all the steps.
-        return walking.selectExpr("*", f"inline({result})").drop("_inputs", "_node")
-
-    def _step(self, rows: DataFrame) -> tuple[Column, Column]:
-        """The array of a row's tested values, and the expression that moves ``_node`` one level down.
-
-        Categories are numbered, which makes every test the question whether ``low < value <= high``.
-        """
-        tests = [node for node in self.reachable if not node.is_leaf]
-        require_columns(rows, sorted({node.feature for node in tests}))
-        categories: dict[str, list[str]] = {}
-        for node in tests:
-            if node.cut_point is None and node.category not in categories.setdefault(node.feature, []):
-                categories[node.feature].append(node.category)
-        numeric = sorted({node.feature for node in tests if node.cut_point is not None})
-        inputs = [feature_number(rows.schema[name]) for name in numeric] + [
-            f"double(array_position({literal(values, 'array<string>')}, {category_text(rows.schema[name])}))"
-            for name, values in categories.items()
-        ]
-
-        node_numbers = {node.path: node_no for node_no, node in enumerate(self.reachable)}
-        layout = []
-        for node in self.reachable:
-            if node.is_leaf:
-                layout.append((0, 0.0, 0.0, [node_numbers[node.path]] * 3))
-                continue
-            targets = [node_numbers[node.path + side] for side in (LEFT, RIGHT, node.null_side or LEFT)]
-            if node.cut_point is not None:
-                layout.append((numeric.index(node.feature), node.cut_point, math.inf, targets))
-            else:
-                code = categories[node.feature].index(node.category) + 1.0
-                layout.append((len(numeric) + list(categories).index(node.feature), code - 1, code, targets))
-        input_no, low, high, targets = (
-            pick(values, kind, "_node") for values, kind in zip(zip(*layout), ("int", "double", "double", "array<int>"))
-        )
-        value = f"get(_inputs, {input_no})"
-        step = f"get({targets}, coalesce(int({value} > {low} and {value} <= {high}), 2))"
-        return F.expr(compiled_apart(f"array({', '.join(inputs)})")), F.expr(compiled_apart(step))
+        return walking.selectExpr("*", f"inline({result})").drop("_inputs", "_place")
+
+    def _step_down(self, level: Sequence[Node], intervals: Mapping[str, _Interval]) -> tuple[str, list[Node]]:
+        """SQL for a row's ``_place`` in the next level, and that level. A leaf is carried down as it is."""
+        below, targets = [], []
+        for node in level:
+            left = len(below)
+            below += [node] if node.is_leaf else [self.nodes[node.path + side] for side in (LEFT, RIGHT)]
+            right = len(below) - 1
+            targets += [left, right, right if node.null_side == RIGHT else left]
+        input_nos, lows, highs = zip(*[intervals.get(node.path, _Interval(0, 0, 0)) for node in level])
+        value = f"get(_inputs, {pick(input_nos, 'int', '_place')})"
+        goes_right = f"{value} > {pick(lows, 'double', '_place')} and {value} <= {pick(highs, 'double', '_place')}"
+        return pick(targets, "int", f"3 * _place + coalesce(int({goes_right}), 2)"), below
+
+
+def _number_inputs(rows: DataFrame, tests: Sequence[Node]) -> tuple[list[str], dict[str, _Interval]]:
+    """SQL for every tested value as a double, and each test by path. Categories are numbered from 1."""
+    require_columns(rows, sorted({node.feature for node in tests}))
+    numeric = sorted({node.feature for node in tests if node.cut_point is not None})
+    codes, intervals = defaultdict(dict), {}
+    for node in tests:
+        if node.cut_point is not None:
+            intervals[node.path] = _Interval(numeric.index(node.feature), node.cut_point, math.inf)
+        else:
+            code = codes[node.feature].setdefault(node.category, len(codes[node.feature]) + 1)
+            intervals[node.path] = _Interval(len(numeric) + list(codes).index(node.feature), code - 1, code)
+    inputs = [feature_number(rows.schema[name]) for name in numeric] + [
+        f"double(array_position({literal(list(categories), 'array<string>')}, {category_text(rows.schema[name])}))"
+        for name, categories in codes.items()
+    ]
+    return inputs, intervals

@@ -15,11 +15,12 @@ from segscore.operators.cleaning import Fills, fill_missing
 from segscore.operators.levels import fit_levels
 from segscore.operators.logistic import Regressions, fit_on_levels
 from segscore.operators.thresholds import BEST_F1, Policy, grid_counts, resolve_policy, tune
-from segscore.operators.tree import SEGMENTS, Tree
+from segscore.operators.tree import ROOT, SEGMENTS, Tree
 from segscore.operators.tree_growth import TreeLimits, fit_tree
 from segscore.sources.tables import require_columns
 
 RESULT_COLUMNS = ("segment", "dt_proba", "lr_proba", "prediction")
+_ADDED_COLUMNS = (*RESULT_COLUMNS, "leaf_path", "hot_positions")
 
 
 @dataclass(frozen=True)
@@ -83,16 +84,24 @@ def fit_two_stage(
     cleaned: DataFrame,
     features: Sequence[str],
     label: str,
+    fills: Fills | None = None,
     tree_limits: TreeLimits = TreeLimits(),
     bin_limits: BinLimits = BinLimits(),
 ) -> Training:
-    """Fit tree, bins, regressions and thresholds on rows without missing values."""
+    """Fit tree, bins, regressions and thresholds on rows without missing values.
+
+    ``fills`` are what the model will assume for the missing values of the rows it scores.
+    """
+    if taken := [name for name in features if name.lower() in _ADDED_COLUMNS]:
+        raise ValueError(f"Rename these features, as scoring adds columns of the same name: {', '.join(taken)}.")
     tree = fit_tree(cleaned, features, label, tree_limits)
+    if not tree.nodes[ROOT].n_rows:
+        raise ValueError("There are no rows to train on.")
     segmented = tree.route(cleaned)
     levels = fit_levels(segmented, features, label, ["segment"], bin_limits)
     regressions, patterns = fit_on_levels(segmented, levels, features, label, "segment")
     tuned = tune(grid_counts(regressions.fitted_scores(patterns), ["segment"]), ["segment"])
-    model = TwoStageModel(tree, regressions, collect_thresholds(tuned))
+    model = TwoStageModel(tree, regressions, collect_thresholds(tuned), fills or {})
     return Training(model, regressions.score(patterns, "score"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscore.operators.binning import cut_point_table, find_edges, flag_above_median
+from segscore.operators.binning import BinLimits, cut_point_table, find_edges, flag_above_median
 from segscore.operators.coarse_binning import approximate_bins
 from segscore.operators.codebook import Codebook
 from segscore.operators.evaluation import ALL
@@ -73,9 +73,9 @@ def one_hot_full(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
-def write_encoding(segmented: DataFrame, key: str, out: Version) -> Matrix:
+def write_encoding(segmented: DataFrame, key: str, out: Version, limits: BinLimits = BinLimits()) -> Matrix:
     """Write each segment's sparse 0/1 ``matrix``, its ``variables`` and the ``rules`` behind them."""
-    levels = fit_levels(segmented, FEATURES, LABEL, BY_SEGMENT)
+    levels = fit_levels(segmented, FEATURES, LABEL, BY_SEGMENT, limits)
     matrix = level_matrix(segmented, key, levels, FEATURES, "segment")
     out.write(
         matrix=Partitioned(matrix.rows.select(key, "segment", LABEL, "hot_positions"), BY_SEGMENT),

@@ -48,7 +48,7 @@ def scores_by_scope(spark: SparkSession, data_dir: str, *more: tuple[str, str])
 def approach_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set the two segment models beside the single model at the default, best-F1 and best-F2 thresholds."""
     comparison = compare_approaches(scores_by_scope(spark, data_dir))
-    return Output(spark, output).publish(comparison=comparison).read("comparison")
+    return Output(spark, output).publish(comparison=comparison).read("comparison").drop(*thresholds.CELLS)
 
 
 @job

@@ -1,13 +1,12 @@
 """Which features tell completers from quitters, by Weight of Evidence and Information Value."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscore.functions.constants import constant
 from segscore.functions.metrics import iv_strength
 from segscore.operators import information
+from segscore.operators.histogram import with_every_feature
 from segscore.operators.levels import apply_cuts, fit_levels
 from segscore.operators.ranking import auc
 from segscore.plans import BY_SEGMENT, job
@@ -16,12 +15,10 @@ from segscore.sources import students
 from segscore.sources.model_store import load_pooled_cuts
 from segscore.sources.output import Output, Partitioned, Version
 from segscore.sources.students import FEATURES, LABEL
-from segscore.sources.tables import read_table
 
 N_TOP_FEATURES = 20
 N_WARNING_INDICATORS = 5
 TIME_COLUMNS = ("weeks_with_service", "start_year", "start_month")
-ORDER_LINE_FEATURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax", "l_linenumber", "l_linestatus")
 # What each feature says about a student, for readers of the report.
 THEMES = {
     "service_type": "course type",
@@ -113,22 +110,8 @@ def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     evidence = information.value_evidence(students.labelled_enrolments(spark, data_dir), TIME_COLUMNS, LABEL)
     as_scores = evidence.withColumnRenamed("number", "score").where(F.col("score").isNotNull())
     return (
-        information.value_information(information.with_every_feature(evidence, TIME_COLUMNS))
+        information.value_information(with_every_feature(evidence, TIME_COLUMNS))
         .withColumn("strength", iv_strength(F.col("iv")))
         .join(auc(as_scores, ["feature"]).select("feature", "auc"), "feature", "left")
         .withColumnRenamed("feature", "column_name")
     )
-
-
-@job
-def returns_iv_screen(
-    spark: SparkSession,
-    data_dir: str,
-    table: str = "lineitem",
-    target: str = "l_returnflag",
-    positive: str = "R",
-    features: Sequence[str] = ORDER_LINE_FEATURES,
-) -> DataFrame:
-    """Screen any flat table with a binary target; by default, which order line columns predict a return."""
-    screened = information.screen_features(read_table(spark, data_dir, table), target, positive, features)
-    return screened.select("feature", "cut_points", "n_levels", "iv")

@@ -7,7 +7,7 @@ from segscore.functions.dates import utc_month
 from segscore.functions.metrics import classification_metrics
 from segscore.operators import information, ranking
 from segscore.operators.evaluation import SINGLE_MODEL, TWO_STAGE
-from segscore.operators.histogram import value_counts
+from segscore.operators.histogram import value_counts, with_every_feature
 from segscore.operators.keys import with_grand_totals
 from segscore.operators.levels import apply_cuts
 from segscore.operators.matrix import fit_indicators
@@ -53,7 +53,7 @@ def population_drift(spark: SparkSession, data_dir: str, model_dir: str | None =
     cuts = model_store.load_pooled_cuts(spark, model_dir or data_dir)
     evidence = information.value_evidence(apply_cuts(history.unionByName(newcomers), cuts), FEATURES, "is_new")
     return (
-        information.with_every_feature(evidence, FEATURES)
+        with_every_feature(evidence, FEATURES)
         .groupBy("feature")
         .agg(
             F.count("n_rows").alias("n_levels"),

@@ -35,13 +35,18 @@ FIT_SETTINGS = {
 
 
 def write_regressions(regressions: Regressions, patterns: DataFrame, out: Version) -> None:
-    """Write ``coefficients``, the models, their ``scores`` on the training rows and ``fit_metrics`` at 0.5."""
+    """Write ``coefficients`` and the models, and for the training rows ``scores`` and ``fit_metrics`` at 0.5.
+
+    ``tuned_metrics`` has the same figures at the best thresholds too, so that later stages need not rank again.
+    """
     spark = patterns.sparkSession
-    scores = regressions.fitted_scores(patterns).drop("hot_positions")
+    scores = materialize(regressions.fitted_scores(patterns).drop("hot_positions"))
+    metrics = materialize(evaluate(scores, BY_SEGMENT))
     out.write(
         coefficients=regressions.coefficient_table(spark).orderBy(F.abs("coefficient").desc()),
         scores=scores,
-        fit_metrics=evaluate(scores, BY_SEGMENT).where(F.col("threshold_type") == DEFAULT),
+        fit_metrics=metrics.where(F.col("threshold_type") == DEFAULT),
+        tuned_metrics=metrics,
         **regression_tables(spark, regressions),
     )
     out.write_text("fit_settings.json", json.dumps(FIT_SETTINGS))
@@ -61,10 +66,10 @@ def group_logistic_fit(spark: SparkSession, data_dir: str, output: str | None =
     return out.read("coefficients")
 
 
-def write_evaluation(scores: DataFrame, out: Version) -> None:
+def write_evaluation(scores: DataFrame, metrics: DataFrame, out: Version) -> None:
     """Write each segment's ``evaluation``, the ``model_thresholds`` that scoring loads, and ``roc_points``."""
     tuned = ["segment", "threshold_type", "threshold"]
-    evaluation = materialize(students.in_school_terms(evaluate(scores, BY_SEGMENT)))
+    evaluation = students.in_school_terms(metrics)
     out.write(
         evaluation=evaluation.select(*tuned, "n_rows", "n_completed", "auc", *METRICS, *CELLS),
         model_thresholds=evaluation.select(*tuned),
@@ -76,8 +81,9 @@ def write_evaluation(scores: DataFrame, out: Version) -> None:
 def evaluate_group_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Judge each segment's regression on its training rows and tune the thresholds that scoring uses."""
     regressions, patterns = fit_groups(students.cohort(spark, data_dir), FEATURES, LABEL, "segment")
+    scores = materialize(regressions.fitted_scores(patterns).drop("hot_positions"))
     with Output(spark, output).new_version() as out:
-        write_evaluation(regressions.fitted_scores(patterns), out)
+        write_evaluation(scores, materialize(evaluate(scores, BY_SEGMENT)), out)
     return out.read("evaluation")
 
 

@@ -17,8 +17,9 @@ from segscore.plans.counselling import N_STRONGEST_FACTORS, RECOVERY_RATE, cohor
 from segscore.plans.evaluation import scores_by_scope
 from segscore.plans.information import early_warning_indicators
 from segscore.session import materialize, side_by_side
+from segscore.sources.model_store import read_model_table
 from segscore.sources.output import Output, Version
-from segscore.sources.tables import find_table, local_table, read_table
+from segscore.sources.tables import find_table, local_table
 
 REPORT_FILE = "insight_report.md"
 _SUMMARY_SCHEMA = (
@@ -36,16 +37,26 @@ class Findings(NamedTuple):
     factors: list[Row]
     quality: list[Row]
     verdict: Row | None
+    tree: Row | None
 
 
 def gather_findings(
-    facts: DataFrame, indicators: DataFrame, weights: DataFrame, comparison: DataFrame | None
+    facts: DataFrame,
+    indicators: DataFrame,
+    weights: DataFrame,
+    comparison: DataFrame | None,
+    tree_summary: DataFrame | None = None,
 ) -> Findings:
-    """Fetch the report's figures from segment facts, warning indicators, weights and the comparison."""
+    """Fetch the report's figures from segment facts, warning indicators, weights, comparison and tree."""
     factors = strongest_variables(weights.where(F.col("segment").isin(*SEGMENTS)), BY_SEGMENT, N_STRONGEST_FACTORS)
     fetches = [facts.collect, indicators.collect, factors.collect, list, list]
     if comparison is not None:
-        worded = {"auc_band": auc_band(F.col("auc")), "display_name": display_name(F.col("threshold_type"))}
+        worded = {
+            "auc_band": auc_band(F.col("auc")),
+            "display_name": display_name(F.col("threshold_type")),
+            "n_predicted_complete": F.col("tp") + F.col("fp"),
+            "n_predicted_quit": F.col("tn") + F.col("fn"),
+        }
         fetches[-2:] = comparison.withColumns(worded).collect, recommend(comparison).collect
     segments, leading, strongest, quality, verdicts = side_by_side(facts.sparkSession, *fetches)
     return Findings(
@@ -54,6 +65,7 @@ def gather_findings(
         sorted(strongest, key=lambda row: (row.segment, row.place)),
         sorted(quality, key=lambda row: (row.scope, THRESHOLD_TYPES.index(row.threshold_type))),
         verdicts[0] if quality else None,
+        None if tree_summary is None else tree_summary.first(),
     )
 
 
@@ -135,6 +147,19 @@ def _quality_section(findings: Findings) -> list[str]:
     return ["## Model quality", intro, _table([row for row in findings.quality if row.scope != ALL], columns)]
 
 
+def _workload_section(findings: Findings) -> list[str]:
+    columns = {
+        "Segment": "scope",
+        "Policy": "display_name",
+        "Predicted to complete": "n_predicted_complete:,",
+        "Predicted to quit": "n_predicted_quit:,",
+        "Quitters caught": "tn:,",
+        "Quitters missed": "fp:,",
+    }
+    intro = "Counsellors see those predicted to quit. A lower threshold shortens their list and misses more quitters."
+    return ["## What each policy means", intro, _table([row for row in findings.quality if row.scope != ALL], columns)]
+
+
 def _approach_section(findings: Findings) -> list[str]:
     columns = {
         "Approach": "approach",
@@ -156,11 +181,24 @@ def _approach_section(findings: Findings) -> list[str]:
     ]
 
 
+def _method_section(findings: Findings) -> list[str]:
+    tree = findings.tree
+    return [
+        "## How the model was built",
+        f"A tree of depth {tree.tree_depth} with {tree.n_leaves:,} leaves gives every student a first probability "
+        f"and classes {_cell(tree.accuracy, '.1%')} of them rightly. Students from {_cell(tree.threshold, '.4f')} "
+        "upwards, the mean, are High. Each segment then has its own bins and its own logistic regression. "
+        "All figures above come from the training rows, so they flatter the model somewhat.",
+    ]
+
+
 def write_report(findings: Findings, out: Version) -> None:
-    """Write the document. The sections on quality and approach need a comparison with rows."""
+    """Write the document. Sections whose figures are absent are left out."""
     sections: list[Callable] = [_segment_section, _indicator_section, _factor_section]
     if findings.quality:
-        sections += [_quality_section, _approach_section]
+        sections += [_quality_section, _workload_section, _approach_section]
+    if findings.tree:
+        sections.append(_method_section)
     paragraphs = ["# Course completion: insight report", f"Made on {datetime.now(UTC):%Y-%m-%d at %H:%M} UTC."]
     for section in sections:
         paragraphs += section(findings)
@@ -201,7 +239,7 @@ def insight_report(
     facts, indicators, comparison = side_by_side(
         spark, lambda: cohort_facts(spark, data_dir), lambda: early_warning_indicators(spark, data_dir), compare
     )
-    weights = read_table(spark, model_dir or data_dir, "model_weights")
+    weights = read_model_table(spark, model_dir or data_dir, "model_weights")
     findings = gather_findings(facts, indicators, weights, comparison)
     with Output(spark, output).new_version() as out:
         write_report(findings, out)

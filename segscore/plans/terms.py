@@ -10,10 +10,11 @@ from segscore.operators.tree import HIGH
 from segscore.operators.two_stage import fit_two_stage
 from segscore.plans import BY_SEGMENT, job
 from segscore.plans.preparation import RAW_COLUMNS, clean
+from segscore.plans.scoring import SCORE_DECIMALS
 from segscore.session import materialize, side_by_side
 from segscore.sources import students
 from segscore.sources.model_store import model_tables
-from segscore.sources.output import Output
+from segscore.sources.output import Output, stash
 from segscore.sources.students import FEATURES, KEY, LABEL, STATUS
 from segscore.sources.tables import local_table, read_table
 
@@ -78,13 +79,13 @@ def term_retrain(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     models = Output(spark, model_dir)
     stored = students.stored_model(spark, models.path if models.latest() else data_dir)
     refreshed = students.with_known_outcome(merge_term(*_term_tables(spark, data_dir)))
-    rows = materialize(refreshed.select(KEY, STATUS, LABEL, *FEATURES))
+    rows = stash(refreshed.select(KEY, STATUS, LABEL, *FEATURES))
     if not has_both_labels(rows, LABEL):
         return local_table(spark, [], _RETRAIN_SCHEMA)
 
     (retrained, new_scores), old_scores = side_by_side(
         spark,
-        lambda: fit_two_stage(clean(rows), FEATURES, LABEL),
+        lambda: fit_two_stage(clean(rows), FEATURES, LABEL, students.SCORING_FILLS),
         lambda: materialize(distinct_scores(as_scores(stored.score(rows), "lr_proba", LABEL), BY_SEGMENT)),
     )
     before, after = (
@@ -98,5 +99,6 @@ def term_retrain(spark: SparkSession, data_dir: str, model_dir: str | None = Non
 def _compare_models(scores: DataFrame) -> DataFrame:
     high_rows = F.sum(F.when(F.col("segment") == HIGH, F.col("n_rows")).otherwise(0))
     splits = scores.groupBy("model_name", "split_threshold").agg((high_rows / F.sum("n_rows")).alias("high_share"))
-    compared = students.in_school_terms(auc(scores, ["model_name"])).join(splits, "model_name")
+    rounded = scores.withColumn("score", F.round("score", SCORE_DECIMALS))
+    compared = students.in_school_terms(auc(rounded, ["model_name"])).join(splits, "model_name")
     return compared.select("model_name", "n_rows", "n_completed", "split_threshold", "high_share", "mean_proba", "auc")

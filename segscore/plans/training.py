@@ -1,15 +1,19 @@
 """Training from raw enrolments to a saved model."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segscore.operators.binning import BinLimits
 from segscore.operators.codebook import Codebook
-from segscore.operators.evaluation import compare_approaches
+from segscore.operators.evaluation import as_comparison
 from segscore.operators.ranking import as_scores, distinct_scores
+from segscore.operators.thresholds import CELLS
+from segscore.operators.tree_growth import TreeLimits
 from segscore.operators.two_stage import fit_two_stage
 from segscore.plans import BY_SEGMENT, job
 from segscore.plans.counselling import segment_facts
@@ -21,9 +25,9 @@ from segscore.plans.report import gather_findings, write_report
 from segscore.plans.segmentation import write_segments
 from segscore.session import side_by_side
 from segscore.sources import files, students
-from segscore.sources.model_store import save_model
+from segscore.sources.model_store import input_table, load_model, save_model
 from segscore.sources.output import Output, Partitioned, Version
-from segscore.sources.students import FEATURES, KEY, LABEL
+from segscore.sources.students import FEATURES, KEY, LABEL, SCORING_FILLS
 from segscore.sources.tables import read_table, require_columns, table_path
 
 log = logging.getLogger(__name__)
@@ -34,13 +38,13 @@ _LAST_STAGE = "report"
 class _Run:
     """One training run. Each stage publishes a version of its own folder, noted with the run's name.
 
-    A run that stopped early is taken up again as long as its input is unchanged.
+    A run that stopped early is taken up again as long as its input and its settings are unchanged.
     """
 
-    def __init__(self, output: Output, source: str, resume: bool):
+    def __init__(self, output: Output, source: str, settings: Mapping[str, object], resume: bool):
         self.output = output
         runs = output.child("runs")
-        note = {"input": files.fingerprint(output.spark, source)}
+        note = {"input": files.fingerprint(output.spark, source), **settings}
         previous = runs.latest()
         self.name = previous.name if resume and previous and previous.note == note else None
         if self.name is None or self._finished(_LAST_STAGE):
@@ -64,20 +68,30 @@ class _Run:
 
 @job
 def train_full_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, resume: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    resume: bool = True,
+    unlabelled: str = "fill",
+    max_depth: int = TreeLimits.max_depth,
+    max_bins: int = BinLimits.max_bins,
+    min_rows: int = TreeLimits.min_leaf_rows,
 ) -> DataFrame:
     """Run every training stage and return the comparison of the two approaches.
 
     ``output`` gets a folder per stage; scoring loads its ``model`` folder. Stages read only what
     earlier ones wrote, so after a failure the same call goes on from the last finished stage.
+    ``min_rows`` is the least that a leaf of the tree or a bin may hold.
     """
     raw = read_table(spark, data_dir, "enrolments")
     require_columns(raw, RAW_COLUMNS)
-    run = _Run(Output(spark, output), table_path(spark, data_dir, "enrolments"), resume)
+    tree_limits, bin_limits = TreeLimits(max_depth, min_rows), BinLimits(max_bins, min_rows)
+    settings = {"unlabelled": unlabelled, **asdict(tree_limits), **asdict(bin_limits)}
+    run = _Run(Output(spark, output), table_path(spark, data_dir, "enrolments"), settings, resume)
 
-    cleaning = run.stage("cleaning", partial(write_cleaned, raw))
-    segments = run.stage("segmentation", partial(write_segments, cleaning.read("cleaned")))
-    encoding = run.stage("encoding", partial(write_encoding, segments.read("segmented"), KEY))
+    cleaning = run.stage("cleaning", partial(write_cleaned, raw, unlabelled=unlabelled))
+    segments = run.stage("segmentation", partial(write_segments, cleaning.read("cleaned"), limits=tree_limits))
+    encoding = run.stage("encoding", partial(write_encoding, segments.read("segmented"), KEY, limits=bin_limits))
     matrix, levels = encoding.read("matrix"), encoding.read("rules")
     codebook = Codebook.from_levels(levels, FEATURES, "segment")
     regression, single_model, information = side_by_side(
@@ -86,12 +100,12 @@ def train_full_run(
         lambda: run.stage("single_model", partial(write_single_model, matrix, codebook)),
         lambda: run.stage("information", partial(write_information, levels)),
     )
-    scores = regression.read("scores")
-    rivals = scores.unionByName(single_model.read("scores")).withColumnRenamed("segment", "scope")
+    scores, metrics = regression.read("scores"), regression.read("tuned_metrics")
+    rivals = metrics.unionByName(single_model.read("tuned_metrics")).withColumnRenamed("segment", "scope")
     evaluation, comparison = side_by_side(
         spark,
-        lambda: run.stage("evaluation", partial(write_evaluation, scores)),
-        lambda: run.stage("comparison", lambda out: out.write(comparison=compare_approaches(rivals))),
+        lambda: run.stage("evaluation", partial(write_evaluation, scores, metrics)),
+        lambda: run.stage("comparison", lambda out: out.write(comparison=as_comparison(rivals))),
     )
 
     def write_model(out: Version) -> None:
@@ -102,22 +116,26 @@ def train_full_run(
             categories=levels.dropna(subset=["category"]).select("segment", "feature", "category"),
             model_weights=regression.read("model_weights"),
             model_thresholds=evaluation.read("model_thresholds"),
+            model_inputs=input_table(spark, FEATURES, SCORING_FILLS),
         )
+        # A model that scoring could not load must not replace the one in use.
+        load_model(spark, out.path)
 
     def write_findings(out: Version) -> None:
         indicators = warning_indicators(information.read("feature_summary"))
-        weights = regression.read("coefficients")
-        write_report(gather_findings(segment_facts(matrix), indicators, weights, comparison.read("comparison")), out)
+        weights, tree = regression.read("coefficients"), segments.read("split_summary")
+        findings = gather_findings(segment_facts(matrix), indicators, weights, comparison.read("comparison"), tree)
+        write_report(findings, out)
 
     run.stage("model", write_model)
     run.stage(_LAST_STAGE, write_findings)
-    return comparison.read("comparison")
+    return comparison.read("comparison").drop(*CELLS)
 
 
 @job
 def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train just what scoring needs, publish it in ``model_dir`` and return its decision thresholds."""
-    model, _ = fit_two_stage(clean(read_table(spark, data_dir, "enrolments")), FEATURES, LABEL)
+    model, _ = fit_two_stage(clean(read_table(spark, data_dir, "enrolments")), FEATURES, LABEL, SCORING_FILLS)
     return save_model(spark, model, model_dir).read("model_thresholds")
 
 
@@ -129,7 +147,7 @@ def train_then_score(spark: SparkSession, data_dir: str, output: str | None = No
     """
     folder = Output(spark, output)
     cleaned = clean(read_table(spark, data_dir, "enrolments"))
-    training = fit_two_stage(cleaned, FEATURES, LABEL)
+    training = fit_two_stage(cleaned, FEATURES, LABEL, SCORING_FILLS)
     loaded = students.stored_model(spark, save_model(spark, training.model, folder.child("model").path).path)
 
     applicants = students.distinct_applicants(spark, data_dir).withColumn("origin", F.lit("applicants"))

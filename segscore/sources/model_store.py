@@ -1,9 +1,10 @@
-"""A model on disk: four small Parquet tables that any tool can read.
+"""A model on disk: a few small Parquet tables that any tool can read.
 
 ``model_nodes``       the tree; the root's probability is the limit between High and Low
 ``model_bins``        each segment's cut points; a feature that is not listed is categorical there
 ``model_weights``     each segment's intercept and coefficients, by variable name
 ``model_thresholds``  each segment's decision thresholds; optional, 0.5 without it
+``model_inputs``      the features, and the value that stands in for a missing one; optional if the caller knows
 """
 
 from collections import defaultdict
@@ -12,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from segscore.operators.cleaning import Fills
+from segscore.operators.cleaning import Fills, number_and_text
 from segscore.operators.codebook import MAX_LEVELS, Codebook
 from segscore.operators.logistic import INTERCEPT, Regressions
 from segscore.operators.thresholds import THRESHOLD_TYPES, resolve_policy
@@ -28,11 +29,22 @@ SCHEMAS = {
     "model_bins": "segment string, feature string, cut_points array<double>",
     "model_weights": "segment string, variable_name string, coefficient double",
     "model_thresholds": "segment string, threshold_type string, threshold double",
+    "model_inputs": "feature_no int, feature string, fill_number double, fill_text string",
 }
 
 
+def _current_folder(spark: SparkSession, folder: str) -> str:
+    version = Output(spark, folder).latest()
+    return version.path if version else folder
+
+
+def read_model_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of the model that ``load_model`` would load."""
+    return read_table(spark, _current_folder(spark, folder), name, SCHEMAS[name])
+
+
 def _load_rows(spark: SparkSession, folder: str, name: str) -> list[Row]:
-    return collect_bounded(read_table(spark, folder, name, SCHEMAS[name]), MAX_LEVELS, f"rows in {name}")
+    return collect_bounded(read_model_table(spark, folder, name), MAX_LEVELS, f"rows in {name}")
 
 
 def load_tree(spark: SparkSession, folder: str) -> Tree:
@@ -69,16 +81,25 @@ def _load_thresholds(spark: SparkSession, folder: str) -> dict[tuple[str, str],
     return {(segment, name): value for segment, name, value in _load_rows(spark, folder, "model_thresholds")}
 
 
+def _load_inputs(spark: SparkSession, folder: str) -> tuple[list[str], Fills]:
+    inputs = sorted(_load_rows(spark, folder, "model_inputs"))
+    fills = {row.feature: fill for row in inputs for fill in (row.fill_number, row.fill_text) if fill is not None}
+    return [row.feature for row in inputs], fills
+
+
 def load_model(
-    spark: SparkSession, folder: str, features: Sequence[str], fills: Fills | None = None
+    spark: SparkSession, folder: str, features: Sequence[str] | None = None, fills: Fills | None = None
 ) -> TwoStageModel:
-    """The model in ``folder``, or its newest published version. Fails if a part is missing."""
+    """The newest model published in ``folder``, or else the one that lies there. Fails if a part is missing.
+
+    Without ``features``, they and the fills are the saved ones.
+    """
     # The version is chosen once, so a model published meanwhile cannot get mixed in.
-    version = Output(spark, folder).latest()
+    folder = _current_folder(spark, folder)
     loaders = (load_tree, load_cuts, _load_coefficients, _load_thresholds)
-    tree, cuts, coefficients, thresholds = side_by_side(
-        spark, *[partial(load, spark, version.path if version else folder) for load in loaders]
-    )
+    tree, cuts, coefficients, thresholds = side_by_side(spark, *[partial(load, spark, folder) for load in loaders])
+    if features is None:
+        features, fills = _load_inputs(spark, folder)
     variables = {segment: sorted(set(by_name) - {INTERCEPT}) for segment, by_name in coefficients.items()}
     weights = {
         segment: [by_name[name] for name in (*variables[segment], INTERCEPT)]
@@ -89,7 +110,7 @@ def load_model(
 
 
 def model_tables(spark: SparkSession, model: TwoStageModel) -> dict[str, DataFrame]:
-    """The model as its four tables. Thresholds that were never tuned are written as 0.5."""
+    """The model as its tables. Thresholds that were never tuned are written as 0.5."""
     thresholds = dict(model.thresholds)
     for name in THRESHOLD_TYPES:
         resolved = resolve_policy(name, SEGMENTS, model.thresholds)
@@ -99,9 +120,16 @@ def model_tables(spark: SparkSession, model: TwoStageModel) -> dict[str, DataFra
         "model_nodes": node_table(spark, model.tree),
         **regression_tables(spark, model.regressions),
         "model_thresholds": local_table(spark, records, SCHEMAS["model_thresholds"]),
+        "model_inputs": input_table(spark, model.regressions.codebook.features, model.fills),
     }
 
 
+def input_table(spark: SparkSession, features: Sequence[str], fills: Fills) -> DataFrame:
+    """The table that lists a model's features and their fills."""
+    records = [(feature_no, name, *number_and_text(fills.get(name))) for feature_no, name in enumerate(features)]
+    return local_table(spark, records, SCHEMAS["model_inputs"])
+
+
 def regression_tables(spark: SparkSession, regressions: Regressions) -> dict[str, DataFrame]:
     """The two tables that hold the segments' regressions."""
     return {

@@ -54,8 +54,8 @@ class Version:
         side_by_side(self.spark, *[partial(self._write_table, *entry) for entry in tables.items()])
 
     def _write_table(self, name: str, table: DataFrame | Partitioned) -> None:
-        rows, columns = table if isinstance(table, Partitioned) else (table, None)
-        rows.write.parquet(f"{self.path}/{name}.parquet", partitionBy=columns)
+        rows, columns = table if isinstance(table, Partitioned) else (table, ())
+        rows.write.parquet(f"{self.path}/{name}.parquet", partitionBy=list(columns))
         # Folder names do not keep the types of partition columns, and an empty table has no folders.
         self.write_text(f"{name}.parquet/_schema.json", rows.schema.json())
 
@@ -123,3 +123,8 @@ class Output:
 
     def _version(self, number: int) -> Version:
         return Version(self.spark, f"{self.path}/v{number:06d}")
+
+
+def stash(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``materialize`` for wide tables: as Parquet in shared scratch space, so that passes read only what they need."""
+    return Output(rows.sparkSession).publish(rows=Partitioned(rows, partition_by)).read("rows")

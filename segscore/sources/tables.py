@@ -11,6 +11,11 @@ from segscore.sources import files
 from segscore.sources.output import Output
 
 MAX_FETCHED_BYTES = 32 * 2**20
+# The formats of tables, preferred one first. CSV is for spreadsheet exports, and costs a pass to find its types.
+READ_OPTIONS = {
+    "parquet": {},
+    "csv": {"header": True, "inferSchema": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"},
+}
 
 
 class MissingColumnsError(ValueError):
@@ -22,10 +27,10 @@ class TooLargeError(ValueError):
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The path of ``<name>.parquet`` in ``folder``, or else in its newest published version."""
-    path = f"{folder}/{name}.parquet"
-    if files.exists(spark, path):
-        return path
+    """The path of ``<name>.parquet`` or ``<name>.csv`` in ``folder``, or else in its newest published version."""
+    for suffix in READ_OPTIONS:
+        if files.exists(spark, path := f"{folder}/{name}.{suffix}"):
+            return path
     version = Output(spark, folder).latest()
     return version and find_table(spark, version.path, name)
 
@@ -40,8 +45,14 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """A named table from a folder of input tables or from another job's output."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(table_path(spark, folder, name))
+    path = table_path(spark, folder, name)
+    return spark.read.load(path, schema=schema, **read_options(path))
+
+
+def read_options(path: str) -> dict[str, object]:
+    """How to read the table at ``path``, by its suffix."""
+    suffix = path.rpartition(".")[2]
+    return {"format": suffix, **READ_OPTIONS[suffix]}
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -68,7 +79,7 @@ def fetch_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
 
 
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
-    """Python records as a DataFrame. They travel as Arrow, so reading them starts no Python task."""
+    """Python records as a DataFrame of one partition. They travel as Arrow, so reading them starts no Python task."""
     fields = StructType.fromDDL(schema)
     by_name = [dict(zip(fields.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(by_name, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(by_name, to_arrow_schema(fields)), fields).coalesce(1)

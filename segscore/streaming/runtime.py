@@ -14,7 +14,7 @@ from segscore.kernels.repeats import first_in_each_batch
 from segscore.session import cached
 from segscore.sources import files, students
 from segscore.sources.output import Output
-from segscore.sources.tables import read_table, table_path
+from segscore.sources.tables import read_options, read_table, table_path
 
 MAX_BYTES_PER_BATCH = 8 * 2**30
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -27,13 +27,14 @@ _STATE_ON_DISK = {
 def arriving_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the school's tables as a stream of its files, with a declared schema."""
     path = table_path(spark, data_dir, name)
+    options = read_options(path)
     if not files.is_folder(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         folder, _, file_name = path.rpartition("/")
         path = f"{folder}/{{{file_name}}}"
     reader = spark.readStream.schema(students.SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # By default, a file that turns up a week older than the newest one would be ignored.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return reader.option("maxFileAge", "36500d").load(path, **options)
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:

@@ -137,10 +137,10 @@ def _applicants(rng: random.Random, enrolments: list[dict]) -> list[dict]:
 
 
 def _status_updates(rng: random.Random) -> list[dict]:
-    rows = [
-        (update_id, rng.choice([None, 1500, *rng.sample(range(1350, 1700), 4)]), rng.choice(STATUSES), _moment(rng), START)
-        for update_id in range(500)
-    ]
+    rows = []
+    for update_id in range(500):
+        enrolment_id = rng.choice([None, 1500, *rng.sample(range(1350, 1700), 4)])
+        rows.append((update_id, enrolment_id, rng.choice(STATUSES), _moment(rng), START))
     return _delivered(rng, records("status_updates", rows))
 
 
@@ -167,13 +167,16 @@ def _past_scores(rng: random.Random) -> list[dict]:
         completed = rng.choice([0, 0, 0, 1, 1, None, 2])
         near = 0.55 if completed else 0.3
         segment = rng.choice(["High", "Low", "Low", "low", None])
-        rows.append((score_id, _moment(rng), rng.choice(MARKETS), segment, probability(near), probability(near), completed))
+        scored_at, market = _moment(rng), rng.choice(MARKETS)
+        rows.append((score_id, scored_at, market, segment, probability(near), probability(near), completed))
     return records("past_scores", [*rows, (900, START, "Lone", "High", 0.4, 0.4, 0)])
 
 
 def csv_line(values: list, quote_all: bool = False) -> str:
-    texts = ["" if value is None else str(value) for value in values]
-    return ",".join('"' + text.replace('"', '""') + '"' if quote_all or set(text) & set('",') else text for text in texts)
+    def field(text: str) -> str:
+        return '"' + text.replace('"', '""') + '"' if quote_all or set(text) & set('",') else text
+
+    return ",".join(field("" if value is None else str(value)) for value in values)
 
 
 def _upload_lines(rng: random.Random) -> list[dict]:

@@ -53,7 +53,8 @@ def test_a_group_spanning_many_blocks_is_cut_like_brute_force(spark, either_sear
     groups = []
     for size in (20_000, 101, 100, 99, *rng.integers(1, 600, 60)):
         values = rng.normal(size=size).round(rng.integers(1, 6))
-        groups.append(list(zip(values.tolist(), (rng.random(size) < 0.3 + 0.2 * np.sin(3 * values)).astype(int).tolist())))
+        labels = (rng.random(size) < 0.3 + 0.2 * np.sin(3 * values)).astype(int)
+        groups.append(list(zip(values.tolist(), labels.tolist())))
     assert_cuts_match_brute_force(spark, groups, BinLimits())
 
 

@@ -9,6 +9,7 @@ from segscore.operators.cleaning import fill_value_table, fit_cleaner
 from segscore.operators.profiling import sketch_columns
 from segscore.plans import preparation
 from segscore.sources.tables import MissingColumnsError, local_table, read_table
+from tests import odd_tables
 from tests.comparing import as_tuples, sql_frame
 
 
@@ -20,7 +21,8 @@ def test_medians_and_modes_at_their_edges(spark):
         (10**15, 1.0, "", None, None, None),
         (None, 2.0, None, None, None, None),
     ]
-    rows = local_table(spark, records, "even bigint, odd double, tied string, `wide.text` string, empty int, flag boolean")
+    schema = "even bigint, odd double, tied string, `wide.text` string, empty int, flag boolean"
+    rows = local_table(spark, records, schema)
     assert as_tuples(fill_value_table(rows, rows.columns)) == [
         ("empty", 5, None, None),
         ("even", 1, 2.5, None),
@@ -86,10 +88,15 @@ def test_sketches_stay_within_their_error(spark, request, tables):
 
 
 def test_sketches_are_exact_about_having_ten_values(spark):
-    number = F.col("id")
-    rows = spark.range(999).select((number % 9).alias("nine"), (number % 10 / 4).alias("ten"), F.when(number < 0, 1).alias("none"))
+    rows = spark.range(999).selectExpr("id % 9 AS nine", "id % 10 / 4 AS ten", "int(null) AS none")
     assert as_tuples(sketch_columns(rows, rows.columns)) == [
         ("nine", 999, 9, True, 4.0),
         ("none", 0, 0, True, None),
         ("ten", 999, 10, False, 1.0),
     ]
+
+
+def test_an_empty_table_still_lists_every_column(spark, tmp_path):
+    data_dir = odd_tables.write({"enrolments": []}, tmp_path)
+    assert as_tuples(preparation.column_summary(spark, data_dir), "n_distinct") == [(0,)] * 19
+    assert as_tuples(preparation.imputation_values(spark, data_dir).drop("feature")) == [(0, None, None)] * 13

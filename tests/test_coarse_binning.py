@@ -17,7 +17,8 @@ def assert_nearly_best(bins: list[tuple], values: np.ndarray, labels: np.ndarray
     cuts = [upper for _, _, upper, _, _ in bins[:-1]]
     parts, exact_cuts = np.searchsorted(cuts, values), brute_force.greedy_cuts(values, labels)
     limits = [None, *cuts, None]
-    assert bins == [(at, *limits[at : at + 2], (parts == at).sum(), labels[parts == at].sum()) for at in range(len(bins))]
+    for at, found in enumerate(bins):
+        assert found == (at, *limits[at : at + 2], (parts == at).sum(), labels[parts == at].sum())
     assert len(bins) <= 5 and bool(cuts) == bool(exact_cuts)
     assert not cuts or min(np.bincount(parts)) >= 50
     best = brute_force.impurity_removed(labels, np.searchsorted(exact_cuts, values))

@@ -13,7 +13,11 @@ from tests.comparing import as_tuples, assert_same_rows, run_sql
 BOOK = Codebook(
     features=["size", "kind"],
     by="team",
-    variables={"a": ["kind_", "kind_X", "kind_x_y", "size_Bin_1", "size_Bin_2"], "b": ["kind_x", "size_2", "size_2.5"], "c": []},
+    variables={
+        "a": ["kind_", "kind_X", "kind_x_y", "size_Bin_1", "size_Bin_2"],
+        "b": ["kind_x", "size_2", "size_2.5"],
+        "c": [],
+    },
     cuts={("a", "size"): [1.0, 2.5]},
 )
 
@@ -47,7 +51,10 @@ def test_long_category_lists_are_looked_up_exactly(spark):
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(encoding.transform_groups, encoding_sql.VARIABLES_PER_MEMBER), (encoding.one_hot_full, encoding_sql.INDICATOR_ROWS)],
+    [
+        (encoding.transform_groups, encoding_sql.VARIABLES_PER_MEMBER),
+        (encoding.one_hot_full, encoding_sql.INDICATOR_ROWS),
+    ],
     ids=["levels", "indicators"],
 )
 def test_more_variables_than_a_codebook_holds_are_joined_instead(spark, odd_dir, monkeypatch, job, statement):

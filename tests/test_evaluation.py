@@ -30,7 +30,8 @@ def test_a_score_passes_its_own_hundredth_and_the_double_below_does_not(spark):
 def test_equally_good_thresholds_resolve_to_the_lowest(spark):
     scores = scores_of(spark, [("apart", 0.3, 5, 0), ("apart", 0.7, 5, 5), ("no positives", 0.6, 3, 0)])
     tuned = thresholds.tune(thresholds.grid_counts(scores, ["scope"]), ["scope"])
-    assert [row[2] for row in as_tuples(tuned, "scope", "threshold_type", "threshold")] == [0.31, 0.31, 0.5, 0.1, 0.1, 0.5]
+    chosen = [row[2] for row in as_tuples(tuned, "scope", "threshold_type", "threshold")]
+    assert chosen == [0.31, 0.31, 0.5, 0.1, 0.1, 0.5]
 
 
 def test_auc_counts_ties_half_and_does_not_overflow(spark):

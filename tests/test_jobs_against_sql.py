@@ -3,6 +3,8 @@
 import pytest
 
 from segscore.plans import (
+    any_table,
+    any_table_sql,
     counselling,
     counselling_sql,
     encoding,
@@ -59,7 +61,7 @@ STATEMENTS = {
     information.iv_all_levels: information_sql.IV_OVER_ALL_LEVELS,
     information.iv_by_year: information_sql.YEARLY_IV,
     information.leakage_screen: information_sql.TIME_COLUMN_LEAKAGE,
-    information.returns_iv_screen: information_sql.RETURN_PREDICTORS,
+    any_table.screen_any_table: any_table_sql.RETURN_PREDICTORS,
     evaluation.approach_comparison: evaluation_sql.COMPARED_APPROACHES,
     evaluation.approach_recommendation: evaluation_sql.RECOMMENDED_APPROACH,
     evaluation.roc_curve: evaluation_sql.ROC_POINTS,

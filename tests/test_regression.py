@@ -25,7 +25,8 @@ def data_dir(request) -> str:
 def assert_is_minimiser(found: pd.DataFrame, matrix: pd.DataFrame, labels: pd.Series, tolerance: float = TOLERANCE):
     found = found.set_index("variable_name", verify_integrity=True)
     assert found["n_rows"].to_dict() == matrix.sum().to_dict()
-    assert found["coefficient"].to_dict() == pytest.approx(brute_force.minimiser(matrix, labels).to_dict(), abs=tolerance)
+    expected = brute_force.minimiser(matrix, labels)
+    assert found["coefficient"].to_dict() == pytest.approx(expected.to_dict(), abs=tolerance)
     assert np.allclose(found["odds_ratio"], np.exp(found["coefficient"]))
 
 
@@ -42,7 +43,8 @@ def test_segment_regressions(spark, data_dir, tmp_path):
     assert_groups_are_fitted(found, sql_frame(common_sql.COHORT, data_dir), "segment")
     assert (found["direction"] == np.where(found["coefficient"] > 0, "Positive", "Negative")).all()
     assert pd.read_parquet(tmp_path / "v000001/coefficients.parquet")["coefficient"].abs().is_monotonic_decreasing
-    assert as_tuples(read_table(spark, str(tmp_path), "fit_metrics"), "segment", "threshold") == [("High", 0.5), ("Low", 0.5)]
+    fit_metrics = read_table(spark, str(tmp_path), "fit_metrics")
+    assert as_tuples(fit_metrics, "segment", "threshold") == [("High", 0.5), ("Low", 0.5)]
 
 
 def test_market_regressions(spark, data_dir):
@@ -86,8 +88,8 @@ def test_refitted_weights_are_saved_for_scoring(spark, data_dir, tmp_path):
     flags = scoring_sql.ALIGNED_FLAGS.replace(common_sql.APPLICATIONS, common_sql.LABELLED)
     rows, table = sql_frame(f"({flags}) JOIN {common_sql.LABELLED} USING (enrolment_id)", data_dir), found.toPandas()
     for segment, members in rows.groupby("segment"):
-        matrix = pd.DataFrame(np.stack(members["flags"]), columns=saved.codebook.variables[segment]).assign(Intercept=1.0)
-        assert_is_minimiser(table[table["segment"] == segment], matrix, members["completed"])
+        matrix = pd.DataFrame(np.stack(members["flags"]), columns=saved.codebook.variables[segment])
+        assert_is_minimiser(table[table["segment"] == segment], matrix.assign(Intercept=1.0), members["completed"])
 
 
 def test_evaluation_on_the_training_rows(spark, data_dir, tmp_path):
@@ -101,10 +103,15 @@ def test_evaluation_on_the_training_rows(spark, data_dir, tmp_path):
         grid = np.arange(10, 90) / 100
         tp, fp = ((scores[labels == label] >= grid[:, None]).sum(axis=1) for label in (1, 0))
         fn = labels.sum() - tp
-        picks = {"default": 40, "best_f1": np.argmax(tp / (2 * tp + fp + fn)), "best_f2": np.argmax(tp / (5 * tp + fp + 4 * fn))}
+        picks = {
+            "default": 40,
+            "best_f1": np.argmax(tp / (2 * tp + fp + fn)),
+            "best_f2": np.argmax(tp / (5 * tp + fp + 4 * fn)),
+        }
         for threshold_type, at in picks.items():
             row = by_key.pop((segment, threshold_type))
-            assert (row.threshold, row.n_rows, row.tp, row.fp, row.fn) == (grid[at], len(labels), tp[at], fp[at], fn[at])
+            assert (row.threshold, row.n_rows) == (grid[at], len(labels))
+            assert (row.tp, row.fp, row.fn) == (tp[at], fp[at], fn[at])
             assert row.auc == pytest.approx(brute_force.auc(scores, labels), abs=TOLERANCE)
     assert not by_key
 
@@ -137,7 +144,14 @@ def test_out_of_time_validation(spark, data_dir):
 
 def test_trillions_of_rows_with_separating_and_redundant_variables_converge(spark):
     many = 10**12
-    records = [([], many, many // 5), ([0], many, 0), ([1, 2], many, many), ([0, 3], 7, 7), ([3], many, 1), ([1, 2, 3], 5, 2)]
+    records = [
+        ([], many, many // 5),
+        ([0], many, 0),
+        ([1, 2], many, many),
+        ([0, 3], 7, 7),
+        ([3], many, 1),
+        ([1, 2, 3], 5, 2),
+    ]
     patterns = local_table(spark, [("a", *record) for record in records], PATTERN_SCHEMA)
     book = Codebook(["x"], "team", {"a": ["x_0", "x_1", "x_2", "x_3", "x_never"]}, {})
     weights = np.array(logistic.fit_regressions(patterns, book).weights["a"])
@@ -155,5 +169,6 @@ def test_a_group_with_one_outcome_predicts_it_and_lists_no_coefficients(spark):
     patterns = local_table(spark, records, PATTERN_SCHEMA)
     book = Codebook(["x"], "team", {"all": ["x_1"], "mixed": [], "none": ["x_1"], "empty": ["x_1"]}, {})
     fitted = logistic.fit_regressions(patterns, book)
-    assert as_tuples(fitted.score(patterns), "team", "lr_proba") == [("all", 1), ("mixed", pytest.approx(0.25)), ("none", 0)]
+    chances = as_tuples(fitted.score(patterns), "team", "lr_proba")
+    assert chances == [("all", 1), ("mixed", pytest.approx(0.25)), ("none", 0)]
     assert as_tuples(fitted.coefficient_table(spark), "team", "variable_name") == [("mixed", "Intercept")]

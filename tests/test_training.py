@@ -60,6 +60,9 @@ def test_the_run_reports_its_figures(spark, resumed_run):
     result, output = resumed_run
     text = Output(spark, f"{output}/report").latest().read_text(report.REPORT_FILE)
     assert "1,500 students" in text and f"{result['High', 'default'].auc:.4f}" in text and "Recommended" in text
+    assert f"{read_table(spark, f'{output}/segmentation', 'split_summary').first().n_leaves} leaves" in text
+    for row in read_table(spark, f"{output}/evaluation", "evaluation").collect():
+        assert f"| {row.tp + row.fp:,} | {row.tn + row.fn:,} | {row.tn:,} | {row.fp:,} |" in text
 
 
 def test_a_finished_run_and_a_run_on_other_input_start_from_the_beginning(spark, odd_dir, tmp_path):
@@ -73,6 +76,15 @@ def test_a_finished_run_and_a_run_on_other_input_start_from_the_beginning(spark,
         assert (versions["cleaning"], versions["model"]) == (n_runs, 1)
 
 
+def test_training_on_no_rows_publishes_no_model(spark, tmp_path):
+    data_dir = odd_tables.write({"enrolments": []}, tmp_path)
+    with pytest.raises(ValueError, match="no rows to train on"):
+        training.train_model(spark, data_dir, f"{tmp_path}/run/model")
+    with pytest.raises(ValueError, match="no regression"):
+        training.train_full_run(spark, data_dir, f"{tmp_path}/run")
+    assert Output(spark, f"{tmp_path}/run/model").latest() is None
+
+
 def test_columns_are_checked_before_any_work(spark, odd_dir, tmp_path):
     read_table(spark, odd_dir, "enrolments").drop("age").write.parquet(f"{tmp_path}/enrolments.parquet")
     with pytest.raises(MissingColumnsError, match="age"):

@@ -77,7 +77,8 @@ def test_summary_and_saved_tree_describe_the_rows(spark, segmented):
     tree, rate = load_tree(spark, output), rows["completed"].mean()
     accuracy = ((rows["dt_proba"] > 0.5) == rows["completed"]).mean()
     sizes = (len(high), len(low), high.mean(), low.mean(), tree.depth, rows["leaf_id"].nunique())
-    assert tuple(read_table(spark, output, "split_summary").first()) == pytest.approx((len(rows), rate, *sizes, accuracy))
+    summary = read_table(spark, output, "split_summary").first()
+    assert tuple(summary) == pytest.approx((len(rows), rate, *sizes, accuracy))
     assert tree.threshold == pytest.approx(rate)
 
 
@@ -95,7 +96,12 @@ def test_the_separate_tree_jobs_describe_the_same_tree(spark, odd_dir, tmp_path)
 @pytest.mark.parametrize("max_cells", [cell_search.MAX_CELLS, -1], ids=["by cells", "by values"])
 @pytest.mark.parametrize(
     "records",
-    [[], [(number, number % 2) for number in range(99)], [(number, 0) for number in range(300)], [(None, 0), (None, 1)] * 80],
+    [
+        [],
+        [(number, number % 2) for number in range(99)],
+        [(number, 0) for number in range(300)],
+        [(None, 0), (None, 1)] * 80,
+    ],
     ids=["no rows", "too few rows", "one class", "no values"],
 )
 def test_nothing_to_split_gives_one_leaf_that_is_high(spark, monkeypatch, max_cells, records):
