@@ -81,7 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in jobs().items():
         summary = inspect.getdoc(function)
-        command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
+        command = commands.add_parser(
+            name, help=summary.splitlines()[0], description=summary, formatter_class=argparse.RawTextHelpFormatter
+        )
         command.add_argument("data_dir", help="folder of the input tables")
         for option in list(inspect.signature(function).parameters.values())[2:]:
             is_text = option.annotation in (str, str | None)

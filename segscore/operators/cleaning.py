@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscore.functions import sql_text
+from segscore.functions.constants import constant
 from segscore.functions.features import named
-from segscore.operators.histogram import median_here, rank_values, value_counts, with_every_feature
+from segscore.operators.histogram import Histogram, median_here, summed_counts, value_counts, with_every_feature
 from segscore.sources.tables import local_table, require_columns
 
 Fills = Mapping[str, float | str | None]
@@ -42,10 +43,14 @@ def fill_value_table(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     Spark's own ``median`` and ``mode`` merge all of a column's distinct values in one task; these
     come from the distributed histogram. Of equally frequent texts the first by code point wins.
     """
+    return _fill_values(Histogram.of(value_counts(rows, features)), features)
+
+
+def _fill_values(values: Histogram, features: Sequence[str]) -> DataFrame:
     category, n_rows = F.col("category"), F.col("n_rows")
     is_text = category.isNotNull() & F.col("number").isNull()
     return (
-        with_every_feature(rank_values(value_counts(rows, features)), features)
+        with_every_feature(values.ranked(), features)
         .groupBy("feature")
         .agg(
             F.zeroifnull(F.sum(F.when(category.isNull(), n_rows))).alias("n_missing"),
@@ -72,12 +77,16 @@ def fill_missing(rows: DataFrame, fills: Fills) -> DataFrame:
 
 @dataclass(frozen=True)
 class Cleaner:
-    """Fill values learned from one table, to be applied to it or to any other."""
+    """Fill values learned from one table, to be applied to it or to any other.
+
+    ``counts`` are the ``value_counts`` of that table's features once filled, which spares the tree a pass.
+    """
 
     label: str
     label_fill: int | None
     fills: Fills
     n_missing: Mapping[str, int]
+    counts: DataFrame
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill features and label, and mark filled labels. Without a label fill, such rows are left out."""
@@ -107,10 +116,24 @@ def fit_cleaner(
     if unlabelled == "drop":
         rows = rows.where(F.col(label).isNotNull())
     label_as_text = rows.withColumn(label, F.col(label).cast("string"))
-    found = fill_value_table(label_as_text, [*features, label]).collect()
+    values = Histogram.of(value_counts(label_as_text, [*features, label]))
+    found = _fill_values(values, [*features, label]).collect()
     fills = {row.feature: row.fill_text if row.fill_number is None else row.fill_number for row in found}
     n_missing = {row.feature: row.n_missing for row in found}
     if unlabelled == "error" and n_missing[label]:
         raise ValueError(f"{n_missing[label]:,} rows have no label.")
-    label_fill = int(fills[label] or 0) if unlabelled == "fill" else None
-    return Cleaner(label, label_fill, {name: fills[name] for name in features}, n_missing)
+    commoner_label = int(fills.pop(label) or 0)
+    label_fill = commoner_label if unlabelled == "fill" else None
+    return Cleaner(label, label_fill, fills, n_missing, _filled_counts(values.counts, fills))
+
+
+def _filled_counts(counts: DataFrame, fills: Fills) -> DataFrame:
+    by_feature = {name: dict(zip(("number", "text"), number_and_text(fill))) for name, fill in fills.items()}
+    fill = constant(by_feature, "map<string, struct<number: double, text: string>>")[F.col("feature")]
+    return (
+        counts.where(fill.isNotNull())
+        .withColumn("number", F.coalesce("number", fill["number"]))
+        .withColumn("category", F.coalesce(F.expr(sql_text.as_category("number", "double")), "category", fill["text"]))
+        .groupBy("feature", "number", "category")
+        .agg(*summed_counts())
+    )

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segscore.functions.constants import constant
 from segscore.functions.metrics import classification_metrics
 from segscore.operators.histogram import summed_counts
 from segscore.operators.ordered import UP_TO_HERE, WHOLE_WINDOW
@@ -37,9 +38,13 @@ def grid_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def sweep(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """From ``grid_counts``: each group's confusion counts and metrics at every candidate threshold."""
+    return _metrics_on(F.sequence(F.lit(LOWEST_PCT - 1), F.lit(HIGHEST_PCT)), counts, by)
+
+
+def _metrics_on(grid: Column, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``sweep`` on a ``grid`` that includes the keys of ``steps``, the map of a group's counts."""
     entry = F.struct("threshold_pct", F.struct("n_rows", "n_positive"))
     per_group = counts.groupBy(*by).agg(F.map_from_entries(F.collect_list(entry)).alias("steps"))
-    grid = F.sequence(F.lit(LOWEST_PCT - 1), F.lit(HIGHEST_PCT))
     step = F.col("steps")[F.col("threshold_pct")]
     positives, negatives = F.zeroifnull(step["n_positive"]), F.zeroifnull(step["n_rows"] - step["n_positive"])
     highest_first = Window.partitionBy(*by).orderBy(F.desc("threshold_pct"))
@@ -53,7 +58,7 @@ def sweep(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         (F.sum(negatives).over(whole) - fp).alias("tn"),
         (F.sum(positives).over(whole) - tp).alias("fn"),
     )
-    return cells.where(F.col("threshold_pct") >= LOWEST_PCT).withColumns(classification_metrics())
+    return cells.where(F.col("threshold_pct").between(LOWEST_PCT, HIGHEST_PCT)).withColumns(classification_metrics())
 
 
 def tune(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -65,7 +70,10 @@ def tune(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         F.max_by(F.struct(F.lit(name).alias("threshold_type"), threshold, *CELLS), F.struct(merit, -pct))
         for name, merit in merits.items()
     ]
-    picked = sweep(counts, by).groupBy(*by).agg(F.array(*picks).alias("picks"))
+    # Counts change only just above a step that holds scores, so a small group needs few candidates.
+    occupied = F.map_keys("steps")
+    grid = F.concat(occupied, F.transform(occupied, lambda step: step + 1), F.lit([LOWEST_PCT, DEFAULT_PCT]))
+    picked = _metrics_on(F.array_distinct(grid), counts, by).groupBy(*by).agg(F.array(*picks).alias("picks"))
     return picked.select(*by, F.inline("picks")).withColumns(classification_metrics())
 
 
@@ -90,7 +98,8 @@ def confusion_table(tuned: DataFrame, by: Sequence[str], label: str) -> DataFram
 
 def display_name(threshold_type: Column) -> Column:
     """A threshold type as a heading, such as 'Best F1'."""
-    return F.initcap(F.translate(threshold_type, "_", " "))
+    headings = {name: name.replace("_", " ").title() for name in THRESHOLD_TYPES}
+    return constant(headings, "map<string, string>")[threshold_type]
 
 
 def resolve_policy(

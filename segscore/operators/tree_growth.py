@@ -45,18 +45,17 @@ def fit_tree(
     features: Sequence[str],
     label: str,
     limits: TreeLimits = TreeLimits(),
-    ranked: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> Tree:
     """Grow a greedy Gini tree on cleaned rows. Ties go to the earlier feature, then to the smaller value.
 
-    ``ranked`` saves a pass if the ``rank_values`` of these features and this label are at hand.
+    ``counts`` saves a pass if the ``value_counts`` of these features are at hand.
     """
-    if ranked is None:
-        ranked = rank_values(value_counts(rows, features, label))
+    counts = value_counts(rows, features) if counts is None else counts
     root, search = side_by_side(
         rows.sparkSession,
-        lambda: _root(ranked.where(F.col("feature") == features[0])),
-        lambda: _choose_search(rows, features, label, limits, ranked),
+        lambda: _root(rows, label),
+        lambda: _choose_search(rows, features, label, limits, rank_values(counts)),
     )
     nodes, frontier = {ROOT: root}, [ROOT]
     for _ in range(limits.max_depth):
@@ -100,9 +99,9 @@ def _may_split(node: Node, limits: TreeLimits) -> bool:
     return node.n_rows >= 2 * limits.min_leaf_rows and 0 < node.n_positive < node.n_rows
 
 
-def _root(counts: DataFrame) -> Node:
-    n_rows, n_positive = counts.agg(F.sum("n_rows"), F.sum("n_positive")).first()
-    return _leaf(ROOT, n_rows or 0, n_positive or 0)
+def _root(rows: DataFrame, label: str) -> Node:
+    n_rows, n_positive = rows.agg(F.count("*"), F.sum(label)).first()
+    return _leaf(ROOT, n_rows, n_positive or 0)
 
 
 def _leaf(path: str, n_rows: int, n_positive: int) -> Node:

@@ -1,6 +1,7 @@
 """Getting to know the raw training table, and cleaning it."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,14 +71,27 @@ def segment_feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_types(value_counts(students.cohort(spark, data_dir), FEATURES, by=["segment"]), ["segment"])
 
 
-def clean(raw: DataFrame) -> DataFrame:
+class Cleaned(NamedTuple):
+    """Training ``rows`` without missing values, and the ``counts`` of their features' values."""
+
+    rows: DataFrame
+    counts: DataFrame
+
+
+def clean(raw: DataFrame) -> Cleaned:
     """Key, label and features of ``raw``, with everything missing filled from ``raw`` itself."""
     labelled = students.with_label(raw)
-    return fit_cleaner(labelled, FEATURES, LABEL).apply(labelled).select(KEY, LABEL, *FEATURES)
+    cleaner = fit_cleaner(labelled, FEATURES, LABEL)
+    return Cleaned(cleaner.apply(labelled).select(KEY, LABEL, *FEATURES), cleaner.counts)
+
+
+def clean_enrolments(spark: SparkSession, data_dir: str) -> Cleaned:
+    """``clean`` for the training table of a data folder."""
+    return clean(read_table(spark, data_dir, "enrolments"))
 
 
 def write_cleaned(raw: DataFrame, out: Version, unlabelled: str = "fill") -> None:
-    """Write the ``cleaned`` rows, the ``fill_values`` used, and ``label_counts`` by raw status and label."""
+    """Write the ``cleaned`` rows, their ``value_counts``, the ``fill_values`` and ``label_counts`` by raw status."""
     require_columns(raw, RAW_COLUMNS)
     labelled = students.with_label(drop_required(raw, NOT_FOR_TRAINING))
     cleaner = fit_cleaner(labelled, FEATURES, LABEL, unlabelled)
@@ -85,6 +99,7 @@ def write_cleaned(raw: DataFrame, out: Version, unlabelled: str = "fill") -> Non
     out.write(
         cleaned=cleaned.select(KEY, LABEL, "label_filled", *FEATURES),
         label_counts=cleaned.groupBy(STATUS, LABEL, "label_filled").agg(F.count("*").alias("n_rows")),
+        value_counts=cleaner.counts,
         fill_values=cleaner.fill_table(raw.sparkSession),
     )
     log.info("Missing values: %s. Fills and label counts are in %s.", cleaner.n_missing, out.path)

@@ -20,7 +20,7 @@ from segscore.operators.thresholds import CELLS, DEFAULT, METRICS
 from segscore.operators.two_stage import TwoStageModel
 from segscore.plans import BY_SEGMENT, job
 from segscore.plans.encoding import encoded_cohort, write_stacked
-from segscore.session import materialize
+from segscore.session import materialize, side_by_side
 from segscore.sources import students
 from segscore.sources.model_store import regression_tables, save_model
 from segscore.sources.output import Output, Version
@@ -34,12 +34,12 @@ FIT_SETTINGS = {
 }
 
 
-def write_regressions(regressions: Regressions, patterns: DataFrame, out: Version) -> None:
-    """Write ``coefficients`` and the models, and for the training rows ``scores`` and ``fit_metrics`` at 0.5.
+def write_fit(patterns: DataFrame, codebook: Codebook, out: Version) -> None:
+    """Fit every segment; write ``coefficients``, the models, and the training ``scores`` and ``fit_metrics`` at 0.5.
 
     ``tuned_metrics`` has the same figures at the best thresholds too, so that later stages need not rank again.
     """
-    spark = patterns.sparkSession
+    spark, regressions = out.spark, fit_regressions(patterns, codebook)
     scores = materialize(regressions.fitted_scores(patterns).drop("hot_positions"))
     metrics = materialize(evaluate(scores, BY_SEGMENT))
     out.write(
@@ -52,17 +52,12 @@ def write_regressions(regressions: Regressions, patterns: DataFrame, out: Versio
     out.write_text("fit_settings.json", json.dumps(FIT_SETTINGS))
 
 
-def write_fit(matrix: DataFrame, codebook: Codebook, out: Version) -> None:
-    """Fit every segment of a sparse 0/1 matrix and write what ``write_regressions`` writes."""
-    patterns = count_patterns(matrix, LABEL, BY_SEGMENT)
-    write_regressions(fit_regressions(patterns, codebook), patterns, out)
-
-
 @job
 def group_logistic_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save one penalised regression per segment, and list the coefficients."""
+    matrix, codebook = encoded_cohort(spark, data_dir)
     with Output(spark, output).new_version() as out:
-        write_fit(*encoded_cohort(spark, data_dir), out)
+        write_fit(count_patterns(matrix, LABEL, BY_SEGMENT), codebook, out)
     return out.read("coefficients")
 
 
@@ -87,17 +82,22 @@ def evaluate_group_models(spark: SparkSession, data_dir: str, output: str | None
     return out.read("evaluation")
 
 
-def write_single_model(matrix: DataFrame, codebook: Codebook, out: Version) -> None:
-    """Stack the segments' matrices, then fit and write the one regression for all rows."""
-    merged = write_stacked(matrix, codebook, out)
-    write_fit(out.read("stacked_matrix"), merged, out)
+def write_single_model(matrix: DataFrame, patterns: DataFrame, codebook: Codebook, out: Version) -> None:
+    """Write the segments' stacked matrix, and the one regression that is fitted on its stacked ``patterns``."""
+    stacked, merged = codebook.stack(patterns, ALL)
+    side_by_side(
+        out.spark,
+        lambda: write_fit(materialize(stacked), merged, out),
+        lambda: write_stacked(matrix, codebook, out),
+    )
 
 
 @job
 def single_model_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit one regression on both segments' stacked variables, as the rival of the two-stage model."""
+    matrix, codebook = encoded_cohort(spark, data_dir)
     with Output(spark, output).new_version() as out:
-        write_single_model(*encoded_cohort(spark, data_dir), out)
+        write_single_model(matrix, count_patterns(matrix, LABEL, BY_SEGMENT), codebook, out)
     return out.read("coefficients").drop("segment")
 
 

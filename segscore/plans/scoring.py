@@ -14,7 +14,7 @@ from segscore.operators.thresholds import BEST_F1, THRESHOLD_TYPES, Policy
 from segscore.operators.tree import HIGH, LOW, SEGMENTS
 from segscore.operators.two_stage import RESULT_COLUMNS
 from segscore.plans import job
-from segscore.plans.preparation import clean
+from segscore.plans.preparation import clean_enrolments
 from segscore.session import materialize
 from segscore.sources import students
 from segscore.sources.output import Output
@@ -87,7 +87,7 @@ def score_first_rows(
 ) -> DataFrame:
     """Try the stored model on the first cleaned training rows before starting a large run."""
     # On its own this is a top-k scan; under the scoring plan Spark would sort the whole table.
-    first_rows = materialize(clean(read_table(spark, data_dir, "enrolments")).orderBy(KEY).limit(n_rows))
+    first_rows = materialize(clean_enrolments(spark, data_dir).rows.orderBy(KEY).limit(n_rows))
     model = students.stored_model(spark, model_dir or data_dir)
     return model.predict(first_rows).select(KEY, LABEL, *RESULT_COLUMNS)
 

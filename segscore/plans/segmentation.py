@@ -8,56 +8,65 @@ from pyspark.sql import functions as F
 
 from segscore.operators import tree_tables
 from segscore.operators.histogram import is_continuous, rank_values, value_counts
-from segscore.operators.profiling import feature_types
+from segscore.operators.profiling import continuous_features, feature_types
 from segscore.operators.splits import best_splits
-from segscore.operators.tree import LEFT, RIGHT, ROOT
+from segscore.operators.tree import LEFT, RIGHT, ROOT, Tree
 from segscore.operators.tree_growth import TreeLimits, fit_tree
 from segscore.plans import job
-from segscore.plans.preparation import clean
+from segscore.plans.preparation import Cleaned, clean_enrolments
+from segscore.session import side_by_side
 from segscore.sources import students
 from segscore.sources.model_store import load_tree
 from segscore.sources.output import Output, Partitioned, Version
 from segscore.sources.students import FEATURES, KEY, LABEL
-from segscore.sources.tables import read_table
 
 
-def _input_columns(ranked: DataFrame) -> DataFrame:
+def _grow(cleaned: Cleaned, limits: TreeLimits = TreeLimits()) -> Tree:
+    return fit_tree(cleaned.rows, FEATURES, LABEL, limits, cleaned.counts)
+
+
+def _input_columns(counts: DataFrame) -> DataFrame:
     """What the tree could test: each continuous feature, and each category of the others."""
-    inputs = ranked.where(F.col("category").isNotNull() & (~is_continuous() | (F.col("values_upto") == 1)))
-    return inputs.select("feature", F.when(~is_continuous(), F.col("category")).alias("category"))
+    is_categorical = ~F.col("feature").isin(continuous_features(counts, FEATURES))
+    present = counts.where(F.col("category").isNotNull())
+    return present.select("feature", F.when(is_categorical, F.col("category")).alias("category")).distinct()
 
 
-def write_segments(cleaned: DataFrame, out: Version, limits: TreeLimits = TreeLimits()) -> None:
+def write_segments(cleaned: Cleaned, out: Version, limits: TreeLimits = TreeLimits()) -> None:
     """Fit the tree; write the ``segmented`` rows, the tables that describe it, and the tree itself."""
-    spark = cleaned.sparkSession
-    ranked = rank_values(value_counts(cleaned, FEATURES, LABEL))
-    tree = fit_tree(cleaned, FEATURES, LABEL, limits, ranked)
-    rules = tree_tables.rule_table(spark, tree)
+    tree = _grow(cleaned, limits)
+    side_by_side(
+        out.spark,
+        lambda: out.write(segmented=Partitioned(tree.route(cleaned.rows), ["segment"])),
+        lambda: _write_tree(tree, cleaned.counts, out),
+    )
+    out.write_text("tree_settings.json", json.dumps({"threshold": tree.threshold, **asdict(limits)}))
+
+
+def _write_tree(tree: Tree, counts: DataFrame, out: Version) -> None:
+    rules = tree_tables.rule_table(out.spark, tree)
     out.write(
-        segmented=Partitioned(tree.route(cleaned), ["segment"]),
         split_summary=tree_tables.split_summary(rules),
         feature_importance=tree_tables.feature_importance(rules, FEATURES),
         tree_rules=students.in_school_terms(rules),
-        model_nodes=tree_tables.node_table(spark, tree),
-        tree_inputs=_input_columns(ranked),
-        feature_types=feature_types(ranked),
+        model_nodes=tree_tables.node_table(out.spark, tree),
+        tree_inputs=_input_columns(counts),
+        feature_types=feature_types(counts),
     )
-    out.write_text("tree_settings.json", json.dumps({"threshold": tree.threshold, **asdict(limits)}))
 
 
 @job
 def tree_segmentation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the tree on the cleaned enrolments and split them at its mean predicted probability."""
     with Output(spark, output).new_version() as out:
-        write_segments(clean(read_table(spark, data_dir, "enrolments")), out)
+        write_segments(clean_enrolments(spark, data_dir), out)
     path_in_binary = F.translate("leaf_path", ROOT + LEFT + RIGHT, "101")
     leaf_id = F.conv(path_in_binary, 2, 10).cast("bigint").alias("leaf_id")
     return out.read("segmented").select(KEY, LABEL, leaf_id, "dt_proba", "segment")
 
 
 def _fitted_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean(read_table(spark, data_dir, "enrolments"))
-    return tree_tables.rule_table(spark, fit_tree(cleaned, FEATURES, LABEL))
+    return tree_tables.rule_table(spark, _grow(clean_enrolments(spark, data_dir)))
 
 
 @job
@@ -75,12 +84,12 @@ def tree_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def tree_feature_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the tree and rank features by the impurity they remove. Single inputs are ranked on disk."""
-    cleaned = clean(read_table(spark, data_dir, "enrolments"))
-    ranked = rank_values(value_counts(cleaned, FEATURES, LABEL))
-    rules = tree_tables.rule_table(spark, fit_tree(cleaned, FEATURES, LABEL, ranked=ranked))
+    cleaned = clean_enrolments(spark, data_dir)
+    tree, inputs = side_by_side(spark, lambda: _grow(cleaned), lambda: _input_columns(cleaned.counts))
+    rules = tree_tables.rule_table(spark, tree)
     published = Output(spark, output).publish(
         feature_importance=tree_tables.feature_importance(rules, FEATURES),
-        input_importance=tree_tables.input_importance(rules, _input_columns(ranked)),
+        input_importance=tree_tables.input_importance(rules, inputs),
     )
     return published.read("feature_importance")
 
@@ -88,8 +97,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, output: str | No
 @job
 def exact_tree_top_levels(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
     """Grow the top of the tree trying every cut, so that the rules shown to management are reproducible."""
-    cleaned = clean(read_table(spark, data_dir, "enrolments"))
-    tree = fit_tree(cleaned, FEATURES, LABEL, TreeLimits(max_depth=depth, max_ranges=None))
+    tree = _grow(clean_enrolments(spark, data_dir), TreeLimits(max_depth=depth, max_ranges=None))
     nodes = students.in_school_terms(tree_tables.rule_table(spark, tree))
     return nodes.select("node_path", "feature", "cut_point", "category", "n_rows", "n_completed")
 

@@ -7,10 +7,10 @@ from segscore.operators.cleaning import has_both_labels
 from segscore.operators.keys import join_salted, latest_per_key, salt_of
 from segscore.operators.ranking import as_scores, auc, distinct_scores
 from segscore.operators.tree import HIGH
-from segscore.operators.two_stage import fit_two_stage
 from segscore.plans import BY_SEGMENT, job
 from segscore.plans.preparation import RAW_COLUMNS, clean
 from segscore.plans.scoring import SCORE_DECIMALS
+from segscore.plans.training import fit_students
 from segscore.session import materialize, side_by_side
 from segscore.sources import students
 from segscore.sources.model_store import model_tables
@@ -85,7 +85,7 @@ def term_retrain(spark: SparkSession, data_dir: str, model_dir: str | None = Non
 
     (retrained, new_scores), old_scores = side_by_side(
         spark,
-        lambda: fit_two_stage(clean(rows), FEATURES, LABEL, students.SCORING_FILLS),
+        lambda: fit_students(clean(rows)),
         lambda: materialize(distinct_scores(as_scores(stored.score(rows), "lr_proba", LABEL), BY_SEGMENT)),
     )
     before, after = (

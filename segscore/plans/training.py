@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from segscore.operators.binning import BinLimits
 from segscore.operators.codebook import Codebook
 from segscore.operators.evaluation import as_comparison
+from segscore.operators.logistic import count_patterns
 from segscore.operators.ranking import as_scores, distinct_scores
 from segscore.operators.thresholds import CELLS
 from segscore.operators.tree_growth import TreeLimits
-from segscore.operators.two_stage import fit_two_stage
+from segscore.operators.two_stage import Training, fit_two_stage
 from segscore.plans import BY_SEGMENT, job
 from segscore.plans.counselling import segment_facts
 from segscore.plans.encoding import write_encoding
 from segscore.plans.information import warning_indicators, write_information
-from segscore.plans.preparation import RAW_COLUMNS, clean, write_cleaned
+from segscore.plans.preparation import RAW_COLUMNS, Cleaned, clean_enrolments, write_cleaned
 from segscore.plans.regression import write_evaluation, write_fit, write_single_model
 from segscore.plans.report import gather_findings, write_report
 from segscore.plans.segmentation import write_segments
@@ -32,7 +33,8 @@ from segscore.sources.tables import read_table, require_columns, table_path
 
 log = logging.getLogger(__name__)
 
-_LAST_STAGE = "report"
+# A run is over when these are finished; all other stages come before one of them.
+_LAST_STAGES = ("model", "report")
 
 
 class _Run:
@@ -47,7 +49,7 @@ class _Run:
         note = {"input": files.fingerprint(output.spark, source), **settings}
         previous = runs.latest()
         self.name = previous.name if resume and previous and previous.note == note else None
-        if self.name is None or self._finished(_LAST_STAGE):
+        if self.name is None or all(map(self._finished, _LAST_STAGES)):
             with runs.new_version(note) as started:
                 self.name = started.name
 
@@ -90,52 +92,74 @@ def train_full_run(
     run = _Run(Output(spark, output), table_path(spark, data_dir, "enrolments"), settings, resume)
 
     cleaning = run.stage("cleaning", partial(write_cleaned, raw, unlabelled=unlabelled))
-    segments = run.stage("segmentation", partial(write_segments, cleaning.read("cleaned"), limits=tree_limits))
-    encoding = run.stage("encoding", partial(write_encoding, segments.read("segmented"), KEY, limits=bin_limits))
-    matrix, levels = encoding.read("matrix"), encoding.read("rules")
+    cleaned = Cleaned(cleaning.read("cleaned"), cleaning.read("value_counts"))
+    segments = run.stage("segmentation", partial(write_segments, cleaned, limits=tree_limits))
+    encoding = run.stage("encoding", partial(_write_variables, segments.read("segmented"), bin_limits))
+    matrix, patterns, levels = map(encoding.read, ("matrix", "patterns", "rules"))
     codebook = Codebook.from_levels(levels, FEATURES, "segment")
     regression, single_model, information = side_by_side(
         spark,
-        lambda: run.stage("regression", partial(write_fit, matrix, codebook)),
-        lambda: run.stage("single_model", partial(write_single_model, matrix, codebook)),
+        lambda: run.stage("regression", partial(write_fit, patterns, codebook)),
+        lambda: run.stage("single_model", partial(write_single_model, matrix, patterns, codebook)),
         lambda: run.stage("information", partial(write_information, levels)),
     )
-    scores, metrics = regression.read("scores"), regression.read("tuned_metrics")
-    rivals = metrics.unionByName(single_model.read("tuned_metrics")).withColumnRenamed("segment", "scope")
-    evaluation, comparison = side_by_side(
-        spark,
-        lambda: run.stage("evaluation", partial(write_evaluation, scores, metrics)),
-        lambda: run.stage("comparison", lambda out: out.write(comparison=as_comparison(rivals))),
-    )
+    metrics = regression.read("tuned_metrics")
+
+    def publish_model() -> None:
+        evaluation = run.stage("evaluation", partial(write_evaluation, regression.read("scores"), metrics))
+        run.stage("model", partial(_write_model, segments, encoding, regression, evaluation))
 
-    def write_model(out: Version) -> None:
-        out.write(
-            model_nodes=segments.read("model_nodes"),
-            feature_types=segments.read("feature_types"),
-            model_bins=regression.read("model_bins"),
-            categories=levels.dropna(subset=["category"]).select("segment", "feature", "category"),
-            model_weights=regression.read("model_weights"),
-            model_thresholds=evaluation.read("model_thresholds"),
-            model_inputs=input_table(spark, FEATURES, SCORING_FILLS),
-        )
-        # A model that scoring could not load must not replace the one in use.
-        load_model(spark, out.path)
-
-    def write_findings(out: Version) -> None:
-        indicators = warning_indicators(information.read("feature_summary"))
-        weights, tree = regression.read("coefficients"), segments.read("split_summary")
-        findings = gather_findings(segment_facts(matrix), indicators, weights, comparison.read("comparison"), tree)
-        write_report(findings, out)
-
-    run.stage("model", write_model)
-    run.stage(_LAST_STAGE, write_findings)
+    def compare_and_report() -> Version:
+        rivals = metrics.unionByName(single_model.read("tuned_metrics")).withColumnRenamed("segment", "scope")
+        compared = run.stage("comparison", lambda out: out.write(comparison=as_comparison(rivals)))
+        run.stage("report", partial(_write_findings, segments, information, regression, compared))
+        return compared
+
+    _, comparison = side_by_side(spark, publish_model, compare_and_report)
     return comparison.read("comparison").drop(*CELLS)
 
 
+def _write_variables(segmented: DataFrame, limits: BinLimits, out: Version) -> None:
+    write_encoding(segmented, KEY, out, limits)
+    out.write(patterns=count_patterns(out.read("matrix"), LABEL, BY_SEGMENT))
+
+
+def _write_model(segments: Version, encoding: Version, regression: Version, evaluation: Version, out: Version) -> None:
+    out.write(
+        model_nodes=segments.read("model_nodes"),
+        feature_types=segments.read("feature_types"),
+        model_bins=regression.read("model_bins"),
+        categories=encoding.read("rules").dropna(subset=["category"]).select("segment", "feature", "category"),
+        model_weights=regression.read("model_weights"),
+        model_thresholds=evaluation.read("model_thresholds"),
+        model_inputs=input_table(out.spark, FEATURES, SCORING_FILLS),
+    )
+    # A model that scoring could not load must not replace the one in use.
+    load_model(out.spark, out.path)
+
+
+def _write_findings(
+    segments: Version, information: Version, regression: Version, comparison: Version, out: Version
+) -> None:
+    findings = gather_findings(
+        segment_facts(segments.read("segmented")),
+        warning_indicators(information.read("feature_summary")),
+        regression.read("coefficients"),
+        comparison.read("comparison"),
+        segments.read("split_summary"),
+    )
+    write_report(findings, out)
+
+
+def fit_students(cleaned: Cleaned) -> Training:
+    """The two-stage model of course completion, fitted without writing any stage's tables."""
+    return fit_two_stage(cleaned.rows, FEATURES, LABEL, SCORING_FILLS, cleaned.counts)
+
+
 @job
 def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train just what scoring needs, publish it in ``model_dir`` and return its decision thresholds."""
-    model, _ = fit_two_stage(clean(read_table(spark, data_dir, "enrolments")), FEATURES, LABEL, SCORING_FILLS)
+    model, _ = fit_students(clean_enrolments(spark, data_dir))
     return save_model(spark, model, model_dir).read("model_thresholds")
 
 
@@ -146,12 +170,12 @@ def train_then_score(spark: SparkSession, data_dir: str, output: str | None = No
     Fails, without publishing scores, unless the copy reproduces the training probabilities exactly.
     """
     folder = Output(spark, output)
-    cleaned = clean(read_table(spark, data_dir, "enrolments"))
-    training = fit_two_stage(cleaned, FEATURES, LABEL, SCORING_FILLS)
+    cleaned = clean_enrolments(spark, data_dir)
+    training = fit_students(cleaned)
     loaded = students.stored_model(spark, save_model(spark, training.model, folder.child("model").path).path)
 
     applicants = students.distinct_applicants(spark, data_dir).withColumn("origin", F.lit("applicants"))
-    rows = cleaned.withColumn("origin", F.lit("enrolments")).unionByName(applicants, allowMissingColumns=True)
+    rows = cleaned.rows.withColumn("origin", F.lit("enrolments")).unionByName(applicants, allowMissingColumns=True)
     scored = loaded.predict(rows).withColumn("threshold", loaded.threshold())
     columns = ["origin", KEY, "segment", "dt_proba", "lr_proba", "threshold", "prediction"]
     with folder.child("scoring").new_version() as out:

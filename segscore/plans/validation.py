@@ -32,8 +32,9 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, first_test_year:
         return local_table(spark, [], _VALIDATION_SCHEMA)
 
     def by_two_stage_model() -> DataFrame:
-        cleaned = fill_missing(rows, fit_cleaner(training, FEATURES, LABEL).fills)
-        model, _ = fit_two_stage(cleaned.where(is_training), FEATURES, LABEL)
+        cleaner = fit_cleaner(training, FEATURES, LABEL)
+        cleaned = fill_missing(rows, cleaner.fills)
+        model, _ = fit_two_stage(cleaned.where(is_training), FEATURES, LABEL, counts=cleaner.counts)
         return model.score(cleaned).withColumn("approach", F.lit(TWO_STAGE))
 
     def by_global_model() -> DataFrame:

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from segscore.operators.cleaning import fill_value_table, fit_cleaner
+from segscore.operators.histogram import value_counts
 from segscore.operators.profiling import sketch_columns
 from segscore.plans import preparation
+from segscore.sources.students import FEATURES
 from segscore.sources.tables import MissingColumnsError, local_table, read_table
 from tests import odd_tables
 from tests.comparing import as_tuples, sql_frame
@@ -64,6 +66,11 @@ def test_cleaning_names_absent_columns_and_publishes_nothing(spark, odd_dir, tmp
         read_table(spark, f"{tmp_path}/out", "cleaned")
 
 
+def test_the_counts_that_come_with_cleaned_rows_are_their_own(spark, odd_dir):
+    rows, counts = preparation.clean_enrolments(spark, odd_dir)
+    assert as_tuples(counts) == as_tuples(value_counts(rows, FEATURES))
+
+
 def test_cleaning_reports_its_labels_and_fills(spark, odd_dir, tmp_path):
     cleaned = preparation.clean_training_table(spark, odd_dir, str(tmp_path))
     counts = read_table(spark, str(tmp_path), "label_counts")

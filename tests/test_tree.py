@@ -9,7 +9,7 @@ from segscore.operators import cell_search, tree_tables
 from segscore.operators.tree import Node, Tree
 from segscore.operators.tree_growth import TreeLimits, fit_tree
 from segscore.plans import common_sql, segmentation
-from segscore.plans.preparation import clean
+from segscore.plans.preparation import clean_enrolments
 from segscore.sources.model_store import load_tree
 from segscore.sources.students import FEATURES
 from segscore.sources.tables import local_table, read_table
@@ -129,14 +129,14 @@ def test_more_categories_than_tasks_can_carry_are_searched_as_a_table(spark, mon
 
 
 def test_without_thinning_the_tree_is_the_one_that_tries_every_cut(spark, odd_dir):
-    tree = fit_tree(clean(read_table(spark, odd_dir, "enrolments")), FEATURES, "completed", TreeLimits(max_ranges=None))
+    tree = fit_tree(clean_enrolments(spark, odd_dir).rows, FEATURES, "completed", TreeLimits(max_ranges=None))
     removed = tree_tables.rule_table(spark, tree).dropna(subset="feature").groupBy("feature").sum("impurity_drop")
     exact = brute_force.greedy_tree_gains(sql_frame(common_sql.CLEANED, odd_dir), FEATURES)
     assert dict(as_tuples(removed)) == pytest.approx(dict(exact))
 
 
 def test_the_tree_depends_neither_on_partitions_nor_on_nodes_per_pass(spark, odd_dir, monkeypatch):
-    cleaned, limits = clean(read_table(spark, odd_dir, "enrolments")), TreeLimits(max_depth=4, max_ranges=16)
+    cleaned, limits = clean_enrolments(spark, odd_dir).rows, TreeLimits(max_depth=4, max_ranges=16)
     expected = fit_tree(cleaned, FEATURES, "completed", limits).nodes
     monkeypatch.setattr(cell_search, "MAX_CELLS_PER_PASS", 250)
     assert fit_tree(cleaned.repartition(5), FEATURES, "completed", limits).nodes == expected
