@@ -65,6 +65,7 @@ def _search_within_tasks(values: Histogram, limits: BinLimits) -> DataFrame:
 
 
 def _search_across_tasks(values: Histogram, limits: BinLimits) -> DataFrame:
+    """Each stretch offers its best cut given the edges so far, and the best offer per feature joins them."""
     keys, stretches = values.keys, _stretches(values)
     schema = _keys_and(values, f"edges array<{_EDGE}>, gain double, best {_EDGE}, median_edge {_EDGE}")
     best = F.max_by("best", F.struct("gain", -F.col("best.rows")))
@@ -85,10 +86,12 @@ def _search_across_tasks(values: Histogram, limits: BinLimits) -> DataFrame:
 def _stretches(values: Histogram) -> DataFrame:
     """Each feature's ``values`` in short sorted runs, with the counts ``before`` and the number after each."""
     keys, fields = values.keys, ["number", "n_rows", "n_positive"]
-    if_present = {name: F.when(F.col("number").isNotNull(), F.col(name)).otherwise(0) for name in fields[1:]}
-    in_order = values.counts.withColumns(if_present).repartitionByRange(*keys, "number")
+    # Missing values stay, so that a feature without any others is still listed, but they count for nothing.
+    is_present = F.col("number").isNotNull().cast("bigint")
+    counts = values.counts.withColumns({name: is_present * F.col(name) for name in ("n_rows", "n_positive")})
     packed = (
-        in_order.sortWithinPartitions(*keys, *fields)
+        counts.repartitionByRange(*keys, "number")
+        .sortWithinPartitions(*keys, *fields)
         .withColumn("stretch_no", F.expr(f"monotonically_increasing_id() div {VALUES_PER_STRETCH}"))
         .groupBy(*keys, "stretch_no")
         .agg(F.collect_list(F.struct(*fields)).alias("values"), F.min("number").alias("number"), *summed_counts())

@@ -19,8 +19,8 @@ from segscore.operators.ordered import running_totals, window_totals
 from segscore.session import materialize
 from segscore.sources.tables import local_table
 
-# The most distinct values of one group's feature that a single task is given.
-MAX_VALUES_PER_TASK = 500_000
+# The most distinct values of one group's feature that a single task is given: some 25 MB of counts.
+MAX_VALUES_PER_TASK = 1_000_000
 
 
 def value_counts(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segscore.operators.keys import join_null_safe
-from segscore.session import materialize
+from segscore.session import materialize, shuffle_partitions
 
 UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 WHOLE_WINDOW = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -25,7 +25,7 @@ def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     """
     numbered = rows.repartitionByRange(*by, *order).withColumn("block", F.spark_partition_id())
     # A window would deal the blocks out by hash, which gives some tasks several and others none.
-    return numbered.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), "block")
 
 
 def window_totals(

@@ -15,8 +15,8 @@ from segscore.sources.tables import local_table
 CONTINUOUS, CATEGORICAL = "continuous", "categorical"
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
-# The estimated median's rank is off by at most one part in this many.
-MEDIAN_ACCURACY = 10_000
+# A quantile sketch of this size places the median within 0.02% of the middle in 99 cases of 100.
+QUANTILE_SKETCH_SIZE = 16_384
 
 
 def missing_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,11 +84,12 @@ def sketch_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         field = rows.schema[name]
         value = feature_value(field)
         hashable = category_text(field) if value_type(field) == "double" else value
+        quantiles = F.kll_sketch_agg_double(value.cast("double"), QUANTILE_SKETCH_SIZE)
         sketches.append(
             F.struct(
                 F.count(value).alias("n_values"),
                 F.hll_sketch_estimate(F.hll_sketch_agg(hashable, SKETCH_BITS)).alias("n_distinct"),
-                F.percentile_approx(value.cast("double"), 0.5, MEDIAN_ACCURACY).alias("median"),
+                F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(quantiles, F.lit(0.5))).alias("median"),
             )
         )
     found = dict(zip(columns, rows.agg(*sketches).first()))
