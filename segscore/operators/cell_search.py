@@ -22,7 +22,7 @@ from segscore.kernels.cuts import cut_between
 from segscore.operators.histogram import is_continuous
 from segscore.operators.splits import Split
 from segscore.operators.tree import LEFT, RIGHT, ROOT, Node
-from segscore.session import materialize
+from segscore.session import in_few_tasks, materialize
 from segscore.sources.tables import fetch_bounded
 
 # The most cells that may travel with the tasks.
@@ -77,7 +77,7 @@ class CellSearch:
     def _one_pass(self, nodes: Mapping[str, Node], paths: Sequence[str]) -> Iterator[tuple[str, Split]]:
         count = partial(node_counts.count_cells, self._layout, self._routes(nodes, paths))
         choose = partial(node_counts.choose_splits, self._layout, self._min_leaf_rows)
-        counts = self._packed.mapInArrow(count, node_counts.COUNT_SCHEMA)
+        counts = in_few_tasks(self._packed).mapInArrow(count, node_counts.COUNT_SCHEMA)
         one_per_node = counts.repartition("node").mapInArrow(choose, node_counts.SPLIT_SCHEMA)
         for node, cell, next_cell, *right_counts in one_per_node.collect():
             feature_no = bisect_right(self._layout.starts, cell) - 1

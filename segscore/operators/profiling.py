@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DatetimeType, NumericType
 
 from segscore.functions.constants import constant
-from segscore.functions.features import MIN_CONTINUOUS_VALUES, category_text, feature_value
+from segscore.functions.features import MIN_CONTINUOUS_VALUES, category_text, feature_value, named
 from segscore.functions.sql_text import value_type
 from segscore.operators.histogram import value_counts, with_every_feature
+from segscore.session import in_few_tasks
 from segscore.sources.tables import local_table
 
 CONTINUOUS, CATEGORICAL = "continuous", "categorical"
@@ -17,6 +18,8 @@ CONTINUOUS, CATEGORICAL = "continuous", "categorical"
 SKETCH_BITS = 14
 # A quantile sketch of this size places the median within 0.02% of the middle in 99 cases of 100.
 QUANTILE_SKETCH_SIZE = 16_384
+# The tasks' sketches are first merged in this many groups.
+N_MERGERS = 128
 
 
 def missing_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,20 +82,7 @@ def sketch_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``few_values`` decides a feature's type and so has to be exact: columns whose estimate is anywhere
     near the limit are counted again, which is cheap because they have so few values.
     """
-    sketches = []
-    for name in columns:
-        field = rows.schema[name]
-        value = feature_value(field)
-        hashable = category_text(field) if value_type(field) == "double" else value
-        quantiles = F.kll_sketch_agg_double(value.cast("double"), QUANTILE_SKETCH_SIZE)
-        sketches.append(
-            F.struct(
-                F.count(value).alias("n_values"),
-                F.hll_sketch_estimate(F.hll_sketch_agg(hashable, SKETCH_BITS)).alias("n_distinct"),
-                F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(quantiles, F.lit(0.5))).alias("median"),
-            )
-        )
-    found = dict(zip(columns, rows.agg(*sketches).first()))
+    found = dict(zip(columns, _estimates(rows, columns).first()))
     distinct = {name: sketch.n_distinct for name, sketch in found.items()}
     borderline = [name for name in columns if distinct[name] < 2 * MIN_CONTINUOUS_VALUES]
     if borderline:
@@ -106,3 +96,28 @@ def sketch_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         ],
         "column_name string, n_values bigint, approx_distinct bigint, few_values boolean, approx_median double",
     )
+
+
+def _estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row with a struct per column. Sketches are merged in two steps, so no task receives them all."""
+    sketches, estimates = [], []
+    for at, name in enumerate(columns):
+        field = rows.schema[name]
+        value = feature_value(field)
+        hashable = category_text(field) if value_type(field) == "double" else value
+        sketches += [
+            F.count(value).alias(f"count_{at}"),
+            F.hll_sketch_agg(hashable, SKETCH_BITS).alias(f"distinct_{at}"),
+            F.kll_sketch_agg_double(value.cast("double"), QUANTILE_SKETCH_SIZE).alias(f"quantiles_{at}"),
+        ]
+        n_values = F.zeroifnull(F.sum(f"count_{at}"))
+        quantiles = F.kll_merge_agg_double(f"quantiles_{at}", QUANTILE_SKETCH_SIZE)
+        estimates.append(
+            F.struct(
+                n_values.alias("n_values"),
+                F.hll_sketch_estimate(F.hll_union_agg(f"distinct_{at}")).alias("n_distinct"),
+                F.when(n_values > 0, F.kll_sketch_get_quantile_double(quantiles, F.lit(0.5))).alias("median"),
+            )
+        )
+    dealt = in_few_tasks(rows.select(*map(named, columns))).withColumn("_merger", F.spark_partition_id() % N_MERGERS)
+    return dealt.groupBy("_merger").agg(*sketches).agg(*estimates)

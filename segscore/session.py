@@ -58,6 +58,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """For passes in which every task emits a large summary: at most two tasks per core, without a shuffle.
+
+    The summaries to be merged then grow with the cluster and not with the data.
+    """
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block. Lost parts are computed again."""

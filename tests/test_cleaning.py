@@ -107,3 +107,10 @@ def test_an_empty_table_still_lists_every_column(spark, tmp_path):
     data_dir = odd_tables.write({"enrolments": []}, tmp_path)
     assert as_tuples(preparation.column_summary(spark, data_dir), "n_distinct") == [(0,)] * 19
     assert as_tuples(preparation.imputation_values(spark, data_dir).drop("feature")) == [(0, None, None)] * 13
+
+
+@pytest.mark.parametrize("size", [0, 3_000_000])
+def test_sketches_of_many_partitions_merge_within_their_error(spark, size):
+    profile = sketch_columns(spark.range(0, size, numPartitions=300), ["id"]).first()
+    assert (profile.n_values, profile.approx_distinct) == (size, pytest.approx(size, rel=0.05))
+    assert profile.approx_median == (pytest.approx(size / 2, abs=size / 1000) if size else None)

@@ -139,7 +139,7 @@ def test_the_tree_depends_neither_on_partitions_nor_on_nodes_per_pass(spark, odd
     cleaned, limits = clean_enrolments(spark, odd_dir).rows, TreeLimits(max_depth=4, max_ranges=16)
     expected = fit_tree(cleaned, FEATURES, "completed", limits).nodes
     monkeypatch.setattr(cell_search, "MAX_CELLS_PER_PASS", 250)
-    assert fit_tree(cleaned.repartition(5), FEATURES, "completed", limits).nodes == expected
+    assert fit_tree(cleaned.repartition(40), FEATURES, "completed", limits).nodes == expected
 
 
 def test_unfilled_numbers_are_refused(spark):
