@@ -71,7 +71,7 @@ GENERATORS = (
     ),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", _contains_any(":")),
     Generator("card", r"(?<![\w.+-])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4,6}(?:\1[0-9]{4,5}){1,2})(?!\w)", "has_digit"),
-    Generator("phone", r"(?<![\w.+-])\(?[0-9][0-9 ().-]{5,18}[0-9](?!\w)", "has_digit"),
+    Generator("phone", r"(?<![\w.+-])(?:\([0-9]{2,5}\)|[0-9])[0-9 ().-]{5,18}[0-9](?!\w)", "has_digit"),
     Generator("mac", r"(?<![\w:-])[0-9A-Fa-f]{2}([:-])(?:[0-9A-Fa-f]{2}\1){4}[0-9A-Fa-f]{2}(?!\w)", "has_digit"),
     Generator("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)", "has_digit"),
     Generator("national_id", r"(?<![\w.+-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])", "has_digit"),
@@ -79,7 +79,7 @@ GENERATORS = (
     Generator("secret", r"(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)", _contains_any("AKIA", "ASIA")),
     Generator(
         "secret",
-        r"""(?<=(?:[Pp]assword|PASSWORD) ?[:=] ?["']?)[^\s"']{6,}+""",
+        r"""(?<=(?:[Pp]assword|PASSWORD) ?[:=] ?["']?)[^\s"']{5,256}[^\s"'.,;:!?)]""",
         _contains_any("assword", "ASSWORD"),
     ),
 )
