@@ -1,7 +1,7 @@
 """A robust-pruned directed graph over one shard of vectors, built and searched many points at a time.
 
-One more coordinate gives all points length 1, which makes the largest inner product the nearest
-point. The last row of ``points`` and ``edges`` is a blank node that fills unused places.
+Edges join vectors of similar direction, and a search follows them by inner product. That suits vectors
+of similar length. The last row of ``points`` and ``edges`` is a blank node that fills unused places.
 """
 
 from dataclasses import dataclass
@@ -33,9 +33,7 @@ def _unit_rows(vectors: np.ndarray, axis: int | None) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True).max(axis=axis, keepdims=True)
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    scaled = _unit_rows(vectors, None)
-    points = np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
+def _with_blank(points: np.ndarray) -> np.ndarray:
     return np.pad(points, ((0, 1), (0, 0))).astype(np.float32)
 
 
@@ -115,7 +113,7 @@ def build(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
 
     Each node also points to the next, so that all can be reached whatever pruning removed.
     """
-    points, blank = _on_sphere(vectors), len(vectors)
+    points, blank = _with_blank(_unit_rows(vectors, 1)), len(vectors)
     edges = np.full((blank + 1, shape.degree * 3 // 2), blank)
     n_placed = 1
     while n_placed < blank:
@@ -138,9 +136,9 @@ def search(
     beam: int,
 ) -> Matches:
     """Each query's ``k`` best found with another id, scored exactly. ``node_ids`` are sorted ids with their edges."""
-    points, blank = _on_sphere(vectors), len(vectors)
+    points, blank = _with_blank(_unit_rows(vectors, None)), len(vectors)
     edges = np.pad(edges, ((0, 1), (0, 0)), constant_values=blank)
-    targets = np.pad(_unit_rows(queries, 1), ((0, 0), (0, 1))).astype(np.float32)
+    targets = _unit_rows(queries, 1).astype(np.float32)
     ids, id_edges = node_ids
     found = []
     for first in range(0, len(queries), POINTS_PER_PASS):

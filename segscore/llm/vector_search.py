@@ -104,7 +104,10 @@ class GraphIndex:
             )
 
         schema = "shard int, node int, vec_ids array<long>, embedding array<double>, neighbours array<int>"
-        shards = materialize(_in_shards(_usable(vectors, "double", keeps_zero=False), shard_size))
+        usable, octave = _usable(vectors, "double", keeps_zero=False), _octave_of(F.col("length"))
+        # A few far longer vectors would win every query without lying on its way, so each octave opens a new shard.
+        octaves_down = (usable.agg(F.max(octave)).first()[0] or 0) - octave
+        shards = materialize(_in_shards(usable, shard_size).withColumn("shard", F.col("shard") + octaves_down))
         one_per_task = shards.repartitionById(_n_shards(shards), "shard")
         return cls(stash(one_per_task.groupBy("shard").applyInArrow(build_shard, schema)))
 
@@ -147,6 +150,10 @@ def _in_shards(vectors: DataFrame, shard_size: int) -> DataFrame:
     return vectors.repartitionByRange(n_shards, F.desc("length"), "vec_id").withColumn("shard", F.spark_partition_id())
 
 
+def _octave_of(length: Column) -> Column:
+    return F.round(F.log2(F.least(F.greatest(length, F.lit(1e-150)), F.lit(1e150)))).cast("int")
+
+
 def _n_shards(shards: DataFrame) -> int:
     return (shards.agg(F.max("shard")).first()[0] or 0) + 1
 
