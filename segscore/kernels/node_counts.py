@@ -1,12 +1,15 @@
 """Counting rows per tree node and *cell*, and reading each node's best split off those counts.
 
 A cell is a range of one continuous feature, one category of another, or the rest of a feature's
-values. Cells are numbered through all features, so a row is one small number per feature.
+values. Cells are numbered through all features, so a row is one small number per feature. A *probe*
+searches one node, and counts value by value in the ranges that it *refines*.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +19,27 @@ from segscore.kernels.cuts import impurity_drops
 
 Batches = Iterator[pa.RecordBatch]
 
-PACKED_SCHEMA = "cells binary, labels binary"
-COUNT_SCHEMA = "node int, places binary, counts binary"
-SPLIT_SCHEMA = "node bigint, cell bigint, next_cell bigint, n_right bigint, positive_right bigint"
+PACKED_SCHEMA = "cells binary, numbers binary, labels binary"
+COUNT_SCHEMA = "probe long, tally binary"
+FINDING_SCHEMA = (
+    "probe long, gain double, cell long, next_cell long, below double, above double, n_right long, "
+    "positive_right long, doubtful_cells array<long>, doubtful_rows array<long>"
+)
+# A task hands on the single values that it has gathered once they are this many.
+MAX_HELD_VALUES = 1_000_000
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where each feature's cells start, with the total last. A feature's last cell holds the rest."""
+    """Where each feature's cells start, with the total last. A feature's last cell holds the rest.
+
+    ``lowest`` and ``highest`` are the ends of each range, and 0 for other cells.
+    """
 
     starts: Sequence[int]
     is_continuous: Sequence[bool]
+    lowest: np.ndarray
+    highest: np.ndarray
 
     @property
     def n_cells(self) -> int:
@@ -36,12 +49,25 @@ class Layout:
     def cell_type(self) -> np.dtype:
         return np.min_scalar_type(self.n_cells)
 
+    @property
+    def thinned(self) -> list[int]:
+        """The features that have a range of several values, and whose numbers the rows therefore keep."""
+        return np.flatnonzero(np.logical_or.reduceat(self.lowest < self.highest, self.starts[:-1])).tolist()
+
+
+class Probe(NamedTuple):
+    """An open node's number, and a flag per cell that says whether to refine it."""
+
+    node: int
+    refines: np.ndarray
+
 
 @dataclass(frozen=True)
 class Routes:
-    """A tree as arrays by node number: a row goes right if its cell of ``feature`` is from ``low`` to ``high``.
+    """A tree as arrays by node number: a row goes right if its input ``feature`` is from ``low`` to ``high``.
 
-    A leaf is both of its own ``children``. The ``n_open`` nodes to be counted have the first numbers.
+    An input is the number of a thinned feature, and else the cell. A leaf is both of its own ``children``.
+    The ``n_open`` nodes to be counted have the first numbers.
     """
 
     feature: np.ndarray
@@ -52,21 +78,22 @@ class Routes:
     depth: int
     n_open: int
 
-    def leaves(self, cells: np.ndarray) -> np.ndarray:
+    def leaves(self, inputs: np.ndarray) -> np.ndarray:
         """The node that each row ends in."""
-        row = np.arange(cells.shape[1])
+        row = np.arange(inputs.shape[1])
         node = np.full(len(row), self.root)
         for _ in range(self.depth):
-            cell = cells[self.feature[node], row]
-            node = self.children.take(2 * node + ((cell >= self.low[node]) & (cell <= self.high[node])))
+            value = inputs[self.feature[node], row]
+            node = self.children.take(2 * node + ((value >= self.low[node]) & (value <= self.high[node])))
         return node
 
 
 def pack_rows(layout: Layout, listed: Sequence[pa.Array], batches: Batches) -> Batches:
-    """Turn each batch of features and label into one row of cell numbers.
+    """Turn each batch of features and label into one row of cells, and of the numbers of thinned features.
 
     ``listed`` has, per feature, its cells' highest values or their categories.
     """
+    thinned = layout.thinned
     for batch in batches:
         *columns, labels = batch.columns
         cells = np.empty((len(columns), len(batch)), layout.cell_type)
@@ -76,56 +103,101 @@ def pack_rows(layout: Layout, listed: Sequence[pa.Array], batches: Batches) -> B
             else:
                 own_cell = pc.index_in(column, values).fill_null(len(values)).to_numpy()
             cells[at] = layout.starts[at] + own_cell
-        yield pa.record_batch({"cells": [cells.tobytes()], "labels": [labels.to_numpy().astype(np.uint8).tobytes()]})
-
+        parts = cells, np.array([columns[at].to_numpy() for at in thinned]), labels.to_numpy().astype(np.uint8)
+        yield pa.record_batch([[part.tobytes()] for part in parts], ["cells", "numbers", "labels"])
+
+
+def _merged(tallies: Sequence[np.ndarray]) -> np.ndarray:
+    """Rows (cell, number, n_rows, n_positive), in order and with equal values added up."""
+    tally = np.concatenate(tallies)
+    tally = tally[np.lexsort((tally[:, 1], tally[:, 0]))]
+    firsts = np.flatnonzero(np.append(True, (tally[1:, :2] != tally[:-1, :2]).any(axis=1))[: len(tally)])
+    return np.hstack([tally[firsts, :2], np.add.reduceat(tally[:, 2:], firsts)])
+
+
+def count_cells(layout: Layout, routes: Routes, probes: Sequence[Probe], batches: Batches) -> Batches:
+    """From a task's packed rows, tallies per probe: of single values where it refines, and else of whole cells."""
+    # Rows in any other leaf are counted in one more node, which no probe reads.
+    counts = np.zeros((routes.n_open + 1, layout.n_cells, 2), np.int64)
+    is_refined, thinned, held = np.zeros(counts.shape[:2], bool), layout.thinned, [np.empty((0, 4))]
+    for node, refines in probes:
+        is_refined[node] |= refines
+
+    def hand_on() -> pa.RecordBatch:
+        values, tallies = _merged(held), []
+        by_node = np.split(values, np.searchsorted(values[:, 0], np.arange(1, routes.n_open) * layout.n_cells))
+        values[:, 0] %= layout.n_cells
+        for node, refines in probes:
+            n_rows, own_values = counts[node, :, 0] + counts[node, :, 1], by_node[node]
+            whole = np.flatnonzero((n_rows > 0) & ~refines)
+            cells = np.column_stack([whole, layout.lowest[whole], n_rows[whole], counts[node, whole, 1]])
+            tallies.append(cells.tobytes() + own_values[refines[own_values[:, 0].astype(int)]].tobytes())
+        counts[:] = 0
+        del held[1:]
+        return pa.record_batch({"probe": np.arange(len(probes)), "tally": tallies})
 
-def count_cells(layout: Layout, routes: Routes, batches: Batches) -> Batches:
-    """From a task's packed rows, one row per open node with its non-zero counts by label and cell."""
-    # Rows in any other leaf are counted in one more node, which is not returned.
-    counts = np.zeros((routes.n_open + 1, 2 * layout.n_cells), np.int64)
     for batch in batches:
-        for packed_cells, packed_labels in zip(*batch.columns):
+        for packed_cells, packed_numbers, packed_labels in zip(*batch.columns):
             labels = np.frombuffer(packed_labels.as_buffer(), np.uint8)
             cells = np.frombuffer(packed_cells.as_buffer(), layout.cell_type).reshape(-1, len(labels))
-            first_place = (2 * np.minimum(routes.leaves(cells), routes.n_open) + labels) * layout.n_cells
-            np.add.at(counts.ravel(), (first_place + cells).ravel(), 1)
-    places = [np.flatnonzero(own).astype(np.int32) for own in counts[:-1]]
-    yield pa.record_batch(
-        {
-            "node": np.arange(routes.n_open, dtype=np.int32),
-            "places": [used.tobytes() for used in places],
-            "counts": [own[used].tobytes() for own, used in zip(counts, places)],
-        }
-    )
-
-
-def choose_splits(layout: Layout, min_rows: int, batches: Batches) -> Batches:
-    """Add up all tasks' counts of some nodes, and give each node that can gain its best split."""
-    totals = defaultdict(lambda: np.zeros(2 * layout.n_cells, np.int64))
-    for batch in batches:
-        for node, places, counts in zip(*batch.to_pydict().values()):
-            totals[node][np.frombuffer(places, np.int32)] += np.frombuffer(counts, np.int64)
-    splits = [
-        {"node": node, **split}
-        for node, counts in totals.items()
-        if (split := _best_split(layout, counts.reshape(2, -1), min_rows))
-    ]
-    if splits:
-        yield pa.RecordBatch.from_pylist(splits)
-
-
-def _best_split(layout: Layout, by_label: np.ndarray, min_rows: int) -> dict[str, int] | None:
-    """A range's cell is the last to go left; a category's is the one to go right. Ties go to the first."""
-    used = np.flatnonzero(by_label.any(axis=0))
-    own = np.stack([by_label[:, used].sum(axis=0), by_label[1, used]])
-    feature_no = np.searchsorted(layout.starts, used, side="right") - 1
+            inputs = cells.astype(float)
+            inputs[thinned] = np.frombuffer(packed_numbers.as_buffer()).reshape(-1, len(labels))
+            places = np.minimum(routes.leaves(inputs), routes.n_open) * layout.n_cells + cells
+            np.add.at(counts.ravel(), (2 * places + labels).ravel(), 1)
+            for at in thinned:
+                rows = np.flatnonzero(is_refined.take(places[at]))
+                held.append(np.column_stack([places[at, rows], inputs[at, rows], np.ones(len(rows)), labels[rows]]))
+            if sum(map(len, held)) > MAX_HELD_VALUES:
+                yield hand_on()
+    yield hand_on()
+
+
+def choose_splits(layout: Layout, probes: Sequence[Probe], min_rows: int, batches: Batches) -> Batches:
+    """Add up the tallies of all tasks, which arrive sorted by probe, and give each probe its finding."""
+    findings = []
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for probe_no, parts in groupby(rows, itemgetter(0)):
+        tallies, n_added = [], 0
+        for _, packed in parts:
+            tallies.append(np.frombuffer(packed).reshape(-1, 4))
+            if (n_added := n_added + len(tallies[-1])) > MAX_HELD_VALUES:
+                tallies, n_added = [_merged(tallies)], 0
+        findings.append({"probe": probe_no, **_search(layout, _merged(tallies), probes[probe_no].refines, min_rows)})
+    if findings:
+        lists = {"doubtful_cells": pa.list_(pa.int64()), "doubtful_rows": pa.list_(pa.int64())}
+        yield pa.record_batch({key: pa.array([row[key] for row in findings], lists.get(key)) for key in findings[0]})
+
+
+def _search(layout: Layout, tally: np.ndarray, refines: np.ndarray, min_rows: int) -> dict[str, object]:
+    """The best split between entries of a tally, ties going to the first, and the ranges that could hide a better one.
+
+    A continuous feature's entry is the last to go left; a category's is the one to go right.
+    """
+    cell, number, own = tally[:, 0].astype(int), tally[:, 1], tally[:, 2:].T.astype(np.int64)
+    feature_no = np.searchsorted(layout.starts, cell, side="right") - 1
     # Every feature's cells hold all of the node's rows once.
     whole = own.sum(axis=1, keepdims=True) // len(layout.is_continuous)
     right = np.where(np.take(layout.is_continuous, feature_no), (feature_no + 1) * whole - own.cumsum(axis=1), own)
-    is_listed = used + 1 < np.take(layout.starts, feature_no + 1)
-    gains = is_listed * impurity_drops(whole - right, right, min_rows)
-    if not gains.any():
-        return None
+    gains = (cell + 1 < np.take(layout.starts, feature_no + 1)) * impurity_drops(whole - right, right, min_rows)
     best = gains.argmax()
-    next_cell = used[min(best + 1, len(used) - 1)]
-    return {"cell": used[best], "next_cell": next_cell, "n_right": right[0, best], "positive_right": right[1, best]}
+    following = min(best + 1, len(cell) - 1)
+
+    # The gain is convex in the positives and negatives that go right, so no cut inside a range can beat
+    # sending all or none of its positives right, together with all or none of its negatives.
+    coarse = np.flatnonzero((layout.lowest[cell] < layout.highest[cell]) & ~refines[cell])
+    n_rows, n_positive = own[:, coarse]
+    corners = [0, own[:, coarse], [n_positive, n_positive], [n_rows - n_positive, 0 * n_rows]]
+    sides = [right[:, coarse] + corner for corner in corners]
+    bounds = np.max([impurity_drops(whole - side, side, 0) for side in sides], axis=0)
+    doubtful = coarse[bounds > gains[best] * (1 - 1e-9)]
+    return {
+        "gain": gains[best],
+        "cell": cell[best],
+        "next_cell": cell[following],
+        "below": number[best],
+        "above": number[following],
+        "n_right": right[0, best],
+        "positive_right": right[1, best],
+        "doubtful_cells": cell[doubtful],
+        "doubtful_rows": own[0, doubtful],
+    }

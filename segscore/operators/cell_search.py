@@ -1,9 +1,12 @@
-"""Finding the best split of all open tree nodes in one light pass over the rows.
+"""Finding the exact best split of all open tree nodes in one or two light passes over the rows.
 
-Rows are converted once to cell numbers, about two bytes a feature. In each pass every task counts its
-rows per node and cell, the counts are shuffled by node, and only each node's winning split comes back.
+Rows are converted once to cell numbers. In each pass every task counts its rows per node and cell, the
+counts are shuffled by node, and only what each node's search found comes back. A small node counts
+every value at once. A large one first counts ranges of values, which bounds what a cut inside each
+could gain, and then the values of just those ranges that could win.
 """
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -12,13 +15,14 @@ from itertools import accumulate, batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from segscore.functions.features import category_text, feature_value, named
 from segscore.kernels import node_counts
 from segscore.kernels.cuts import cut_between
+from segscore.kernels.node_counts import Probe
 from segscore.operators.histogram import is_continuous
 from segscore.operators.splits import Split
 from segscore.operators.tree import LEFT, RIGHT, ROOT, Node
@@ -26,42 +30,52 @@ from segscore.session import in_few_tasks, materialize
 from segscore.sources.tables import fetch_bounded
 
 # The most cells that may travel with the tasks.
-MAX_CELLS = 500_000
+MAX_CELLS = 30_000
 # Bounds the counts that a task holds. Nodes that do not fit wait for another pass.
 MAX_CELLS_PER_PASS = 4_000_000
+# About the most single values that one probe, and so one task, is given.
+MAX_PROBE_VALUES = 500_000
 
+# A node's path, and a flag for each cell that is to be counted value by value.
+Request = tuple[str, np.ndarray]
 
-def list_cells(ranked: DataFrame, max_ranges: int | None, min_leaf_rows: int) -> pa.Table:
-    """The cells of ``rank_values`` output: ranges from ``lowest`` to ``highest``, and categories.
 
-    A continuous feature is thinned to about ``max_ranges`` ranges of equally many rows. A value lies
-    in the range of its middle row, which sets heaps apart from their neighbours. Categories too rare
-    to fill a leaf are not listed. Fails with ``TooLargeError`` beyond ``MAX_CELLS``.
+def list_cells(ranked: DataFrame, n_ranges: int, min_leaf_rows: int) -> pa.Table:
+    """The cells of ``rank_values`` output: ranges of ``n_values`` from ``lowest`` to ``highest``, and categories.
+
+    A continuous feature has about ``n_ranges`` ranges of equally many rows, and more where one would hold
+    too many values for a probe. Categories too rare to fill a leaf are not listed. Fails with
+    ``TooLargeError`` beyond ``MAX_CELLS``.
     """
-    range_no = F.col("number")
-    if max_ranges is not None:
-        middle = (F.col("rows_upto") - F.col("n_rows") / 2) / F.col("rows_total")
-        range_no = F.when(F.col("values_total") > max_ranges, F.floor(middle * max_ranges)).otherwise(range_no)
+    middle = (F.col("rows_upto") - F.col("n_rows") / 2) / F.col("rows_total")
+    thinned = F.floor(middle * n_ranges) + F.floor(F.col("values_upto") / MAX_PROBE_VALUES)
+    range_no = F.when(F.col("values_total") > n_ranges, thinned).otherwise(F.col("number"))
     category = F.when(~is_continuous(), F.col("category")).alias("category")
     cells = (
         ranked.where(is_continuous() | (F.col("category").isNotNull() & (F.col("n_rows") >= min_leaf_rows)))
         .groupBy("feature", category, F.when(is_continuous(), range_no).alias("range_no"))
-        .agg(F.min("number").alias("lowest"), F.max("number").alias("highest"))
+        .agg(F.min("number").alias("lowest"), F.max("number").alias("highest"), F.count("*").alias("n_values"))
     )
     found = fetch_bounded(cells.drop("range_no"), MAX_CELLS, "cells")
-    return found.sort_by([("lowest", "ascending"), ("category", "ascending")])
+    return found.sort_by([("lowest", "ascending"), ("highest", "ascending"), ("category", "ascending")])
 
 
 class CellSearch:
-    """Splits between the ``list_cells`` of one table, for the nodes of one growing tree."""
+    """Splits by the ``list_cells`` of one table, for the nodes of one growing tree."""
 
     def __init__(self, rows: DataFrame, features: Sequence[str], label: str, cells: pa.Table, min_leaf_rows: int):
         self._features, self._min_leaf_rows = features, min_leaf_rows
         self._cells = [cells.filter(pc.equal(cells["feature"], name)) for name in features]
         is_cut = [own["category"].null_count > 0 for own in self._cells]
-        self._layout = node_counts.Layout([0, *accumulate(len(own) + 1 for own in self._cells)], is_cut)
-        # For each split made so far: its feature's number, and the first and last cell that go right.
-        self._tests: dict[str, tuple[int, int, int]] = {}
+        lowest, highest, self._n_values = (
+            np.concatenate([np.append(own[name].fill_null(0).to_numpy(), 0.0) for own in self._cells])
+            for name in ("lowest", "highest", "n_values")
+        )
+        starts = [0, *accumulate(len(own) + 1 for own in self._cells)]
+        self._layout = node_counts.Layout(starts, is_cut, lowest, highest)
+        self._thinned = self._layout.thinned
+        # For each split made so far: its feature's number, and the first and last input that go right.
+        self._tests: dict[str, tuple[int, float, float]] = {}
 
         listed = [own["highest" if cut else "category"].combine_chunks() for own, cut in zip(self._cells, is_cut)]
         inputs = [_input(rows.schema[name], is_cut[at]).alias(f"input_{at}") for at, name in enumerate(features)]
@@ -71,31 +85,51 @@ class CellSearch:
 
     def __call__(self, nodes: Mapping[str, Node], open_paths: Sequence[str]) -> dict[str, Split]:
         """The best split of each of ``open_paths`` that has one."""
-        passes = batched(open_paths, max(1, MAX_CELLS_PER_PASS // self._layout.n_cells))
-        return {path: split for paths in passes for path, split in self._one_pass(nodes, paths)}
-
-    def _one_pass(self, nodes: Mapping[str, Node], paths: Sequence[str]) -> Iterator[tuple[str, Split]]:
-        count = partial(node_counts.count_cells, self._layout, self._routes(nodes, paths))
-        choose = partial(node_counts.choose_splits, self._layout, self._min_leaf_rows)
-        counts = in_few_tasks(self._packed).mapInArrow(count, node_counts.COUNT_SCHEMA)
-        one_per_node = counts.repartition("node").mapInArrow(choose, node_counts.SPLIT_SCHEMA)
-        for node, cell, next_cell, *right_counts in one_per_node.collect():
-            feature_no = bisect_right(self._layout.starts, cell) - 1
-            own, start = self._cells[feature_no], self._layout.starts[feature_no]
-            if self._layout.is_continuous[feature_no]:
-                below, above = own["highest"][cell - start].as_py(), own["lowest"][next_cell - start].as_py()
-                test, going_right = (cut_between(below, above), None), (next_cell, self._layout.n_cells)
-            else:
-                test, going_right = (None, own["category"][cell - start].as_py()), (cell, cell)
-            self._tests[paths[node]] = (feature_no, *going_right)
-            yield paths[node], Split(self._features[feature_no], *test, *right_counts)
+        is_small = {path: nodes[path].n_rows * len(self._thinned) <= MAX_PROBE_VALUES for path in open_paths}
+        flags = {answer: np.full(self._layout.n_cells, answer) for answer in (False, True)}
+        best = dict(self._probe(nodes, [(path, flags[is_small[path]]) for path in open_paths]))
+        closer = [(path, refines) for path, finding in best.items() for refines in self._refinements(finding)]
+        worst_first = sorted(self._probe(nodes, closer), key=lambda pair: (pair[1].gain, -pair[1].cell, -pair[1].below))
+        best |= dict(worst_first)
+        return {path: self._split(path, finding) for path, finding in best.items() if finding.gain}
+
+    def _refinements(self, finding: Row) -> Iterator[np.ndarray]:
+        """The doubtful ranges, in portions that fit a probe. Each also has the two around the best cut so far."""
+        cells = np.array(finding.doubtful_cells, int)
+        portions = np.cumsum(np.minimum(self._n_values[cells], finding.doubtful_rows)) // MAX_PROBE_VALUES
+        for portion in np.unique(portions):
+            refines = np.zeros(self._layout.n_cells, bool)
+            refines[[finding.cell, finding.next_cell, *cells[portions == portion]]] = True
+            yield refines
+
+    def _probe(self, nodes: Mapping[str, Node], requests: Sequence[Request]) -> Iterator[tuple[str, Row]]:
+        is_range = self._layout.lowest < self._layout.highest
+        for paths in batched(dict(requests), max(1, MAX_CELLS_PER_PASS // self._layout.n_cells)):
+            probes = [Probe(paths.index(path), refines & is_range) for path, refines in requests if path in paths]
+            count = partial(node_counts.count_cells, self._layout, self._routes(nodes, paths), probes)
+            choose = partial(node_counts.choose_splits, self._layout, probes, self._min_leaf_rows)
+            tallies = in_few_tasks(self._packed).mapInArrow(count, node_counts.COUNT_SCHEMA)
+            by_probe = tallies.repartition("probe").sortWithinPartitions("probe")
+            for finding in by_probe.mapInArrow(choose, node_counts.FINDING_SCHEMA).collect():
+                yield paths[probes[finding.probe].node], finding
+
+    def _split(self, path: str, finding: Row) -> Split:
+        feature_no = bisect_right(self._layout.starts, finding.cell) - 1
+        if self._layout.is_continuous[feature_no]:
+            test = cut_between(finding.below, finding.above), None
+            going_right = finding.above if feature_no in self._thinned else finding.next_cell, math.inf
+        else:
+            test = None, self._cells[feature_no]["category"][finding.cell - self._layout.starts[feature_no]].as_py()
+            going_right = finding.cell, finding.cell
+        self._tests[path] = (feature_no, *going_right)
+        return Split(self._features[feature_no], *test, finding.n_right, finding.positive_right)
 
     def _routes(self, nodes: Mapping[str, Node], open_paths: Sequence[str]) -> node_counts.Routes:
         numbers = {path: number for number, path in enumerate(dict.fromkeys([*open_paths, *nodes]))}
-        tests = np.array([self._tests.get(path, (0, 0, 0)) for path in numbers])
+        tests = map(np.array, zip(*[self._tests.get(path, (0, 0, 0)) for path in numbers]))
         children = [numbers.get(path + side, number) for path, number in numbers.items() for side in (LEFT, RIGHT)]
         depth = max(map(len, open_paths)) - len(ROOT)
-        return node_counts.Routes(*tests.T, np.array(children), numbers[ROOT], depth, len(open_paths))
+        return node_counts.Routes(*tests, np.array(children), numbers[ROOT], depth, len(open_paths))
 
 
 def _input(field: StructField, is_cut: bool) -> Column:

@@ -10,7 +10,6 @@ from segscore.functions.constants import constant
 from segscore.functions.features import MIN_CONTINUOUS_VALUES, category_text, feature_value, named
 from segscore.functions.sql_text import value_type
 from segscore.operators.histogram import value_counts, with_every_feature
-from segscore.session import in_few_tasks
 from segscore.sources.tables import local_table
 
 CONTINUOUS, CATEGORICAL = "continuous", "categorical"
@@ -119,5 +118,5 @@ def _estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
                 F.when(n_values > 0, F.kll_sketch_get_quantile_double(quantiles, F.lit(0.5))).alias("median"),
             )
         )
-    dealt = in_few_tasks(rows.select(*map(named, columns))).withColumn("_merger", F.spark_partition_id() % N_MERGERS)
+    dealt = rows.select(*map(named, columns)).withColumn("_merger", F.spark_partition_id() % N_MERGERS)
     return dealt.groupBy("_merger").agg(*sketches).agg(*estimates)

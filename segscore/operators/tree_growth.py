@@ -26,17 +26,17 @@ Search = Callable[[Mapping[str, Node], Sequence[str]], dict[str, Split]]
 
 @dataclass(frozen=True)
 class TreeLimits:
-    """How large the tree may grow, and into how many ranges a continuous feature is thinned.
+    """How large the tree may grow, and in how many ranges a continuous feature is searched first.
 
-    With ``max_ranges`` None, every cut is tried.
+    Ranges only rule out cuts that cannot win, so their number changes the work and never the tree.
     """
 
     max_depth: int = 10
     min_leaf_rows: int = 50
-    max_ranges: int | None = 1024
+    n_ranges: int = 1024
 
     def __post_init__(self):
-        if self.max_depth < 0 or self.min_leaf_rows < 1 or (self.max_ranges is not None and self.max_ranges < 2):
+        if self.max_depth < 0 or self.min_leaf_rows < 1 or self.n_ranges < 2:
             raise ValueError("A tree needs a depth of 0 or more, leaves of at least one row and two ranges to cut.")
 
 
@@ -47,8 +47,9 @@ def fit_tree(
     limits: TreeLimits = TreeLimits(),
     counts: DataFrame | None = None,
 ) -> Tree:
-    """Grow a greedy Gini tree on cleaned rows. Ties go to the earlier feature, then to the smaller value.
+    """Grow the greedy Gini tree that tries every cut, on cleaned rows.
 
+    Ties go to the earlier feature, then to the smaller value.
     ``counts`` saves a pass if the ``value_counts`` of these features are at hand.
     """
     counts = value_counts(rows, features) if counts is None else counts
@@ -72,7 +73,7 @@ def _choose_search(
     rows: DataFrame, features: Sequence[str], label: str, limits: TreeLimits, ranked: DataFrame
 ) -> Search:
     try:
-        cells = list_cells(ranked, limits.max_ranges, limits.min_leaf_rows)
+        cells = list_cells(ranked, limits.n_ranges, limits.min_leaf_rows)
     except TooLargeError:
         return _value_search(rows, features, label, continuous_features(ranked, features), limits.min_leaf_rows)
     return CellSearch(rows, features, label, cells, limits.min_leaf_rows)

@@ -57,9 +57,13 @@ def _write_tree(tree: Tree, counts: DataFrame, out: Version) -> None:
 
 @job
 def tree_segmentation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit the tree on the cleaned enrolments and split them at its mean predicted probability."""
+    """Fit the tree on the cleaned enrolments and split them at its mean predicted probability.
+
+    ``data_dir`` holds the raw enrolments, or is the output of ``clean_training_table``.
+    """
+    cleaned = clean_enrolments(spark, data_dir)
     with Output(spark, output).new_version() as out:
-        write_segments(clean_enrolments(spark, data_dir), out)
+        write_segments(cleaned, out)
     path_in_binary = F.translate("leaf_path", ROOT + LEFT + RIGHT, "101")
     leaf_id = F.conv(path_in_binary, 2, 10).cast("bigint").alias("leaf_id")
     return out.read("segmented").select(KEY, LABEL, leaf_id, "dt_proba", "segment")
@@ -96,8 +100,8 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, output: str | No
 
 @job
 def exact_tree_top_levels(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
-    """Grow the top of the tree trying every cut, so that the rules shown to management are reproducible."""
-    tree = _grow(clean_enrolments(spark, data_dir), TreeLimits(max_depth=depth, max_ranges=None))
+    """Grow just the top of the tree, whose rules are the ones shown to management."""
+    tree = _grow(clean_enrolments(spark, data_dir), TreeLimits(max_depth=depth))
     nodes = students.in_school_terms(tree_tables.rule_table(spark, tree))
     return nodes.select("node_path", "feature", "cut_point", "category", "n_rows", "n_completed")
 

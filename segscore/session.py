@@ -59,11 +59,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """For passes in which every task emits a large summary: at most two tasks per core, without a shuffle.
+    """For passes in which every task emits a large summary: merge partitions, without a shuffle.
 
-    The summaries to be merged then grow with the cluster and not with the data.
+    The summaries then grow with the cluster and not with the data. There stay as many tasks as a shuffle
+    has, since a cluster that allocates executors on demand may have few cores at the moment.
     """
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    return rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
 @contextmanager

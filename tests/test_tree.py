@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from segscore.kernels import node_counts
 from segscore.operators import cell_search, tree_tables
 from segscore.operators.tree import Node, Tree
 from segscore.operators.tree_growth import TreeLimits, fit_tree
@@ -41,15 +42,16 @@ def test_leaves_hold_their_rows_rate_and_split_at_the_mean(segmented):
     assert (rows["segment"] == np.where(rows["dt_proba"] >= rows["completed"].mean(), "High", "Low")).all()
 
 
-def test_the_tree_is_nearly_as_good_as_the_one_that_tries_every_cut(spark, segmented):
+def test_the_tree_is_as_good_as_the_one_that_tries_every_cut(spark, segmented):
     rows, output = segmented
     exact = brute_force.greedy_tree_gains(rows, FEATURES)
-    assert brute_force.impurity_removed(rows["completed"].to_numpy(), rows["leaf_id"].to_numpy()) >= 0.9 * exact.total()
+    removed = brute_force.impurity_removed(rows["completed"].to_numpy(), rows["leaf_id"].to_numpy())
+    assert removed == pytest.approx(exact.total())
     ranked = as_tuples(read_table(spark, output, "feature_importance"), "place", "importance", "feature")
     assert ranked == sorted(ranked, key=lambda row: (-row[1], row[2]))
     assert sum(importance for _, importance, _ in ranked) == pytest.approx(1)
     expected = {name: exact[name] / exact.total() for name in FEATURES}
-    assert {name: importance for _, importance, name in ranked} == pytest.approx(expected, abs=0.1)
+    assert {name: importance for _, importance, name in ranked} == pytest.approx(expected)
 
 
 def test_the_rules_lead_the_rows_to_the_stated_counts(spark, segmented):
@@ -128,20 +130,51 @@ def test_more_categories_than_tasks_can_carry_are_searched_as_a_table(spark, mon
     assert [node.category for node in tree.reachable if not node.is_leaf] == ["kind 3", "kind 0"]
 
 
-def test_without_thinning_the_tree_is_the_one_that_tries_every_cut(spark, odd_dir):
-    tree = fit_tree(clean_enrolments(spark, odd_dir).rows, FEATURES, "completed", TreeLimits(max_ranges=None))
+def test_however_few_the_ranges_the_tree_is_the_one_that_tries_every_cut(spark, odd_dir):
+    tree = fit_tree(clean_enrolments(spark, odd_dir).rows, FEATURES, "completed", TreeLimits(n_ranges=3))
     removed = tree_tables.rule_table(spark, tree).dropna(subset="feature").groupBy("feature").sum("impurity_drop")
     exact = brute_force.greedy_tree_gains(sql_frame(common_sql.CLEANED, odd_dir), FEATURES)
     assert dict(as_tuples(removed)) == pytest.approx(dict(exact))
 
 
 def test_the_tree_depends_neither_on_partitions_nor_on_nodes_per_pass(spark, odd_dir, monkeypatch):
-    cleaned, limits = clean_enrolments(spark, odd_dir).rows, TreeLimits(max_depth=4, max_ranges=16)
+    cleaned, limits = clean_enrolments(spark, odd_dir).rows, TreeLimits(max_depth=4, n_ranges=16)
     expected = fit_tree(cleaned, FEATURES, "completed", limits).nodes
     monkeypatch.setattr(cell_search, "MAX_CELLS_PER_PASS", 250)
     assert fit_tree(cleaned.repartition(40), FEATURES, "completed", limits).nodes == expected
 
 
+def narrow_stripes(spark, n_rows: int):
+    """Completers stand in stripes of 60 neighbouring incomes, far narrower than a range."""
+    income = F.col("id") * 7919 % n_rows
+    completed = (income % (n_rows // 10) < 60) | (F.xxhash64("id") % 500 == 0)
+    noise = F.xxhash64("id", "id") % 3000
+    columns = income.alias("income"), noise.alias("noise"), completed.cast("int").alias("completed")
+    return spark.range(n_rows).select(*columns)
+
+
+def test_cuts_inside_a_range_are_found_in_two_passes_a_level(spark, monkeypatch):
+    rows, features, passes = narrow_stripes(spark, 220_000), ["income", "noise"], []
+    monkeypatch.setattr(cell_search, "MAX_PROBE_VALUES", 5000)
+    monkeypatch.setattr(cell_search, "in_few_tasks", lambda packed: passes.append(packed) or packed)
+    tree = fit_tree(rows, features, "completed")
+    removed = tree_tables.rule_table(spark, tree).dropna(subset="feature").groupBy("feature").sum("impurity_drop")
+    assert dict(as_tuples(removed)) == pytest.approx(dict(brute_force.greedy_tree_gains(rows.toPandas(), features)))
+    assert len(passes) <= 2 * tree.depth
+
+
+def test_the_tree_is_the_same_on_both_sides_of_every_size_limit(spark, monkeypatch):
+    def nodes() -> dict:
+        return fit_tree(narrow_stripes(spark, 6000), ["noise", "income"], "completed", TreeLimits(4, n_ranges=8)).nodes
+
+    expected = nodes()
+    monkeypatch.setattr(cell_search, "MAX_PROBE_VALUES", 100)
+    monkeypatch.setattr(node_counts, "MAX_HELD_VALUES", 10)
+    assert nodes() == expected
+    monkeypatch.setattr(cell_search, "MAX_CELLS", 1)
+    assert nodes() == expected
+
+
 def test_unfilled_numbers_are_refused(spark):
     rows = local_table(spark, [(number or None, number % 2) for number in range(200)], "x int, y int")
     with pytest.raises(Exception, match="Fill the missing values of x"):
