@@ -19,6 +19,21 @@ def named(name: str) -> Column:
     return F.col(sql_text.quoted(name))
 
 
+def free_names(names: Sequence[str], taken: Iterable[str]) -> list[str]:
+    """``names``, where one that is ``taken`` or repeats an earlier one gets ``input_`` before it until it is free.
+
+    Spark does not tell column names apart by case, so neither does this.
+    """
+    used, given, chosen = {name.lower() for name in taken}, {name.lower() for name in names}, []
+    for name in names:
+        if name.lower() in used:
+            while name.lower() in used or name.lower() in given:
+                name = f"input_{name}"
+        used.add(name.lower())
+        chosen.append(name)
+    return chosen
+
+
 def numeric_features(rows: DataFrame, features: Sequence[str]) -> list[str]:
     """Those of ``features`` that have a numeric type, in the same order."""
     return [name for name in features if isinstance(rows.schema[name].dataType, NumericType)]

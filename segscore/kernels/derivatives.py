@@ -1,74 +1,127 @@
-"""Loss, gradient and Hessian of many logistic regressions, summed over one task's patterns.
+"""Loss, gradient and sparse Hessian of logistic regressions, summed over one task's patterns.
 
-A group's weights lie in *slots*: slot 0 pads patterns that set fewer variables than others, and the
-variable at position p has slot p + 1. Its sums are rows as wide as its slots: the loss, the
-gradient, and then one half of the Hessian.
+A group's weights lie in *slots*: slot 0 pads patterns that set fewer variables than others, slot 1 is the
+intercept, and the variable at position p has slot p + 2. Its sums are the non-zero *cells* of an upper
+triangle of slots, in which row 0 holds the loss and the gradient, and the other rows the Hessian.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
-PACKED_SCHEMA = "counts binary, slots binary"
-SUM_SCHEMA = "cell bigint, amount double"
+INTERCEPT_SLOT, FIRST_VARIABLE_SLOT = 1, 2
+PACKED_SCHEMA = "group string, counts binary, slots binary"
+SUM_SCHEMA = "group string, cells binary, amounts binary"
+# Products of pairs of slots are formed this many at a time.
+MAX_HELD_CELLS = 2**21
 
 
-def n_cells(n_weights: int | np.ndarray) -> int | np.ndarray:
-    """How many sums a group with so many weights has."""
-    return (n_weights + 3) * (n_weights + 1)
+class Sums(NamedTuple):
+    """Amounts by cell, in order. A cell is numbered row * 2 ** 32 + column."""
 
+    cells: np.ndarray
+    amounts: np.ndarray
 
-def unpack_sums(cells: np.ndarray, n_weights: int) -> tuple[float, np.ndarray, np.ndarray]:
-    """A group's sums as its loss, gradient and whole Hessian."""
-    sums = cells.reshape(-1, n_weights + 1)
-    pairs = sums[3:, 1:]
-    return sums[0, 0], sums[1, 1:], pairs + pairs.T - np.diag(pairs.diagonal())
+    @property
+    def slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the column of every cell."""
+        return np.divmod(self.cells, 2**32)
+
+
+def rows_by_group(batches: Batches) -> Iterator[tuple[str, Iterator[dict]]]:
+    """The rows of batches in which those of a group stand together."""
+    return groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["group"])
+
+
+def in_batches(rows: Iterable[dict], max_bytes: int = 2**23) -> Batches:
+    """Rows without nulls as batches of a bounded size."""
+    held, n_bytes = [], 0
+    for row in rows:
+        held.append(row)
+        n_bytes += sum(len(value) if isinstance(value, bytes) else 64 for value in row.values())
+        if n_bytes > max_bytes:
+            yield pa.RecordBatch.from_pylist(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held)
 
 
 def pack_patterns(batches: Batches) -> Batches:
-    """Turn each batch of patterns into one row, so that later passes need not convert them again."""
-    for batch in batches:
-        hot = batch["hot_positions"]
-        lengths = hot.value_lengths().to_numpy()
-        slots = np.zeros((len(batch), lengths.max(initial=1)), np.uint16)
-        slots[np.arange(slots.shape[1]) < lengths[:, None]] = hot.flatten().to_numpy() + 1
-        counts = np.stack([batch[name].to_numpy() for name in ("group_no", "n_rows", "n_positive")], dtype=np.int64)
-        yield pa.record_batch({"counts": [counts.tobytes()], "slots": [slots.tobytes()]})
-
-
-def sum_derivatives(weights: Mapping[int, np.ndarray], batches: Batches) -> Batches:
-    """The non-zero sums of the groups in ``weights``, whose cells follow each other by group number."""
-    groups = np.array(sorted(weights))
-    n_weights = np.array([len(weights[group_no]) for group_no in groups])
-    first_slot, first_cell = (np.cumsum(sizes) - sizes for sizes in (n_weights + 1, n_cells(n_weights)))
-    slot_weights = np.concatenate([np.append(0.0, weights[group_no]) for group_no in groups])
-    sums = np.zeros(n_cells(n_weights).sum())
-    for (group_no, n_rows, n_positive), variables in _patterns_of(groups, batches):
-        place = np.searchsorted(groups, group_no)
-        slots = np.ascontiguousarray(np.vstack([variables.T, n_weights[place]]))
-        log_odds = slot_weights[first_slot[place] + slots].sum(axis=0)
-        loss, slope, curvature = _log_loss(log_odds, n_positive, n_rows - n_positive)
-        start, width = first_cell[place], n_weights[place] + 1
-        np.add.at(sums, start, loss)
-        for slot_no, slot in enumerate(slots):
-            np.add.at(sums, start + width + slot, slope)
-            hessian_row = start + width * (2 + slot)
-            for partner in slots[slot_no:]:
-                np.add.at(sums, hessian_row + partner, curvature)
-    used = np.flatnonzero(sums)
-    yield pa.record_batch({"cell": used, "amount": sums[used]})
-
-
-def _patterns_of(groups: np.ndarray, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Turn each run of one group's patterns into one row, so that later passes need not convert them again."""
     for batch in batches:
-        for packed_counts, packed_slots in zip(*batch.columns):
-            counts = np.frombuffer(packed_counts.as_buffer(), np.int64).reshape(3, -1)
-            slots = np.frombuffer(packed_slots.as_buffer(), np.uint16).reshape(counts.shape[1], -1)
-            is_wanted = np.isin(counts[0], groups)
-            yield counts[:, is_wanted], slots[is_wanted]
+        hot, runs = batch["hot_positions"], pc.run_end_encode(batch["group"])
+        lengths, splits = hot.value_lengths().to_numpy(), runs.run_ends.to_numpy()[:-1]
+        slots = np.zeros((len(batch), lengths.max() + 1), np.uint32)
+        slots[:, 0] = INTERCEPT_SLOT
+        slots[:, 1:][np.arange(lengths.max()) < lengths[:, None]] = hot.flatten().to_numpy() + FIRST_VARIABLE_SLOT
+        counts = np.column_stack([batch[name].to_numpy() for name in ("n_rows", "n_positive")]).astype(float)
+        packed = [[part.tobytes() for part in np.split(values, splits)] for values in (counts, slots)]
+        yield pa.record_batch([runs.values, *packed], ["group", "counts", "slots"])
+
+
+def added_up(parts: Iterable[Sums]) -> Sums:
+    """The sum of ``parts``, of which only a bounded number of cells wait at any time."""
+
+    def merged(some: list[Sums]) -> Sums:
+        cells, places = np.unique(np.concatenate([part.cells for part in some]), return_inverse=True)
+        return Sums(cells, np.bincount(places, np.concatenate([part.amounts for part in some])))
+
+    held, n_waiting = [], 0
+    for part in parts:
+        held.append(part)
+        if (n_waiting := n_waiting + len(part.cells)) > max(MAX_HELD_CELLS, len(held[0].cells)):
+            held, n_waiting = [merged(held)], 0
+    return merged(held)
+
+
+def sums_in(row: dict) -> Sums:
+    """The sums in a row of ``SUM_SCHEMA``."""
+    return Sums(np.frombuffer(row["cells"], np.int64), np.frombuffer(row["amounts"]))
+
+
+def _sum_row(group: str, parts: Iterable[Sums]) -> dict:
+    cells, amounts = added_up(parts)
+    return {"group": group, "cells": cells.tobytes(), "amounts": amounts.tobytes()}
+
+
+def sum_derivatives(batches: Batches) -> Batches:
+    """From packed patterns with their group's ``weights``, where null means zeros, the sums of each run of a group."""
+    return in_batches(
+        _sum_row(group, (part for row in rows for part in _derivatives(row))) for group, rows in rows_by_group(batches)
+    )
+
+
+def merge_sums(batches: Batches) -> Batches:
+    """One row of sums for each run of a group's."""
+    return in_batches(_sum_row(group, map(sums_in, rows)) for group, rows in rows_by_group(batches))
+
+
+def _derivatives(packed: dict) -> Iterator[Sums]:
+    n_rows, n_positive = np.frombuffer(packed["counts"]).reshape(-1, 2).T
+    slots = np.frombuffer(packed["slots"], np.uint32).reshape(len(n_rows), -1).astype(np.int64)
+    log_odds = np.frombuffer(packed["weights"])[slots].sum(axis=1) if packed["weights"] else np.zeros(len(slots))
+    loss, slope, curvature = _log_loss(log_odds, n_positive, n_rows - n_positive)
+    first_row = np.bincount(slots.ravel(), np.repeat(slope, slots.shape[1]))
+    first_row[0] = loss.sum()
+    yield Sums(np.flatnonzero(first_row), first_row[first_row != 0])
+
+    width, (firsts, seconds) = len(first_row), np.triu_indices(slots.shape[1])
+    step = max(1, MAX_HELD_CELLS // len(firsts))
+    for start in range(0, len(slots), step):
+        some = slice(start, start + step)
+        pairs = (slots[some, firsts] * width + slots[some, seconds]).ravel()
+        is_narrow = width * width <= 4 * len(pairs)
+        cells, places = (np.arange(width * width), pairs) if is_narrow else np.unique(pairs, return_inverse=True)
+        amounts = np.bincount(places, np.repeat(curvature[some], len(firsts)), len(cells))
+        rows, columns = np.divmod(cells, width)
+        counts = (columns > 0) & (amounts != 0)
+        yield Sums((rows * 2**32 + columns)[counts], amounts[counts])
 
 
 def _log_loss(log_odds: np.ndarray, n_positive: np.ndarray, n_negative: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -3,55 +3,112 @@
 Encoded rows are sparse: ``hot_positions`` lists the positions of the variables that are 1. That
 keeps a row small however many variables exist, and keeps names that differ only in case apart,
 which Spark's column names would not.
+
+Names are literals in the plan as far as they fit. The categories of a feature that has too many for
+that stay in a table, and rows find them by a join.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import zip_longest
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from segscore.functions import sql_text
 from segscore.functions.constants import computed_once, pick
-from segscore.functions.features import BIN_PREFIX
-from segscore.sources.tables import collect_bounded, local_table, require_columns
+from segscore.functions.features import BIN_PREFIX, category_text, feature_of, named
+from segscore.operators.keys import is_small, join_null_safe, join_salted, salt_of
+from segscore.operators.ordered import with_row_number
+from segscore.session import materialize
+from segscore.sources.tables import TooLargeError, collect_bounded, local_table, require_columns
 
 Group = str | int
+Cuts = Mapping[tuple[Group, str], Sequence[float]]
 
-# The most levels that one codebook, which travels with every task, may be made from.
-MAX_LEVELS = 100_000
+# The most names, and bytes of names, that become literals of a plan.
+MAX_LEVELS = 20_000
+MAX_LISTED_BYTES = 2**20
+# Groups and their cuts are always literals. Work with many groups goes through ``matrix.level_matrix``.
+MAX_CUTS = 100_000
 _NO_VARIABLE = -1
 
 
+class Overflow(NamedTuple):
+    """The ``features`` with too many categories to list, and those ``variables`` by group and position."""
+
+    features: Sequence[str]
+    variables: DataFrame
+    is_small: bool
+
+
 @dataclass(frozen=True)
 class Codebook:
     """For each value of the column ``by``: its variables in position order, and its cut points.
 
-    A feature without ``cuts`` in a group is categorical there. Baselines, unseen values and nulls
-    name no listed variable and so set nothing.
+    A variable whose name is in the ``overflow`` is None here. A feature without ``cuts`` in a group is
+    categorical there. Baselines, unseen values and nulls name no variable and so set nothing.
     """
 
     features: Sequence[str]
     by: str
-    variables: Mapping[Group, Sequence[str]]
-    cuts: Mapping[tuple[Group, str], Sequence[float]]
+    variables: Mapping[Group, Sequence[str | None]]
+    cuts: Cuts
+    overflow: Overflow | None = None
 
     @classmethod
-    def from_levels(cls, levels: DataFrame, features: Sequence[str], by: str) -> "Codebook":
-        """The codebook of a ``fit_levels`` table, with variables in code point order."""
+    def listing(cls, levels: DataFrame, features: Sequence[str], by: str) -> "Codebook":
+        """``from_levels`` without overflow. Fails with ``TooLargeError`` if that takes too many literals."""
         needed = levels.where(F.col(by).isNotNull()).select(by, "feature", "upper_cut", "variable_name")
         names, cuts = defaultdict(set), defaultdict(list)
-        for group, feature, upper_cut, variable_name in collect_bounded(needed, MAX_LEVELS, "levels"):
-            names[group].add(variable_name)
+        for group, feature, upper_cut, name in collect_bounded(needed, MAX_LEVELS, "levels", MAX_LISTED_BYTES):
+            names[group].add(name)
             if upper_cut is not None:
                 cuts[group, feature].append(upper_cut)
         variables = {group: sorted(names[group] - {None}) for group in sorted(names)}
         return cls(features, by, variables, {key: sorted(points) for key, points in cuts.items()})
 
+    @classmethod
+    def from_levels(cls, levels: DataFrame, features: Sequence[str], by: str) -> "Codebook":
+        """The codebook of a ``fit_levels`` table with any number of categories, in code point order."""
+        try:
+            return cls.listing(levels, features, by)
+        except TooLargeError:
+            points = levels.dropna(subset=by).groupBy(by, "feature").agg(F.collect_list("upper_cut").alias("points"))
+            found = collect_bounded(points, MAX_CUTS, "features of groups")
+            cuts = {(group, feature): sorted(points) for group, feature, points in found if points}
+            return cls.from_names(levels, features, by, sorted({group for group, _, _ in found}), cuts)
+
+    @classmethod
+    def from_names(
+        cls, names: DataFrame, features: Sequence[str], by: str, groups: Sequence[Group], cuts: Cuts
+    ) -> "Codebook":
+        """The codebook of ``groups`` from a table of any size with a ``variable_name`` per group."""
+        distinct = names.where(F.col(by).isin(groups)).select(by, "variable_name").dropna().distinct()
+        name, position = F.col("variable_name"), (F.col("place") - 1).cast("int").alias("position")
+        numbered = with_row_number(distinct, "place", [by], ["variable_name"]).select(by, position, name)
+        sizes = numbered.groupBy(feature_of(name, features)).agg(F.count("*"), F.sum(F.octet_length(name))).collect()
+        crowded = sorted(
+            feature
+            for feature, n_names, n_bytes in sizes
+            if feature and max(n_names / MAX_LEVELS, n_bytes / MAX_LISTED_BYTES) > 1 / len(features)
+        )
+        bins = {f"{feature}_{BIN_PREFIX}{at}" for (_, feature), points in cuts.items() for at in range(len(points) + 1)}
+        overflows = (feature_of(name, features).isin(crowded) & ~name.isin(bins)).eqNullSafe(True)
+
+        widths = dict(numbered.groupBy(by).count().collect())
+        variables = {group: [None] * widths.get(group, 0) for group in groups}
+        for group, at, variable_name in numbered.where(~overflows).collect():
+            variables[group][at] = variable_name
+        table = materialize(numbered.where(overflows))
+        return cls(features, by, variables, cuts, Overflow(crowded, table, is_small(table)) if crowded else None)
+
     @property
     def group_field(self) -> str:
         """The group column's name and type, for use in a schema."""
@@ -71,37 +128,60 @@ class Codebook:
         return pick([values[group] for group in self.variables], data_type, self.group_no())
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``hot_positions``, ascending. A projection, so no row depends on another."""
+        """Add ``hot_positions``, ascending. No row depends on another."""
         positions = {group: range(len(names)) for group, names in self.variables.items()}
-        terms = ", ".join(self._terms(rows, positions, "int", _NO_VARIABLE))
-        return (
-            rows.withColumn("_group_no", self.group_no())
-            .withColumn("_hot", F.expr(f"sort_array(array_remove(array({terms}), {_NO_VARIABLE}))"))
-            .withColumn("hot_positions", computed_once(F.col("_hot")))
-            .drop("_group_no", "_hot")
-        )
+        prepared, terms = self.terms(rows, positions, "int", _NO_VARIABLE)
+        in_order = f"sort_array(array_remove(array({', '.join(terms)}), {_NO_VARIABLE}))"
+        hot = prepared.withColumn("_hot", F.expr(in_order))
+        return hot.withColumn("hot_positions", computed_once(F.col("_hot"))).drop("_hot", *self.working_columns)
 
     def sum_weights(self, rows: DataFrame, weights: Mapping[Group, Sequence[float]], name: str) -> DataFrame:
         """Add the sum of a group's last weight and those of the variables that a row sets, without encoding it."""
         start = sql_text.pick([weights[group][-1] for group in self.variables], "double", "_group_no")
-        total = " + ".join([start, *self._terms(rows, weights, "double", 0)])
-        return rows.withColumn("_group_no", self.group_no()).withColumn(name, F.expr(total)).drop("_group_no")
+        prepared, terms = self.terms(rows, weights, "double", 0)
+        return prepared.withColumn(name, F.expr(" + ".join([start, *terms]))).drop(*self.working_columns)
 
-    def _terms(self, rows: DataFrame, entries: Mapping[Group, Sequence], kind: str, default: int) -> list[str]:
-        """Per feature, in the order of the variables: SQL for the entry at the position of the one it sets."""
+    @property
+    def working_columns(self) -> list[str]:
+        """The columns that ``terms`` may add."""
+        return ["_group_no", *[f"_entry_{at}" for at in range(len(self.features))]]
+
+    def terms(
+        self, rows: DataFrame, entries: Mapping[Group, Sequence], kind: str, default: object
+    ) -> tuple[DataFrame, list[str]]:
+        """Per feature, in the order of the variables, SQL for the entry at the position of the one it sets.
+
+        The SQL is for the returned rows, which have ``working_columns`` added.
+        """
         require_columns(rows, self.features)
-        terms = []
-        for name in sorted(self.features, key=lambda name: f"{name}_"):
-            choices = [*self._choices(rows.schema[name], entries, kind), f"{kind}({default})"]
-            terms.append(sql_text.compiled_apart(f"coalesce({', '.join(choices)})"))
-        return terms
+        rows, terms = rows.withColumn("_group_no", self.group_no()), []
+        for at, name in enumerate(sorted(self.features, key=lambda name: f"{name}_")):
+            choices = list(self._choices(rows.schema[name], entries, kind))
+            if self.overflow and name in self.overflow.features:
+                rows = self._look_up(rows, name, entries, kind).withColumnRenamed("_entry", f"_entry_{at}")
+                choices.append(f"_entry_{at}")
+            terms.append(sql_text.compiled_apart(f"coalesce({', '.join([*choices, f'{kind}({default})'])})"))
+        return rows, terms
+
+    def _look_up(self, rows: DataFrame, feature: str, entries: Mapping[Group, Sequence], kind: str) -> DataFrame:
+        """Add ``_entry`` for a feature of the overflow. Where ``entries`` has None, it is the variable's name."""
+        listed = self.position_table(rows.sparkSession, f"_entry {kind}", entries)
+        entry = F.coalesce("_entry", F.col("variable_name").try_cast(kind)).alias("_entry")
+        table = self.overflow.variables.join(listed, [self.by, "position"])
+        table = table.select(self.group_no().alias("_group_no"), F.col("variable_name").alias("_name"), entry)
+        rows = rows.withColumn("_name", F.concat(F.lit(f"{feature}_"), category_text(rows.schema[feature])))
+        keys = ["_group_no", "_name"]
+        if self.overflow.is_small or rows.isStreaming:
+            table = F.broadcast(table) if self.overflow.is_small else table
+            return join_null_safe(rows, table, keys, "left").drop("_name")
+        return join_salted(rows, table, keys, salt_of(*map(named, self.features)), "left").drop("_name")
 
     def _choices(self, field: StructField, entries: Mapping[Group, Sequence], kind: str) -> Iterator[str]:
         """SQL for a feature's entry in the groups that bin it, and in those where it is categorical."""
         prefix = f"{field.name}_"
         cuts, bins, categories = [], [], []
         for group, names in self.variables.items():
-            by_name = zip(names, entries[group])
+            by_name = ((name, entry) for name, entry in zip(names, entries[group]) if name is not None)
             levels = {name.removeprefix(prefix): entry for name, entry in by_name if name.startswith(prefix)}
             points = self.cuts.get((group, field.name))
             n_bins = 0 if points is None else len(points) + 1
@@ -119,20 +199,35 @@ class Codebook:
 
     def hot_entries(self, entries: Mapping[Group, Sequence], kind: str) -> Column:
         """On encoded rows: of the group's ``entries``, which go by position, those of the variables that are 1."""
+        if self.overflow:
+            return self._gathered(entries, kind)
         own = sql_text.pick([entries[group] for group in self.variables], f"array<{kind}>", self._group_no_text())
         # A term per feature and not ``transform``, whose lambda Spark would interpret.
         found = ", ".join(f"get({own}, get(hot_positions, {at}))" for at in range(len(self.features)))
         return F.expr(f"slice(array({found}), 1, size(hot_positions))")
 
+    def _gathered(self, entries: Mapping[Group, Sequence], kind: str) -> Column:
+        """``hot_entries`` for numbers that are too many for a literal, and travel with the tasks instead."""
+        own = [np.array(entries[group], {"int": np.int32, "double": float}[kind]) for group in self.variables]
+        numbers, starts = np.concatenate(own), np.cumsum([0, *map(len, own)])
+
+        @F.arrow_udf(f"array<{kind}>")
+        def gather(group_nos: pa.Array, hot: pa.Array) -> pa.Array:
+            lengths = hot.value_lengths().to_numpy()
+            places = hot.flatten().to_numpy() + np.repeat(starts[group_nos.fill_null(0).to_numpy()], lengths)
+            return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), numbers[places])
+
+        return gather(self.group_no(), "hot_positions")
+
     def variable_names(self) -> Column:
-        """On encoded rows: the names of the variables that are 1, in position order."""
+        """On rows encoded by a ``listing``: the names of the variables that are 1, in position order."""
         return self.hot_entries(self.variables, "string")
 
     def flags(self) -> Column:
         """On encoded rows: the dense form, a 0 or 1 for every variable of the row's group."""
         widths = {group: len(names) for group, names in self.variables.items()}
         widest = max(widths.values(), default=0)
-        zeros_then_one = sql_text.literal([0] * widest + [1], "array<int>")
+        zeros_then_one = f"array_append(array_repeat(0, {widest}), 1)"
         runs = []
         for at in range(len(self.features)):
             length = f"coalesce(get(hot_positions, {at}) - coalesce(get(hot_positions, {at - 1}), -1), 0)"
@@ -145,17 +240,49 @@ class Codebook:
 
         Also returns that group's variable list. It has no cuts, since each source group keeps its own.
         """
+        merged, moves = self._merged_tables(name) if self.overflow else self._merged_lists(name)
+        moved = self.hot_entries(moves, "int")
+        return encoded.withColumn("hot_positions", computed_once(moved)).withColumn(self.by, F.lit(name)), merged
+
+    def _merged_lists(self, name: str) -> tuple["Codebook", dict[Group, Sequence[int]]]:
         merged = sorted({variable for names in self.variables.values() for variable in names})
         positions = {variable: position for position, variable in enumerate(merged)}
         moves = {group: [positions[variable] for variable in names] for group, names in self.variables.items()}
-        moved = self.hot_entries(moves, "int")
-        stacked = encoded.withColumn("hot_positions", computed_once(moved)).withColumn(self.by, F.lit(name))
-        return stacked, Codebook(self.features, self.by, {name: merged}, {})
+        return replace(self, variables={name: merged}, cuts={}), moves
+
+    def _merged_tables(self, name: str) -> tuple["Codebook", dict[Group, Sequence[int]]]:
+        spark = self.overflow.variables.sparkSession
+        own = self.variable_table(spark)
+        merged = Codebook.from_names(own.withColumn(self.by, F.lit(name)), self.features, self.by, [name], {})
+        targets = merged.variable_table(spark).select("variable_name", F.col("position").alias("target"))
+        return merged, self.by_position(own.join(targets, "variable_name"), "target")
+
+    def by_position(self, table: DataFrame, column: str) -> dict[Group, list]:
+        """Per group, the numbers in a table that has a row for each of its variables' positions."""
+        found = table.select(self.group_no().alias("group_no"), "position", column).toArrow()
+        numbers = found.sort_by([("group_no", "ascending"), ("position", "ascending")])[column].to_numpy()
+        parts = np.split(numbers, np.cumsum([len(names) for names in self.variables.values()], dtype=int))
+        return {group: part.tolist() for group, part in zip(self.variables, parts)}
+
+    def position_table(self, spark: SparkSession, fields: str, *columns: Mapping[Group, Sequence]) -> DataFrame:
+        """Each group's ``position`` with the entries that ``columns`` have there, as ``fields``."""
+        records = [
+            (group, position, *entries)
+            for group in columns[0]
+            for position, entries in enumerate(zip(*[column[group] for column in columns], strict=True))
+        ]
+        return local_table(spark, records, f"{self.group_field}, position int, {fields}")
+
+    def with_all_names(self, table: DataFrame) -> DataFrame:
+        """A ``position_table`` with the gaps in its ``variable_name`` filled from the overflow."""
+        if not self.overflow:
+            return table
+        joined = table.join(self.overflow.variables.toDF(self.by, "position", "_name"), [self.by, "position"], "left")
+        return joined.withColumn("variable_name", F.coalesce("variable_name", "_name")).drop("_name")
 
     def variable_table(self, spark: SparkSession) -> DataFrame:
         """Each group's ``variable_name`` at every ``position``."""
-        records = [(group, *entry) for group, names in self.variables.items() for entry in enumerate(names)]
-        return local_table(spark, records, f"{self.group_field}, position int, variable_name string")
+        return self.with_all_names(self.position_table(spark, "variable_name string", self.variables))
 
     def cut_table(self, spark: SparkSession) -> DataFrame:
         """Each group's ``cut_points`` for every binned ``feature``."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segscore.session import materialize
-from segscore.sources.tables import TooLargeError, fetch_bounded
+from segscore.sources.tables import MAX_FETCHED_BYTES, TooLargeError, fetch_bounded, row_bytes
 
 MAX_BROADCAST_ROWS = 100_000
 SALTS_PER_KEY = 1024
@@ -37,6 +37,12 @@ def join_salted(
     return join_null_safe(salted, copies, [*keys, "_salt"], "semi" if how == "anti" else how).drop("_salt")
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether a table that is cheap to read may be broadcast. The executors measure it."""
+    n_rows, n_bytes = stored.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes(stored)))).first()
+    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_FETCHED_BYTES
+
+
 def join_group_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
     """Append each group's row of ``facts``: broadcast if they measure small, else by a salted join."""
     try:

@@ -6,29 +6,23 @@ penalised and variables are not rescaled.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from functools import reduce
+from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscore.functions.features import named
-from segscore.functions.sql_text import compiled_apart
-from segscore.operators import codebook as codebooks
+from segscore.functions.constants import computed_once
+from segscore.kernels.newton_steps import INTERCEPT_POSITION
 from segscore.operators import newton
 from segscore.operators.codebook import Codebook, Group
 from segscore.operators.levels import fit_levels
+from segscore.operators.matrix import level_matrix
 from segscore.operators.ordered import top_rows
 from segscore.session import materialize
-from segscore.sources.output import stash
-from segscore.sources.tables import local_table
 
 INTERCEPT = "Intercept"
-# A Hessian grows with the square of the variables. Wider groups are fitted by MLlib's L-BFGS.
-MAX_NEWTON_VARIABLES = 2500
 
 
 @dataclass(frozen=True)
@@ -54,38 +48,26 @@ class Regressions:
 
     def score(self, encoded: DataFrame, name: str = "lr_proba") -> DataFrame:
         """``score_rows`` for encoded rows or patterns."""
-        terms = [
-            compiled_apart(f"coalesce(get(_weights, get(hot_positions, {at})), double(0))")
-            for at in range(len(self.codebook.features))
-        ]
-        log_odds = F.expr(" + ".join(["element_at(_weights, -1)", *terms]))
-        own_weights = self.codebook.per_group(self.weights, "array<double>")
-        return encoded.withColumn("_weights", own_weights).withColumn(name, _chance(log_odds)).drop("_weights")
+        terms = [F.coalesce(F.get("_weights", at), F.lit(0.0)) for at in range(len(self.codebook.features))]
+        intercept = self.codebook.per_group({group: weights[-1] for group, weights in self.weights.items()}, "double")
+        weighted = encoded.withColumn("_weights", computed_once(self.codebook.hot_entries(self.weights, "double")))
+        return weighted.withColumn(name, _chance(sum(terms, intercept))).drop("_weights")
 
     def explain(self, rows: DataFrame, n_risks: int) -> DataFrame:
         """``score_rows``, with counts of the variables that lower and raise the score, and the worst by name."""
-        # With each group's variables in order of their coefficients, a position tells what kind one is.
-        names, first_harmless, first_protective = {}, {}, {}
-        for group, variables in self.codebook.variables.items():
-            coefficients = self.weights[group][:-1]
-            names[group] = [name for _, name in sorted(zip(coefficients, variables))]
-            first_harmless[group] = sum(coefficient < 0 for coefficient in coefficients)
-            first_protective[group] = sum(coefficient <= 0 for coefficient in coefficients)
-        worst_first = replace(self.codebook, variables=names)
+        book, explained = self.codebook, self.score_rows(rows)
+        for column, entries, kind in (("_weights", self.weights, "double"), ("_names", book.variables, "string")):
+            explained, terms = book.terms(explained, entries, kind, 0)
+            explained = explained.withColumn(column, F.expr(f"array({', '.join(terms)})")).drop(*book.working_columns)
 
         def n_set(condition: str) -> Column:
-            places = range(len(worst_first.features))
-            return F.expr(" + ".join(f"if(get(hot_positions, {at}) {condition}, 1, 0)" for at in places))
+            return F.expr(" + ".join(f"int(_worst_first[{at}]._weights {condition})" for at in range(len(terms))))
 
-        limits = {"_first_harmless": first_harmless, "_first_protective": first_protective}
-        n_named = F.least("n_risk_factors", F.lit(n_risks))
         return (
-            worst_first.encode(self.score_rows(rows))
-            .withColumns({name: worst_first.per_group(limit, "int") for name, limit in limits.items()})
-            .withColumn("n_risk_factors", n_set("< _first_harmless"))
-            .withColumn("n_protective_factors", n_set(">= _first_protective"))
-            .withColumn("main_risks", F.slice(worst_first.variable_names(), 1, n_named))
-            .drop("hot_positions", *limits)
+            explained.withColumn("_worst_first", F.sort_array(F.arrays_zip("_weights", "_names")))
+            .withColumns({"n_risk_factors": n_set("< 0"), "n_protective_factors": n_set("> 0")})
+            .withColumn("main_risks", F.slice("_worst_first._names", 1, F.least("n_risk_factors", F.lit(n_risks))))
+            .drop("_weights", "_names", "_worst_first")
         )
 
     def fitted_scores(self, patterns: DataFrame) -> DataFrame:
@@ -94,13 +76,11 @@ class Regressions:
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """Every group's ``variable_name``, ``n_rows`` and ``coefficient``, intercepts included."""
-        records = []
-        for group, weights in self.weights.items():
-            names = [*self.codebook.variables[group], INTERCEPT]
-            support = self.support.get(group, [None] * len(names))
-            records += [(group, *entry) for entry in zip(names, support, weights, strict=True)]
-        schema = f"{self.codebook.group_field}, variable_name string, n_rows bigint, coefficient double"
-        return local_table(spark, records, schema)
+        names = {group: [*self.codebook.variables[group], INTERCEPT] for group in self.weights}
+        support = {group: self.support.get(group, [None] * len(names[group])) for group in names}
+        fields = "variable_name string, n_rows bigint, coefficient double"
+        table = self.codebook.position_table(spark, fields, names, support, self.weights)
+        return self.codebook.with_all_names(table).drop("position")
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """The ``weight_table`` of the fitted groups, with ``odds_ratio`` and ``direction``."""
@@ -128,23 +108,15 @@ def count_patterns(encoded: DataFrame, label: str, by: Sequence[str]) -> DataFra
 
 def fit_regressions(patterns: DataFrame, codebook: Codebook) -> Regressions:
     """Fit every group of the codebook on its ``count_patterns``."""
-    numbered = patterns.withColumn("group_no", codebook.group_no())
-    counts = variable_totals(patterns, codebook, F.sum("n_rows"), F.sum("n_positive"))
-    weights, starts = {}, {}
-    for group_no, (n_rows, n_positive) in enumerate(counts.values()):
-        if n_positive[-1] in (0, n_rows[-1]):
-            weights[group_no] = np.append(np.zeros(len(n_rows) - 1), np.inf if n_positive[-1] else -np.inf)
-        elif len(n_rows) - 1 > MAX_NEWTON_VARIABLES:
-            own_patterns = numbered.where(F.col("group_no") == group_no)
-            weights[group_no] = _fit_wide(own_patterns, len(n_rows) - 1, int(n_rows[-1]))
-        else:
-            starts[group_no] = _first_guess(n_rows, n_positive)
-    weights |= newton.minimise(numbered, starts)
-    return Regressions(
-        codebook,
-        {group: weights[group_no].tolist() for group_no, group in enumerate(counts)},
-        {group: n_rows.tolist() for group, (n_rows, _) in counts.items()},
-    )
+    groups = patterns.withColumn("group", codebook.group_no().cast("string")).dropna(subset="group")
+    found, weights, support = newton.minimise(groups).toArrow(), {}, {}
+    for group_no, (group, names) in enumerate(codebook.variables.items()):
+        own = found.filter(pc.equal(found["group"], str(group_no)))
+        # A group without rows predicts 0. The intercept's position of -1 puts it last.
+        coefficients, n_rows = np.append(np.zeros(len(names)), -np.inf), np.zeros(len(names) + 1, np.int64)
+        coefficients[own["position"].to_numpy()], n_rows[own["position"].to_numpy()] = own["coefficient"], own["n_rows"]
+        weights[group], support[group] = coefficients.tolist(), n_rows.tolist()
+    return Regressions(codebook, weights, support)
 
 
 def variable_totals(encoded: DataFrame, codebook: Codebook, *counts: Column) -> dict[Group, np.ndarray]:
@@ -164,31 +136,6 @@ def variable_totals(encoded: DataFrame, codebook: Codebook, *counts: Column) ->
     return dict(zip(codebook.variables, totals))
 
 
-def _first_guess(n_rows: np.ndarray, n_positive: np.ndarray) -> np.ndarray:
-    """Each variable's own log odds against the group's, drawn towards 0 as the penalty would."""
-    rate = n_positive[-1] / n_rows[-1]
-    prior_rows = 1 / (rate * (1 - rate))
-    log_odds = np.log((n_positive + prior_rows * rate) / (n_rows - n_positive + prior_rows * (1 - rate)))
-    return np.append(log_odds[:-1] - log_odds[-1], log_odds[-1])
-
-
-def _fit_wide(patterns: DataFrame, n_variables: int, n_rows: int) -> np.ndarray:
-    """MLlib averages the loss, so a penalty of one over the row count is the same objective."""
-    to_sparse_vector = CountVectorizerModel.from_vocabulary(
-        [str(position) for position in range(n_variables)], inputCol="terms", outputCol="features"
-    )
-    outcomes = F.array(F.col("n_rows") - F.col("n_positive"), "n_positive")
-    weighted = patterns.select(
-        F.col("hot_positions").cast("array<string>").alias("terms"),
-        F.posexplode(outcomes).alias("label", "weight"),
-    ).where(F.col("weight") > 0)
-    learner = LogisticRegression(
-        regParam=1 / n_rows, standardization=False, weightCol="weight", maxIter=1000, tol=1e-12
-    )
-    fitted = learner.fit(to_sparse_vector.transform(weighted))
-    return np.append(fitted.coefficients.toArray(), fitted.intercept)
-
-
 def fit_on_levels(
     rows: DataFrame, levels: DataFrame, features: Sequence[str], label: str, by: str
 ) -> tuple[Regressions, DataFrame]:
@@ -203,23 +150,28 @@ def fit_groups(rows: DataFrame, features: Sequence[str], label: str, by: str) ->
     return fit_on_levels(rows, fit_levels(rows, features, label, [by]), features, label, by)
 
 
-def fit_many_groups(rows: DataFrame, features: Sequence[str], label: str, by: str) -> DataFrame:
-    """The coefficient table of ``fit_groups``, for more groups than one codebook may hold.
+def fit_many_groups(rows: DataFrame, key: str, features: Sequence[str], label: str, by: str) -> DataFrame:
+    """The weights of ``fit_groups`` with their ``odds_ratio``, for any number of groups: nothing leaves the executors.
 
-    Groups are dealt into as many waves as it takes; each wave reads only its own rows.
+    Rows are unique in ``key``. Groups with one outcome are left out.
     """
-    levels = fit_levels(rows, features, label, [by])
-    n_waves = 1 + 2 * levels.count() // codebooks.MAX_LEVELS
-    wave = F.pmod(F.xxhash64(by), n_waves)
-    dealt = rows.select(by, label, *map(named, features), wave.alias("wave_no"))
-    if n_waves > 1:
-        dealt = stash(dealt, partition_by=["wave_no"])
-    tables = []
-    for wave_no in range(n_waves):
-        own_rows, own_levels = dealt.where(F.col("wave_no") == wave_no), levels.where(wave == wave_no)
-        regressions, _ = fit_on_levels(own_rows, own_levels, features, label, by)
-        tables.append(materialize(regressions.coefficient_table(rows.sparkSession)))
-    return reduce(DataFrame.unionByName, tables)
+    matrix = level_matrix(rows, key, fit_levels(rows, features, label, [by]), features, by)
+    group = F.col(by).cast("string")
+    # Ranges keep a small group's patterns together and spread a large one's over many tasks.
+    patterns = count_patterns(matrix.rows, label, [by]).repartitionByRange(by, F.xxhash64("hot_positions"))
+    weights = materialize(newton.minimise(patterns.withColumn("group", group)))
+
+    is_intercept = F.col("position") == INTERCEPT_POSITION
+    intercepts = weights.where(is_intercept & (F.abs("coefficient") < math.inf))
+    variables = matrix.variables.select(group.alias("group"), "position", "variable_name")
+    fitted = variables.join(intercepts, "group", "semi").join(weights, ["group", "position"], "left").fillna(0)
+    return fitted.unionByName(intercepts.withColumn("variable_name", F.lit(INTERCEPT))).select(
+        F.col("group").cast(rows.schema[by].dataType).alias(by),
+        "variable_name",
+        "n_rows",
+        "coefficient",
+        F.exp("coefficient").alias("odds_ratio"),
+    )
 
 
 def strongest_variables(weights: DataFrame, by: Sequence[str], count: int) -> DataFrame:

@@ -1,10 +1,12 @@
 """Sparse 0/1 matrices of a whole table, for any number of variables.
 
-While the variables fit a ``Codebook``, encoding is a projection. Beyond that they stay in a table
+While a ``Codebook`` can list the variables, encoding is a projection. Beyond that they stay in a table
 and are found by a salted join, with the same result.
 """
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +22,7 @@ from segscore.operators.levels import level_cuts
 from segscore.operators.ordered import with_row_number
 from segscore.operators.profiling import continuous_features
 from segscore.session import materialize
-from segscore.sources.tables import TooLargeError, collect_bounded
+from segscore.sources.tables import TooLargeError, collect_bounded, fetch_bounded
 
 INDICATOR_ORDER = ("feature_no", "number", "category")
 
@@ -42,7 +44,7 @@ class Indicators(NamedTuple):
 def level_matrix(rows: DataFrame, key: str, levels: DataFrame, features: Sequence[str], by: str) -> Matrix:
     """Encode rows, unique in ``key``, by their group's ``fit_levels``, leaving baselines out."""
     try:
-        return _by_projection(rows, codebook.Codebook.from_levels(levels, features, by))
+        return _by_projection(rows, codebook.Codebook.listing(levels, features, by))
     except TooLargeError:
         cut_entries = F.collect_list(F.struct("feature", "cut_points"))
         cuts = level_cuts(levels, [by]).groupBy(by).agg(F.map_from_entries(cut_entries).alias("_cuts"))
@@ -53,6 +55,25 @@ def level_matrix(rows: DataFrame, key: str, levels: DataFrame, features: Sequenc
         return Matrix(matrix.rows.drop("_cuts"), matrix.variables)
 
 
+def with_hot_entries(encoded: DataFrame, key: str, entries: DataFrame, by: str, name: str) -> DataFrame:
+    """Add to encoded rows, as the list ``name``, the entries of the variables that they set.
+
+    ``entries`` has a row for every variable: its group, its ``position`` and last its entry.
+    """
+    entry = entries.schema[-1]
+    entries = entries.select(by, "position", F.col(entry.name).alias("_entry"))
+    try:
+        listed = sorted(collect_bounded(entries, codebook.MAX_LEVELS, "variables", codebook.MAX_LISTED_BYTES))
+    except TooLargeError:
+        wanted = encoded.select(key, by, F.explode("hot_positions").alias("position"))
+        found = join_salted(wanted, entries, [by, "position"], salt_of(key))
+        per_row = found.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("position", "_entry"))).alias("_hot"))
+        return encoded.join(per_row, key, "left").withColumn(name, F.coalesce("_hot._entry", F.array())).drop("_hot")
+    lists = {group: [row[-1] for row in rows] for group, rows in groupby(listed, itemgetter(0))}
+    own = constant(lists, f"map<string, array<{entry.dataType.simpleString()}>>")[F.col(by).cast("string")]
+    return encoded.withColumn(name, F.transform("hot_positions", lambda position: own[position]))
+
+
 def fit_indicators(rows: DataFrame, features: Sequence[str]) -> Indicators:
     """Type the features and list every value of the categorical ones, with its ``n_rows``."""
     counts = materialize(value_counts(rows, features))
@@ -71,8 +92,9 @@ def indicator_matrix(rows: DataFrame, key: str, indicators: Indicators, features
     categorical = [name for name in features if name not in indicators.continuous]
     grouped = rows.withColumn(by, F.lit(only_group))
     try:
-        in_order = indicators.categories.orderBy(*INDICATOR_ORDER).select("variable_name")
-        listed = [row.variable_name for row in collect_bounded(in_order, codebook.MAX_LEVELS, "indicators")]
+        described = indicators.categories.select(*INDICATOR_ORDER, "variable_name")
+        found = fetch_bounded(described, codebook.MAX_LEVELS, "indicators", codebook.MAX_LISTED_BYTES)
+        listed = found.sort_by([(name, "ascending") for name in INDICATOR_ORDER])["variable_name"].to_pylist()
         matrix = _by_projection(grouped, codebook.Codebook(categorical, by, {only_group: listed}, {}))
     except TooLargeError:
         no_cuts = F.lit(None).cast("array<double>")

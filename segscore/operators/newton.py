@@ -1,96 +1,57 @@
-"""Newton's method for many penalised logistic regressions in the same passes over the data.
+"""Newton's method for any number of penalised logistic regressions, of any width, in the same passes.
 
 MLlib fits one model per call and needs hundreds of passes to settle rare variables. Here every task
-sums loss, gradient and Hessian over whichever rows it holds, Spark adds those up cell by cell, and
-all groups take a step. Less than ten passes do, and a group's size has no bearing on any one task.
+sums loss, gradient and sparse Hessian over whichever patterns it holds, the sums are shuffled by group,
+and the executors take each group's step. The weights stay a table throughout. Less than ten passes do,
+and a group's number of rows has no bearing on any one task.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segscore.functions.constants import pick
-from segscore.kernels import derivatives
-from segscore.session import materialize
+from segscore.kernels import derivatives, newton_steps
+from segscore.session import in_few_tasks, materialize
+from segscore.sources.tables import MAX_FETCHED_BYTES
 
-# Bounds what a task holds and what a pass returns. Groups that do not fit wait for a later pass.
-MAX_CELLS_PER_PASS = 8_000_000
-# Errors shrink quadratically, so after a step this small about a millionth is left.
-STEP_TOLERANCE = 2e-3
-# Far from the minimum a full step can overshoot by many units of log odds.
-MAX_STEP = 4.0
 MAX_PASSES = 200
+# The sums of more tasks than this are added up in two steps, so that no task receives them all.
+MAX_SUMS_PER_TASK = 64
 
 
-@dataclass
-class _Search:
-    """One group's way to its minimum. ``weights`` has the intercept last."""
-
-    group_no: int
-    weights: np.ndarray
-    step: np.ndarray | float = 0.0
-    best_objective: float = np.inf
-    n_passes: int = 0
-    is_done: bool = False
-
-    @property
-    def n_cells(self) -> int:
-        return derivatives.n_cells(len(self.weights))
-
-    def advance(self, cells: np.ndarray) -> None:
-        """Take a Newton step, or half of the last one back if that made things worse."""
-        self.n_passes += 1
-        if self.n_passes > MAX_PASSES:
-            raise RuntimeError(f"A regression did not converge in {MAX_PASSES} passes.")
-        loss, gradient, hessian = derivatives.unpack_sums(cells, len(self.weights))
-        is_penalised = np.arange(len(self.weights)) < len(self.weights) - 1
-        objective = loss + np.sum(is_penalised * self.weights**2) / 2
-        if objective > self.best_objective * (1 + 1e-12):
-            self.step = self.step / 2
-            self.weights = self.weights - self.step
-            return
-        step = -np.linalg.solve(hessian + np.diag(is_penalised), gradient + is_penalised * self.weights)
-        length = np.abs(step).max()
-        self.step = step * MAX_STEP / max(length, MAX_STEP)
-        self.weights = self.weights + self.step
-        self.best_objective, self.is_done = objective, length < STEP_TOLERANCE
-
-
-def minimise(patterns: DataFrame, starts: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
+def minimise(patterns: DataFrame) -> DataFrame:
     """Per group, the weights that minimise summed log loss plus half the squared coefficients.
 
-    ``patterns`` has ``group_no``, ``hot_positions``, ``n_rows`` and ``n_positive``. ``starts`` holds
-    first guesses for the groups to fit, each of which must have both outcomes. The intercept comes
-    last and is not penalised.
+    ``patterns`` has a text ``group``, ascending ``hot_positions``, ``n_rows`` and ``n_positive``. The result has
+    ``n_rows`` and ``coefficient`` per ``group`` and ``position``, up to the last position that a row sets. The
+    intercept is at -1. It is not penalised, and so is infinite for a group with one outcome.
     """
-    if not starts:
-        return {}
-    is_fitted = pick([group_no in starts for group_no in range(max(starts) + 1)], "boolean", F.col("group_no"))
-    fitted = patterns.where(is_fitted).select("group_no", "hot_positions", "n_rows", "n_positive")
-    packed = materialize(fitted.mapInArrow(derivatives.pack_patterns, derivatives.PACKED_SCHEMA))
-    searches = [_Search(group_no, starts[group_no]) for group_no in sorted(starts)]
-    while waiting := [search for search in searches if not search.is_done]:
-        cells_needed = np.cumsum([search.n_cells for search in waiting])
-        active = waiting[: max(1, np.count_nonzero(cells_needed <= MAX_CELLS_PER_PASS))]
-        for search, cells in zip(active, _sum_derivatives(packed, active)):
-            search.advance(cells)
-    return {search.group_no: search.weights for search in searches}
-
-
-def _sum_derivatives(packed: DataFrame, searches: Sequence[_Search]) -> list[np.ndarray]:
-    """One pass over the patterns; the cells of each search at its present weights."""
-    weights = {search.group_no: search.weights for search in searches}
-    totals = (
-        packed.mapInArrow(partial(derivatives.sum_derivatives, weights), derivatives.SUM_SCHEMA)
-        .groupBy("cell")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
-    )
-    ends = np.cumsum([search.n_cells for search in searches])
-    cells = np.zeros(ends[-1])
-    cells[totals["cell"].to_numpy()] = totals["amount"].to_numpy()
-    return np.split(cells, ends[:-1])
+    in_runs = patterns.select("group", "hot_positions", "n_rows", "n_positive").sortWithinPartitions("group")
+    packed = in_few_tasks(materialize(in_runs.mapInArrow(derivatives.pack_patterns, derivatives.PACKED_SCHEMA)))
+    n_tasks = packed.rdd.getNumPartitions()
+    searches = _advanced(_sums(packed.withColumn("weights", F.lit(None).cast("binary")), n_tasks))
+    for _ in range(MAX_PASSES):
+        unfinished = searches.where(~F.col("is_done")).select("group", "weights")
+        n_bytes = unfinished.agg(F.sum(F.octet_length("group") + F.octet_length("weights"))).first()[0]
+        if n_bytes is None:
+            return searches.mapInArrow(newton_steps.list_weights, newton_steps.WEIGHT_SCHEMA)
+        # Weights too large to broadcast mean many groups; adaptive execution then splits a very large one.
+        weights = F.broadcast(unfinished) if n_bytes <= MAX_FETCHED_BYTES else unfinished
+        sums = _sums(packed.join(weights, "group"), n_tasks)
+        searches = _advanced(sums.unionByName(searches, allowMissingColumns=True))
+    raise RuntimeError(f"A regression did not converge in {MAX_PASSES} passes.")
+
+
+def _sums(weighted: DataFrame, n_tasks: int) -> DataFrame:
+    sums = weighted.mapInArrow(derivatives.sum_derivatives, derivatives.SUM_SCHEMA)
+    if n_tasks > MAX_SUMS_PER_TASK:
+        # Stored first: a task that is run again may round differently, and must not deal its sums out anew.
+        dealt = materialize(sums).repartition("group", F.pmod(F.xxhash64("amounts"), math.isqrt(n_tasks)))
+        sums = dealt.sortWithinPartitions("group").mapInArrow(derivatives.merge_sums, derivatives.SUM_SCHEMA)
+    return sums.withColumn("is_done", F.lit(None).cast("boolean"))
+
+
+def _advanced(sums_and_searches: DataFrame) -> DataFrame:
+    by_group = sums_and_searches.repartition("group").sortWithinPartitions("group", F.col("is_done").isNull())
+    return materialize(by_group.mapInArrow(newton_steps.advance_searches, newton_steps.SEARCH_SCHEMA))

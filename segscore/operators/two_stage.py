@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segscore.functions.constants import constant
-from segscore.functions.features import named
+from segscore.functions.features import free_names, named
 from segscore.operators.binning import BinLimits
 from segscore.operators.cleaning import Fills, fill_missing
 from segscore.operators.levels import fit_levels
@@ -62,11 +62,18 @@ class TwoStageModel:
         return constant(chosen, "map<string, double>")[F.col("segment")]
 
     def predict(self, rows: DataFrame, policy: Policy = BEST_F1, details: bool = True) -> DataFrame:
-        """Append the 0/1 ``prediction``, and with ``details`` the segment and both probabilities."""
-        prediction = (F.col("lr_proba") >= self.threshold(policy)).cast("int")
-        given = [named(name) for name in rows.columns if name not in RESULT_COLUMNS]
-        appended = RESULT_COLUMNS if details else ["prediction"]
-        return self.score(rows).withColumn("prediction", prediction).select(*given, *appended)
+        """Append the 0/1 ``prediction``, and with ``details`` the segment and both probabilities.
+
+        All columns of ``rows`` stay. One that is named like an appended one is renamed by ``free_names``.
+        """
+        features, appended = self.regressions.codebook.features, RESULT_COLUMNS if details else ["prediction"]
+        require_columns(rows, features)
+        # Under these names no input column can meet a working column of the tree or the regressions.
+        private = [f"_input_{at}" for at in range(len(rows.columns))]
+        inputs = [F.col(private[rows.columns.index(name)]).alias(name) for name in features]
+        scored = self.score(rows.toDF(*private).select(*private, *inputs))
+        predicted = scored.withColumn("prediction", (F.col("lr_proba") >= self.threshold(policy)).cast("int"))
+        return predicted.select(*private, *appended).toDF(*free_names(rows.columns, appended), *appended)
 
     def explain(self, rows: DataFrame, n_risks: int) -> DataFrame:
         """Like ``score``, with counts of the variables that lower and raise it, and the worst by name."""

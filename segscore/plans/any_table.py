@@ -70,7 +70,10 @@ def score_any_table(
     model_dir: str | None = None,
     table: str = "lineitem",
     policy: Policy = BEST_F1,
+    threshold_dir: str | None = None,
 ) -> DataFrame:
     """Write a table's rows with the segment, probabilities and prediction of a saved model appended."""
-    scored = load_model(spark, model_dir or data_dir).predict(read_table(spark, data_dir, table), policy)
+    model = load_model(spark, model_dir or data_dir, threshold_folder=threshold_dir)
+    text_features = [name for name, fill in model.fills.items() if isinstance(fill, str)]
+    scored = model.predict(read_table(spark, data_dir, table, text_columns=text_features), policy)
     return Output(spark, output).publish(predictions=scored).read("predictions")

@@ -9,12 +9,12 @@ from segscore.operators.codebook import Codebook
 from segscore.operators.evaluation import ALL
 from segscore.operators.histogram import Histogram, value_counts
 from segscore.operators.levels import bin_levels, category_levels, fit_levels
-from segscore.operators.matrix import Matrix, fit_indicators, indicator_matrix, level_matrix
+from segscore.operators.matrix import fit_indicators, indicator_matrix, level_matrix, with_hot_entries
 from segscore.plans import BY_SEGMENT, job
 from segscore.sources import students
 from segscore.sources.output import Output, Partitioned, Version
 from segscore.sources.students import FEATURES, KEY, LABEL, MEASURES, NUMERIC_FEATURES
-from segscore.sources.tables import read_table
+from segscore.sources.tables import first_table, read_columns, read_table
 
 
 @job
@@ -73,7 +73,7 @@ def one_hot_full(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
-def write_encoding(segmented: DataFrame, key: str, out: Version, limits: BinLimits = BinLimits()) -> Matrix:
+def write_encoding(segmented: DataFrame, key: str, out: Version, limits: BinLimits = BinLimits()) -> None:
     """Write each segment's sparse 0/1 ``matrix``, its ``variables`` and the ``rules`` behind them."""
     levels = fit_levels(segmented, FEATURES, LABEL, BY_SEGMENT, limits)
     matrix = level_matrix(segmented, key, levels, FEATURES, "segment")
@@ -82,22 +82,39 @@ def write_encoding(segmented: DataFrame, key: str, out: Version, limits: BinLimi
         variables=matrix.variables,
         rules=levels,
     )
-    return matrix
 
 
 @job
 def transform_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Encode each segment with its own bins and categories, naming the variables that each row sets."""
+    """Encode each segment with its own bins and categories, naming the variables that each row sets.
+
+    ``data_dir`` holds a split cohort, or is the output of ``tree_segmentation``.
+    """
+    rows = students.cohort(spark, data_dir)
     with Output(spark, output).new_version() as out:
-        matrix = write_encoding(students.cohort(spark, data_dir), "member_id", out)
-    return matrix.rows.select("member_id", "segment", LABEL, "variable_names")
+        write_encoding(rows, "member_id", out)
+    named = with_hot_entries(out.read("matrix"), "member_id", out.read("variables"), "segment", "variable_names")
+    return named.drop("hot_positions")
+
+
+def _holds_encoding(spark: SparkSession, data_dir: str) -> bool:
+    return first_table(spark, data_dir, ["split_cohort", "segmented", "matrix"]) == "matrix"
+
+
+def cohort_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's bins and categories: learned from the cohort, or as ``transform_groups`` has written them."""
+    if _holds_encoding(spark, data_dir):
+        return read_table(spark, data_dir, "rules")
+    return fit_levels(students.cohort(spark, data_dir), FEATURES, LABEL, BY_SEGMENT)
 
 
 def encoded_cohort(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Codebook]:
-    """The cohort's sparse 0/1 matrix, and the codebook learned for it."""
-    rows = students.cohort(spark, data_dir)
-    codebook = Codebook.from_levels(fit_levels(rows, FEATURES, LABEL, BY_SEGMENT), FEATURES, "segment")
-    return codebook.encode(rows).select("member_id", "segment", LABEL, "hot_positions"), codebook
+    """The cohort's sparse 0/1 matrix by its ``cohort_levels``, and their codebook."""
+    codebook = Codebook.from_levels(cohort_levels(spark, data_dir), FEATURES, "segment")
+    columns = ["member_id", "segment", LABEL, "hot_positions"]
+    if _holds_encoding(spark, data_dir):
+        return read_columns(spark, data_dir, "matrix", columns), codebook
+    return codebook.encode(students.cohort(spark, data_dir)).select(*columns), codebook
 
 
 def write_stacked(matrix: DataFrame, codebook: Codebook, out: Version) -> Codebook:

@@ -7,9 +7,10 @@ from segscore.functions.constants import constant
 from segscore.functions.metrics import iv_strength
 from segscore.operators import information
 from segscore.operators.histogram import with_every_feature
-from segscore.operators.levels import apply_cuts, fit_levels
+from segscore.operators.levels import apply_cuts
 from segscore.operators.ranking import auc
 from segscore.plans import BY_SEGMENT, job
+from segscore.plans.encoding import cohort_levels
 from segscore.session import materialize
 from segscore.sources import students
 from segscore.sources.model_store import load_pooled_cuts
@@ -37,10 +38,6 @@ THEMES = {
 }
 
 
-def _cohort_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fit_levels(students.cohort(spark, data_dir), FEATURES, LABEL, BY_SEGMENT)
-
-
 def _variable_details(evidence: DataFrame) -> DataFrame:
     counts = [information.if_both_classes(F.col(name)).alias(name) for name in ("n_positive", "n_negative")]
     details = evidence.where(F.col("variable_name").isNotNull()).select(
@@ -52,7 +49,7 @@ def _variable_details(evidence: DataFrame) -> DataFrame:
 @job
 def woe_by_variable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every 0/1 variable of each segment its Weight of Evidence and its part of Information Value."""
-    return _variable_details(information.weights_of_evidence(_cohort_levels(spark, data_dir), BY_SEGMENT))
+    return _variable_details(information.weights_of_evidence(cohort_levels(spark, data_dir), BY_SEGMENT))
 
 
 def write_information(levels: DataFrame, out: Version) -> None:
@@ -68,9 +65,13 @@ def write_information(levels: DataFrame, out: Version) -> None:
 
 @job
 def information_value_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rank and grade each segment's features by the Information Value of their 0/1 variables."""
+    """Rank and grade each segment's features by the Information Value of their 0/1 variables.
+
+    ``data_dir`` holds a split cohort, or is the output of ``tree_segmentation`` or of ``transform_groups``.
+    """
+    levels = cohort_levels(spark, data_dir)
     with Output(spark, output).new_version() as out:
-        write_information(_cohort_levels(spark, data_dir), out)
+        write_information(levels, out)
     return out.read("feature_summary").drop("cut_points")
 
 
@@ -84,7 +85,7 @@ def warning_indicators(feature_summary: DataFrame) -> DataFrame:
 @job
 def early_warning_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each segment's five most telling features, with their cut points and what they stand for."""
-    evidence = information.weights_of_evidence(_cohort_levels(spark, data_dir), BY_SEGMENT)
+    evidence = information.weights_of_evidence(cohort_levels(spark, data_dir), BY_SEGMENT)
     return warning_indicators(information.rank_features(evidence, BY_SEGMENT, N_WARNING_INDICATORS))
 
 

@@ -14,7 +14,7 @@ from segscore.plans import job
 from segscore.sources import students
 from segscore.sources.output import Output, Version
 from segscore.sources.students import FEATURES, KEY, LABEL, NOT_FOR_TRAINING, NUMERIC_FEATURES, STATUS
-from segscore.sources.tables import read_table, require_columns
+from segscore.sources.tables import first_table, read_columns, read_table, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -86,8 +86,11 @@ def clean(raw: DataFrame) -> Cleaned:
 
 
 def clean_enrolments(spark: SparkSession, data_dir: str) -> Cleaned:
-    """``clean`` for the training table of a data folder."""
-    return clean(read_table(spark, data_dir, "enrolments"))
+    """``clean`` for a folder's ``enrolments``, or else what ``clean_training_table`` has written there."""
+    if first_table(spark, data_dir, ["enrolments", "cleaned"]) == "enrolments":
+        return clean(read_table(spark, data_dir, "enrolments"))
+    rows = read_columns(spark, data_dir, "cleaned", [KEY, LABEL, *FEATURES])
+    return Cleaned(rows, read_table(spark, data_dir, "value_counts"))
 
 
 def write_cleaned(raw: DataFrame, out: Version, unlabelled: str = "fill") -> None:

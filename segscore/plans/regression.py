@@ -1,11 +1,12 @@
 """Fitting the logistic regressions: per segment, per market, and for all students together."""
 
 import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscore.operators import newton
+from segscore.kernels.newton_steps import STEP_TOLERANCE
 from segscore.operators.codebook import Codebook
 from segscore.operators.evaluation import ALL, evaluate
 from segscore.operators.logistic import (
@@ -17,20 +18,19 @@ from segscore.operators.logistic import (
 )
 from segscore.operators.ranking import roc_points
 from segscore.operators.thresholds import CELLS, DEFAULT, METRICS
-from segscore.operators.two_stage import TwoStageModel
 from segscore.plans import BY_SEGMENT, job
 from segscore.plans.encoding import encoded_cohort, write_stacked
 from segscore.session import materialize, side_by_side
 from segscore.sources import students
 from segscore.sources.model_store import regression_tables, save_model
 from segscore.sources.output import Output, Version
-from segscore.sources.students import FEATURES, LABEL
+from segscore.sources.students import FEATURES, KEY, LABEL
 
 FIT_SETTINGS = {
     "penalty": "half the sum of squared coefficients",
     "intercept_is_penalised": False,
     "variables_are_rescaled": False,
-    "step_tolerance": newton.STEP_TOLERANCE,
+    "step_tolerance": STEP_TOLERANCE,
 }
 
 
@@ -54,7 +54,10 @@ def write_fit(patterns: DataFrame, codebook: Codebook, out: Version) -> None:
 
 @job
 def group_logistic_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit and save one penalised regression per segment, and list the coefficients."""
+    """Fit and save one penalised regression per segment, and list the coefficients.
+
+    ``data_dir`` holds a split cohort, or is the output of ``tree_segmentation`` or of ``transform_groups``.
+    """
     matrix, codebook = encoded_cohort(spark, data_dir)
     with Output(spark, output).new_version() as out:
         write_fit(count_patterns(matrix, LABEL, BY_SEGMENT), codebook, out)
@@ -75,8 +78,9 @@ def write_evaluation(scores: DataFrame, metrics: DataFrame, out: Version) -> Non
 @job
 def evaluate_group_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Judge each segment's regression on its training rows and tune the thresholds that scoring uses."""
-    regressions, patterns = fit_groups(students.cohort(spark, data_dir), FEATURES, LABEL, "segment")
-    scores = materialize(regressions.fitted_scores(patterns).drop("hot_positions"))
+    matrix, codebook = encoded_cohort(spark, data_dir)
+    patterns = count_patterns(matrix, LABEL, BY_SEGMENT)
+    scores = materialize(fit_regressions(patterns, codebook).fitted_scores(patterns).drop("hot_positions"))
     with Output(spark, output).new_version() as out:
         write_evaluation(scores, materialize(evaluate(scores, BY_SEGMENT)), out)
     return out.read("evaluation")
@@ -119,7 +123,7 @@ def market_logistic_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every market its own variables and regression, all fitted in the same passes."""
     rows = students.labelled_enrolments(spark, data_dir).where(F.col("market").isNotNull())
     others = [name for name in FEATURES if name != "market"]
-    return fit_many_groups(rows, others, LABEL, "market").drop("direction")
+    return fit_many_groups(rows, KEY, others, LABEL, "market")
 
 
 @job
@@ -132,7 +136,7 @@ def refit_stored_weights(
     refitted = fit_regressions(patterns, stored.regressions.codebook)
     # A segment that lacks either outcome today keeps the weights it had.
     weights = stored.regressions.weights | {name: refitted.weights[name] for name in refitted.fitted_groups}
-    save_model(spark, TwoStageModel(stored.tree, Regressions(refitted.codebook, weights), stored.thresholds), output)
+    save_model(spark, replace(stored, regressions=Regressions(refitted.codebook, weights)), output)
 
     keys = ["segment", "variable_name"]
     before = stored.regressions.weight_table(spark).select(*keys, F.col("coefficient").alias("stored_coefficient"))

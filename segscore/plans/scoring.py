@@ -1,7 +1,8 @@
 """Scoring new rows with a saved model.
 
 ``model_dir`` is the folder of the model, such as the ``model`` folder of a training run. Without it,
-the model's tables are expected beside the data.
+the model's tables are expected beside the data. ``threshold_dir`` is a folder with other thresholds than
+the model's own, such as the output of ``evaluate_group_models`` or ``stream_threshold_tuning``.
 """
 
 import logging
@@ -10,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscore.operators.evaluation import ALL
-from segscore.operators.thresholds import BEST_F1, THRESHOLD_TYPES, Policy
+from segscore.operators.ranking import as_scores
+from segscore.operators.thresholds import BEST_F1, THRESHOLD_TYPES, Policy, grid_counts, tune
 from segscore.operators.tree import HIGH, LOW, SEGMENTS
-from segscore.operators.two_stage import RESULT_COLUMNS
-from segscore.plans import job
+from segscore.operators.two_stage import RESULT_COLUMNS, collect_thresholds
+from segscore.plans import BY_SEGMENT, job
 from segscore.plans.preparation import clean_enrolments
 from segscore.session import materialize
 from segscore.sources import students
+from segscore.sources.model_store import threshold_table
 from segscore.sources.output import Output
 from segscore.sources.students import FEATURES, KEY, LABEL
 from segscore.sources.tables import read_table
@@ -56,9 +59,10 @@ def score_applicants(
     output: str | None = None,
     model_dir: str | None = None,
     policy: Policy = BEST_F1,
+    threshold_dir: str | None = None,
 ) -> DataFrame:
     """Score every applicants row in one pass without a shuffle; write the ``scores`` and a ``summary``."""
-    model = students.stored_model(spark, model_dir or data_dir)
+    model = students.stored_model(spark, model_dir or data_dir, threshold_dir)
     scored = model.predict(read_table(spark, data_dir, "applicants"), policy)
     with Output(spark, output).new_version() as out:
         out.write(scores=scored.select(*[name for name in (KEY, *RESULT_COLUMNS) if name in scored.columns]))
@@ -67,6 +71,28 @@ def score_applicants(
     return out.read("scores")
 
 
+@job
+def retune_then_score(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Tune the stored model's thresholds on known outcomes, publish them in ``output`` and score with them."""
+    stored = students.stored_model(spark, model_dir or data_dir)
+    scores = as_scores(stored.score(students.labelled_enrolments(spark, data_dir)), "lr_proba", LABEL)
+    tuned = collect_thresholds(tune(grid_counts(scores, BY_SEGMENT), BY_SEGMENT))
+    published = Output(spark, output).publish(model_thresholds=threshold_table(spark, tuned))
+
+    retuned = students.stored_model(spark, model_dir or data_dir, published.path)
+    predicted = retuned.predict(read_table(spark, data_dir, "applicants"))
+    return predicted.select(
+        KEY,
+        "segment",
+        "lr_proba",
+        retuned.threshold().alias("threshold"),
+        "prediction",
+        (F.col("lr_proba") >= stored.threshold()).cast("int").alias("stored_prediction"),
+    ).distinct()
+
+
 @job
 def score_custom_thresholds(
     spark: SparkSession,

@@ -54,3 +54,12 @@ SELECT policy_name, segment, threshold,
     count(*) FILTER ((lr_proba >= threshold)::INT <> prediction) AS n_changed
 FROM predicted JOIN policies USING (segment) GROUP BY ALL
 """
+
+RETUNED_PREDICTIONS = f"""
+WITH scores AS (WITH RECURSIVE {sql.scored(sql.LABELLED)} SELECT segment, lr_proba AS score, completed FROM scored),
+{sql.tuned("segment")},
+applications AS (WITH RECURSIVE {sql.predicted(sql.APPLICATIONS)} FROM predicted)
+SELECT enrolment_id, segment, lr_proba, coalesce(best.threshold, 0.5) AS threshold,
+    (lr_proba >= coalesce(best.threshold, 0.5))::INT AS prediction, applications.prediction AS stored_prediction
+FROM applications LEFT JOIN (FROM tuned WHERE threshold_type = 'best_f1') AS best USING (segment)
+"""

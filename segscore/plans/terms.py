@@ -13,7 +13,7 @@ from segscore.plans.scoring import SCORE_DECIMALS
 from segscore.plans.training import fit_students
 from segscore.session import materialize, side_by_side
 from segscore.sources import students
-from segscore.sources.model_store import model_tables
+from segscore.sources.model_store import find_model, model_tables
 from segscore.sources.output import Output, stash
 from segscore.sources.students import FEATURES, KEY, LABEL, STATUS
 from segscore.sources.tables import local_table, read_table
@@ -77,7 +77,7 @@ def term_retrain(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     it until the new one is complete.
     """
     models = Output(spark, model_dir)
-    stored = students.stored_model(spark, models.path if models.latest() else data_dir)
+    stored = students.stored_model(spark, models.path if find_model(spark, models.path) else data_dir)
     refreshed = students.with_known_outcome(merge_term(*_term_tables(spark, data_dir)))
     rows = stash(refreshed.select(KEY, STATUS, LABEL, *FEATURES))
     if not has_both_labels(rows, LABEL):

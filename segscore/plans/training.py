@@ -33,8 +33,8 @@ from segscore.sources.tables import read_table, require_columns, table_path
 
 log = logging.getLogger(__name__)
 
-# A run is over when these are finished; all other stages come before one of them.
-_LAST_STAGES = ("model", "report")
+# The model is published last, so that a run which fails anywhere leaves the old one in use.
+_LAST_STAGE = "model"
 
 
 class _Run:
@@ -49,7 +49,7 @@ class _Run:
         note = {"input": files.fingerprint(output.spark, source), **settings}
         previous = runs.latest()
         self.name = previous.name if resume and previous and previous.note == note else None
-        if self.name is None or all(map(self._finished, _LAST_STAGES)):
+        if self.name is None or self._finished(_LAST_STAGE):
             with runs.new_version(note) as started:
                 self.name = started.name
 
@@ -105,9 +105,8 @@ def train_full_run(
     )
     metrics = regression.read("tuned_metrics")
 
-    def publish_model() -> None:
-        evaluation = run.stage("evaluation", partial(write_evaluation, regression.read("scores"), metrics))
-        run.stage("model", partial(_write_model, segments, encoding, regression, evaluation))
+    def tune() -> Version:
+        return run.stage("evaluation", partial(write_evaluation, regression.read("scores"), metrics))
 
     def compare_and_report() -> Version:
         rivals = metrics.unionByName(single_model.read("tuned_metrics")).withColumnRenamed("segment", "scope")
@@ -115,7 +114,8 @@ def train_full_run(
         run.stage("report", partial(_write_findings, segments, information, regression, compared))
         return compared
 
-    _, comparison = side_by_side(spark, publish_model, compare_and_report)
+    evaluation, comparison = side_by_side(spark, tune, compare_and_report)
+    run.stage(_LAST_STAGE, partial(_write_model, segments, encoding, regression, evaluation))
     return comparison.read("comparison").drop(*CELLS)
 
 

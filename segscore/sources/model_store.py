@@ -7,14 +7,17 @@
 ``model_inputs``      the features, and the value that stands in for a missing one; optional if the caller knows
 """
 
+import logging
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from segscore.operators import codebook
 from segscore.operators.cleaning import Fills, number_and_text
-from segscore.operators.codebook import MAX_LEVELS, Codebook
+from segscore.operators.codebook import Codebook
 from segscore.operators.logistic import INTERCEPT, Regressions
 from segscore.operators.thresholds import THRESHOLD_TYPES, resolve_policy
 from segscore.operators.tree import SEGMENTS, Node, Tree
@@ -22,8 +25,22 @@ from segscore.operators.tree_tables import NODE_SCHEMA, node_table
 from segscore.operators.two_stage import TwoStageModel
 from segscore.session import side_by_side
 from segscore.sources.output import Output, Version
-from segscore.sources.tables import collect_bounded, find_table, local_table, read_table
-
+from segscore.sources.tables import (
+    TooLargeError,
+    collect_bounded,
+    find_table,
+    local_table,
+    places,
+    read_options,
+    table_in,
+    table_path,
+)
+
+log = logging.getLogger(__name__)
+
+REQUIRED_TABLES = ("model_nodes", "model_bins", "model_weights")
+# No table but the weights grows with the data, so one with more rows than this is no model's.
+MAX_ROWS = 1_000_000
 SCHEMAS = {
     "model_nodes": NODE_SCHEMA,
     "model_bins": "segment string, feature string, cut_points array<double>",
@@ -33,31 +50,48 @@ SCHEMAS = {
 }
 
 
-def _current_folder(spark: SparkSession, folder: str) -> str:
-    version = Output(spark, folder).latest()
-    return version.path if version else folder
+def find_model(spark: SparkSession, folder: str) -> str | None:
+    """The first of the folder's ``places`` that holds a whole model."""
+    return next((place for place in places(spark, folder) if _holds_model(spark, place)), None)
+
+
+def _holds_model(spark: SparkSession, place: str) -> bool:
+    return all(table_in(spark, place, name) for name in REQUIRED_TABLES)
 
 
 def read_model_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the model that ``load_model`` would load."""
-    return read_table(spark, _current_folder(spark, folder), name, SCHEMAS[name])
+    """One table of the model that ``load_model`` would load; without a whole model, the newest of that name."""
+    place = find_model(spark, folder)
+    return _read(spark, place and table_in(spark, place, name) or table_path(spark, folder, name), name)
 
 
-def _load_rows(spark: SparkSession, folder: str, name: str) -> list[Row]:
-    return collect_bounded(read_model_table(spark, folder, name), MAX_LEVELS, f"rows in {name}")
+def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.load(path, schema=SCHEMAS[name], **read_options(path))
 
 
-def load_tree(spark: SparkSession, folder: str) -> Tree:
-    """The saved tree alone."""
+def _rows(table: DataFrame) -> list[Row]:
+    return collect_bounded(table, MAX_ROWS, "rows in a table of the model")
+
+
+def _tree_of(nodes: DataFrame) -> Tree:
     return Tree(
         Node(row.node_path, row.probability, row.feature, row.cut_point, row.category, row.null_side)
-        for row in _load_rows(spark, folder, "model_nodes")
+        for row in _rows(nodes)
     )
 
 
+def _by_first_two(table: DataFrame) -> dict[tuple[str, str], object]:
+    return {(first, second): value for first, second, value in _rows(table)}
+
+
+def load_tree(spark: SparkSession, folder: str) -> Tree:
+    """The saved tree alone."""
+    return _tree_of(read_model_table(spark, folder, "model_nodes"))
+
+
 def load_cuts(spark: SparkSession, folder: str) -> dict[tuple[str, str], list[float]]:
     """The saved cut points alone, by segment and feature."""
-    return {(row.segment, row.feature): row.cut_points for row in _load_rows(spark, folder, "model_bins")}
+    return _by_first_two(read_model_table(spark, folder, "model_bins"))
 
 
 def load_pooled_cuts(spark: SparkSession, folder: str) -> dict[str, list[float]]:
@@ -68,58 +102,106 @@ def load_pooled_cuts(spark: SparkSession, folder: str) -> dict[str, list[float]]
     return {feature: sorted(points) for feature, points in pooled.items()}
 
 
-def _load_coefficients(spark: SparkSession, folder: str) -> dict[str, dict[str, float]]:
-    coefficients = defaultdict(dict)
-    for segment, variable_name, coefficient in sorted(_load_rows(spark, folder, "model_weights")):
-        coefficients[segment][variable_name] = coefficient
-    return {segment: by_name for segment, by_name in coefficients.items() if INTERCEPT in by_name}
+def load_thresholds(spark: SparkSession, folder: str) -> dict[tuple[str, str], float]:
+    """The newest thresholds in a folder, by segment and threshold type; none, with a warning, if it has none."""
+    return _thresholds_at(spark, find_table(spark, folder, "model_thresholds"), folder)
+
+
+def _thresholds_at(spark: SparkSession, path: str | None, folder: str) -> dict[tuple[str, str], float]:
+    thresholds = _by_first_two(_read(spark, path, "model_thresholds")) if path else {}
+    if not thresholds:
+        log.warning("There are no thresholds in %s, so 0.5 applies.", folder)
+    return thresholds
 
 
-def _load_thresholds(spark: SparkSession, folder: str) -> dict[tuple[str, str], float]:
-    if find_table(spark, folder, "model_thresholds") is None:
-        return {}
-    return {(segment, name): value for segment, name, value in _load_rows(spark, folder, "model_thresholds")}
+def regressions_of(bins: DataFrame, weights: DataFrame, features: Sequence[str]) -> Regressions:
+    """The regressions in the tables ``model_bins`` and ``model_weights``, of every segment that has an intercept."""
+    try:
+        cuts, listed = side_by_side(
+            bins.sparkSession,
+            lambda: _by_first_two(bins),
+            lambda: collect_bounded(weights, codebook.MAX_LEVELS, "weights", codebook.MAX_LISTED_BYTES),
+        )
+    except TooLargeError:
+        return _wide_regressions(_by_first_two(bins), weights, features)
+    by_segment = {row.segment: [] for row in sorted(listed) if row.variable_name == INTERCEPT}
+    for row in sorted(listed, key=lambda row: (row.variable_name == INTERCEPT, row.variable_name)):
+        by_segment.get(row.segment, []).append(row)
+    variables = {segment: [row.variable_name for row in rows[:-1]] for segment, rows in by_segment.items()}
+    coefficients = {segment: [row.coefficient for row in rows] for segment, rows in by_segment.items()}
+    return Regressions(Codebook(features, "segment", variables, cuts), coefficients)
 
 
-def _load_inputs(spark: SparkSession, folder: str) -> tuple[list[str], Fills]:
-    inputs = sorted(_load_rows(spark, folder, "model_inputs"))
-    fills = {row.feature: fill for row in inputs for fill in (row.fill_number, row.fill_text) if fill is not None}
-    return [row.feature for row in inputs], fills
+def _wide_regressions(cuts: Mapping, weights: DataFrame, features: Sequence[str]) -> Regressions:
+    """Only the coefficients are fetched. The names of very many categories stay a table."""
+    intercepts = {row.segment: row.coefficient for row in _rows(weights.where(F.col("variable_name") == INTERCEPT))}
+    variables = weights.where(F.col("variable_name") != INTERCEPT)
+    book = Codebook.from_names(variables, features, "segment", sorted(intercepts), cuts)
+    placed = book.variable_table(weights.sparkSession).join(variables, ["segment", "variable_name"])
+    coefficients = book.by_position(placed, "coefficient")
+    return Regressions(book, {segment: [*own, intercepts[segment]] for segment, own in coefficients.items()})
 
 
 def load_model(
-    spark: SparkSession, folder: str, features: Sequence[str] | None = None, fills: Fills | None = None
+    spark: SparkSession,
+    folder: str,
+    features: Sequence[str] | None = None,
+    fills: Fills | None = None,
+    threshold_folder: str | None = None,
 ) -> TwoStageModel:
-    """The newest model published in ``folder``, or else the one that lies there. Fails if a part is missing.
+    """The newest whole model published in ``folder``, or else the one that lies there. Fails if there is none.
 
-    Without ``features``, they and the fills are the saved ones.
+    Its thresholds are those in ``threshold_folder``, or without one the newest in ``folder`` that are not
+    older than the model. Without ``features``, they and the fills are the saved ones.
     """
-    # The version is chosen once, so a model published meanwhile cannot get mixed in.
-    folder = _current_folder(spark, folder)
-    loaders = (load_tree, load_cuts, _load_coefficients, _load_thresholds)
-    tree, cuts, coefficients, thresholds = side_by_side(spark, *[partial(load, spark, folder) for load in loaders])
+    # All paths are chosen in one walk, so a model published meanwhile cannot get mixed in.
+    threshold_path = threshold_folder and find_table(spark, threshold_folder, "model_thresholds")
+    for place in places(spark, folder):
+        paths = {name: table_in(spark, place, name) for name in SCHEMAS}
+        threshold_path = threshold_path if threshold_folder else threshold_path or paths["model_thresholds"]
+        if all(map(paths.get, REQUIRED_TABLES)):
+            break
+
+    def table(name: str) -> DataFrame:
+        if paths[name] is None:
+            raise FileNotFoundError(f"There is no whole model in {folder}: it lacks {name}.")
+        return _read(spark, paths[name], name)
+
+    nodes, bins, weights = map(table, REQUIRED_TABLES)
     if features is None:
-        features, fills = _load_inputs(spark, folder)
-    variables = {segment: sorted(set(by_name) - {INTERCEPT}) for segment, by_name in coefficients.items()}
-    weights = {
-        segment: [by_name[name] for name in (*variables[segment], INTERCEPT)]
-        for segment, by_name in coefficients.items()
-    }
-    regressions = Regressions(Codebook(features, "segment", variables, cuts), weights)
+        inputs = sorted(_rows(table("model_inputs")))
+        features = [row.feature for row in inputs]
+        fills = {row.feature: fill for row in inputs for fill in (row.fill_number, row.fill_text) if fill is not None}
+    tree, regressions, thresholds = side_by_side(
+        spark,
+        lambda: _tree_of(nodes),
+        lambda: regressions_of(bins, weights, features),
+        lambda: _thresholds_at(spark, threshold_path, threshold_folder or folder),
+    )
     return TwoStageModel(tree, regressions, thresholds, fills or {})
 
 
-def model_tables(spark: SparkSession, model: TwoStageModel) -> dict[str, DataFrame]:
-    """The model as its tables. Thresholds that were never tuned are written as 0.5."""
-    thresholds = dict(model.thresholds)
+def threshold_table(spark: SparkSession, tuned: Mapping[tuple[str, str], float]) -> DataFrame:
+    """The table of each segment's thresholds. Those that were never tuned are written as 0.5."""
+    thresholds = dict(tuned)
     for name in THRESHOLD_TYPES:
-        resolved = resolve_policy(name, SEGMENTS, model.thresholds)
-        thresholds |= {(segment, name): value for segment, value in resolved.items()}
+        thresholds |= {(segment, name): value for segment, value in resolve_policy(name, SEGMENTS, tuned).items()}
     records = [(*key, value) for key, value in sorted(thresholds.items())]
+    return local_table(spark, records, SCHEMAS["model_thresholds"])
+
+
+def model_checksum(spark: SparkSession, model: TwoStageModel) -> str:
+    """Text that tells models apart by the content of their tables, wherever they are stored."""
+    hashes = [table.select(F.xxhash64(F.to_json(F.struct("*")))) for table in model_tables(spark, model).values()]
+    return str(reduce(DataFrame.union, hashes).toDF("hash").agg(F.bit_xor("hash")).first()[0])
+
+
+def model_tables(spark: SparkSession, model: TwoStageModel) -> dict[str, DataFrame]:
+    """The model as its tables."""
     return {
         "model_nodes": node_table(spark, model.tree),
         **regression_tables(spark, model.regressions),
-        "model_thresholds": local_table(spark, records, SCHEMAS["model_thresholds"]),
+        "model_thresholds": threshold_table(spark, model.thresholds),
         "model_inputs": input_table(spark, model.regressions.codebook.features, model.fills),
     }
 

@@ -7,9 +7,11 @@ run is never seen and a running reader is never disturbed. Nothing is overwritte
 
 import json
 import re
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -20,9 +22,11 @@ from segscore.functions.features import named
 from segscore.session import scratch_folder, side_by_side
 from segscore.sources import files
 
+SCHEMA_FILE = "_schema.json"
 _VERSION_NAME = re.compile(r"v(\d{6,})")
 _NOTE = "_NOTE.json"
 _PUBLISHED = "_PUBLISHED"
+_CLAIMING = threading.Lock()
 
 
 class Partitioned(NamedTuple):
@@ -57,7 +61,7 @@ class Version:
         rows, columns = table if isinstance(table, Partitioned) else (table, ())
         rows.write.parquet(f"{self.path}/{name}.parquet", partitionBy=list(columns))
         # Folder names do not keep the types of partition columns, and an empty table has no folders.
-        self.write_text(f"{name}.parquet/_schema.json", rows.schema.json())
+        self.write_text(f"{name}.parquet/{SCHEMA_FILE}", rows.schema.json())
 
     def read(self, name: str) -> DataFrame:
         """A table with the columns and types that it was written with."""
@@ -75,7 +79,7 @@ class Version:
 def read_together(versions: Sequence[Version], name: str) -> DataFrame:
     """The rows that one or more versions hold under ``name``, in a single scan."""
     first = versions[0]
-    schema = StructType.fromJson(json.loads(first.read_text(f"{name}.parquet/_schema.json")))
+    schema = StructType.fromJson(json.loads(first.read_text(f"{name}.parquet/{SCHEMA_FILE}")))
     rows = first.spark.read.schema(schema).parquet(*[f"{version.path}/{name}.parquet" for version in versions])
     return rows if rows.columns == schema.names else rows.select(*map(named, schema.names))
 
@@ -105,9 +109,10 @@ class Output:
     @contextmanager
     def new_version(self, note: Mapping | None = None) -> Iterator[Version]:
         """A version to write to, which is published if the block ends without an error."""
-        version = self._version(max(self._numbers(), default=0) + 1)
-        # Creating the note also claims the number: a second writer that picked it fails here.
-        version.write_text(_NOTE, json.dumps(note or {}))
+        with _CLAIMING:
+            version = self._version(max(self._numbers(), default=0) + 1)
+            # Creating the note also claims the number: another process that picked it fails here.
+            version.write_text(_NOTE, json.dumps(note or {}))
         yield version
         version.write_text(_PUBLISHED, "")
 
@@ -125,6 +130,12 @@ class Output:
         return Version(self.spark, f"{self.path}/v{number:06d}")
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A path in Spark's warehouse for results that must outlast the session, named by the time in UTC."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/segscore/{name}_{datetime.now(UTC):%Y%m%d_%H%M%S}"
+
+
 def stash(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """``materialize`` for wide tables: as Parquet in shared scratch space, so that passes read only what they need."""
     return Output(rows.sparkSession).publish(rows=Partitioned(rows, partition_by)).read("rows")

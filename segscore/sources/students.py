@@ -7,24 +7,9 @@ from segscore.operators.cleaning import encode_label
 from segscore.operators.tree import SEGMENTS
 from segscore.operators.two_stage import TwoStageModel
 from segscore.sources.model_store import load_model
-from segscore.sources.tables import read_table, require_columns
-
-# The features in the order that breaks ties between them.
-FEATURE_TYPES = {
-    "service_type": "string",
-    "credit": "bigint",
-    "age": "bigint",
-    "government": "string",
-    "market": "string",
-    "new_customer": "string",
-    "payment_method": "string",
-    "gender": "string",
-    "dependents": "string",
-    "marital_status": "string",
-    "classification1": "bigint",
-    "classification2": "bigint",
-    "annual_income": "bigint",
-}
+from segscore.sources.schemas import FEATURE_TYPES
+from segscore.sources.tables import first_table, read_columns, read_table, require_columns
+
 FEATURES = tuple(FEATURE_TYPES)
 TEXT_FEATURES = tuple(name for name in FEATURES if FEATURE_TYPES[name] == "string")
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in TEXT_FEATURES)
@@ -52,26 +37,6 @@ _SCHOOL_NAMES = {
     "mean_score": "mean_proba",
 }
 
-_FEATURE_FIELDS = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
-SCHEMAS = {
-    "enrolments": (
-        "enrolment_id bigint, cust_id bigint, service_start_date date, weeks_with_service bigint, "
-        f"start_year bigint, start_month bigint, service_status string, {_FEATURE_FIELDS}"
-    ),
-    "applicants": (
-        "enrolment_id bigint, cust_id bigint, submitted_at timestamp, received_at timestamp, "
-        f"service_start_date date, {_FEATURE_FIELDS}, remarks string"
-    ),
-    "status_updates": (
-        "update_id bigint, enrolment_id bigint, service_status string, changed_at timestamp, "
-        "received_at timestamp"
-    ),
-    "past_scores": (
-        "score_id bigint, scored_at timestamp, market string, segment string, lr_proba double, "
-        "single_proba double, completed int"
-    ),
-}
-
 
 def in_school_terms(rows: DataFrame) -> DataFrame:
     """Rename an operator's positives and negatives to completers and quitters."""
@@ -108,8 +73,11 @@ def usable_rows(rows: DataFrame, *probabilities: str) -> DataFrame:
 
 
 def cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intake that arrives already split into High and Low."""
-    return usable_rows(read_table(spark, data_dir, "split_cohort"))
+    """The intake that arrives already split into High and Low, or else the rows that ``tree_segmentation`` wrote."""
+    keys = {"split_cohort": "member_id", "segmented": KEY}
+    table = first_table(spark, data_dir, keys)
+    rows = read_columns(spark, data_dir, table, [keys[table], "segment", LABEL, *FEATURES])
+    return usable_rows(rows.withColumnRenamed(KEY, "member_id"))
 
 
 def logged_scores(spark: SparkSession, data_dir: str, *probabilities: str) -> DataFrame:
@@ -117,6 +85,6 @@ def logged_scores(spark: SparkSession, data_dir: str, *probabilities: str) -> Da
     return usable_rows(read_table(spark, data_dir, "past_scores"), *probabilities)
 
 
-def stored_model(spark: SparkSession, model_dir: str) -> TwoStageModel:
+def stored_model(spark: SparkSession, model_dir: str, threshold_dir: str | None = None) -> TwoStageModel:
     """The saved model, set up to score students."""
-    return load_model(spark, model_dir, FEATURES, SCORING_FILLS)
+    return load_model(spark, model_dir, FEATURES, SCORING_FILLS, threshold_dir)

@@ -1,14 +1,17 @@
 """Reading named tables, and moving model-sized data between Spark and Python."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
+from segscore.functions.features import named
 from segscore.sources import files
-from segscore.sources.output import Output
+from segscore.sources.output import SCHEMA_FILE, Output, Version
+from segscore.sources.schemas import SCHEMAS
 
 MAX_FETCHED_BYTES = 32 * 2**20
 # The formats of tables, preferred one first. CSV is for spreadsheet exports, and costs a pass to find its types.
@@ -26,13 +29,28 @@ class TooLargeError(ValueError):
     """A table that has to fit in one process holds more rows than allowed."""
 
 
+def places(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Where a folder's tables are looked for: in its published versions from the newest on, and last in itself."""
+    yield from (version.path for version in Output(spark, folder).versions())
+    yield folder
+
+
+def table_in(spark: SparkSession, place: str, name: str) -> str | None:
+    """The path of ``<name>.parquet`` or ``<name>.csv`` directly in ``place``."""
+    return next((path for suffix in READ_OPTIONS if files.exists(spark, path := f"{place}/{name}.{suffix}")), None)
+
+
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The path of ``<name>.parquet`` or ``<name>.csv`` in ``folder``, or else in its newest published version."""
-    for suffix in READ_OPTIONS:
-        if files.exists(spark, path := f"{folder}/{name}.{suffix}"):
-            return path
-    version = Output(spark, folder).latest()
-    return version and find_table(spark, version.path, name)
+    """The path of a table in the first of the folder's ``places`` that holds it."""
+    return next((path for place in places(spark, folder) if (path := table_in(spark, place, name))), None)
+
+
+def first_table(spark: SparkSession, folder: str, names: Collection[str]) -> str:
+    """The first of ``names`` that the folder has a table of. Fails if it has none."""
+    for name in names:
+        if find_table(spark, folder, name):
+            return name
+    raise FileNotFoundError(f"There is no table {' or '.join(names)} in {folder}.")
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
@@ -43,10 +61,32 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
-def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
-    """A named table from a folder of input tables or from another job's output."""
+def read_table(
+    spark: SparkSession, folder: str, name: str, schema: str | None = None, text_columns: Collection[str] = ()
+) -> DataFrame:
+    """A named table from a folder of input tables or from another job's output.
+
+    In CSV, the columns of the school's tables have their declared types and ``text_columns`` are text, so a
+    code such as 007 stays as it is. Only the types of other columns are guessed from their values.
+    """
     path = table_path(spark, folder, name)
-    return spark.read.load(path, schema=schema, **read_options(path))
+    if schema is None and files.exists(spark, f"{path}/{SCHEMA_FILE}"):
+        return Version(spark, path.rpartition("/")[0]).read(name)
+    rows = spark.read.load(path, schema=schema, **read_options(path))
+    if schema or not path.endswith(".csv"):
+        return rows
+    declared = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else []
+    types = {field.name: field.dataType for field in [*rows.schema, *declared]}
+    types |= dict.fromkeys(text_columns, StringType())
+    typed = StructType([StructField(column, types[column]) for column in rows.columns])
+    return spark.read.load(path, schema=typed, **read_options(path))
+
+
+def read_columns(spark: SparkSession, folder: str, name: str, columns: Sequence[str]) -> DataFrame:
+    """These columns of a named table. Fails naming any that it lacks."""
+    rows = read_table(spark, folder, name)
+    require_columns(rows, columns)
+    return rows.select(*columns)
 
 
 def read_options(path: str) -> dict[str, object]:
@@ -62,22 +102,35 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise MissingColumnsError(f"Required columns are missing: {', '.join(missing)}.")
 
 
-def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """All of ``rows``, or an error if there are over ``max_rows``. Never a part of them."""
-    collected = rows.limit(max_rows + 1).collect()
-    if len(collected) > max_rows:
-        raise TooLargeError(f"There are more than {max_rows:,} {what}.")
-    return collected
+def row_bytes(rows: DataFrame) -> Column:
+    """About the size of a row: its texts and lists at their length, and eight bytes for every column."""
+    size = F.lit(8 * len(rows.columns)).cast("long")
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(named(field.name)))
+        elif not isinstance(field.dataType, AtomicType):
+            size += F.zeroifnull(F.octet_length(F.to_json(named(field.name))))
+    return size
 
 
-def fetch_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
-    """``collect_bounded`` for tables that go on to every task: as Arrow, and bounded in bytes as well."""
-    table = rows.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows or table.nbytes > MAX_FETCHED_BYTES:
+def fetch_bounded(rows: DataFrame, max_rows: int, what: str, max_bytes: int = MAX_FETCHED_BYTES) -> pa.Table:
+    """All of ``rows``, in any order, or an error if they are too many or too long. Never a part of them.
+
+    An executor adds up their sizes, and sends none of them if they are over ``max_bytes``.
+    """
+    in_one_task = rows.limit(max_rows + 1).coalesce(1).withColumn("_task", F.spark_partition_id())
+    measured = in_one_task.withColumn("_bytes", F.sum(row_bytes(rows)).over(Window.partitionBy("_task")))
+    table = measured.where(F.col("_bytes") <= max_bytes).drop("_task", "_bytes").toArrow()
+    if table.num_rows > max_rows or not (table.num_rows or rows.isEmpty()):
         raise TooLargeError(f"There are more than {max_rows:,} {what}, or they are too long.")
     return table
 
 
+def collect_bounded(rows: DataFrame, max_rows: int, what: str, max_bytes: int = MAX_FETCHED_BYTES) -> list[Row]:
+    """``fetch_bounded`` as Python rows."""
+    return [Row(**record) for record in fetch_bounded(rows, max_rows, what, max_bytes).to_pylist()]
+
+
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """Python records as a DataFrame of one partition. They travel as Arrow, so reading them starts no Python task."""
     fields = StructType.fromDDL(schema)

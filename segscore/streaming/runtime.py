@@ -12,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from segscore.kernels.repeats import first_in_each_batch
 from segscore.session import cached
-from segscore.sources import files, students
+from segscore.sources import files
 from segscore.sources.output import Output
+from segscore.sources.schemas import SCHEMAS
 from segscore.sources.tables import read_options, read_table, table_path
 
 MAX_BYTES_PER_BATCH = 8 * 2**30
@@ -32,7 +33,7 @@ def arriving_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         folder, _, file_name = path.rpartition("/")
         path = f"{folder}/{{{file_name}}}"
-    reader = spark.readStream.schema(students.SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # By default, a file that turns up a week older than the newest one would be ignored.
     return reader.option("maxFileAge", "36500d").load(path, **options)
 

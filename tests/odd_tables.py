@@ -9,7 +9,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from segscore.sources.students import FEATURE_TYPES, FEATURES, SCHEMAS
+from segscore.sources.schemas import SCHEMAS
+from segscore.sources.students import FEATURES
 
 Tables = dict[str, list[dict]]
 
@@ -22,10 +23,7 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "array<double>": pa.list_(pa.float64()),
 }
-_FEATURE_FIELDS = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
 _SCHEMAS = SCHEMAS | {
-    "split_cohort": f"member_id bigint, segment string, completed int, {_FEATURE_FIELDS}",
-    "upload_lines": "upload_id bigint, line_no bigint, file_name string, line_text string",
     "lineitem": (
         "l_returnflag string, l_quantity double, l_extendedprice double, l_discount double, l_tax double, "
         "l_linenumber int, l_linestatus string"

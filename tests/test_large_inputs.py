@@ -3,13 +3,19 @@
 import subprocess
 import sys
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
-from segscore.kernels import cuts, derivatives, node_counts, repeats
-from segscore.operators import cell_search, histogram, keys
-from segscore.plans import information, preparation, segmentation, uploads
+from segscore.kernels import cuts, derivatives, newton_steps, node_counts, repeats
+from segscore.operators import cell_search, codebook, histogram, keys
+from segscore.operators.logistic import fit_groups
+from segscore.operators.tree import Node, Tree
+from segscore.operators.two_stage import TwoStageModel
+from segscore.plans import counselling, encoding, information, preparation, segmentation, uploads
+from segscore.sources.model_store import load_model, save_model
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_jobs_against_sql import STATEMENTS
 
@@ -21,6 +27,9 @@ from tests.test_jobs_against_sql import STATEMENTS
         information.woe_by_variable,
         segmentation.exact_tree_top_levels,
         uploads.upload_ingest,
+        uploads.score_uploaded_files,
+        encoding.single_model_matrix,
+        counselling.applicant_risk_factors,
     ],
     ids=lambda job: job.__name__,
 )
@@ -28,9 +37,27 @@ def test_results_hold_when_nothing_fits_a_task_or_a_broadcast(spark, odd_dir, mo
     monkeypatch.setattr(histogram, "MAX_VALUES_PER_TASK", 1)
     monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 1)
     monkeypatch.setattr(cell_search, "MAX_CELLS", 1)
+    monkeypatch.setattr(codebook, "MAX_LISTED_BYTES", 1300)
     assert_same_rows(job(spark, odd_dir).toArrow(), run_sql(STATEMENTS[job], odd_dir))
 
 
+def test_a_model_of_110_000_categories_is_fitted_saved_loaded_and_scored(spark, tmp_path):
+    note = F.expr("if(id < 110000, concat('note ', id), concat('card ', id % 2))")
+    label = (F.pmod(F.xxhash64("id"), 10) <= F.col("id") % 3).cast("int")
+    rows = spark.range(220_000).withColumns({"method": note, "kind": F.col("id") % 3, "y": label})
+    fitted, patterns = fit_groups(rows.withColumn("segment", F.lit("High")), ["method", "kind"], "y", "segment")
+    save_model(spark, TwoStageModel(Tree([Node("T", 0.2)]), fitted), str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    assert loaded.regressions.codebook.overflow.features == ["method"]
+
+    # At the minimum, each coefficient equals the completions that its rows have beyond the predicted ones.
+    scored = loaded.predict(rows).toPandas()
+    surplus = (scored["y"] - scored["lr_proba"]).groupby("method_" + scored["method"]).sum().drop("method_card 0")
+    coefficients = loaded.regressions.weight_table(spark).toPandas().set_index("variable_name")["coefficient"]
+    assert len(surplus) == 110_001 and np.abs(coefficients[surplus.index] - surplus).max() < 0.005
+    assert set(fitted.score(patterns).toPandas()["lr_proba"]) == set(scored["lr_proba"])
+
+
 def test_a_much_repeated_row_leaves_each_batch_once():
     batch = pa.record_batch({"id": [7] * 5000 + [3, 7, 9], "place": range(5003)})
     thinned = list(repeats.first_in_each_batch("id", iter([batch, batch])))
@@ -38,6 +65,6 @@ def test_a_much_repeated_row_leaves_each_batch_once():
 
 
 def test_kernels_load_where_the_package_is_not_installed(tmp_path):
-    kernels = [cuts.search_stretches, node_counts.choose_splits, derivatives.sum_derivatives]
+    kernels = [cuts.search_stretches, node_counts.choose_splits, derivatives.sum_derivatives, newton_steps.Search]
     load = "import pickle, sys; sys.modules['segscore'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(kernels), cwd=tmp_path, check=True)

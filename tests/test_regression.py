@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from segscore.kernels import newton_steps
 from segscore.operators import codebook, logistic, newton
 from segscore.operators.codebook import Codebook
 from segscore.plans import common_sql, regression, scoring_sql, validation
 from segscore.sources import students
+from segscore.sources.model_store import load_model
 from segscore.sources.students import FEATURES
 from segscore.sources.tables import local_table, read_table
 from tests import brute_force
@@ -52,17 +54,35 @@ def test_market_regressions(spark, data_dir):
     assert_groups_are_fitted(found, sql_frame(common_sql.LABELLED, data_dir), "market")
 
 
-def test_more_groups_than_fit_one_codebook_or_one_pass(spark, odd_dir, monkeypatch):
+def test_more_groups_than_fit_a_codebook_or_a_broadcast(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(codebook, "MAX_LEVELS", 300)
-    monkeypatch.setattr(newton, "MAX_CELLS_PER_PASS", 2500)
+    monkeypatch.setattr(newton, "MAX_FETCHED_BYTES", 0)
+    monkeypatch.setattr(newton, "MAX_SUMS_PER_TASK", 0)
     found = regression.market_logistic_fits(spark, odd_dir).toPandas()
     assert_groups_are_fitted(found, sql_frame(common_sql.LABELLED, odd_dir), "market")
 
 
-def test_groups_too_wide_for_a_hessian(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_VARIABLES", 3)
+def test_groups_wider_than_the_joint_preconditioner(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(newton_steps, "N_JOINT_SLOTS", 3)
     found = regression.group_logistic_fit(spark, odd_dir).toPandas()
-    assert_groups_are_fitted(found, sql_frame(common_sql.COHORT, odd_dir), "segment", tolerance=0.005)
+    assert_groups_are_fitted(found, sql_frame(common_sql.COHORT, odd_dir), "segment")
+
+
+def test_thousands_of_variables_on_billions_of_rows_reach_the_minimum(spark):
+    draws, widths = np.random.default_rng(0), [1500, 1200, 20, 4]
+    hot = draws.integers(0, widths, (6000, 4)) + np.cumsum([0, *widths[:-1]])
+    n_rows = draws.integers(1, 5, len(hot))
+    n_rows, n_positive = n_rows * 10**6, draws.binomial(n_rows, 0.3) * 10**6
+    records = zip(["a"] * len(hot), hot.tolist(), n_rows.tolist(), n_positive.tolist())
+    book = Codebook(["x"], "team", {"a": [f"x_{at}" for at in range(sum(widths))]}, {})
+    weights = np.array(logistic.fit_regressions(local_table(spark, records, PATTERN_SCHEMA), book).weights["a"])
+
+    matrix, penalty = np.zeros((len(hot), len(weights))), np.diag([1.0] * sum(widths) + [0.0])
+    matrix[np.arange(len(hot))[:, None], hot] = matrix[:, -1] = 1
+    chance = 1 / (1 + np.exp(-matrix @ weights))
+    gradient = matrix.T @ (n_rows * chance - n_positive) + penalty @ weights
+    distance_left = np.linalg.solve(matrix.T * (n_rows * chance * (1 - chance)) @ matrix + penalty, gradient)
+    assert np.abs(distance_left).max() < TOLERANCE
 
 
 def test_global_regression(spark, data_dir):
@@ -85,6 +105,10 @@ def test_refitted_weights_are_saved_for_scoring(spark, data_dir, tmp_path):
     saved = students.stored_model(spark, str(tmp_path)).regressions
     assert as_tuples(saved.weight_table(spark), *keys, "coefficient") == as_tuples(found, *keys, "coefficient")
 
+    applicants = read_table(spark, data_dir, "applicants")
+    by_loader = [load(spark, str(tmp_path)).predict(applicants) for load in (load_model, students.stored_model)]
+    assert as_tuples(by_loader[0]) == as_tuples(by_loader[1])
+
     flags = scoring_sql.ALIGNED_FLAGS.replace(common_sql.APPLICATIONS, common_sql.LABELLED)
     rows, table = sql_frame(f"({flags}) JOIN {common_sql.LABELLED} USING (enrolment_id)", data_dir), found.toPandas()
     for segment, members in rows.groupby("segment"):

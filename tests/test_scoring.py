@@ -4,6 +4,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from segscore.operators.thresholds import resolve_policy
 from segscore.operators.tree import Node, Tree
@@ -71,6 +72,25 @@ def test_scoring_needs_the_features_and_nothing_else(spark, odd_dir):
         model.predict(applicants.drop("gender", "government"))
 
 
+def test_input_columns_survive_under_any_name(spark, odd_dir):
+    model, applicants = students.stored_model(spark, odd_dir), read_table(spark, odd_dir, "applicants")
+    names = ["Segment", "input_segment", "leaf_path", "_place", "_input_0"]
+    found = model.predict(applicants.withColumns({name: F.lit(name) for name in names}))
+    assert found.columns == [*applicants.columns, "input_input_Segment", *names[1:], *RESULT_COLUMNS]
+    assert as_tuples(found) == [(*row[:-4], *names, *row[-4:]) for row in as_tuples(model.predict(applicants))]
+
+
+def test_thresholds_may_come_from_a_folder_of_their_own(spark, odd_dir, tmp_path, caplog):
+    def predictions(**options) -> list[tuple]:
+        return as_tuples(scoring.score_applicants(spark, odd_dir, **options).distinct(), "enrolment_id", "prediction")
+
+    assert predictions(threshold_dir=str(tmp_path)) == predictions(policy=0.5)
+    assert "0.5 applies" in caplog.text
+    retuned = as_tuples(scoring.retune_then_score(spark, odd_dir, str(tmp_path)), "enrolment_id", "prediction")
+    assert predictions(threshold_dir=str(tmp_path)) == retuned != predictions()
+    assert [path.name for path in tmp_path.glob("*/*.parquet")] == ["model_thresholds.parquet"]
+
+
 def test_a_scoring_run_reports_its_counts(spark, odd_dir, tmp_path):
     scoring.score_applicants(spark, odd_dir, str(tmp_path))
     summary = read_table(spark, str(tmp_path), "summary")

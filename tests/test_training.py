@@ -25,10 +25,12 @@ def versions_per_stage(spark, output: Path) -> dict[str, int]:
 
 @pytest.fixture(scope="module")
 def resumed_run(spark, odd_dir, tmp_path_factory) -> tuple[dict, Path]:
-    """The result and the folder of a run that was stopped in its third stage and started again."""
+    """The result and the folder of a run that was stopped in its third stage and in its report, and went on."""
     output = tmp_path_factory.mktemp("run")
-    with stop_after("segscore.plans.training.write_encoding"):
-        training.train_full_run(spark, odd_dir, str(output))
+    for step in ("write_encoding", "write_report"):
+        with stop_after(f"segscore.plans.training.{step}"):
+            training.train_full_run(spark, odd_dir, str(output))
+        assert Output(spark, f"{output}/model").latest() is None
     return {row[:2]: row for row in training.train_full_run(spark, odd_dir, str(output)).collect()}, output
 
 
@@ -129,13 +131,16 @@ def test_merging_a_term_again_changes_nothing_and_strays_are_set_aside(spark, od
 
 
 def test_retraining_replaces_the_model_only_when_it_is_complete(spark, odd_dir, tmp_path):
-    model_dir = odd_tables.write(odd_tables.model(), tmp_path)
+    model_dir, tables = odd_tables.write(odd_tables.model(), tmp_path / "models"), odd_tables.build()
+    for row in tables["model_weights"]:
+        row["coefficient"] = -row["coefficient"]
+    beside_another_model = odd_tables.write(tables, tmp_path / "data")
     before = as_tuples(scoring.score_applicants(spark, odd_dir, model_dir=model_dir))
     with stop_after("segscore.sources.output.Version.write"):
-        terms.term_retrain(spark, odd_dir, model_dir)
+        terms.term_retrain(spark, beside_another_model, model_dir)
     assert as_tuples(scoring.score_applicants(spark, odd_dir, model_dir=model_dir)) == before
 
-    retrained, stored = terms.term_retrain(spark, odd_dir, model_dir).orderBy("model_name").collect()
+    retrained, stored = terms.term_retrain(spark, beside_another_model, model_dir).orderBy("model_name").collect()
     assert as_tuples(scoring.score_applicants(spark, odd_dir, model_dir=model_dir)) != before
     refreshed = common_sql.LABELLED.replace("enrolments", f"({terms_sql.REFRESHED_ENROLMENTS})")
     rows = sql_frame(f"(WITH RECURSIVE {common_sql.scored(refreshed)} FROM scored)", odd_dir)
