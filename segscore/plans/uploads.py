@@ -1,77 +1,107 @@
 """Files sent in for scoring: checking their headers, loading them, and scoring them."""
 
-from datetime import UTC, datetime
+import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscore.operators.keys import join_salted
 from segscore.operators.thresholds import BEST_F1, Policy
+from segscore.operators.two_stage import RESULT_COLUMNS
 from segscore.plans import job
-from segscore.session import cached, scratch_folder
+from segscore.session import materialize
 from segscore.sources import students, uploads
-from segscore.sources.output import Output, Version, read_together
-from segscore.sources.students import FEATURE_TYPES, FEATURES
+from segscore.sources.output import Output, Version, lasting_folder, read_together, stash
+from segscore.sources.schemas import FEATURE_TYPES
+from segscore.sources.students import FEATURES
 from segscore.sources.tables import read_table, table_path
-from segscore.sources.uploads import LINE_COLUMNS, OK
+from segscore.sources.uploads import LINE_COLUMNS, LINE_KEY, OK
+
+log = logging.getLogger(__name__)
+
+# The columns that senders commonly add to the features.
+USUAL_EXTRAS = ("cust_id", "service_start_date", "weeks_with_service", "remarks")
 
 
 def _accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("verdict") == OK).drop("line_text", "verdict")
+    return parsed.where(F.col("verdict") == OK).drop("line_text", "verdict", "awaits_header")
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("verdict") != OK).select(*LINE_COLUMNS, "verdict")
+    return parsed.where(F.col("verdict") != OK).select(*LINE_COLUMNS, "verdict", "awaits_header")
 
 
 @job
 def upload_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every uploaded file's header for the 13 features before anything is scored."""
-    return uploads.check_headers(read_table(spark, data_dir, "upload_lines"), FEATURES)
+    listed = uploads.list_uploads(read_table(spark, data_dir, "upload_lines"))
+    return uploads.check_headers(listed, FEATURES).drop("file_name", "reason")
 
 
 @job
 def upload_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load new uploads into ``typed_rows`` and a ``quarantine``, and return every line loaded so far.
+    """Load new lines into ``typed_rows`` and a ``quarantine``, and return every line loaded so far.
 
-    Each load adds one version to ``output`` that lists its uploads, so loading one again adds nothing.
+    Each load adds one version to ``output`` and skips the lines of earlier ones, so an upload may be sent
+    again or in parts. Lines that come before their header are judged again when it arrives.
     """
     store = Output(spark, output)
-    lines = read_table(spark, data_dir, "upload_lines")
-    if earlier := list(store.versions()):
-        lines = join_salted(lines, read_together(earlier, "uploads"), ["upload_id"], uploads.chunk_no(), "anti")
-    with cached(uploads.parse_lines(lines, FEATURE_TYPES).drop("extra_columns")) as parsed:
-        load = store.publish(
-            typed_rows=_accepted(parsed),
-            quarantine=_rejected(parsed),
-            uploads=parsed.select("upload_id").distinct(),
-        )
+    lines, earlier = read_table(spark, data_dir, "upload_lines").select(*LINE_COLUMNS), list(store.versions())
+    if earlier:
+        loaded = [read_together(earlier, name).select(*LINE_KEY) for name in ("headers", "typed_rows", "quarantine")]
+        lines = stash(lines.join(reduce(DataFrame.union, loaded), LINE_KEY, "anti"))
+    headers = new_headers = materialize(lines.where(F.col("line_no") == 1))
+    if earlier:
+        waiting = read_together(earlier, "quarantine").where("awaits_header").select(*LINE_COLUMNS)
+        now_headed = join_salted(waiting, new_headers.select("upload_id"), ["upload_id"], uploads.chunk_no(), "semi")
+        lines = lines.union(now_headed)
+        headers = headers.union(read_together(earlier, "headers"))
+
+    parsed = stash(uploads.parse_lines(lines, headers, FEATURE_TYPES).drop("extra_columns"), ["verdict"])
+    load = store.publish(typed_rows=_accepted(parsed), quarantine=_rejected(parsed), headers=new_headers)
     typed = read_together([load, *earlier], "typed_rows").withColumn("verdict", F.lit(OK))
-    every_line = typed.unionByName(read_together([load, *earlier], "quarantine"), allowMissingColumns=True)
-    return every_line.select("upload_id", "line_no", "verdict", *FEATURES)
+    every_line = typed.unionByName(read_quarantine([load, *earlier]), allowMissingColumns=True)
+    return every_line.select(*LINE_KEY, "verdict", *FEATURES)
+
+
+def read_quarantine(loads: Sequence[Version]) -> DataFrame:
+    """The lines that ``loads`` have set aside, without those that were judged again once their header came."""
+    set_aside, headed = read_together(loads, "quarantine"), read_together(loads, "headers").select("upload_id")
+    still_waiting = join_salted(set_aside.where("awaits_header"), headed, ["upload_id"], uploads.chunk_no(), "anti")
+    return set_aside.where("not awaits_header").unionByName(still_waiting)
 
 
 def score_file(
-    spark: SparkSession, source: str, model_dir: str, output: str | None = None, policy: Policy = BEST_F1
+    spark: SparkSession,
+    source: str,
+    model_dir: str,
+    output: str | None = None,
+    policy: Policy = BEST_F1,
+    threshold_dir: str | None = None,
 ) -> Version:
-    """Write ``predictions``: every usable row of ``source`` with the four result columns appended.
+    """Write ``predictions``: every usable row of ``source``, all its columns, and the four result columns.
 
     A path or pattern ending in ``.csv`` is read as CSV files; anything else as a Parquet table, either
-    of uploaded lines or of typed rows. CSV that cannot be scored goes to ``refused_uploads`` and
-    ``rejected_lines`` with the reason. Without ``output`` the folder is named after the time of the run.
+    of uploaded lines or of typed rows. An input column whose name is taken gets ``input_`` before it. CSV that
+    cannot be scored goes to ``refused_uploads`` and ``rejected_lines`` with file name and reason. Without
+    ``output``, the folder lies in Spark's warehouse and is named after the time of the run.
     """
-    model = students.stored_model(spark, model_dir)
-    folder = Output(spark, output or f"{scratch_folder(spark)}/predictions_{datetime.now(UTC):%Y%m%d_%H%M%S}")
+    model = students.stored_model(spark, model_dir, threshold_dir)
     is_csv = source.rstrip("/").lower().endswith(".csv")
     rows = uploads.read_csv_lines(spark, source) if is_csv else spark.read.parquet(source)
-    if not set(LINE_COLUMNS) <= set(rows.columns):
-        return folder.publish(predictions=model.predict(rows, policy))
-    with cached(uploads.parse_lines(rows, FEATURE_TYPES)) as parsed:
-        return folder.publish(
-            predictions=model.predict(_accepted(parsed), policy),
-            rejected_lines=_rejected(parsed),
-            refused_uploads=uploads.check_headers(rows, FEATURES).where(~F.col("accepted")),
-        )
+    set_aside = {}
+    if set(LINE_COLUMNS) <= set(rows.columns):
+        listed = materialize(uploads.list_uploads(rows))
+        parsed = stash(uploads.parse_lines(rows, listed, FEATURE_TYPES), ["verdict"])
+        rows = uploads.spread_extras(_accepted(parsed), listed, FEATURES, RESULT_COLUMNS)
+        set_aside["rejected_lines"] = _rejected(parsed).drop("awaits_header")
+        set_aside["refused_uploads"] = uploads.check_headers(listed, FEATURES).where("not accepted").drop("accepted")
+    folder = Output(spark, output or lasting_folder(spark, "predictions"))
+    published = folder.publish(predictions=model.predict(rows, policy), **set_aside)
+    log.info("The predictions are in %s.", published.path)
+    return published
 
 
 @job
@@ -82,8 +112,22 @@ def score_uploaded_files(
     model_dir: str | None = None,
     policy: Policy = BEST_F1,
     source: str | None = None,
+    threshold_dir: str | None = None,
 ) -> DataFrame:
     """Validate and score the uploaded lines in ``data_dir``, or else the CSV files or table at ``source``."""
     source = source or table_path(spark, data_dir, "upload_lines")
-    predictions = score_file(spark, source, model_dir or data_dir, output, policy).read("predictions")
-    return predictions.drop("file_name", "extra_columns", *FEATURES)
+    predictions = score_file(spark, source, model_dir or data_dir, output, policy, threshold_dir).read("predictions")
+    if set(LINE_KEY) <= set(predictions.columns):
+        return predictions.select(*LINE_KEY, *RESULT_COLUMNS)
+    return predictions.drop(*FEATURES)
+
+
+@job
+def deliver_upload_predictions(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score the uploaded lines and show each prediction beside its file, its account and its features."""
+    source = table_path(spark, data_dir, "upload_lines")
+    predictions = score_file(spark, source, model_dir or data_dir, output).read("predictions")
+    absent = {name: F.lit(None).cast("string") for name in USUAL_EXTRAS if name not in predictions.columns}
+    return predictions.withColumns(absent).select(*LINE_KEY, "file_name", *USUAL_EXTRAS, *FEATURES, *RESULT_COLUMNS)

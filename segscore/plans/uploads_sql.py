@@ -1,7 +1,9 @@
 """The upload jobs in DuckDB SQL."""
 
 from segscore.plans import common_sql as sql
-from segscore.sources.students import FEATURE_TYPES, FEATURES, NUMERIC_FEATURES
+from segscore.plans.uploads import USUAL_EXTRAS
+from segscore.sources.schemas import FEATURE_TYPES
+from segscore.sources.students import FEATURES, NUMERIC_FEATURES
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _SPLIT_LINES = f"""split_lines AS MATERIALIZED (
@@ -49,3 +51,11 @@ LINE_SCORES = f"""
 WITH RECURSIVE {sql.predicted(f"(SELECT * FROM ({LINE_VERDICTS}) WHERE verdict = 'ok')")}
 SELECT upload_id, line_no, segment, dt_proba, lr_proba, prediction FROM predicted
 """
+
+DELIVERED_LINES = f"""
+WITH {_SPLIT_LINES}
+SELECT upload_id, line_no, file_name, {sql.each("fields[list_position(names, '{name}')] AS {name}", USUAL_EXTRAS)},
+    {", ".join(FEATURES)}, segment, dt_proba, lr_proba, prediction
+FROM ({LINE_SCORES}) JOIN ({LINE_VERDICTS}) USING (upload_id, line_no) JOIN split_lines USING (upload_id, line_no)
+JOIN upload_lines USING (upload_id, line_no) JOIN headers USING (upload_id)
+"""

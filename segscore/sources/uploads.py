@@ -10,24 +10,43 @@ from pyspark.sql import functions as F
 
 from segscore.functions.constants import computed_once, constant
 from segscore.functions.csv_fields import is_bad_integer, raw_fields, unquote
-from segscore.operators.keys import join_group_facts
+from segscore.functions.features import free_names
+from segscore.operators.keys import is_small
 from segscore.operators.ordered import with_row_number
+from segscore.session import materialize
+from segscore.sources.tables import local_table
 
-LINE_COLUMNS = ("upload_id", "line_no", "file_name", "line_text")
+LINE_KEY = ["upload_id", "line_no"]
+LINE_COLUMNS = (*LINE_KEY, "file_name", "line_text")
 OK, BAD_HEADER, MALFORMED, BAD_NUMBER = "ok", "bad_header", "malformed", "bad_number"
 LINES_PER_CHUNK = 20_000
+# A table cannot have any number of columns. Senders' columns beyond the most common stay in a list.
+MAX_SPREAD_COLUMNS = 2000
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One or many CSV files as lines. A large file is read and numbered by many tasks."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    """One or many CSV files as lines. A large file is read and numbered by many tasks.
+
+    A file of no bytes has one null line, so that it can be refused by name like any other.
+    """
+    texts = spark.read.text(path)
+    lines = texts.select(
+        _plain_path("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
     numbered = with_row_number(lines, "line_no", ["file_name"], ["split_start", "read_order"])
-    return numbered.withColumn("upload_id", F.xxhash64("file_name")).select(*LINE_COLUMNS)
+    listed = local_table(spark, zip(texts.inputFiles()), "path string")
+    first_lines = listed.select(_plain_path("path").alias("file_name"), F.lit(1).cast("bigint").alias("line_no"))
+    empty = first_lines.join(numbered.where(F.col("line_no") == 1), "file_name", "anti")
+    every_file = numbered.unionByName(empty, allowMissingColumns=True)
+    return every_file.withColumn("upload_id", F.xxhash64("file_name")).select(*LINE_COLUMNS)
+
+
+def _plain_path(column: str) -> Column:
+    """Spark writes a path without a host with one slash in some places and with three in others."""
+    return F.regexp_replace(column, r"^(\w+):///", "$1:/")
 
 
 def chunk_no() -> Column:
@@ -39,50 +58,93 @@ def _is_data_line() -> Column:
     return (F.col("line_no") != 1) & (F.col("line_text") != "")
 
 
-def _header_names(lines: DataFrame) -> DataFrame:
-    names = F.transform(raw_fields(F.col("line_text")), unquote)
-    return lines.where(F.col("line_no") == 1).select("upload_id", computed_once(names).alias("names"))
+def list_uploads(lines: DataFrame) -> DataFrame:
+    """Per upload: its ``file_name``, its header as ``line_text`` (null if absent), and its ``n_data_lines``."""
+    is_header = F.col("line_no") == 1
+    counts = lines.groupBy("upload_id", "file_name", F.when(is_header, F.col("line_text")).alias("line_text"))
+    return counts.agg(F.count_if(_is_data_line()).alias("n_lines")).groupBy("upload_id").agg(
+        F.min("file_name").alias("file_name"),
+        F.max("line_text").alias("line_text"),
+        F.sum("n_lines").alias("n_data_lines"),
+    )
 
 
-def check_headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Per upload: the required columns it lacks, its other columns, and its number of data lines."""
+def _with_names(headers: DataFrame) -> DataFrame:
+    return headers.withColumn("names", computed_once(F.transform(raw_fields(F.col("line_text")), unquote)))
+
+
+def check_headers(listed: DataFrame, required: Sequence[str]) -> DataFrame:
+    """For ``list_uploads``: the required columns that each lacks, its other columns, and why it is refused."""
     wanted, names = constant(required, "array<string>"), F.coalesce(F.array_compact("names"), F.array())
     missing = F.array_except(wanted, names)
-    sizes = lines.groupBy("upload_id").agg(F.count_if(_is_data_line()).alias("n_data_lines"))
-    return sizes.join(_header_names(lines), "upload_id", "left").select(
+    reason = F.when(F.col("line_text").isNull(), "no_header").when(F.col("names").isNull(), "malformed_header")
+    return _with_names(listed).select(
         "upload_id",
+        "file_name",
         F.sort_array(missing).alias("missing_columns"),
         F.sort_array(F.array_except(names, wanted)).alias("extra_columns"),
         (F.size(missing) == 0).alias("accepted"),
         "n_data_lines",
+        reason.when(F.size(missing) > 0, "missing_columns").alias("reason"),
     )
 
 
-def _layouts(lines: DataFrame, required: Sequence[str]) -> DataFrame:
-    """For each upload that has all required columns: where they are, and where the others are."""
+def _layouts(headers: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Per header: where the required columns are, or null if one is missing, and where the others are."""
     positions = F.array(*[(F.array_position("names", name) - 1).cast("int") for name in required])
     columns = F.transform("names", lambda name, at: F.struct(name.alias("name"), at.alias("position")))
     extras = F.filter(columns, lambda column: ~F.array_contains("positions", column["position"]))
+    is_whole = F.array_min("positions") >= 0
     return (
-        _header_names(lines)
+        _with_names(headers)
         .withColumn("positions", computed_once(positions))
-        .where(F.array_min("positions") >= 0)
-        .select("upload_id", F.size("names").alias("n_fields"), "positions", extras.alias("extras"))
+        .select(
+            "upload_id",
+            F.zeroifnull(F.array_size("names")).alias("n_fields"),
+            F.when(is_whole, F.col("positions")).alias("positions"),
+            F.when(is_whole, extras).alias("extras"),
+        )
     )
 
 
-def parse_lines(lines: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
+def _with_layouts(lines: DataFrame, headers: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The data lines with their layouts, in one scan. In a shuffled join, adaptive execution splits a bulk upload."""
+    layouts = materialize(_layouts(headers, required))
+    layouts = F.broadcast(layouts) if is_small(layouts) else layouts
+    return lines.where(_is_data_line()).join(layouts, "upload_id", "left")
+
+
+def spread_extras(
+    accepted: DataFrame, headers: DataFrame, required: Sequence[str], reserved: Sequence[str]
+) -> DataFrame:
+    """Turn the named ``extra_columns`` of accepted lines into text columns, null where an upload lacks one.
+
+    A name that is ``reserved``, that a header repeats, or that differs from another only in case is changed by
+    ``free_names``. The spelling in lower case keeps its name.
+    """
+    names = _layouts(headers, required).select("upload_id", F.explode("extras.name").alias("name")).dropna()
+    repeats = names.groupBy("upload_id", "name").agg(F.sequence(F.lit(0), F.count("*") - 1).alias("repeats"))
+    uses = repeats.select("name", F.explode("repeats").alias("repeat")).groupBy("name", "repeat").count()
+    found = uses.orderBy(F.desc("count"), "name", "repeat").limit(MAX_SPREAD_COLUMNS + 1).collect()
+    spread = sorted(found[:MAX_SPREAD_COLUMNS], key=lambda row: (row.repeat, row.name != row.name.lower(), row.name))
+
+    def value_of(name: str, repeat: int) -> Column:
+        return F.get(F.filter("extra_columns", lambda extra: extra["name"] == name), repeat)["value"]
+
+    kept = accepted.columns if len(found) > len(spread) else accepted.drop("extra_columns").columns
+    new_names = free_names([row.name for row in spread], [*kept, *reserved])
+    return accepted.select(*kept, *[value_of(*row[:2]).alias(name) for row, name in zip(spread, new_names)])
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
     """Every data line's ``verdict``, with its typed and ``extra_columns`` if that is ok, else its raw text.
 
+    ``headers`` is a stored table of each upload's first ``line_text``; a line without one there ``awaits_header``.
     ``column_types`` maps the required columns to ``string`` or ``bigint``. Nothing is trimmed or
     repaired, and null or empty lines are skipped.
     """
     required = list(column_types)
-    split = (
-        join_group_facts(lines, _layouts(lines, required), ["upload_id"], chunk_no())
-        .where(_is_data_line())
-        .withColumn("fields", computed_once(raw_fields(F.col("line_text"))))
-    )
+    split = _with_layouts(lines, headers, required).withColumn("fields", computed_once(raw_fields(F.col("line_text"))))
     texts = {name: unquote(F.get("fields", F.get("positions", at))) for at, name in enumerate(required)}
     verdict = F.when(F.col("positions").isNull(), BAD_HEADER)
     verdict = verdict.when(~F.array_size("fields").eqNullSafe(F.col("n_fields")), MALFORMED)
@@ -103,6 +165,7 @@ def parse_lines(lines: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
         "file_name",
         F.when(~is_ok, F.col("line_text")).alias("line_text"),
         "verdict",
+        F.col("n_fields").isNull().alias("awaits_header"),
         *[F.when(is_ok, F.col(name).try_cast(kind)).alias(name) for name, kind in column_types.items()],
         F.when(is_ok, extra_columns).alias("extra_columns"),
     )

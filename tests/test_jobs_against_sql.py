@@ -82,6 +82,8 @@ STATEMENTS = {
     uploads.upload_ingest: uploads_sql.LINE_VERDICTS,
     uploads.score_uploaded_files: uploads_sql.LINE_SCORES,
     counselling.cohort_facts: counselling_sql.SEGMENT_FACTS,
+    scoring.retune_then_score: scoring_sql.RETUNED_PREDICTIONS,
+    uploads.deliver_upload_predictions: uploads_sql.DELIVERED_LINES,
     counselling.top_drivers: counselling_sql.STRONGEST_FACTORS,
     counselling.applicant_risk_factors: counselling_sql.FACTORS_PER_APPLICANT,
     counselling.counselling_list: counselling_sql.APPLICANTS_BY_RISK,

@@ -5,6 +5,7 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from segscore.functions.csv_fields import raw_fields, unquote
@@ -51,6 +52,59 @@ def test_loading_an_upload_again_adds_no_rows(spark, odd_dir, tmp_path):
         assert_same_rows(loaded.toArrow(), run_sql(uploads_sql.LINE_VERDICTS, odd_dir))
 
 
+def test_an_upload_may_arrive_in_parts_with_its_header_in_any(spark, odd_dir, tmp_path):
+    lines = odd_tables.build()["upload_lines"]
+    for part in range(3):
+        some = [row for row in lines if (row["upload_id"] + row["line_no"]) % 3 == part]
+        data_dir = odd_tables.write({"upload_lines": some}, tmp_path / f"part{part}")
+        loaded = uploads.upload_ingest(spark, data_dir, str(tmp_path / "loaded"))
+    assert_same_rows(loaded.toArrow(), run_sql(uploads_sql.LINE_VERDICTS, odd_dir))
+
+
+def lines_with_extras(tmp_path, *extras: list[str]) -> str:
+    """One upload of one line for each list of extra columns, whose values count up."""
+    lines = []
+    for upload_id, names in enumerate(extras):
+        for line_no, fields in ((1, [*names, *FEATURES]), (2, [f"0{at}" for at in range(len(names))] + [1] * 13)):
+            lines.append((upload_id, line_no, "sent.csv", odd_tables.csv_line(fields)))
+    folder = odd_tables.write({"upload_lines": odd_tables.records("upload_lines", lines)}, tmp_path)
+    return f"{folder}/upload_lines.parquet"
+
+
+def test_senders_columns_stand_as_columns_whatever_their_names(spark, odd_dir, tmp_path, monkeypatch):
+    headers = ["Note", "segment", "a.b `c`", "AGE"], ["note", "note", "leaf_path", "line_no"]
+    source = lines_with_extras(tmp_path, *headers)
+    own = ["input_Note", "input_segment", "a.b `c`", "input_AGE"]
+    own += ["note", "input_input_note", "leaf_path", "input_line_no"]
+    first, second = uploads.score_file(spark, source, odd_dir).read("predictions").orderBy("upload_id").collect()
+    assert [first[name] for name in own] == ["00", "01", "02", "03", *[None] * 4]
+    assert [second[name] for name in own] == [*[None] * 4, "00", "01", "02", "03"]
+    assert (second.line_no, first.age, first.segment) == (2, 1, second.segment)
+
+    monkeypatch.setattr("segscore.sources.uploads.MAX_SPREAD_COLUMNS", 1)
+    listed = uploads.score_file(spark, source, odd_dir).read("predictions").where("upload_id = 0").first().extra_columns
+    assert listed == [("Note", "00"), ("segment", "01"), ("a.b `c`", "02"), ("AGE", "03")]
+
+
+def test_scoring_reads_the_lines_twice_however_many_uploads_there_are(spark, odd_dir, monkeypatch):
+    source, read_parquet = f"{odd_dir}/upload_lines.parquet", DataFrameReader.parquet
+    n_lines, n_read = spark.read.parquet(source).count(), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def counting(reader, *paths):
+        rows = read_parquet(reader, *paths)
+        return rows.mapInArrow(count, rows.schema) if paths == (source,) else rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
+    monkeypatch.setattr("segscore.operators.keys.MAX_BROADCAST_ROWS", 0)
+    uploads.score_uploaded_files(spark, odd_dir).collect()
+    assert n_read.value == 2 * n_lines
+
+
 def test_a_file_read_by_many_tasks_keeps_its_line_numbers(spark, tmp_path):
     (tmp_path / "long.csv").write_text("".join(f"line {number}\r\n" for number in range(1, 5001)))
     session = spark.newSession()
@@ -68,16 +122,21 @@ def test_csv_files_and_tables_score_alike(spark, odd_dir, tmp_path):
     odd_tables.write({"applicants": same_content}, tmp_path)
     (tmp_path / "whole.csv").write_text("\n".join(map(odd_tables.csv_line, records)), encoding="utf-8-sig")
     (tmp_path / "lacking.csv").write_text("age,credit\n1,2\n")
+    (tmp_path / "no bytes.csv").touch()
     from_csv = uploads.score_file(spark, f"{tmp_path}/*.csv", odd_dir, str(tmp_path / "out"), policy=0.3)
     from_table = uploads.score_file(spark, f"{tmp_path}/applicants.parquet", odd_dir, policy=0.3)
 
-    given_id = F.map_from_entries("extra_columns")["enrolment_id"].cast("bigint")
-    scored_lines = from_csv.read("predictions").withColumn("enrolment_id", given_id)
+    scored_lines = from_csv.read("predictions").withColumn("enrolment_id", F.col("enrolment_id").cast("bigint"))
     columns = (*header, *RESULT_COLUMNS)
     assert as_tuples(scored_lines, *columns) == as_tuples(from_table.read("predictions"), *columns)
     rejected = as_tuples(from_csv.read("rejected_lines"), "line_text", "verdict")
     assert rejected == [("1,2", "bad_header"), ("too,short", "malformed")]
-    assert [len(row.missing_columns) for row in from_csv.read("refused_uploads").collect()] == [11]
+    refused = as_tuples(from_csv.read("refused_uploads"), "file_name", "reason", "missing_columns")
+    assert [(name.rpartition("/")[2], reason, len(missing)) for name, reason, missing in refused] == [
+        ("lacking.csv", "missing_columns", 11),
+        ("no%20bytes.csv", "no_header", 13),
+    ]
+    assert from_table.path.startswith(spark.conf.get("spark.sql.warehouse.dir"))
     assert re.search(r"/predictions_\d{8}_\d{6}/", from_table.path)
 
 
