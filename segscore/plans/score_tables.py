@@ -5,22 +5,27 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segscore.functions.features import named
+from segscore.operators.keys import join_group_facts, join_null_safe, salt_of
+from segscore.operators.ordered import with_row_number
 from segscore.operators.two_stage import TwoStageModel
 from segscore.plans import job
+from segscore.session import materialize
 from segscore.sources import students
 from segscore.sources.keyed_table import KeyedTable
-from segscore.sources.output import Output, Partitioned, Version
+from segscore.sources.model_store import model_checksum
+from segscore.sources.output import Output, Partitioned
 from segscore.sources.students import KEY
-from segscore.sources.tables import collect_bounded, read_table
+from segscore.sources.tables import local_table, read_table
 
 Month = tuple[int | None, int | None]
 
 MONTH_COLUMNS = ("start_year", "start_month")
-# Every month is a folder; far more of them than a calendar has means that the columns are corrupt.
-MAX_MONTHS = 100_000
+# What a month's scores were made from. A month is scored again when any of these changes.
+MONTH_FACTS = ("n_rows", "checksum", "model")
 
 
 def prediction_table(spark: SparkSession, output: str | None = None) -> KeyedTable:
@@ -53,41 +58,49 @@ def latest_prediction_upsert(
 ) -> DataFrame:
     """Merge scored applicants, batch by batch, into a table with one current prediction per account."""
     model, table = students.stored_model(spark, model_dir or data_dir), prediction_table(spark, output)
-    batches = arrival_batches(read_table(spark, data_dir, "applicants"), n_batches)
-    for batch in batches:
-        table.merge(account_predictions(model, batch), fold=batch is batches[-1])
+    for batch in arrival_batches(read_table(spark, data_dir, "applicants"), n_batches):
+        table.merge(account_predictions(model, batch))
     return table.read()
 
 
-def _in_months(months: Sequence[Month]) -> Column:
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit(str(None))) for name in MONTH_COLUMNS]
-    listed = F.concat_ws("/", *parts).isin([f"{year}/{month}" for year, month in months])
-    # Implied by the list, but simple enough for Parquet to skip the other years by.
-    year = F.col("start_year")
-    return listed & (year.isNull() | year.isin(*{start_year for start_year, _ in months} - {None}))
+def _month_facts(enrolments: DataFrame, model: TwoStageModel) -> DataFrame:
+    # A hash skips nulls, so a value that moves to a neighbouring column is noticed only by their places.
+    columns = [named(name) for name in enrolments.columns]
+    content = F.xxhash64(*columns, *[column.isNull() for column in columns])
+    facts = enrolments.groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("n_rows"), F.bit_xor(content).alias("checksum"))
+    return materialize(facts.withColumn("model", F.lit(model_checksum(enrolments.sparkSession, model))))
 
 
-def _current_months(history: Output) -> dict[Version, list[Month]]:
-    """For each version, the months that it holds and that no later version has rewritten."""
-    seen, current = set(), {}
-    for version in history.versions():
-        current[version] = [month for month in map(tuple, version.note["months"]) if month not in seen]
-        seen.update(current[version])
-    return current
+def _of_months(rows: DataFrame, months: DataFrame, keys: Sequence[str] = MONTH_COLUMNS) -> DataFrame:
+    wanted = months.select(*keys, F.lit(True).alias("_is_wanted"))
+    return join_group_facts(rows, wanted, keys, salt_of(KEY)).where("_is_wanted").drop("_is_wanted")
 
 
 def read_score_history(history: Output) -> DataFrame:
-    """The scored history: every month as it was last written."""
-    parts = [version.read("scores").where(_in_months(months)) for version, months in _current_months(history).items()]
-    return reduce(DataFrame.unionByName, parts)
+    """The scored history: every month from the version that the newest table ``months`` names for it."""
+    versions = list(history.versions())
+    months = versions[0].read("months")
+    in_use = {name for (name,) in months.select("version").distinct().collect()} | {versions[0].name}
+    parts = [own.read("scores").withColumn("_version", F.lit(own.name)) for own in versions if own.name in in_use]
+    located = months.withColumnRenamed("version", "_version")
+    return _of_months(reduce(DataFrame.unionByName, parts), located, [*MONTH_COLUMNS, "_version"]).drop("_version")
 
 
-def write_months(model: TwoStageModel, enrolments: DataFrame, months: Sequence[Month], history: Output) -> None:
-    """Score the given months and publish them together. The files of other months are not touched."""
+def _write_months(
+    model: TwoStageModel, enrolments: DataFrame, due: DataFrame, finished: DataFrame, history: Output
+) -> DataFrame:
+    """Publish the ``due`` months together, and return all that are finished then. No other file is touched."""
+    year = F.col("start_year")
+    # Implied by the months, but simple enough for Parquet to skip the other years by.
+    near = enrolments.where(year.isNull() | year.between(*due.agg(F.min(year), F.max(year)).first()))
     # Rebalancing gives each month few files, and still splits a month that is too large for one task.
-    rows = enrolments.where(_in_months(months)).hint("rebalance", *MONTH_COLUMNS)
-    with history.new_version({"months": months}) as out:
-        out.write(scores=Partitioned(model.predict(rows), MONTH_COLUMNS))
+    rows = _of_months(near, due).hint("rebalance", *MONTH_COLUMNS)
+    with history.new_version() as out:
+        out.write(
+            scores=Partitioned(model.predict(rows), MONTH_COLUMNS),
+            months=finished.unionByName(due.select(*MONTH_COLUMNS, *MONTH_FACTS, F.lit(out.name).alias("version"))),
+        )
+    return out.read("months")
 
 
 @job
@@ -101,20 +114,24 @@ def score_history_backfill(
 ) -> DataFrame:
     """Score all enrolments into a table partitioned by start month, and summarise it by month and segment.
 
-    Months are published in ``n_steps`` steps. A later call skips the finished ones, except for the
-    pairs of year and month in ``rewrite``.
+    Months are published in ``n_steps`` steps. A later call scores only the months whose rows or model have
+    changed, and the pairs of year and month in ``rewrite``, and gives what a first call would.
     """
     model, history = students.stored_model(spark, model_dir or data_dir), Output(spark, output)
-    enrolments = read_table(spark, data_dir, "enrolments")
-    finished = {month for months in _current_months(history).values() for month in months}
-    found = collect_bounded(enrolments.select(*MONTH_COLUMNS).distinct(), MAX_MONTHS, "start months")
-    due = set(map(tuple, found)) - finished | set(map(tuple, rewrite))
-    in_order = sorted(due, key=lambda month: [-math.inf if part is None else part for part in month])
-    per_step = max(1, math.ceil(len(due) / n_steps))
-    for start in range(0, len(due), per_step):
-        write_months(model, enrolments, in_order[start : start + per_step], history)
-    if history.latest() is None:
-        write_months(model, enrolments, [], history)
+    enrolments, latest = read_table(spark, data_dir, "enrolments"), history.latest()
+    found = _month_facts(enrolments, model)
+    written = latest.read("months") if latest else found.limit(0).withColumn("version", F.lit(""))
+    unchanged = join_null_safe(written, found, [*MONTH_COLUMNS, *MONTH_FACTS], "semi")
+    forced = local_table(spark, rewrite, "start_year bigint, start_month bigint")
+    finished = materialize(join_null_safe(unchanged, forced, MONTH_COLUMNS, "anti"))
+
+    due = with_row_number(join_null_safe(found, finished, MONTH_COLUMNS, "anti"), "place", ["model"], MONTH_COLUMNS)
+    n_due = due.count()
+    if n_due or not latest or finished.count() < written.count():
+        per_step = max(1, math.ceil(n_due / n_steps))
+        for before in range(0, max(n_due, 1), per_step):
+            step = due.where(F.col("place").between(before + 1, before + per_step))
+            finished = _write_months(model, enrolments, step, finished, history)
     return (
         read_score_history(history)
         .groupBy(*MONTH_COLUMNS, "segment")

@@ -24,10 +24,10 @@ class KeyedTable:
     order: Sequence[str]
     max_parts: int = 16
 
-    def merge(self, batch: DataFrame, fold: bool = False) -> None:
-        """Insert new keys and update known ones, all of them or none. ``fold`` rewrites the table whole."""
+    def merge(self, batch: DataFrame) -> None:
+        """Insert new keys and update known ones, all of them or none."""
         parts = self._parts()
-        is_whole = fold or not parts or len(parts) >= self.max_parts
+        is_whole = not parts or len(parts) >= self.max_parts
         rows = read_together(parts, self.name).unionByName(batch) if is_whole and parts else batch
         with self.output.new_version({"is_whole": is_whole}) as version:
             version.write(**{self.name: latest_per_key(rows, self.key, self.order)})

@@ -5,12 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from segscore.plans import score_tables, score_tables_sql
+from segscore.plans import regression, score_tables, score_tables_sql, scoring, terms
 from segscore.session import checkpoint_folder
 from segscore.sources import students
 from segscore.sources.keyed_table import KeyedTable
 from segscore.sources.output import Output, Partitioned
 from segscore.sources.tables import TooLargeError, collect_bounded, local_table, read_table
+from tests import odd_tables
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 from tests.stopping import Stopped, stop_after
 
@@ -47,6 +48,8 @@ def test_collecting_gives_all_rows_or_none(spark):
     assert len(collect_bounded(spark.range(5), 5, "numbers")) == 5
     with pytest.raises(TooLargeError, match="more than 4 numbers"):
         collect_bounded(spark.range(5), 4, "numbers")
+    with pytest.raises(TooLargeError, match="too long"):
+        collect_bounded(spark.range(5).selectExpr("array(repeat('x', 300))"), 5, "lists", max_bytes=1000)
 
 
 def test_a_keyed_table_shows_the_last_row_before_and_after_folding(spark):
@@ -78,7 +81,7 @@ def test_upserts_ignore_batch_order_repeats_and_stops(spark, odd_dir):
 
 
 def data_files(folder: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
+    return {path: path.stat().st_mtime_ns for path in folder.glob("*/scores.parquet/**/part-*.parquet")}
 
 
 def test_a_backfill_resumes_repeats_and_rewrites_one_month(spark, odd_dir, tmp_path):
@@ -90,7 +93,8 @@ def test_a_backfill_resumes_repeats_and_rewrites_one_month(spark, odd_dir, tmp_p
         run()
     run()
     history = Output(spark, str(tmp_path))
-    written = [tuple(month) for version in history.versions() for month in version.note["months"]]
+    months = [version.read("scores").select(*score_tables.MONTH_COLUMNS).distinct() for version in history.versions()]
+    written = [month for own in months for month in as_tuples(own)]
     assert len(written) == len(set(written)) == 16
 
     complete = data_files(tmp_path)
@@ -102,3 +106,42 @@ def test_a_backfill_resumes_repeats_and_rewrites_one_month(spark, odd_dir, tmp_p
     assert {path.parts[-3:-1] for path in added} == {("start_year=2024", "start_month=12")}
     ids = as_tuples(score_tables.read_score_history(history), "enrolment_id")
     assert ids == as_tuples(read_table(spark, odd_dir, "enrolments"), "enrolment_id")
+
+
+def test_a_backfill_follows_late_changed_and_vanished_rows_and_a_new_model(spark, odd_dir, tmp_path):
+    output, tables = tmp_path / "history", odd_tables.build()
+
+    def months_written_by_a_run() -> set[str]:
+        before, data_dir = data_files(output), odd_tables.write(tables, tmp_path / "data")
+        summary = score_tables.score_history_backfill(spark, data_dir, str(output), n_steps=1)
+        assert_same_rows(summary.toArrow(), run_sql(score_tables_sql.HISTORY_BY_MONTH, data_dir))
+        return {"/".join(path.parts[-3:-1]) for path in data_files(output).keys() - before.keys()}
+
+    assert len(months_written_by_a_run()) == 16
+    dated = {(row["start_year"], row["start_month"]): row for row in tables["enrolments"]}
+    late, changed, vanished = [month for month in dated if None not in month][:3]
+    dated[changed]["credit"] = 1
+    tables["enrolments"] = [row for row in tables["enrolments"] if (row["start_year"], row["start_month"]) != vanished]
+    tables["enrolments"].append(dated[late] | {"enrolment_id": 10**9})
+    assert months_written_by_a_run() == {f"start_year={year}/start_month={month}" for year, month in (late, changed)}
+    tables["model_weights"][0]["coefficient"] += 1
+    assert len(months_written_by_a_run()) == 15
+
+
+def test_publishing_into_the_data_folder_hides_neither_tables_nor_the_model(spark, tmp_path):
+    data_dir = odd_tables.write(odd_tables.build(), tmp_path)
+    scores = as_tuples(scoring.score_applicants(spark, data_dir))
+    n_merged = terms.term_refresh_merge(spark, data_dir, data_dir).count()
+    assert read_table(spark, data_dir, "enrolments").count() == n_merged > 1500
+    assert as_tuples(scoring.score_applicants(spark, data_dir)) == scores
+
+    evaluation = regression.evaluate_group_models(spark, data_dir, data_dir).where("threshold_type = 'best_f1'")
+    by_hand = scoring.score_applicants(spark, data_dir, policy=dict(as_tuples(evaluation, "segment", "threshold")))
+    assert as_tuples(scoring.score_applicants(spark, data_dir)) == as_tuples(by_hand) != scores
+
+
+def test_text_codes_in_csv_keep_their_zeros(spark, tmp_path):
+    for name in ("applicants", "parcels"):
+        (tmp_path / f"{name}.csv").write_text("market,age,depot\n007,31,07\n")
+    assert as_tuples(read_table(spark, str(tmp_path), "applicants")) == [("007", 31, 7)]
+    assert as_tuples(read_table(spark, str(tmp_path), "parcels", text_columns=["depot"])) == [(7, 31, "07")]
