@@ -4,6 +4,8 @@ An application may be delivered again after any length of time, so the ids seen
 rather than behind a watermark. Only ids are kept, and only scores are shuffled where that is possible.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from segscore.functions.dates import utc_day
 from segscore.operators.two_stage import RESULT_COLUMNS, TwoStageModel
 from segscore.plans import job
+from segscore.plans.training import train_model
 from segscore.sources import students
+from segscore.sources.model_store import find_model
 from segscore.sources.output import Output, read_together
 from segscore.sources.students import FEATURES, KEY
 from segscore.streaming.runtime import arriving_rows, first_deliveries, keep_published, start
@@ -81,8 +85,9 @@ def start_following_models(
             # Stopped after publishing this batch. Its ids still have to enter Spark's state.
             batch.write.format("noop").mode("append").save()
             return
-        newest = models.latest()
-        model, tag = (load(newest.path), newest.name) if newest else (initial, INITIAL_MODEL)
+        place = find_model(models.spark, models.path)
+        is_published = place not in (None, models.path)
+        model, tag = (load(place), place.rpartition("/")[2]) if is_published else (initial, INITIAL_MODEL)
         with output.new_version({"batch_id": batch_id}) as out:
             out.write(scores=model.predict(batch).drop(*FEATURES).withColumn("model_version", F.lit(tag)))
 
@@ -90,6 +95,31 @@ def start_following_models(
     return start(unseen.writeStream.foreachBatch(score_batch), output, every, state_per_row=True)
 
 
+def _model_in_use(models: Output, data_dir: str) -> TwoStageModel:
+    return students.stored_model(models.spark, models.path if find_model(models.spark, models.path) else data_dir)
+
+
+@contextmanager
+def scoring_across_retraining(
+    applicants: DataFrame, data_dir: str, models: Output, output: Output, every: str = "200 milliseconds"
+) -> Iterator[None]:
+    """Keep one query scoring while a model is retrained on ``data_dir`` and published, and then during the block.
+
+    What had arrived before the call gets the old model, and what arrives during the block the new one.
+    """
+    initial = _model_in_use(models, data_dir)
+    query = start_following_models(applicants, initial, models, output, every)
+    try:
+        query.processAllAvailable()
+        train_model(models.spark, data_dir, models.path)
+        yield
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    # A trigger that was already listing files may have ended the wait early; this run takes any rest.
+    start_following_models(applicants, initial, models, output, every=None).awaitTermination()
+
+
 def read_tagged_scores(output: Output) -> DataFrame:
     """All rows that ``start_following_models`` has written."""
     return read_together(list(output.versions()), "scores")
@@ -104,7 +134,7 @@ def stream_with_newest_model(
     every: str | None = None,
 ) -> DataFrame:
     """Keep scoring arrivals while retrained models are published in ``model_dir``, switching over whole."""
-    folder, initial = Output(spark, output), students.stored_model(spark, data_dir)
+    folder, models = Output(spark, output), Output(spark, model_dir)
     applicants = arriving_rows(spark, data_dir, "applicants")
-    start_following_models(applicants, initial, Output(spark, model_dir), folder, every).awaitTermination()
+    start_following_models(applicants, _model_in_use(models, data_dir), models, folder, every).awaitTermination()
     return read_tagged_scores(folder)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from segscore.sources import students
 from segscore.sources.model_store import save_model
+from segscore.sources.output import Output, stash
 from segscore.streaming import monitoring, monitoring_sql, scoring, scoring_sql
+from segscore.streaming.runtime import arriving_rows
 from tests import odd_tables
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 from tests.stopping import stop_after
@@ -19,7 +21,9 @@ def deliver(inbox: Path, part: int) -> None:
     """Add one of three files to each table's folder."""
     tables = odd_tables.build()
     for name in ARRIVING:
-        odd_tables.write_file(name, tables[name][part::3], inbox / f"{name}.parquet" / f"part-{part}.parquet")
+        hidden = inbox / f"{name}.parquet" / "_being_written"
+        odd_tables.write_file(name, tables[name][part::3], hidden)
+        hidden.rename(hidden.with_name(f"part-{part}.parquet"))
 
 
 @pytest.fixture
@@ -83,3 +87,16 @@ def test_scoring_switches_to_a_new_model_only_when_it_is_whole(spark, odd_dir, s
         tagged = scores.where(F.col("model_version") == tag).drop("model_version")
         expected = model.predict(applications.join(tagged, "enrolment_id", "semi"))
         assert as_tuples(tagged) == as_tuples(expected, *tagged.columns) != []
+
+
+def test_one_query_scores_with_the_old_model_before_a_retraining_and_the_new_one_after(spark, odd_dir, inbox):
+    models, output = Output(spark), Output(spark)
+    early = stash(students.distinct_applicants(spark, str(inbox), "cust_id"))
+    with scoring.scoring_across_retraining(arriving_rows(spark, str(inbox), "applicants"), odd_dir, models, output):
+        deliver(inbox, 0)
+    late = students.distinct_applicants(spark, str(inbox), "cust_id").subtract(early)
+
+    for tag, model_dir, applications in (("stored", odd_dir, early), ("v000001", models.path, late)):
+        tagged = scoring.read_tagged_scores(output).where(F.col("model_version") == tag).drop("model_version")
+        expected = students.stored_model(spark, model_dir).predict(applications)
+        assert as_tuples(tagged) == as_tuples(expected, *tagged.columns) != []
