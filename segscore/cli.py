@@ -7,13 +7,16 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import SparkSession
 
 from segscore.plans import (
     any_table,
     counselling,
     encoding,
     evaluation,
+    global_model,
     information,
     monitoring,
     preparation,
@@ -22,13 +25,14 @@ from segscore.plans import (
     score_tables,
     scoring,
     segmentation,
+    stages,
     terms,
     training,
     uploads,
     validation,
 )
 from segscore.session import build_session
-from segscore.sources.output import Output
+from segscore.sources.output import Output, lasting_folder
 from segscore.streaming import monitoring as live_monitoring
 from segscore.streaming import scoring as live_scoring
 
@@ -36,6 +40,7 @@ log = logging.getLogger("segscore")
 
 JOB_MODULES = (
     training,
+    stages,
     preparation,
     segmentation,
     encoding,
@@ -47,6 +52,7 @@ JOB_MODULES = (
     scoring,
     uploads,
     counselling,
+    global_model,
     monitoring,
     score_tables,
     terms,
@@ -54,6 +60,9 @@ JOB_MODULES = (
     live_scoring,
     live_monitoring,
 )
+# Jobs that write to their model folder, and jobs that name their own lasting output.
+MODEL_TRAINERS = ("train_model", "train_on_any_table", "term_retrain")
+SELF_NAMING = ("score_uploaded_files", "deliver_upload_predictions")
 
 
 def jobs() -> dict[str, Callable]:
@@ -97,6 +106,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _lasting_defaults(spark: SparkSession, name: str, options: Mapping[str, object]) -> dict[str, str]:
+    """A folder in Spark's warehouse for what a job writes, unless the user or the job itself names one."""
+    option = "model_dir" if name in MODEL_TRAINERS else "output"
+    if option not in options or options[option] or name in SELF_NAMING:
+        return {}
+    folder = lasting_folder(spark, name)
+    log.info("The output goes to %s.", folder)
+    return {option: folder}
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status: 0, or 1 if any part of it failed."""
     options = vars(build_parser().parse_args(argv))
@@ -105,7 +124,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         spark = build_session(master)
-        result = jobs()[name](spark, **options)
+        result = jobs()[name](spark, **options | _lasting_defaults(spark, name, options))
         if result_folder:
             result = Output(spark, result_folder).publish(**{name: result}).read(name)
         result.show(n_shown, truncate=60)

@@ -1,5 +1,7 @@
 """The command line passes options on and reports failure in its exit status."""
 
+import re
+
 from segscore import cli
 from segscore.plans import scoring
 from segscore.sources.tables import read_table
@@ -14,6 +16,13 @@ def test_options_reach_the_job(spark, odd_dir, tmp_path, capsys):
     assert as_tuples(read_table(spark, str(tmp_path), "score_custom_thresholds")) == as_tuples(expected)
 
 
+def test_without_an_output_the_results_go_to_a_lasting_folder(spark, odd_dir, caplog):
+    assert cli.main(["score_applicants", odd_dir]) == 0
+    folder = re.search(r"The output goes to (\S+/segscore/score_applicants_\d{8}_\d{6})", caplog.text)[1]
+    assert folder.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    assert read_table(spark, folder, "scores").count() == read_table(spark, odd_dir, "applicants").count()
+
+
 def test_a_failed_job_ends_with_a_failure_status(spark, tmp_path, caplog):
     assert cli.main(["train_full_run", str(tmp_path)]) == 1
     assert "There is no table enrolments" in caplog.text
