@@ -77,7 +77,7 @@ def _host() -> Column:
 
 
 def _skeletons(hosted: DataFrame, n_seed_pages: int) -> DataFrame:
-    """Rows (host, skeleton as JSON) for hosts with several pages. Seeds are picked by hash, so at random but repeatably."""
+    """Rows (host, skeleton as JSON) for hosts with several pages. Seeds are picked by hash, and so repeatably."""
 
     @F.arrow_udf("string")
     def skeleton_of(seed_lists: pa.Array) -> pa.Array:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from segscore.llm.components import smallest_reachable
 from segscore.llm.frames import broadcast_if_small, keep_arrow_batches_small, unused_name, with_lookup
 from segscore.llm.kernels.parity import shingle_sets, sketch_blocks, spanning_links
-from segscore.llm.kernels.ragged import binary_array, list_array
+from segscore.llm.kernels.ragged import list_array
 from segscore.session import materialize
 from segscore.sources.output import stash
 
@@ -131,8 +131,8 @@ class JaccardJoin:
         n_unshared = holders.where("n_holders = 1").groupBy("doc_id", "band", "budget").count()
         cleared = n_unshared.where("count > budget").groupBy("doc_id").agg(F.count("*").alias("n_bands"))
         # The counts of rows that share a doc_id have been added up, and prove nothing.
-        single_rows = members.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.max(self._n_bands()).alias("n_bands"))
-        lonely = single_rows.where("n_rows = 1").join(cleared, ["doc_id", "n_bands"], "semi")
+        per_id = members.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.max(self._n_bands()).alias("n_bands"))
+        lonely = per_id.where("n_rows = 1").join(cleared, ["doc_id", "n_bands"], "semi")
         wanted = firsts.select(F.col("first_id").alias("doc_id")).join(lonely, "doc_id", "anti")
         texts = docs.join(broadcast_if_small(wanted), "doc_id", "semi").distinct()
         return stash(texts.withColumn("set_no", F.monotonically_increasing_id()))

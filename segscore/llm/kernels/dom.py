@@ -28,7 +28,8 @@ INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I
 
 # HTML elements by the part they play.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-CONTAINERS = set("article aside center details div dl fieldset footer form header main nav ol section table td ul".split())
+CONTAINERS = set("article aside center details div dl fieldset footer form header main nav ol section".split())
+CONTAINERS |= {"table", "td", "ul"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = CONTAINERS | HEADINGS
 BLOCKS |= set("address blockquote br caption dd dt figcaption figure hr li p pre summary th tr".split())
@@ -164,7 +165,7 @@ def _decoded(raw: str) -> str:
 
 
 def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's first class or id without digits, the words of all of them and its role, and whether it is hidden."""
+    """An element's first class or id without digits, the words of all of them and its role, and if it is hidden."""
     if not attributes:
         return "", set(), False
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}

@@ -80,8 +80,9 @@ class _Library:
         names = [f"word{offset}" for offset in range(max(self.widths))]
         shifted = [F.slice("words", offset + 1, F.size("words")).alias(name) for offset, name in enumerate(names)]
         windows = rows.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("place", "window"))
+        words = [F.col("window")[name] for name in names]
         hashes = [
-            F.struct(F.lit(width).alias("width"), F.xxhash64(*[f"window.{name}" for name in names[:width]]).alias("gram"))
+            F.struct(F.lit(width).alias("width"), F.xxhash64(*words[:width]).alias("gram"))
             for width in sorted(set(self.widths))
         ]
         return windows.select(*others, "place", F.inline(F.array(*hashes)))

@@ -98,7 +98,8 @@ def _proposals(generator: Generator) -> str:
         'kind', '{generator.kind}', 'start', ends[nth] - length(value), 'end', ends[nth],
         'is_strict', {generator.strict_test is not None}, 'value', value,
         'before', right(gaps[nth], {CONTEXT_BEFORE}), 'after', left(gaps[nth + 1], {CONTEXT_AFTER}))"""
-    placed = f"array_compact(transform(found, (value, nth) -> if({generator.strict_test or 'true'}, {candidate}, null)))"
+    passes = generator.strict_test or "true"
+    placed = f"array_compact(transform(found, (value, nth) -> if({passes}, {candidate}, null)))"
     ends = running("transform(found, (value, nth) -> length(gaps[nth]) + length(value))", "{} + {}")
     located = let("gaps", f"split(whole, {pattern})", let("ends", ends, placed))
     found = let("found", f"regexp_extract_all(whole, {pattern}, 0)", f"if(size(found) = 0, {nothing}, {located})")

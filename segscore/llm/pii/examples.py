@@ -22,7 +22,7 @@ ALPHABETS = {
     "*": "0123456789abcdef",
     "?": string.ascii_letters + string.digits,
 }
-ANYWHERE = ("", "and then ", "as noted before, ", "wie besprochen ", "voir aussi ", "lo siguiente ", "see (", "was so! ")
+ANYWHERE = ("", "and then ", "as noted, ", "wie besprochen ", "voir aussi ", "lo siguiente ", "see (", "was so! ")
 ENDINGS = ("", ".", " and so on", ", which is new", " und mehr", "!! so", ")", "\nNext line")
 
 
@@ -84,10 +84,11 @@ FAMILIES = (
     ),
     Family(
         None,
-        ("!######", "!#######", "!########", "! ### ###", "!# ### ###", "!.###.###", "!####.##", "#.########", "1" + "#" * 9),
+        ("!######", "!#######", "!########", "! ### ###", "!# ### ###", "!.###.###", "!####.##", "#.########"),
         ("about ", "total: ", "$", "population ", *ANYWHERE),
     ),
-    Family(None, ("1" + "#" * 12, "978-#-###-#####-#", "!# !# !# !#", "!## !## !##", "20##0!1#1#####"), ANYWHERE),
+    Family(None, ("1" + "#" * 9, "1" + "#" * 12, "20##0!1#1#####"), ("timestamp ", *ANYWHERE)),
+    Family(None, ("978-#-###-#####-#", "!# !# !# !#", "!## !## !##"), ANYWHERE),
     Family(
         None,
         ("#" * 16, "#" * 13, "#" * 18, "###-###-####", "###-##-####", "#" * 9, "^^############", "####-####-####"),

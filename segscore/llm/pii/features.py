@@ -48,7 +48,7 @@ FEATURES = {
     "first_group_length": "length(regexp_extract(c.value, '[0-9]+', 0))",
     "last_group_length": "length(regexp_extract(reverse(c.value), '[0-9]+', 0))",
     "passes_luhn": f"int({luhn_remainder('c.value')} = 0)",
-    "starts_with_zero": _matches("value", "^[(]?0"),
+    "first_digit": "ascii(regexp_extract(c.value, '[0-9]', 0))",
     "is_hex": _matches("value", "^[0-9A-Fa-f-]++$"),
     "is_date": _matches("value", DATE),
     "is_years": _matches("value", r"^(?:[ (-]*+(?:19|20)\d\d)++$"),

@@ -77,5 +77,6 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_a_long_chain_in_random_order_is_one_component(spark):
     nodes = random.Random(0).sample(range(100), 100)
-    links = spark.createDataFrame([sorted(pair, reverse=True) for pair in zip(nodes, nodes[1:])], "node long, root long")
+    pairs = [sorted(pair, reverse=True) for pair in zip(nodes, nodes[1:])]
+    links = spark.createDataFrame(pairs, "node long, root long")
     assert sorted(smallest_reachable(links).collect()) == [(node, 0) for node in range(1, 100)]

@@ -46,7 +46,8 @@ def test_held_out_documents_are_right_and_their_labels_unread(spark, tmp_path):
     misleading = [(doc_id, text, "xx" if doc_id in held_out else lang) for doc_id, text, lang in rows]
     local_table(spark, misleading, LABELLED).write.parquet(str(tmp_path / "documents.parquet"))
     found = predicted_languages(spark, str(tmp_path)).collect()
-    assert unordered(row[:3] for row in found) == unordered((doc_id, doc_id in held_out, lang) for doc_id, _, lang in rows)
+    expected = [(doc_id, doc_id in held_out, lang) for doc_id, _, lang in rows]
+    assert sorted(row[:3] for row in found) == expected
     assert all(0.5 < row.score <= 1 for row in found)
 
 

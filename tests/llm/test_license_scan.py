@@ -63,7 +63,8 @@ def test_every_notice_finds_itself(spark):
 
 
 def test_other_columns_pass_and_an_empty_table_stays_empty(spark):
-    docs = texts_table(spark, [(1, "a Zlib b")]).withColumns(dict.fromkeys(["_words", "spans", "n_words"], F.lit("own")))
+    own = dict.fromkeys(["_words", "spans", "n_words"], F.lit("own"))
+    docs = texts_table(spark, [(1, "a Zlib b")]).withColumns(own)
     [row] = scan_licenses(docs, [Template("zlib", "zlib")]).collect()
     assert (row["_words"], row.spans, row.n_words, row.licenses) == ("own", "own", 3, [(1, 2, 0, "zlib", 1)])
     assert scan_licenses(docs.limit(0)).collect() == []

@@ -18,7 +18,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = {doc_id: prose(draws, 120, lang) for doc_id, lang in languages.items()}
     own_line = prose(draws, 40)
     # The address is made up.
-    planted = {50: None, 51: "12 34", 52: clean[0], 53: f"{clean[3]} again", 54: f"{clean[6]}\n{own_line} jo@example.org"}
+    planted = {50: None, 51: "12 34", 52: clean[0], 53: f"{clean[3]} again", 54: f"{clean[6]}\n{own_line} jo@a.test"}
     rows = [(doc_id, text, languages.get(doc_id), None, None) for doc_id, text in (clean | planted).items()]
     docs = local_table(spark, [*rows, rows[1]], DOCUMENTS)
     docs = docs.withColumns(dict.fromkeys(["score", "row", "n_dropped", "pii"], F.lit("own")))

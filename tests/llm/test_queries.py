@@ -45,7 +45,8 @@ def test_packed_pieces_add_up_to_their_documents(spark, small_dir):
 
 
 def test_page_texts_are_the_blocks_of_the_articles(spark, medium_dir):
-    pages = read_table(spark, medium_dir, "pages").drop("url").join(queries.page_texts(spark, medium_dir), "page_id", "left")
+    found = queries.page_texts(spark, medium_dir)
+    pages = read_table(spark, medium_dir, "pages").join(found, ["page_id", "url"], "left")
     for page in pages.collect():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         blocks = [" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article)]

@@ -77,7 +77,8 @@ def test_the_graphs_reach_a_recall_of_nine_tenths(spark, layout):
 
 
 def test_few_and_odd_vectors_in_the_graph(spark):
-    table = table_of(spark, [(0, [1.0, 2.0]), (3, [1.0, 2.0]), (2, [1.0, 2.0]), (1, [-1.0]), (4, [0.0, 0.0]), *UNUSABLE])
+    usable = [(0, [1.0, 2.0]), (3, [1.0, 2.0]), (2, [1.0, 2.0]), (1, [-1.0])]
+    table = table_of(spark, [*usable, (4, [0.0, 0.0]), *UNUSABLE])
     found = GraphIndex.build(table.union(table)).search(table.where("vec_id % 4 = 0"), 20)
     assert unordered(found.collect()) == [(0, 1, 2, 5.0), (0, 2, 3, 5.0), (0, 3, 1, -1.0)]
 
@@ -85,7 +86,8 @@ def test_few_and_odd_vectors_in_the_graph(spark):
 def test_empty_tables_give_no_rows(spark):
     one, none = table_of(spark, [(0, [1.0])]), table_of(spark, [])
     for vectors, queries in ((one, one), (one, none), (none, one)):
-        assert exact_top_k(vectors, queries, 3).collect() == GraphIndex.build(vectors).search(queries, 3).collect() == []
+        assert exact_top_k(vectors, queries, 3).collect() == []
+        assert GraphIndex.build(vectors).search(queries, 3).collect() == []
 
 
 def test_pruning_drops_an_edge_that_a_nearer_neighbour_covers():
