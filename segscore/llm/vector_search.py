@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from segscore.functions.constants import constant
 from segscore.llm.kernels import norm_scan, pruned_graph
 from segscore.llm.kernels.norm_scan import SLACK, Matches
 from segscore.llm.kernels.pruned_graph import GraphShape
 from segscore.llm.kernels.ragged import edges_of, list_array, padded_matrices
-from segscore.operators.ordered import top_rows
+from segscore.operators.ordered import top_rows, with_row_number
 from segscore.session import materialize
 from segscore.sources.output import stash
 
@@ -42,7 +43,7 @@ def exact_top_k(
     """
     elements = (table.schema["embedding"].dataType.elementType for table in (vectors, queries))
     number_type = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
-    shards = materialize(_in_shards(_usable(vectors, number_type), shard_size))
+    shards = _in_shards(_usable(vectors, number_type), shard_size, tier=F.lit(0))
     blocks, n_blocks = _in_blocks(_usable(queries, number_type), block_size)
 
     def scan(shard: pa.Table, block: pa.Table) -> Matches:
@@ -104,10 +105,9 @@ class GraphIndex:
             )
 
         schema = "shard int, node int, vec_ids array<long>, embedding array<double>, neighbours array<int>"
-        usable, octave = _usable(vectors, "double", keeps_zero=False), _octave_of(F.col("length"))
-        # A few far longer vectors would win every query without lying on its way, so each octave opens a new shard.
-        octaves_down = (usable.agg(F.max(octave)).first()[0] or 0) - octave
-        shards = materialize(_in_shards(usable, shard_size).withColumn("shard", F.col("shard") + octaves_down))
+        # A few far longer vectors would win every query without lying on its way, so no graph spans two octaves.
+        octave = F.round(F.log2(F.least(F.greatest("length", F.lit(1e-150)), F.lit(1e150)))).cast("int")
+        shards = _in_shards(_usable(vectors, "double", keeps_zero=False), shard_size, tier=-octave)
         one_per_task = shards.repartitionById(_n_shards(shards), "shard")
         return cls(stash(one_per_task.groupBy("shard").applyInArrow(build_shard, schema)))
 
@@ -144,14 +144,20 @@ def _usable(rows: DataFrame, number_type: str, keeps_zero: bool = True) -> DataF
     return materialize(distinct.withColumn("length", F.sqrt(squares)))
 
 
-def _in_shards(vectors: DataFrame, shard_size: int) -> DataFrame:
-    """Ranges of falling length. Equal lengths are parted by id, so that copies cannot overfill a shard."""
-    n_shards = max(math.ceil(vectors.count() / shard_size), 1)
-    return vectors.repartitionByRange(n_shards, F.desc("length"), "vec_id").withColumn("shard", F.spark_partition_id())
+def _in_shards(vectors: DataFrame, shard_size: int, tier: Column) -> DataFrame:
+    """Cut each of a few tiers into equal shards, by rank of falling length and rising id.
 
-
-def _octave_of(length: Column) -> Column:
-    return F.round(F.log2(F.least(F.greatest(length, F.lit(1e-150)), F.lit(1e150)))).cast("int")
+    Copies therefore cannot overfill a shard, and no shard depends on how the rows are partitioned.
+    """
+    keys = vectors.select("vec_id", tier.alias("tier"), (-F.col("length")).alias("shortness"))
+    layouts, first = {}, 0
+    for tier_no, n_rows in sorted(keys.groupBy("tier").count().collect()):
+        n_shards = math.ceil(n_rows / shard_size)
+        layouts[tier_no], first = {"first": first, "size": math.ceil(n_rows / n_shards)}, first + n_shards
+    layout = constant(layouts, "map<string, struct<first int, size long>>")[F.col("tier").cast("string")]
+    shard = (layout["first"] + F.floor((F.col("place") - 1) / layout["size"])).cast("int")
+    ranked = with_row_number(keys, "place", ["tier"], ["shortness", "vec_id"])
+    return materialize(vectors.join(ranked.select("vec_id", shard.alias("shard")), "vec_id"))
 
 
 def _n_shards(shards: DataFrame) -> int:
