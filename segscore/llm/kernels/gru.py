@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from segscore.llm.kernels.ragged import flat_bytes, ranges, row_numbers
 
@@ -41,8 +42,8 @@ Network = tuple[Direction, Direction]
 
 
 def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of ``texts`` in rows of ``WINDOW_BYTES``, each text's last row padded, and the text of each row."""
-    data, edges = flat_bytes(texts)
+    """The lower-cased ``texts`` in rows of ``WINDOW_BYTES``, each one's last row padded, and every row's text."""
+    data, edges = flat_bytes(pc.utf8_lower(texts))
     lengths = np.diff(edges)
     n_windows = -(-lengths // WINDOW_BYTES)
     text_nos = row_numbers(n_windows)
@@ -59,6 +60,8 @@ def new_network(n_classes: int, n_hidden: int, random: np.random.Generator) -> N
         shapes = (3, PADDING + 1, n_hidden), (3, n_hidden, n_hidden), (n_classes, n_hidden)
         weights = Direction(*(random.normal(0, 0.2, shape).astype(np.float32) for shape in shapes))
         weights.by_byte[0] -= 1
+        # Padding shuts the update gate for good, so the backward direction meets a short text with a blank state.
+        weights.by_byte[0, PADDING] = -1e30
         return weights
 
     return direction(), direction()
@@ -163,7 +166,9 @@ def train(texts: pa.Array, classes: np.ndarray, n_hidden: int, n_updates: int, s
     arrays = [*network[0], *network[1]]
     means, squares = [*map(np.zeros_like, arrays)], [*map(np.zeros_like, arrays)]
     for update_no, drawn in enumerate(draws, 1):
-        ahead, back = gradients(network, windows[drawn], labels[drawn])
+        # Half of the windows are cut short, which teaches the network to judge a word or two.
+        is_kept = np.arange(WINDOW_BYTES) < random.integers(1, 2 * WINDOW_BYTES, (len(drawn), 1))
+        ahead, back = gradients(network, np.where(is_kept, windows[drawn], PADDING), labels[drawn])
         rate = LEARNING_RATE * min(1, 2 * (1 - (update_no - 1) / n_updates))
         for array, gradient, mean, square in zip(arrays, [*ahead, *back], means, squares):
             mean += 0.1 * (gradient - mean)

@@ -34,7 +34,7 @@ class LanguageModel:
         max_per_language: int = 1000,
         max_examples: int = 50_000,
         n_hidden: int | None = None,
-        n_updates: int = 300,
+        n_updates: int = 500,
         seed: int = 0,
     ) -> "LanguageModel":
         """Learn from the ``text`` and ``lang`` of ``labelled`` (doc_id, text, lang).

@@ -40,6 +40,12 @@ def test_backpropagation_matches_numeric_slopes():
             assert (above - below) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-4)
 
 
+def test_padding_does_not_sway_a_short_text():
+    network, (windows, _) = gru.new_network(3, 4, np.random.default_rng(0)), gru.byte_windows(pa.array(["short"]))
+    unpadded = gru.position_probabilities(network, windows[:, :5])
+    assert np.allclose(gru.position_probabilities(network, windows)[:5], unpadded)
+
+
 def test_held_out_documents_are_right_and_their_labels_unread(spark, tmp_path):
     rows = labelled_rows()
     held_out = {doc_id for doc_id, _, _ in rows if zlib.crc32(str(doc_id).encode()) % 3 == 1}
