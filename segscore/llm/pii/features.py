@@ -5,18 +5,18 @@ from segscore.llm.pii.candidates import KINDS, luhn_remainder
 
 # Words that announce each kind of personal data, and words that announce harmless numbers and codes.
 CUES = {
-    "email": "mail|contact|write|reach",
-    "ip": r"\bip|address|host|client|server",
-    "card": "card|visa|amex|payment|karte|carte|tarjeta",
-    "phone": r"phone|\btel|\btél|call|mobile|fax|\bcell|contact",
-    "mac": r"\bmac\b|device|hardware",
+    "email": "e?mail|contact|write|reach",
+    "ip": "ip|ipv|address|host|client|server",
+    "card": "(?:master)?card|visa|amex|payment|(?:kredit)?karte|carte|tarjeta",
+    "phone": "(?:t[eé]l[eé])?phone|t[eé]l|tel[eé]fono?|call|mobile|fax|cell|contact",
+    "mac": "mac|device|hardware",
     "iban": "iban|account|transfer|konto|compte|cuenta",
-    "national_id": r"\bssn|social security|taxpayer|national id",
-    "secret": "token|secret|key|passw|bearer|auth|credential",
+    "national_id": "ssn|social security|taxpayer|national id",
+    "secret": "(?:api|access|auth)?(?:token|key)|secret|password|passwd|bearer|authorization|credentials?",
 }
 HARMLESS_CUES = (
-    r"order|invoice|tracking|isbn|serial|\bsku|\bpart\b|version|build|commit|checksum|\bsha|md5|hash|ticket"
-    r"|\bref|total|price|population|timestamp|barcode|model"
+    "order|invoice|tracking|isbn|serial|sku|part|version|build|commit|checksum|sha256|sha1|md5|hash|ticket"
+    "|ref|total|price|population|timestamp|barcode|model"
 )
 # How keys of well-known services begin.
 KEY_PREFIXES = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|[sr]k[-_]|xox[abprs]-|eyJ)"
@@ -31,7 +31,11 @@ def _matches(field: str, pattern: str) -> str:
     return f"int(c.{field} rlike {regex(pattern)})"
 
 
-_OWN_CUE = " ".join(f"when '{kind}' then {_matches('before', '(?iu)' + cues)}" for kind, cues in CUES.items())
+def _follows(words: str) -> str:
+    return _matches("before", rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})")
+
+
+_OWN_CUE = " ".join(f"when '{kind}' then {_follows(cues)}" for kind, cues in CUES.items())
 
 FEATURES = {
     **{f"is_{kind}": f"int(c.kind = '{kind}')" for kind in KINDS},
@@ -55,7 +59,7 @@ FEATURES = {
     "has_spelt_dot": _matches("value", r"(?i)\bdot\b"),
     "has_key_prefix": _matches("value", KEY_PREFIXES),
     "has_own_cue": f"case c.kind {_OWN_CUE} end",
-    "has_harmless_cue": _matches("before", "(?i)" + HARMLESS_CUES),
+    "has_harmless_cue": _follows(HARMLESS_CUES),
     "is_assigned": _matches("before", r"""[:=] ?["']?$"""),
     "follows_symbol": _matches("before", "(?:[$€£#] ?|[./])$"),
     "precedes_unit": _matches("after", r"(?i)^ ?(?:%(?!%)|€|(?:usd|eur|kg|km|ms|bytes|people|units)\b)"),
