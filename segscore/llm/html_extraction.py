@@ -25,7 +25,8 @@ def induce_wrappers(pages: DataFrame, n_seed_pages: int = 8, min_recurring_share
     """Rows (host, wrapper) for the hosts of ``pages`` (url, html) that have template slots.
 
     A slot is template if ``min_recurring_share`` of the pages that fill it have a text there that another
-    page has too. Copies of a page count once. The slot with the most distinct text is never template.
+    page has too. Pages with the same title and headlines are versions of one, and count once. The slot with
+    the most distinct text is never template.
     """
     keep_arrow_batches_small(pages.sparkSession)
     hosted = pages.select(_host().alias("host"), "html").dropna()
@@ -98,7 +99,7 @@ def _slot_texts(pages: DataFrame) -> DataFrame:
             records = []
             for row in batch.to_pylist():
                 page = parse(row["html"])
-                page_hash = text_hash(block for node in page.walk() for block in node.blocks)
+                page_hash = text_hash(page.titles or [block for node in page.walk() for block in node.blocks])
                 for slot, run in filled_slots(page, json.loads(row["skeleton"])):
                     values = row["host"], slot, text_hash(run.blocks), run.n_chars, page_hash
                     records.append(dict(zip(schema.names, values)))

@@ -16,6 +16,7 @@ CHILDREN_AT_EACH_END = 16
 MAX_SLOTS = 1024
 MAX_LINK_SHARE = 0.7
 MAIN_SHARE = 0.75
+LAYOUT_TAGS = {"article", "center", "div", "form", "main", "section", "table", "td"}
 
 
 class Slot(TypedDict):
@@ -109,17 +110,45 @@ def _main_region(page: Node) -> Node:
     region = max(marked, key=lambda node: (node.has_headline, node.tag == "article", node.n_chars), default=page)
     while region.tag != "article" and (inner := _main_child(region)):
         region = inner
+    if region.tag != "article" and region.children:
+        region.keep(_from_headline_to_end_of_body(region.children))
     return region
 
 
+def _continues(other: Node, child: Node) -> bool:
+    """Whether ``other`` is of the same kind as its sibling. A div or cell without a class could be anything."""
+    return other is not child and other.label == child.label and child.label not in ("div.", "td.")
+
+
 def _main_child(region: Node) -> Node | None:
     headed = [child for child in region.children if child.has_headline]
     child = max(headed or region.children, key=lambda child: child.n_chars, default=None)
-    if child is None or child.tag not in ("article", "div", "form", "main", "section", "table", "td"):
+    if child is None or child.tag not in LAYOUT_TAGS or any(_continues(other, child) for other in region.children):
         return None
-    # Loose text, or more containers of the same name, may be the rest of the article.
-    if any(other is not child and other.label in (TEXT_RUN, child.label) for other in region.children):
+    # Loose text beside it may be the article's heading, or the rest of the article.
+    loose_chars = sum(other.n_chars for other in region.children if other.tag not in LAYOUT_TAGS)
+    if loose_chars > (1 - MAIN_SHARE) * region.n_chars * bool(headed):
         return None
     n_blocks = sum(len(node.blocks) for node in child.walk())
-    needed = 0.25 if headed and n_blocks > 2 else MAIN_SHARE
-    return child if child.n_chars >= needed * region.n_chars and (n_blocks > 1 or not headed) else None
+    if headed and n_blocks > 2 and (child is _holder_of_body(region.children) or 4 * child.n_chars >= region.n_chars):
+        return child
+    return child if child.n_chars >= MAIN_SHARE * region.n_chars and n_blocks > 1 else None
+
+
+def _holder_of_body(children: list[Node]) -> Node:
+    """The child with the longest single run. Comments and teasers may add up to more, but come in many pieces."""
+    return max(children, key=lambda child: max(node.n_chars for node in child.walk() if node.blocks))
+
+
+def _from_headline_to_end_of_body(children: list[Node]) -> list[Node]:
+    """``children`` without the layout boxes before the article's first part and after its last."""
+    body = _holder_of_body(children)
+    places = [
+        place
+        for place, child in enumerate(children)
+        if child.has_headline or child.label == body.label or child.tag not in LAYOUT_TAGS
+    ]
+    end = places[-1] + 1
+    while end < len(children) and children[end].label in ("section.", "table."):
+        end += 1
+    return children[places[0] : end]

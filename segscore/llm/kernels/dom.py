@@ -17,19 +17,21 @@ MAX_DEPTH = 48
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)
+      | <(script|style|title|textarea|noscript|iframe)(?=[\s/>])[^>]*+>?(.*?)(?:</\1[^>]*+>?|\Z)
       | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
       | <[!?/][^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Letters between digits, as in the generated class x9ad3f, are no word.
+NAME_WORD = re.compile(r"(?:[A-Z]|(?<![A-Za-z0-9]))[a-z]++(?![0-9]++[a-z])|[A-Z]{2,}(?![a-z])")
+SERIAL_NUMBER = re.compile(r"[-_][0-9]++$")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by the part they play.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = set("article aside center details div dl fieldset footer form header main nav ol section".split())
-CONTAINERS |= {"table", "td", "ul"}
+CONTAINERS |= {"table", "td", "th", "ul"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = CONTAINERS | HEADINGS
 BLOCKS |= set("address blockquote br caption dd dt figcaption figure hr li p pre summary th tr".split())
@@ -51,11 +53,12 @@ DESCRIBING_WORDS = set("category has no tag with".split())
 
 @dataclass
 class Node:
-    """A container with ``children``, or a run of text ``blocks``."""
+    """A container with ``children``, or a run of text ``blocks``. The root has the page's title and headlines."""
 
     label: str
     children: list["Node"] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
+    titles: list[str] = field(default_factory=list)
     n_chars: int = 0
     n_link_chars: int = 0
     has_headline: bool = False
@@ -117,14 +120,15 @@ class _TreeBuilder:
         _, container, depth, block, is_muted = self.open[-1]
         if not is_muted:
             name, words, is_hidden = _describe(attributes)
-            is_furniture = tag == "form" or bool(words & FURNITURE_WORDS) and tag not in HEADINGS
-            if tag == "header" or "header" in words:
+            is_furniture = tag == "form" or bool(words & FURNITURE_WORDS) and tag != "h1"
+            if tag == "header" or "header" in words and tag not in HEADINGS:
                 is_furniture |= not (words & ARTICLE_WORDS or self.n_open["article"] or self.n_open["main"])
             is_furniture &= not (self.n_open["pre"] or self.n_open["code"])
             is_container = depth < MAX_DEPTH and (tag in CONTAINERS or tag in BLOCKS and bool(name))
             is_muted = is_hidden or tag in NEVER_CONTENT or is_furniture and not is_container
             if is_container and not is_muted:
-                container.children.append(Node(f"{tag}.{name}", looks_like_furniture=is_furniture))
+                label = f"{'td' if tag == 'th' else tag}.{name}"
+                container.children.append(Node(label, looks_like_furniture=is_furniture))
                 container, depth = container.children[-1], depth + 1
         self.open.append(_Open(tag, container, depth, tag if tag in BLOCKS else block, is_muted))
         self.n_open[tag] += 1
@@ -153,6 +157,8 @@ class _TreeBuilder:
             run.n_chars += len(block)
             run.n_link_chars += 0 if is_headline else min(self.n_link_chars, len(block))
             run.has_headline |= is_headline
+            if self.open[-1].block in ("h1", "h2"):
+                self.root.titles.append(block)
         self.parts, self.n_link_chars = [], 0
 
 
@@ -165,15 +171,18 @@ def _decoded(raw: str) -> str:
 
 
 def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's first class or id without digits, the words of all of them and its role, and if it is hidden."""
+    """An element's first class or id, the words that name its purpose, and whether it is hidden."""
     if not attributes:
         return "", set(), False
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     phrases = [words for name in names if (words := [word.lower() for word in NAME_WORD.findall(name)])]
-    words = {word for phrase in phrases if phrase[0] not in DESCRIBING_WORDS for word in phrase}
+    phrases = [set(phrase) for phrase in phrases if phrase[0] not in DESCRIBING_WORDS]
+    # Beside a class such as post-body, one such as comments-open says nothing against an element.
+    of_article = [phrase for phrase in phrases[:1] if phrase & ARTICLE_WORDS]
+    words = set().union(*of_article, *[phrase for phrase in phrases if len(phrase) == 1 or not of_article])
     is_hidden = "hidden" in values or bool(INVISIBLE_STYLE.search(values.get("style", "")))
-    return "-".join(phrases[0]) if phrases else "", words, is_hidden
+    return SERIAL_NUMBER.sub("", names[0]) if names else "", words, is_hidden
 
 
 def _measure(node: Node) -> Node:
@@ -203,8 +212,10 @@ def parse(html: str | None) -> Node:
         if markup.start() > position:
             builder.text(html[position : markup.start()])
         position = markup.end()
-        _, slash, tag, attributes = markup.groups()
-        if tag and slash:
+        raw_tag, raw_text, slash, tag, attributes = markup.groups()
+        if raw_tag and raw_tag.lower() == "title":
+            builder.root.titles.append(raw_text)
+        elif tag and slash:
             builder.end(tag.lower())
         elif tag:
             builder.start(tag.lower(), attributes)

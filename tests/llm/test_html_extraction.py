@@ -34,6 +34,14 @@ def alone(html):
         ),
         ("<form><div class=layout-sidebar><h1>Title</h1><p>The text.</p></div></form>", "Title\nThe text."),
         ("<ul><li><a href=/>Home</a><li><a href=/b>Blog</a></ul><div><p>See <a href=/>this</a> page", "See this page"),
+        ("<div>Hello</div><div><h1>T</h1><p>first<p>second</div><div><div>me too</div></div>", "T\nfirst\nsecond"),
+        (
+            "<div class=c1>Hello</div><div class=c2><h1>T</h1></div><div class=x9ad3f><p>the body<p>of it</div>"
+            "<div class=c4><div>a long reply</div><div>and another</div></div>",
+            "T\nthe body\nof it",
+        ),
+        ("<h1>T</h1><div class='post-body comments-open'>text</div><div class='post comment'>no</div>", "T\ntext"),
+        ("<main><section><h1>T</h1><p>a<p>b</section><section><h2>U</h2><p>c</section></main>", "T\na\nb\nU\nc"),
         ("<table><tr><th>a<td>b<tr><td>c</table></div></span>", "a\nb\nc"),
         pytest.param("<div>" * 5000 + "deep" + "</div>" * 5000, "deep", id="deep"),
         pytest.param("<p>&#" + "9" * 5000 + ";", "�", id="huge reference"),
@@ -75,8 +83,8 @@ def test_copies_and_odd_rows_keep_their_text(spark):
     copied, long_blocks = "<div><h1>Title</h1></div><div><p>The same text</div>", [f"n{n}" for n in range(20_000)]
     cases = [
         *[(1, "http://copies.example/", copied, "Title\nThe same text")] * 3,
-        (2, "http://near.example/1", "<article><h1>T</h1><p>same<p>one", "T\nsame\none"),
-        (3, "http://near.example/2", "<article><h1>T</h1><p>same<p>two", "T\nsame\ntwo"),
+        (2, "http://near.example/1", "<article><h1>T</h1><ul><li>same</ul><p>one", "T\nsame\none"),
+        (3, "http://near.example/2", "<article><h1>T</h1><ul><li>same</ul><p>two", "T\nsame\ntwo"),
         (4, "http://near.example/3", "".join(f"<div>{block}</div>" for block in long_blocks), "\n".join(long_blocks)),
         (5, "http://near.example/4", None, ""),
         (6, "", "", ""),
