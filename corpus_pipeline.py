@@ -3,8 +3,12 @@
 A stage takes a session, the documents that its predecessor kept and the data folder. All but the last
 return the columns they were given, with ``n_chars`` following any change of ``text``. What becomes of nulls,
 repeated rows and ties is stated with each operator; an empty table passes through all stages.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +16,11 @@ from segscore.llm.frames import tokenizer_file
 from segscore.llm.jaccard_join import JaccardJoin
 from segscore.llm.language_id import UNDETERMINED, LanguageModel, has_letter
 from segscore.llm.line_dedup import drop_repeated_lines
-from segscore.llm.packing import pack
+from segscore.llm.packing import assemble, pack
 from segscore.llm.pii.detector import PiiDetector
 from segscore.llm.queries import BYTE_TOKENIZER
-from segscore.sources.output import stash
+from segscore.session import build_session
+from segscore.sources.output import Output, Version, stash
 from segscore.sources.tables import read_table
 
 # Low enough for a document that quotes one or two other languages at length.
@@ -73,6 +78,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def publish(spark: SparkSession, data_dir: str, output: str) -> Version:
+    """Run the pipeline, and publish its ``pieces`` and the ``sequences`` that they make up."""
+    with Output(spark, output).new_version() as out:
+        out.write(pieces=run(spark, data_dir))
+        out.write(sequences=assemble(out.read("pieces")))
+    return out
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Put the other columns into ``row``, where no result of an operator can replace them."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
@@ -81,3 +94,10 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 def _restored(rows: DataFrame) -> DataFrame:
     docs = rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a table of documents and pack it into training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder to publish the tables pieces and sequences in")
+    publish(build_session(), **vars(parser.parse_args()))
