@@ -79,7 +79,7 @@ def test_unmarked_template_is_learned_from_the_other_pages_of_a_host(spark):
     assert unordered(later.select("page_id", "text").collect()) == unordered(expected[35:])
 
 
-def test_copies_and_odd_rows_keep_their_text(spark):
+def test_copies_and_odd_rows_keep_their_text(spark, nothing_is_small):
     copied, long_blocks = "<div><h1>Title</h1></div><div><p>The same text</div>", [f"n{n}" for n in range(20_000)]
     cases = [
         *[(1, "http://copies.example/", copied, "Title\nThe same text")] * 3,

@@ -64,7 +64,7 @@ def test_components_are_those_of_all_pairs(spark, join):
     assert unordered(found) == unordered(by_brute_force(texts, join.shingle_words, join.threshold))
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, nothing_is_small):
     long_text = prose(random.Random(0), 100_000)
     kept = [(None, "a b c"), (1, long_text), (3, None), (4, None), (5, "a b c"), (7, "x")]
     rows = [*kept, (2, long_text + " more"), (5, "a b c"), (6, "A B C"), (6, "p q r"), (8, "p q r")]

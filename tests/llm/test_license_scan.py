@@ -62,7 +62,7 @@ def test_every_notice_finds_itself(spark):
         assert [(match.start, match.template, match.score) for match in row.licenses] == [(2, row.doc_id, 1)]
 
 
-def test_other_columns_pass_and_an_empty_table_stays_empty(spark):
+def test_other_columns_pass_and_an_empty_table_stays_empty(spark, nothing_is_small):
     own = dict.fromkeys(["_words", "spans", "n_words"], F.lit("own"))
     docs = texts_table(spark, [(1, "a Zlib b")]).withColumns(own)
     [row] = scan_licenses(docs, [Template("zlib", "zlib")]).collect()

@@ -57,7 +57,7 @@ def test_a_stored_index_compacts_and_serves_later_calls(spark, tmp_path):
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
 
 
-def test_other_columns_pass_and_an_empty_table_stays_empty(spark):
+def test_other_columns_pass_and_an_empty_table_stays_empty(spark, nothing_is_small):
     own = {name: F.lit("own") for name in ("_lines", "_DROPPED", "line_hash", "batch", "n_lines")}
     docs = texts_table(spark, [(1, "one shared line"), (2, "One shared line\nmine")]).withColumns(own)
     assert unordered(drop_repeated_lines(docs, n_batches=1).collect()) == [

@@ -89,7 +89,7 @@ def test_every_id_lies_in_one_piece_of_a_full_sequence(spark):
     assert unordered(pack(docs, path).collect()) == unordered(found)
 
 
-def test_each_window_holds_the_target_mixture(spark):
+def test_each_window_holds_the_target_mixture(spark, nothing_is_small):
     draws, weights = random.Random(0), {"books": 5, "code": 3}
     rows = [(doc_id, ("books", "code", "web")[doc_id % 3], prose(draws, 150)) for doc_id in range(150)]
     docs = local_table(spark, rows, SOURCED).repartition(4)

@@ -42,4 +42,5 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_table_passes_through(spark, tmp_path):
     local_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    published = corpus_pipeline.publish(spark, str(tmp_path), f"{tmp_path}/out")
+    assert published.read("pieces").collect() == published.read("sequences").collect() == []
