@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from segscore.functions import sql_text
 from segscore.functions.features import MIN_CONTINUOUS_VALUES, named
-from segscore.operators.keys import join_group_facts, salt_of
+from segscore.operators import keys
 from segscore.operators.ordered import running_totals, window_totals
 from segscore.session import materialize
-from segscore.sources.tables import local_table
+from segscore.sources.tables import TooLargeError, fetch_bounded, local_table
 
 # The most distinct values of one group's feature that a single task is given: some 25 MB of counts.
 MAX_VALUES_PER_TASK = 1_000_000
@@ -72,22 +72,28 @@ def with_every_feature(counts: DataFrame, features: Sequence[str]) -> DataFrame:
 class Histogram:
     """``value_counts`` that were computed once and measured.
 
-    ``sizes`` has each feature's number of distinct numeric values, and ``fits_tasks`` says that no
-    feature of any group has more rows here than ``MAX_VALUES_PER_TASK``.
+    ``sizes`` has each feature's number of distinct numeric values, and is broadcast if they ``are_few``.
+    ``fits_tasks`` says that no feature of any group has more rows here than ``MAX_VALUES_PER_TASK``.
     """
 
     counts: DataFrame
     by: Sequence[str]
     sizes: DataFrame
+    are_few: bool
     fits_tasks: bool
 
     @classmethod
     def of(cls, counts: DataFrame, by: Sequence[str] = ()) -> "Histogram":
         """Materialize and measure ``counts``."""
         counts = materialize(counts)
-        measures = [F.count("*").alias("n_values"), F.count("number").alias("n_numbers")]
-        sizes = materialize(counts.groupBy(*by, "feature").agg(*measures))
-        return cls(counts, by, sizes, sizes.where(F.col("n_values") > MAX_VALUES_PER_TASK).isEmpty())
+        sizes = counts.groupBy(*by, "feature").agg(F.count("*").alias("n_values"), F.count("number").alias("n_numbers"))
+        try:
+            few = fetch_bounded(sizes, keys.MAX_BROADCAST_ROWS, "features of groups")
+        except TooLargeError:
+            sizes = materialize(sizes)
+            return cls(counts, by, sizes, False, sizes.where(F.col("n_values") > MAX_VALUES_PER_TASK).isEmpty())
+        fits_tasks = max(few["n_values"].to_pylist(), default=0) <= MAX_VALUES_PER_TASK
+        return cls(counts, by, counts.sparkSession.createDataFrame(few, sizes.schema), True, fits_tasks)
 
     @property
     def keys(self) -> list[str]:
@@ -96,7 +102,10 @@ class Histogram:
 
     def split_by_type(self) -> tuple["Histogram", "Histogram"]:
         """The values of the continuous features, and the rest: categories and all missing values."""
-        sized = join_group_facts(self.counts, self.sizes, self.keys, salt_of("category"))
+        if self.are_few:
+            sized = keys.join_null_safe(self.counts, F.broadcast(self.sizes), self.keys)
+        else:
+            sized = keys.join_salted(self.counts, self.sizes, self.keys, keys.salt_of("category"))
         is_cut = F.col("number").isNotNull() & (F.col("n_numbers") >= MIN_CONTINUOUS_VALUES)
         continuous, rest = (sized.where(kept).select(self.counts.columns) for kept in (is_cut, ~is_cut))
         return replace(self, counts=continuous), replace(self, counts=rest)

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segscore.operators.keys import join_null_safe
+from segscore.operators.keys import join_group_facts, join_null_safe
 from segscore.session import materialize, shuffle_partitions
 
 UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -84,9 +84,18 @@ def running_totals(
 
 
 def with_row_number(rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each group's rows from 1 along ``order``, as the bigint column ``name``."""
-    numbered = running_totals(rows, by, order, {name: F.lit(1)})
-    return numbered.withColumnRenamed(f"{name}_upto", name).drop(f"{name}_total", "block")
+    """Number each group's rows from 1 along ``order``, as the bigint column ``name``.
+
+    Rows are shuffled once: a task counts through its block, and each group's start there is added afterwards.
+    """
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    places = {"_block": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    counted = materialize(in_order.withColumns(places))
+    parts = counted.groupBy(*by, "_block").agg(F.count("*").alias("_n_rows"), F.max(name).alias("_last"))
+    rows_upto = F.sum("_n_rows").over(Window.partitionBy(*by).orderBy("_block"))
+    shifts = parts.select(*by, "_block", (rows_upto - F.col("_last")).alias("_shift"))
+    shifted = join_group_facts(counted, shifts, [*by, "_block"], salt=F.lit(0))
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_block", "_shift")
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -63,7 +63,9 @@ def test_more_variables_than_a_codebook_holds_are_joined_instead(spark, odd_dir,
 
 
 def test_the_written_matrix_and_its_variable_list_agree(spark, odd_dir, tmp_path):
-    returned = dict(as_tuples(encoding.transform_groups(spark, odd_dir, str(tmp_path)), "member_id", "variable_names"))
+    result = encoding.transform_groups(spark, odd_dir, str(tmp_path))
+    assert {path.split("/")[-3] for path in result.inputFiles()} == {"matrix.parquet"}
+    returned = dict(as_tuples(result, "member_id", "variable_names"))
     variables = read_table(spark, str(tmp_path), "variables").collect()
     names = {(row.segment, row.position): row.variable_name for row in variables}
     matrix = read_table(spark, str(tmp_path), "matrix").collect()

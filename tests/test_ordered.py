@@ -1,13 +1,15 @@
 """Running totals across blocks, and the joins that spread hot keys."""
 
 import random
-from itertools import accumulate
+from collections import defaultdict
+from itertools import accumulate, count
 
 import pytest
 from pyspark.sql import functions as F
 
 from segscore.operators import keys
 from segscore.operators.ordered import running_totals, with_row_number
+from segscore.session import materialize
 from segscore.sources.tables import local_table
 from tests.comparing import as_tuples
 
@@ -42,6 +44,16 @@ def test_rows_are_numbered_without_gaps_by_several_columns(spark, skewed):
     assert [number for _, _, number in found] == list(range(1, 6001))
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [keys.MAX_BROADCAST_ROWS, 1])
+def test_every_group_is_numbered_after_one_shuffle(spark, skewed, monkeypatch, capsys, max_broadcast_rows):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr("segscore.operators.ordered.materialize", lambda rows: rows.explain() or materialize(rows))
+    rows, counters = local_table(spark, skewed, "team string, place int, amount int"), defaultdict(lambda: count(1))
+    found = as_tuples(with_row_number(rows, "number", ["team"], ["place"]), "place", "number")
+    assert found == [(place, next(counters[team])) for team, place, _ in skewed]
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
     rows = local_table(spark, skewed, "team string, place int, amount int")

@@ -80,6 +80,11 @@ def test_upserts_ignore_batch_order_repeats_and_stops(spark, odd_dir):
     assert_same_rows(table.read().toArrow(), run_sql(score_tables_sql.CURRENT_PREDICTIONS, odd_dir))
 
 
+def test_a_small_upsert_does_not_rewrite_the_table(spark, odd_dir, tmp_path):
+    score_tables.latest_prediction_upsert(spark, odd_dir, str(tmp_path), n_batches=2)
+    assert [version.note["is_whole"] for version in Output(spark, str(tmp_path)).versions()] == [False, True]
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.glob("*/scores.parquet/**/part-*.parquet")}
 
