@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segscore.functions.constants import computed_once
 from segscore.functions.features import bin_index
 from segscore.llm.frames import ascii_lower, broadcast_if_small, unused_name, whole_text, with_lookup
 from segscore.operators.keys import join_null_safe
@@ -119,15 +120,13 @@ def drop_repeated_lines(
     dropped, all_lines = unused_name(docs, "dropped"), unused_name(docs, "lines")
     keys = [F.col("doc_id"), F.xxhash64("text")]
     marked = with_lookup(docs, dropped, keys, broadcast_if_small(per_row, 4 * F.size("line_nos")))
-    marked = marked.withColumns({all_lines: F.split(whole_text(), "\n"), dropped: F.coalesce(dropped, F.array())})
-
-    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), dropped)
-    results = {
-        "text": F.array_join(F.transform(kept, lambda line_no: F.col(all_lines)[line_no]), "\n"),
-        "n_lines": F.size(all_lines).cast("long"),
-        "n_dropped": F.size(dropped).cast("long"),
-    }
-    return marked.withColumns(results).drop(dropped, all_lines)
+    marked = marked.withColumn(all_lines, computed_once(F.split(whole_text(), "\n")))
+
+    line_nos = F.coalesce(dropped, F.array())
+    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), line_nos)
+    rest = F.array_join(F.transform(kept, lambda line_no: F.col(all_lines)[line_no]), "\n")
+    counts = {"n_lines": F.size(all_lines).cast("long"), "n_dropped": F.size(line_nos).cast("long")}
+    return marked.withColumn("text", computed_once(rest)).withColumns(counts).drop(dropped, all_lines)
 
 
 def _hashed_lines(docs: DataFrame, min_key_length: int) -> DataFrame:

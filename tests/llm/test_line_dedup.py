@@ -60,8 +60,10 @@ def test_a_stored_index_compacts_and_serves_later_calls(spark, tmp_path):
 def test_other_columns_pass_and_an_empty_table_stays_empty(spark, nothing_is_small):
     own = {name: F.lit("own") for name in ("_lines", "_DROPPED", "line_hash", "batch", "n_lines")}
     docs = texts_table(spark, [(1, "one shared line"), (2, "One shared line\nmine")]).withColumns(own)
-    assert unordered(drop_repeated_lines(docs, n_batches=1).collect()) == [
+    found = drop_repeated_lines(docs, n_batches=1)
+    assert unordered(found.collect()) == [
         (1, "one shared line", *["own"] * 4, 1, 0),
         (2, "mine", *["own"] * 4, 2, 1),
     ]
+    assert physical_plan(found.where("text != ''")).count("split(") == 1
     assert drop_repeated_lines(docs.limit(0), n_batches=3).collect() == []
