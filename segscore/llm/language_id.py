@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segscore.llm.frames import keep_arrow_batches_small, unused_name
+from segscore.llm.frames import broadcast_if_small, keep_arrow_batches_small, unused_name
 from segscore.llm.kernels.gru import WINDOW_BYTES, Network, text_probabilities, train
 from segscore.llm.kernels.ragged import list_array
 from segscore.operators.ordered import top_rows
@@ -88,10 +88,13 @@ def has_letter() -> Column:
 
 
 def _sample(labelled: DataFrame, max_per_language: int, max_examples: int, seed: int) -> DataFrame:
+    """Each language is first thinned to about twice its quota, so that no task receives all rows of a common one."""
+    labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
+    sizes = broadcast_if_small(labelled.groupBy("lang").count(), F.octet_length("lang"))
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    is_drawn = F.pmod(F.xxhash64(draw), "count") < 2 * max_per_language
+    thinned = labelled.join(sizes, "lang").where(is_drawn & has_letter())
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_LENGTH, F.lit(0)) + 1).cast("int") + 1
-    excerpts = labelled.where(F.col("lang").isNotNull() & has_letter()).select(
-        "lang", draw.alias("draw"), F.substring("text", start, EXCERPT_LENGTH).alias("excerpt")
-    )
-    chosen = top_rows(excerpts, ["lang"], ["draw"], max_per_language)
+    excerpts = thinned.select("lang", draw.alias("draw"), F.substring("text", start, EXCERPT_LENGTH).alias("excerpt"))
+    chosen = top_rows(excerpts.distinct(), ["lang"], ["draw"], max_per_language)
     return chosen.orderBy("place", "lang").limit(max_examples).select("lang", "excerpt")
