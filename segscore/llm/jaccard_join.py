@@ -2,7 +2,7 @@
 
 1. Every text's shingles are XOR-hashed into a parity sketch per size band. Linked texts differ in at
    most a *budget* of its blocks. A text with more blocks than that which nobody shares has no partner,
-   and that settles most of a corpus with one aggregation and without moving a text.
+   and that settles most of a corpus with one shuffle of hashes and without moving a text.
 2. The others, one per distinct set, are joined on their budget + 1 rarest blocks: two linked sets
    always meet there. Overlapping buckets are pooled into *neighbourhoods*, so that a set travels about
    once and not once per bucket.
@@ -12,7 +12,7 @@
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import batched, groupby
@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 
 from segscore.llm.components import smallest_reachable
 from segscore.llm.frames import broadcast_if_small, keep_arrow_batches_small, unused_name, with_lookup
-from segscore.llm.kernels.parity import shingle_sets, sketch_blocks, spanning_links
+from segscore.llm.kernels.parity import (
+    Blocks,
+    distinct_blocks,
+    shingle_sets,
+    sketch_blocks,
+    spanning_links,
+    unshared_blocks,
+)
 from segscore.llm.kernels.ragged import list_array
 from segscore.session import materialize
 from segscore.sources.output import stash
@@ -107,28 +114,41 @@ class JaccardJoin:
 
         return docs.mapInArrow(digest_sets, "doc_id long, n_shingles long, digest binary")
 
-    def _blocks(self, texts: DataFrame, key: str) -> DataFrame:
-        """One row per block of every sketch."""
+    def _sketcher(self) -> Callable[[pa.RecordBatch], Blocks]:
         width, threshold = self.shingle_words, self._exact_threshold
+        return lambda batch: sketch_blocks(*shingle_sets(batch["text"], width), threshold)
+
+    def _blocks(self, suspects: DataFrame) -> DataFrame:
+        """One row per block of every sketch."""
+        sketch = self._sketcher()
 
         def sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                blocks = sketch_blocks(*shingle_sets(batch["text"], width), threshold)
-                owners, signatures = batch[key].take(blocks.set_no), list_array(blocks.signatures, blocks.edges)
-                yield pa.record_batch({key: owners, "band": blocks.band, "budget": blocks.budget, "blocks": signatures})
+                set_no, band, budget, signatures, edges = sketch(batch)
+                columns = [batch["set_no"].take(set_no), band, budget, list_array(signatures, edges)]
+                yield pa.record_batch(columns, ["set_no", "band", "budget", "blocks"])
 
-        schema = f"{key} long, band long, budget long, blocks array<long>"
-        sketches = texts.select(key, "text").mapInArrow(sketch_texts, schema).withColumn("n_blocks", F.size("blocks"))
-        return sketches.select(key, "band", "budget", "n_blocks", F.explode("blocks").alias("signature"))
+        sketches = suspects.mapInArrow(sketch_texts, "set_no long, band long, budget long, blocks array<long>")
+        sized = sketches.withColumn("n_blocks", F.size("blocks"))
+        return sized.select("set_no", "band", "budget", "n_blocks", F.explode("blocks").alias("signature"))
+
+    def _unshared(self, docs: DataFrame) -> DataFrame:
+        """A row (doc_id, band, budget) for every block that no other sketch has.
+
+        Nearly all signatures are distinct, so hash tables of them would only fill the heap. Repeats are merged
+        within each batch, and the rest meet by sorting.
+        """
+        sketch, holder = self._sketcher(), "doc_id long, band long, budget long"
+
+        def list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (distinct_blocks(sketch(batch), batch["doc_id"]) for batch in batches)
+
+        blocks = docs.mapInArrow(list_blocks, f"signature long, {holder}")
+        return blocks.repartition("signature").sortWithinPartitions("signature").mapInArrow(unshared_blocks, holder)
 
     def _suspects(self, docs: DataFrame, members: DataFrame, firsts: DataFrame) -> DataFrame:
         """One text for each distinct set that may have a partner, numbered by ``set_no``."""
-        holders = (
-            self._blocks(docs, "doc_id")
-            .groupBy("signature", "band")
-            .agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("doc_id"), F.min("budget").alias("budget"))
-        )
-        n_unshared = holders.where("n_holders = 1").groupBy("doc_id", "band", "budget").count()
+        n_unshared = self._unshared(docs).dropna().groupBy("doc_id", "band", "budget").count()
         cleared = n_unshared.where("count > budget").groupBy("doc_id").agg(F.count("*").alias("n_bands"))
         # The counts of rows that share a doc_id have been added up, and prove nothing.
         per_id = members.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.max(self._n_bands()).alias("n_bands"))
@@ -145,7 +165,7 @@ class JaccardJoin:
 
     def _neighbourhoods(self, suspects: DataFrame) -> DataFrame:
         """Rows (band, leader, set_no, label) in which every two linked sets share a band and leader."""
-        blocks = self._blocks(suspects, "set_no")
+        blocks = self._blocks(suspects)
         holders = blocks.groupBy("signature").agg(F.count("*").alias("n_holders"), F.min("set_no").alias("leader"))
         shared = blocks.join(materialize(holders.where("n_holders > 1")), "signature")
 

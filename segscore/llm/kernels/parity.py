@@ -108,6 +108,35 @@ def sketch_blocks(hashes: np.ndarray, edges: np.ndarray, threshold: Fraction) ->
     return Blocks(set_no, band, budget, signatures.view(np.int64), block_edges)
 
 
+def distinct_blocks(blocks: Blocks, doc_ids: pa.Array) -> pa.RecordBatch:
+    """Each signature of a batch once, with its holder's doc_id, band and budget; a null doc_id if it has several."""
+    order = np.argsort(blocks.signatures)
+    repeats = np.flatnonzero(np.diff(blocks.signatures[order]) == 0)
+    is_shared, is_first = np.zeros(len(order), bool), np.ones(len(order), bool)
+    is_shared[order[repeats]], is_first[order[repeats + 1]] = True, False
+    sketch = row_numbers(np.diff(blocks.edges))[is_first]
+    return pa.record_batch(
+        {
+            "signature": blocks.signatures[is_first],
+            "doc_id": doc_ids.take(pa.array(blocks.set_no[sketch], mask=is_shared[is_first])),
+            "band": blocks.band[sketch],
+            "budget": blocks.budget[sketch],
+        }
+    )
+
+
+def unshared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of ``distinct_blocks`` in order of signature, those whose signature occurs once, without it."""
+    last, last_is_new = None, True
+    for batch in batches:
+        rows = batch if last is None else pa.concat_batches([last, batch])
+        is_new = np.append(last_is_new, np.diff(rows["signature"].to_numpy()) != 0)
+        yield rows[:-1].filter(is_new[:-1] & is_new[1:]).drop_columns("signature")
+        last, last_is_new = rows[-1:], is_new[-1]
+    if last is not None and last_is_new:
+        yield last.drop_columns("signature")
+
+
 def _bit_sketches(sets: Sequence[np.ndarray], n_words: int) -> np.ndarray:
     """Sketches with cells of one bit, in rows of ``n_words`` 64-bit words."""
     n_bits = 64 * n_words

@@ -1,7 +1,7 @@
 import random
 import re
 from fractions import Fraction
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from segscore.llm.components import smallest_reachable
 from segscore.llm.jaccard_join import JaccardJoin
-from segscore.llm.kernels.parity import shingle_sets
+from segscore.llm.kernels.parity import shingle_sets, unshared_blocks
 from tests.llm.corpus import TO_LOWER, prose, texts_table, unordered
 
 
@@ -57,6 +57,14 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     assert [len(a & b) for a, b in combinations(hashed, 2)] == [len(a & b) for a, b in combinations(plain, 2)]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9)), st.integers(1, 4))
+def test_a_block_is_unshared_wherever_the_batches_end(signatures, batch_size):
+    batches = [pa.record_batch({"signature": some, "doc_id": some}) for some in batched(sorted(signatures), batch_size)]
+    found = [doc_id for batch in unshared_blocks(iter(batches)) for doc_id in batch["doc_id"].to_pylist()]
+    assert found == sorted(signature for signature in signatures if signatures.count(signature) == 1)
+
+
 @pytest.mark.parametrize("join", [JaccardJoin(3, 0.9), JaccardJoin(5, 0.8, 4096), JaccardJoin(1, 0.3, 8192)], ids=repr)
 def test_components_are_those_of_all_pairs(spark, join):
     texts = families_of_copies(random.Random(join.shingle_words))
