@@ -6,6 +6,7 @@ from a small schedule, so all partitions follow one global round-robin and only
 sequence needs padding.
 """
 
+import gc
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -108,6 +109,10 @@ def _tokenize(docs: DataFrame, tokenizer_path: str) -> tuple[DataFrame, np.dtype
         encoder = TextEncoder(definition)
         for texts in batches:
             yield encoder.encode(texts).cast(pa.binary())
+        # The worker lives on beside later stages, and would keep the word cache's memory from them.
+        del encoder
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), token_ids("text").alias("ids"))
     facts = {
