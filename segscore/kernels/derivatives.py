@@ -104,21 +104,21 @@ def merge_sums(batches: Batches) -> Batches:
 
 def _derivatives(packed: dict) -> Iterator[Sums]:
     n_rows, n_positive = np.frombuffer(packed["counts"]).reshape(-1, 2).T
-    slots = np.frombuffer(packed["slots"], np.uint32).reshape(len(n_rows), -1).astype(np.int64)
-    log_odds = np.frombuffer(packed["weights"])[slots].sum(axis=1) if packed["weights"] else np.zeros(len(slots))
+    slots = np.ascontiguousarray(np.frombuffer(packed["slots"], np.uint32).reshape(len(n_rows), -1).T, np.int64)
+    log_odds = np.frombuffer(packed["weights"])[slots].sum(axis=0) if packed["weights"] else np.zeros(len(n_rows))
     loss, slope, curvature = _log_loss(log_odds, n_positive, n_rows - n_positive)
-    first_row = np.bincount(slots.ravel(), np.repeat(slope, slots.shape[1]))
+    first_row = np.bincount(slots.ravel(), np.tile(slope, len(slots)))
     first_row[0] = loss.sum()
     yield Sums(np.flatnonzero(first_row), first_row[first_row != 0])
 
-    width, (firsts, seconds) = len(first_row), np.triu_indices(slots.shape[1])
+    width, (firsts, seconds) = len(first_row), np.triu_indices(len(slots))
     step = max(1, MAX_HELD_CELLS // len(firsts))
-    for start in range(0, len(slots), step):
-        some = slice(start, start + step)
-        pairs = (slots[some, firsts] * width + slots[some, seconds]).ravel()
+    for start in range(0, len(n_rows), step):
+        some = slots[:, start : start + step]
+        pairs = ((some * width)[firsts] + some[seconds]).ravel()
         is_narrow = width * width <= 4 * len(pairs)
         cells, places = (np.arange(width * width), pairs) if is_narrow else np.unique(pairs, return_inverse=True)
-        amounts = np.bincount(places, np.repeat(curvature[some], len(firsts)), len(cells))
+        amounts = np.bincount(places, np.tile(curvature[start : start + step], len(firsts)), len(cells))
         rows, columns = np.divmod(cells, width)
         counts = (columns > 0) & (amounts != 0)
         yield Sums((rows * 2**32 + columns)[counts], amounts[counts])

@@ -110,9 +110,12 @@ def pack_rows(layout: Layout, listed: Sequence[pa.Array], batches: Batches) -> B
 def _merged(tallies: Sequence[np.ndarray]) -> np.ndarray:
     """Rows (cell, number, n_rows, n_positive), in order and with equal values added up."""
     tally = np.concatenate(tallies)
-    tally = tally[np.lexsort((tally[:, 1], tally[:, 0]))]
-    firsts = np.flatnonzero(np.append(True, (tally[1:, :2] != tally[:-1, :2]).any(axis=1))[: len(tally)])
-    return np.hstack([tally[firsts, :2], np.add.reduceat(tally[:, 2:], firsts)])
+    # Two plain sorts, which are several times faster than one by two keys.
+    by_number = np.argsort(tally[:, 1])
+    places = np.sort(tally[by_number, 0].astype(np.int64) << 32 | np.arange(len(tally))) & (2**32 - 1)
+    cell, number, *counts = tally.take(by_number[places], axis=0).T
+    firsts = np.flatnonzero(np.append(True, (cell[1:] != cell[:-1]) | (number[1:] != number[:-1]))[: len(tally)])
+    return np.column_stack([cell[firsts], number[firsts], *[np.add.reduceat(count, firsts) for count in counts]])
 
 
 def count_cells(layout: Layout, routes: Routes, probes: Sequence[Probe], batches: Batches) -> Batches:
@@ -182,14 +185,9 @@ def _search(layout: Layout, tally: np.ndarray, refines: np.ndarray, min_rows: in
     best = gains.argmax()
     following = min(best + 1, len(cell) - 1)
 
-    # The gain is convex in the positives and negatives that go right, so no cut inside a range can beat
-    # sending all or none of its positives right, together with all or none of its negatives.
-    coarse = np.flatnonzero((layout.lowest[cell] < layout.highest[cell]) & ~refines[cell])
-    n_rows, n_positive = own[:, coarse]
-    corners = [0, own[:, coarse], [n_positive, n_positive], [n_rows - n_positive, 0 * n_rows]]
-    sides = [right[:, coarse] + corner for corner in corners]
-    bounds = np.max([impurity_drops(whole - side, side, 0) for side in sides], axis=0)
-    doubtful = coarse[bounds > gains[best] * (1 - 1e-9)]
+    doubtful = np.flatnonzero((layout.lowest[cell] < layout.highest[cell]) & ~refines[cell])
+    if len(doubtful):
+        doubtful = doubtful[_gain_bounds(whole, right[:, doubtful], own[:, doubtful]) > gains[best] * (1 - 1e-9)]
     return {
         "gain": gains[best],
         "cell": cell[best],
@@ -201,3 +199,14 @@ def _search(layout: Layout, tally: np.ndarray, refines: np.ndarray, min_rows: in
         "doubtful_cells": cell[doubtful],
         "doubtful_rows": own[0, doubtful],
     }
+
+
+def _gain_bounds(whole: np.ndarray, beyond: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """The most that a cut in a range can gain, from the rows and positives ``inside`` and ``beyond`` it.
+
+    The gain is convex in the positives and negatives that go right, so no cut can beat sending all or none of
+    the range's positives right, together with all or none of its negatives.
+    """
+    n_rows, n_positive = inside
+    sides = [beyond + corner for corner in (0, inside, [n_positive, n_positive], [n_rows - n_positive, 0 * n_rows])]
+    return np.max([impurity_drops(whole - side, side, 0) for side in sides], axis=0)

@@ -73,7 +73,7 @@ class CellSearch:
         )
         starts = [0, *accumulate(len(own) + 1 for own in self._cells)]
         self._layout = node_counts.Layout(starts, is_cut, lowest, highest)
-        self._thinned = self._layout.thinned
+        self._thinned, self._is_range = self._layout.thinned, lowest < highest
         # For each split made so far: its feature's number, and the first and last input that go right.
         self._tests: dict[str, tuple[int, float, float]] = {}
 
@@ -86,7 +86,7 @@ class CellSearch:
     def __call__(self, nodes: Mapping[str, Node], open_paths: Sequence[str]) -> dict[str, Split]:
         """The best split of each of ``open_paths`` that has one."""
         is_small = {path: nodes[path].n_rows * len(self._thinned) <= MAX_PROBE_VALUES for path in open_paths}
-        flags = {answer: np.full(self._layout.n_cells, answer) for answer in (False, True)}
+        flags = {answer: self._is_range & answer for answer in (False, True)}
         best = dict(self._probe(nodes, [(path, flags[is_small[path]]) for path in open_paths]))
         closer = [(path, refines) for path, finding in best.items() for refines in self._refinements(finding)]
         worst_first = sorted(self._probe(nodes, closer), key=lambda pair: (pair[1].gain, -pair[1].cell, -pair[1].below))
@@ -100,12 +100,11 @@ class CellSearch:
         for portion in np.unique(portions):
             refines = np.zeros(self._layout.n_cells, bool)
             refines[[finding.cell, finding.next_cell, *cells[portions == portion]]] = True
-            yield refines
+            yield refines & self._is_range
 
     def _probe(self, nodes: Mapping[str, Node], requests: Sequence[Request]) -> Iterator[tuple[str, Row]]:
-        is_range = self._layout.lowest < self._layout.highest
         for paths in batched(dict(requests), max(1, MAX_CELLS_PER_PASS // self._layout.n_cells)):
-            probes = [Probe(paths.index(path), refines & is_range) for path, refines in requests if path in paths]
+            probes = [Probe(paths.index(path), refines) for path, refines in requests if path in paths]
             count = partial(node_counts.count_cells, self._layout, self._routes(nodes, paths), probes)
             choose = partial(node_counts.choose_splits, self._layout, probes, self._min_leaf_rows)
             tallies = in_few_tasks(self._packed).mapInArrow(count, node_counts.COUNT_SCHEMA)

@@ -151,7 +151,7 @@ def fit_groups(rows: DataFrame, features: Sequence[str], label: str, by: str) ->
 
 
 def fit_many_groups(rows: DataFrame, key: str, features: Sequence[str], label: str, by: str) -> DataFrame:
-    """The weights of ``fit_groups`` with their ``odds_ratio``, for any number of groups: nothing leaves the executors.
+    """The weights of ``fit_groups`` with their ``odds_ratio``, as a table for any number of groups.
 
     Rows are unique in ``key``. Groups with one outcome are left out.
     """

@@ -2,8 +2,8 @@
 
 MLlib fits one model per call and needs hundreds of passes to settle rare variables. Here every task
 sums loss, gradient and sparse Hessian over whichever patterns it holds, the sums are shuffled by group,
-and the executors take each group's step. The weights stay a table throughout. Less than ten passes do,
-and a group's number of rows has no bearing on any one task.
+and the executors take each group's step. Less than ten passes do, and a group's number of rows has no
+bearing on any one task.
 """
 
 import math
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segscore.kernels import derivatives, newton_steps
+from segscore.operators.keys import is_small
 from segscore.session import in_few_tasks, materialize
-from segscore.sources.tables import MAX_FETCHED_BYTES
 
 MAX_PASSES = 200
 # The sums of more tasks than this are added up in two steps, so that no task receives them all.
@@ -30,16 +30,17 @@ def minimise(patterns: DataFrame) -> DataFrame:
     in_runs = patterns.select("group", "hot_positions", "n_rows", "n_positive").sortWithinPartitions("group")
     packed = in_few_tasks(materialize(in_runs.mapInArrow(derivatives.pack_patterns, derivatives.PACKED_SCHEMA)))
     n_tasks = packed.rdd.getNumPartitions()
-    searches = _advanced(_sums(packed.withColumn("weights", F.lit(None).cast("binary")), n_tasks))
+    searches = materialize(_advanced(_sums(packed.withColumn("weights", F.lit(None).cast("binary")), n_tasks)))
+    # Searches keep their size. Small ones are passed from step to step without a trip through storage.
+    are_small = is_small(searches)
     for _ in range(MAX_PASSES):
-        unfinished = searches.where(~F.col("is_done")).select("group", "weights")
-        n_bytes = unfinished.agg(F.sum(F.octet_length("group") + F.octet_length("weights"))).first()[0]
-        if n_bytes is None:
+        unfinished = searches.where("not is_done").select("group", "weights")
+        if unfinished.isEmpty():
             return searches.mapInArrow(newton_steps.list_weights, newton_steps.WEIGHT_SCHEMA)
-        # Weights too large to broadcast mean many groups; adaptive execution then splits a very large one.
-        weights = F.broadcast(unfinished) if n_bytes <= MAX_FETCHED_BYTES else unfinished
-        sums = _sums(packed.join(weights, "group"), n_tasks)
-        searches = _advanced(sums.unionByName(searches, allowMissingColumns=True))
+        # In a shuffled join, adaptive execution splits a very large group.
+        sums = _sums(packed.join(F.broadcast(unfinished) if are_small else unfinished, "group"), n_tasks)
+        advanced = _advanced(sums.unionByName(searches.coalesce(n_tasks), allowMissingColumns=True))
+        searches = packed.sparkSession.createDataFrame(advanced.toArrow()) if are_small else materialize(advanced)
     raise RuntimeError(f"A regression did not converge in {MAX_PASSES} passes.")
 
 
@@ -54,4 +55,4 @@ def _sums(weighted: DataFrame, n_tasks: int) -> DataFrame:
 
 def _advanced(sums_and_searches: DataFrame) -> DataFrame:
     by_group = sums_and_searches.repartition("group").sortWithinPartitions("group", F.col("is_done").isNull())
-    return materialize(by_group.mapInArrow(newton_steps.advance_searches, newton_steps.SEARCH_SCHEMA))
+    return by_group.mapInArrow(newton_steps.advance_searches, newton_steps.SEARCH_SCHEMA)

@@ -11,7 +11,7 @@ from segscore.operators.keys import join_salted
 from segscore.operators.thresholds import BEST_F1, Policy
 from segscore.operators.two_stage import RESULT_COLUMNS
 from segscore.plans import job
-from segscore.session import materialize
+from segscore.session import materialize, side_by_side
 from segscore.sources import students, uploads
 from segscore.sources.output import Output, Version, lasting_folder, read_together, stash
 from segscore.sources.schemas import FEATURE_TYPES
@@ -73,6 +73,24 @@ def read_quarantine(loads: Sequence[Version]) -> DataFrame:
     return set_aside.where("not awaits_header").unionByName(still_waiting)
 
 
+def _sort_out(spark: SparkSession, source: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The rows of ``source`` that can be scored, and tables of what cannot."""
+    is_csv = source.rstrip("/").lower().endswith(".csv")
+    rows = uploads.read_csv_lines(spark, source) if is_csv else spark.read.parquet(source)
+    if not set(LINE_COLUMNS) <= set(rows.columns):
+        return rows, {}
+    listed = materialize(uploads.list_uploads(rows))
+    parsed, extras = side_by_side(
+        spark,
+        lambda: stash(uploads.parse_lines(rows, listed, FEATURE_TYPES), ["verdict"]),
+        lambda: uploads.extra_names(listed, FEATURES),
+    )
+    return uploads.spread_extras(_accepted(parsed), extras, RESULT_COLUMNS), {
+        "rejected_lines": _rejected(parsed).drop("awaits_header"),
+        "refused_uploads": uploads.check_headers(listed, FEATURES).where("not accepted").drop("accepted"),
+    }
+
+
 def score_file(
     spark: SparkSession,
     source: str,
@@ -88,16 +106,9 @@ def score_file(
     cannot be scored goes to ``refused_uploads`` and ``rejected_lines`` with file name and reason. Without
     ``output``, the folder lies in Spark's warehouse and is named after the time of the run.
     """
-    model = students.stored_model(spark, model_dir, threshold_dir)
-    is_csv = source.rstrip("/").lower().endswith(".csv")
-    rows = uploads.read_csv_lines(spark, source) if is_csv else spark.read.parquet(source)
-    set_aside = {}
-    if set(LINE_COLUMNS) <= set(rows.columns):
-        listed = materialize(uploads.list_uploads(rows))
-        parsed = stash(uploads.parse_lines(rows, listed, FEATURE_TYPES), ["verdict"])
-        rows = uploads.spread_extras(_accepted(parsed), listed, FEATURES, RESULT_COLUMNS)
-        set_aside["rejected_lines"] = _rejected(parsed).drop("awaits_header")
-        set_aside["refused_uploads"] = uploads.check_headers(listed, FEATURES).where("not accepted").drop("accepted")
+    model, (rows, set_aside) = side_by_side(
+        spark, lambda: students.stored_model(spark, model_dir, threshold_dir), lambda: _sort_out(spark, source)
+    )
     folder = Output(spark, output or lasting_folder(spark, "predictions"))
     published = folder.publish(predictions=model.predict(rows, policy), **set_aside)
     log.info("The predictions are in %s.", published.path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
-from segscore.functions.features import named
+from segscore.functions.sql_text import quoted
 from segscore.sources import files
 from segscore.sources.output import SCHEMA_FILE, Output, Version
 from segscore.sources.schemas import SCHEMAS
@@ -104,13 +104,13 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 
 def row_bytes(rows: DataFrame) -> Column:
     """About the size of a row: its texts and lists at their length, and eight bytes for every column."""
-    size = F.lit(8 * len(rows.columns)).cast("long")
+    parts = [f"{8 * len(rows.columns)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
-            size += F.zeroifnull(F.octet_length(named(field.name)))
+            parts.append(f"zeroifnull(octet_length({quoted(field.name)}))")
         elif not isinstance(field.dataType, AtomicType):
-            size += F.zeroifnull(F.octet_length(F.to_json(named(field.name))))
-    return size
+            parts.append(f"zeroifnull(octet_length(to_json({quoted(field.name)})))")
+    return F.expr(" + ".join(parts))
 
 
 def fetch_bounded(rows: DataFrame, max_rows: int, what: str, max_bytes: int = MAX_FETCHED_BYTES) -> pa.Table:

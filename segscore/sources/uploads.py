@@ -5,7 +5,7 @@ Line 1 is an upload's header. Every upload may order its columns differently and
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from segscore.functions.constants import computed_once, constant
@@ -114,18 +114,20 @@ def _with_layouts(lines: DataFrame, headers: DataFrame, required: Sequence[str])
     return lines.where(_is_data_line()).join(layouts, "upload_id", "left")
 
 
-def spread_extras(
-    accepted: DataFrame, headers: DataFrame, required: Sequence[str], reserved: Sequence[str]
-) -> DataFrame:
-    """Turn the named ``extra_columns`` of accepted lines into text columns, null where an upload lacks one.
+def extra_names(headers: DataFrame, required: Sequence[str]) -> list[Row]:
+    """The ``name`` and ``repeat`` of senders' own columns, commonest first, up to one more than can be spread."""
+    names = _layouts(headers, required).select("upload_id", F.explode("extras.name").alias("name")).dropna()
+    repeats = names.groupBy("upload_id", "name").agg(F.sequence(F.lit(0), F.count("*") - 1).alias("repeats"))
+    uses = repeats.select("name", F.explode("repeats").alias("repeat")).groupBy("name", "repeat").count()
+    return uses.orderBy(F.desc("count"), "name", "repeat").limit(MAX_SPREAD_COLUMNS + 1).collect()
+
+
+def spread_extras(accepted: DataFrame, found: Sequence[Row], reserved: Sequence[str]) -> DataFrame:
+    """Give accepted lines a text column for each of the ``extra_names`` found, null where an upload lacks it.
 
     A name that is ``reserved``, that a header repeats, or that differs from another only in case is changed by
     ``free_names``. The spelling in lower case keeps its name.
     """
-    names = _layouts(headers, required).select("upload_id", F.explode("extras.name").alias("name")).dropna()
-    repeats = names.groupBy("upload_id", "name").agg(F.sequence(F.lit(0), F.count("*") - 1).alias("repeats"))
-    uses = repeats.select("name", F.explode("repeats").alias("repeat")).groupBy("name", "repeat").count()
-    found = uses.orderBy(F.desc("count"), "name", "repeat").limit(MAX_SPREAD_COLUMNS + 1).collect()
     spread = sorted(found[:MAX_SPREAD_COLUMNS], key=lambda row: (row.repeat, row.name != row.name.lower(), row.name))
 
     def value_of(name: str, repeat: int) -> Column:

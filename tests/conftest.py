@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Checksum files would double the many small files that the jobs write.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Small tables stay spread over several blocks, so that totals really are carried between them.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         # Far from UTC, so that a result which leans on the session's time zone shows up.

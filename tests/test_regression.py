@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from segscore.kernels import newton_steps
-from segscore.operators import codebook, logistic, newton
+from segscore.operators import codebook, keys, logistic, newton
 from segscore.operators.codebook import Codebook
 from segscore.plans import common_sql, regression, scoring_sql, validation
 from segscore.sources import students
@@ -56,7 +56,7 @@ def test_market_regressions(spark, data_dir):
 
 def test_more_groups_than_fit_a_codebook_or_a_broadcast(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(codebook, "MAX_LEVELS", 300)
-    monkeypatch.setattr(newton, "MAX_FETCHED_BYTES", 0)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 1)
     monkeypatch.setattr(newton, "MAX_SUMS_PER_TASK", 0)
     found = regression.market_logistic_fits(spark, odd_dir).toPandas()
     assert_groups_are_fitted(found, sql_frame(common_sql.LABELLED, odd_dir), "market")
