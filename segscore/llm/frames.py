@@ -54,12 +54,12 @@ def with_lookup(rows: DataFrame, name: str, keys: Sequence[Column], table: DataF
 
 
 def keep_arrow_batches_small(spark: SparkSession) -> None:
-    """Hand texts to Python 4 MB at a time, unless the session has a limit of its own.
+    """Hand texts to Python 1 MB at a time, unless the session has a limit of its own.
 
     The kernels need working memory of some thirty times their batch.
     """
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, "4m")
+        spark.conf.set(ARROW_BATCH_SETTING, "1m")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from segscore.llm.kernels.ragged import binary_array, flat_bytes
 
@@ -29,11 +30,21 @@ class WordCache:
         is_edge[text_edges] = True
         word_edges = np.flatnonzero(is_edge)
 
-        # Codes are given in order of first appearance, so known words keep theirs and new ones follow.
-        n_known = len(self.words)
-        coded = pa.concat_arrays([self.words, binary_array(data, word_edges)]).dictionary_encode()
-        self.words = coded.dictionary
-        if len(self.words) > n_known:
-            self.ids = pa.concat_arrays([self.ids, self.encode_words(self.words[n_known:])])
-        packed, id_edges = flat_bytes(self.ids.take(coded.indices[n_known:]))
+        coded = binary_array(data, word_edges).dictionary_encode()
+        places = self._places_of(coded.dictionary)
+        packed, id_edges = flat_bytes(self.ids.take(places).take(coded.indices))
         return packed, id_edges[np.searchsorted(word_edges, text_edges)]
+
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where the cache has each word, after encoding those that are new."""
+        # The cached words are looked up among the batch's, which needs the far smaller hash table.
+        found = pc.index_in(self.words, distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        if len(new := np.flatnonzero(places < 0)):
+            places[new], new_words = len(self.words) + np.arange(len(new)), distinct.take(new)
+            self.words = pa.concat_arrays([self.words, new_words])
+            self.ids = pa.concat_arrays([self.ids, self.encode_words(new_words)])
+            # Both have outgrown their old buffers, which the pool would otherwise hold on to.
+            pa.default_memory_pool().release_unused()
+        return places

@@ -1,4 +1,4 @@
-"""Encoding texts as SentencePiece ids and decoding them again, one Arrow batch at a time and without a shuffle.
+"""Encoding texts as SentencePiece ids and decoding them again, batch by batch and without a shuffle.
 
 The ``sentencepiece`` library only reads the model file. The search is the batched Viterbi of
 ``kernels.viterbi``, whose tables are as large as the vocabulary and travel with the tasks.
@@ -6,6 +6,7 @@ The ``sentencepiece`` library only reads the model file. The search is the batch
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +19,8 @@ from segscore.llm.kernels.viterbi import SPACE_MARK, PieceTable
 
 # Upper case, repeated spaces and a ligature: what the usual normalisation rules would change.
 NORMALISATION_PROBE = " A  ﬁ "
+# The search takes as many steps for few new words as for many, so it is given several Arrow batches at once.
+BATCHES_PER_SEARCH = 4
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,7 @@ class PieceCodec:
         @F.arrow_udf("ids array<int>, round_trip boolean")
         def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             cache = table.new_cache()
-            for texts in batches:
+            for texts in map(pa.concat_arrays, batched(batches, BATCHES_PER_SEARCH)):
                 ids = table.encode(texts, cache)
                 is_same = pc.equal(table.decode(ids), texts).fill_null(True) if verify else pa.nulls(len(ids), "bool")
                 yield pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
