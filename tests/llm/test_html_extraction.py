@@ -72,7 +72,7 @@ def test_unmarked_template_is_learned_from_the_other_pages_of_a_host(spark):
         rows.append((page_id, f"https://{draws.choice(['A', 'a'])}.example:80/{page_id}", html))
         expected.append((page_id, "\n".join(blocks)))
     pages = local_table(spark, rows, PAGES).repartition(4)
-    assert "Our site" in alone(rows[0][2])
+    assert small_print in alone(rows[0][2])
     assert unordered(extract_main_text(pages).select("page_id", "text").collect()) == unordered(expected)
 
     later = extract_main_text(pages.where("page_id >= 35"), induce_wrappers(pages.where("page_id < 35")))
