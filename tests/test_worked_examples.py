@@ -9,8 +9,17 @@ from math import log
 
 import pytest
 
-from segscore.plans import counselling, encoding, evaluation, information, monitoring, preparation, scoring
-from segscore.plans import segmentation as trees
+from segscore.plans import (
+    counselling,
+    encoding,
+    evaluation,
+    information,
+    monitoring,
+    preparation,
+    score_tables,
+    scoring,
+    segmentation,
+)
 from tests import odd_tables
 from tests.comparing import as_tuples
 
@@ -205,12 +214,12 @@ WORKED = {
         "*",
         [("High", 3, 3 / 5, 2 / 3, 2 / 3, 1, 1 / 3, None), ("Low", 2, 2 / 5, 0, 2 / 3, 2, 2 / 3, 0.6)],
     ),
-    trees.stored_tree_node_audit: (
+    segmentation.stored_tree_node_audit: (
         "true",
         "*",
         [("T", 0.4, 5, 2, 2 / 5, 2 * 2 * 3 / 36 / 5), ("TL", 0.2, 2, 1, 1 / 2, 0), ("TR", 0.6, 3, 1, 1 / 3, 0)],
     ),
-    trees.stored_tree_resplit: (
+    segmentation.stored_tree_resplit: (
         "enrolment_id in (1, 5, 6)",
         "*",
         [(1, "TR", "High", 1 / 3, "Low"), (5, "TL", "Low", 1 / 2, "High")],
@@ -241,6 +250,71 @@ WORKED = {
         "category is_baseline rule_text",
         [("10", False, "age == 10"), ("30", False, "age == 30"), ("9", True, None)],
     ),
+    encoding.transform_groups: (
+        "true",
+        "member_id variable_names",
+        [(1, []), (2, ["age_10", "gender_M"]), (3, ["age_30", "gender_M"]), (4, []), (5, [])],
+    ),
+    encoding.single_model_matrix: ("member_id in (3, 5)", "*", [(3, 0, [0, 1, 1]), (5, 0, [0, 0, 0])]),
+    encoding.one_hot_full: ("enrolment_id in (1, 5)", "*", [(1, 10, [2, 5, 7, 9], []), (5, 10, [3, 7], [])]),
+    encoding.market_cut_points: (
+        "market = 'North'",
+        "feature n_rows cut_points from_median",
+        [("age", 5, [30], True), ("annual_income", 0, [], False), ("credit", 4, [700], True)],
+    ),
+    preparation.column_summary: (
+        "column_name in ('credit', 'service_status', 'start_year')",
+        "column_name n_distinct column_role",
+        [("credit", 3, "categorical"), ("service_status", 3, "target"), ("start_year", 2, "dropped")],
+    ),
+    preparation.segment_feature_types: (
+        "n_distinct > 0",
+        "segment feature n_distinct",
+        [("High", "age", 3), ("High", "gender", 2), ("Low", "age", 1)],
+    ),
+    information.iv_all_levels: (
+        "feature = 'age'",
+        "n_levels iv iv_without_baseline",
+        [(3, 2 * part(1 / 2, 1 / 3) + part(0, 1 / 3), part(1 / 2, 1 / 3) + part(0, 1 / 3))],
+    ),
+    information.information_value_report: (
+        "true",
+        "feature n_variables iv strength place",
+        [("age", 2, part(1 / 2, 0) + part(0, 1), "Very Strong", 1), ("gender", 1, part(1 / 2, 1), "Strong", 2)],
+    ),
+    information.early_warning_indicators: ("true", "place feature cut_points", [(1, "age", None), (2, "gender", None)]),
+    evaluation.auc_by_scope: (
+        "scope = 'All'",
+        "*",
+        [("Single Model", "All", 5, 2, 0.5, "Poor"), ("Two-Stage", "All", 5, 2, 4.5 / 6, "Good")],
+    ),
+    evaluation.roc_curve: (
+        "scope = 'Low'",
+        "tp fp threshold",
+        [(0, 0, None), (1, 0, 0.8), (1, 1, 0.6), (2, 2, 0.3), (2, 3, 0.1)],
+    ),
+    evaluation.approach_comparison: (
+        "threshold_type = 'best_f1'",
+        "scope threshold auc f1_score",
+        [("All", 0.1, 0.5, 4 / 7), ("Low", 0.11, 4.5 / 6, 4 / 6)],
+    ),
+    evaluation.market_threshold_tuning: (
+        "threshold_type != 'best_f1'",
+        "market threshold_type threshold tp fp",
+        [(None, "best_f2", 0.11, 2, 2), (None, "default", 0.5, 1, 1)],
+    ),
+    scoring.score_applicants: (
+        "enrolment_id < 14",
+        "*",
+        [(11, "High", 0.6, 0.75, 1), (12, "Low", 0.2, 0.1, 0), (12, "Low", 0.2, 0.1, 0), (13, "Low", 0.2, 0.25, 1)],
+    ),
+    scoring.score_custom_thresholds: ("true", "*", [(11, 1), (12, 0), (12, 0), (13, 1), (14, 1)]),
+    scoring.score_first_rows: ("enrolment_id > 4", "*", [(5, 0, "High", 0.6, 0.5, 0), (6, 0, "Low", 0.2, 0.25, 1)]),
+    score_tables.score_history_backfill: (
+        "true",
+        "*",
+        [(2024, None, "High", 3, 2, 2 / 3), (2025, None, "Low", 3, 3, 1 / 3)],
+    ),
 }
 
 
