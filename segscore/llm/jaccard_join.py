@@ -1,4 +1,4 @@
-"""Grouping near-duplicate documents by an exact Jaccard join on word shingles.
+"""Pairs and groups of near-duplicate documents, by an exact Jaccard join on word shingles.
 
 1. Every text's shingles are XOR-hashed into a parity sketch per size band. Linked texts differ in at
    most a *budget* of its blocks. A text with more blocks than that which nobody shares has no partner,
@@ -8,10 +8,10 @@
    once and not once per bucket.
 3. Neighbourhoods are cut into *tiles* of bounded size, in which Hamming distances propose pairs and
    intersections verify them. A first pass of linear size connects dense groups. A second compares all
-   pairs that the first left apart, so the components are those of the full link graph.
+   pairs that the first left apart, so the components are those of the full link graph. Listing every
+   link takes one pass over all tiles instead.
 """
 
-import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -28,6 +28,8 @@ from segscore.llm.frames import broadcast_if_small, keep_arrow_batches_small, un
 from segscore.llm.kernels.parity import (
     Blocks,
     distinct_blocks,
+    every_link,
+    set_digests,
     shingle_sets,
     sketch_blocks,
     spanning_links,
@@ -43,6 +45,39 @@ TILE = [*NEIGHBOURHOOD, "first_part", "second_part"]
 LEAST_WEIGHT = 1024
 
 
+@dataclass(frozen=True)
+class Links:
+    """Every link of a corpus. Rows with equal sets form a *class*, and are never expanded into pairs.
+
+    ``members`` has each row's ``doc_id`` and the ``digest`` that names its class. ``classes`` has, per digest of
+    a set that is not empty, ``n_rows`` and the smallest doc_id as ``class_id``. ``edges`` has ``digest``,
+    ``other_digest`` and ``similarity`` once for every two linked classes.
+    """
+
+    members: DataFrame
+    classes: DataFrame
+    edges: DataFrame
+
+    def pairs(self) -> DataFrame:
+        """Rows (class_id, other_id, similarity), the smaller id first."""
+        ends = ["class_id", "other_id"]
+        ordered = F.least(*ends).alias("class_id"), F.greatest(*ends).alias("other_id")
+        return self._between_classes().select(*ordered, "similarity")
+
+    def per_document(self) -> DataFrame:
+        """Per row its ``class_id`` and ``n_links``: the number of other rows that it links with, copies included."""
+        ends = F.expr("stack(2, digest, n_other_rows, other_digest, n_rows) as (digest, n_rows)")
+        near = self._between_classes().select(ends).groupBy("digest").agg(F.sum("n_rows").alias("n_near"))
+        counted = materialize(self.classes.join(near, "digest", "left"))
+        n_links = F.zeroifnull(F.col("n_rows") - 1) + F.zeroifnull("n_near")
+        rows = self.members.join(counted, "digest", "left")
+        return rows.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), n_links.alias("n_links"))
+
+    def _between_classes(self) -> DataFrame:
+        others = self.classes.toDF("other_digest", "other_id", "n_other_rows")
+        return self.edges.join(self.classes, "digest").join(others, "other_digest")
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links texts whose sets of ``shingle_words``-word shingles have a similarity of at least ``threshold``.
@@ -77,13 +112,32 @@ class JaccardJoin:
 
         suspects = self._suspects(docs, members, firsts)
         neighbours = materialize(self._neighbourhoods(suspects))
-        roots = smallest_reachable(self._links(self._first_tiles(neighbours), suspects).union(copies))
+        roots = smallest_reachable(self._spanning(self._first_tiles(neighbours), suspects).union(copies))
         if (undecided := self._undecided(neighbours, roots)) is not None:
-            roots = smallest_reachable(self._links(self._remaining_tiles(undecided), suspects).union(roots))
+            roots = smallest_reachable(self._spanning(self._remaining_tiles(undecided), suspects).union(roots))
 
         labelled = members.join(roots, F.col("doc_id") == F.col("node"), "left")
         return labelled.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
+    def links(self, docs: DataFrame) -> Links:
+        """Every link between the rows of ``docs`` (doc_id, text), with its similarity.
+
+        Different texts that are all alike have links by the square of their number. The work is spread over
+        tiles, but where groups are all that is wanted, ``components`` avoids it.
+
+        A text that is null or has no word is a class of its own without links. Rows with the same doc_id count
+        separately, and rows without one are left out. Other columns are ignored; an empty table has no links.
+        """
+        keep_arrow_batches_small(docs.sparkSession)
+        docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+        members = materialize(self._digests(docs))
+        facts = F.min("doc_id").alias("class_id"), F.count("*").alias("n_rows")
+        classes = materialize(members.where("n_shingles > 0").groupBy("digest").agg(*facts))
+        suspects = self._suspects(docs, members, classes.withColumnRenamed("class_id", "first_id"))
+        tiles = self._all_tiles(materialize(self._neighbourhoods(suspects)))
+        # Two sets may meet in several neighbourhoods.
+        return Links(members, classes, materialize(self._edges(tiles, suspects).distinct()))
+
     def keep_one_per_component(self, docs: DataFrame) -> DataFrame:
         """Of each component one row, with the smallest doc_id and all its columns. Rows without a doc_id stay."""
         by_id = self.components(docs).dropna().groupBy("doc_id", "component_id").count()
@@ -109,7 +163,7 @@ class JaccardJoin:
         def digest_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 hashes, edges = shingle_sets(batch["text"], width)
-                digests = [hashlib.sha256(hashes[start:end]).digest()[:16] for start, end in zip(edges, edges[1:])]
+                digests = set_digests(hashes, edges)
                 yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": np.diff(edges), "digest": digests})
 
         return docs.mapInArrow(digest_sets, "doc_id long, n_shingles long, digest binary")
@@ -221,7 +275,14 @@ class JaccardJoin:
         tiles = parts.withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1))).where(other != part)
         return tiles.withColumns({"first_part": F.least(part, other), "second_part": F.greatest(part, other)})
 
-    def _links(self, tiles: DataFrame, suspects: DataFrame) -> DataFrame:
+    def _all_tiles(self, neighbours: DataFrame) -> DataFrame:
+        """Every part of a neighbourhood meets itself and every other."""
+        sized = neighbours.join(materialize(self._sizes(neighbours)), NEIGHBOURHOOD)
+        parts = sized.withColumn("part", F.pmod(F.xxhash64("set_no"), "n_parts"))
+        tiles = parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        return tiles.withColumns({"first_part": F.least("part", "other"), "second_part": F.greatest("part", "other")})
+
+    def _spanning(self, tiles: DataFrame, suspects: DataFrame) -> DataFrame:
         """Links (node, root) between labels, enough to connect all that is linked within each tile."""
         width, threshold, tile_of = self.shingle_words, self._exact_threshold, itemgetter(*TILE)
 
@@ -235,5 +296,30 @@ class JaccardJoin:
             for some in batched(links, 65_536):
                 yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "root"])
 
-        filled = tiles.join(suspects, "set_no").select(*TILE, "label", "text")
-        return filled.repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(link_tiles, "node long, root long")
+        return _filled(tiles, suspects, "label").mapInArrow(link_tiles, "node long, root long")
+
+    def _edges(self, tiles: DataFrame, suspects: DataFrame) -> DataFrame:
+        """The links between the two parts of each tile, or within its only one."""
+        width, threshold, tile_of = self.shingle_words, self._exact_threshold, itemgetter(*TILE)
+
+        def edges_in(rows: list[dict]) -> Iterator[tuple[bytes, bytes, float]]:
+            hashes, edges = shingle_sets(pa.array([row["text"] for row in rows], pa.large_string()), width)
+            digests, has_one_part = set_digests(hashes, edges), rows[0]["first_part"] == rows[0]["second_part"]
+            parts = range(len(rows)) if has_one_part else [row["part"] for row in rows]
+            for one, other, similarity in every_link(np.split(hashes, edges[1:-1]), parts, threshold):
+                if similarity < 1:
+                    yield *sorted([digests[one], digests[other]]), similarity
+
+        def list_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_pylist())
+            edges = (edge for _, tile in groupby(rows, tile_of) for edge in edges_in(list(tile)))
+            for some in batched(edges, 65_536):
+                yield pa.record_batch([*map(pa.array, zip(*some))], ["digest", "other_digest", "similarity"])
+
+        schema = "digest binary, other_digest binary, similarity double"
+        return _filled(tiles, suspects, "part").mapInArrow(list_edges, schema)
+
+
+def _filled(tiles: DataFrame, suspects: DataFrame, column: str) -> DataFrame:
+    """The texts of each tile, standing together, with one more of its columns."""
+    return tiles.join(suspects, "set_no").select(*TILE, column, "text").repartition(*TILE).sortWithinPartitions(*TILE)

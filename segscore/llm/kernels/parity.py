@@ -4,6 +4,7 @@ A sketch XORs every shingle into a cell that its hash picks. Shingles in both of
 each other one changes one cell, so the number of differing cells never exceeds the symmetric difference.
 """
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
@@ -74,6 +75,11 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_first[:-1]], edges_of(is_first)[edges]
 
 
+def set_digests(hashes: np.ndarray, edges: np.ndarray) -> list[bytes]:
+    """For each of the ``shingle_sets``, 16 bytes that are equal for equal sets."""
+    return [hashlib.sha256(hashes[start:end]).digest()[:16] for start, end in zip(edges, edges[1:])]
+
+
 def _band_of(sizes: np.ndarray) -> np.ndarray:
     """Band b holds the sizes from 2 ** (b - 1) up to 2 ** b - 1."""
     return np.frexp(sizes)[1].astype(np.int64)
@@ -144,25 +150,54 @@ def _bit_sketches(sets: Sequence[np.ndarray], n_words: int) -> np.ndarray:
     return np.array([np.packbits(count & 1).view(np.uint64) for count in counts])
 
 
+class _Tile:
+    """Sets with their bit sketches, which rule out most pairs before any is intersected."""
+
+    def __init__(self, sets: Sequence[np.ndarray], threshold: Fraction):
+        self.sets, self.sizes = sets, np.array([*map(len, sets)])
+        self.share, self.whole = threshold.as_integer_ratio()
+        n_bits = int(_most_differences(self.sizes.max(), threshold)) * BITS_PER_DIFFERENCE
+        self.sketches = _bit_sketches(sets, n_bits // 64 + 1)
+
+    def candidates(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` whose Hamming distance allows a link, nearest first."""
+        distances = np.bitwise_count(self.sketches[others] ^ self.sketches[one]).sum(axis=1, dtype=np.int64)
+        both_sizes = self.sizes[others] + self.sizes[one]
+        is_near = distances * (self.whole + self.share) <= both_sizes * (self.whole - self.share)
+        return others[is_near][np.argsort(distances[is_near])]
+
+    def similarity(self, one: int, other: int) -> float | None:
+        """The Jaccard similarity of two sets, if it reaches the threshold."""
+        shingles, others = self.sets[one], self.sets[other]
+        n_common = np.count_nonzero(shingles[np.searchsorted(shingles[:-1], others)] == others)
+        n_union = len(shingles) + len(others) - n_common
+        return n_common / n_union if n_common * self.whole >= self.share * n_union else None
+
+
 def spanning_links(sets: Sequence[np.ndarray], labels: Sequence[int], threshold: Fraction) -> Iterator[tuple[int, int]]:
     """Pairs (label, smallest label that links within this tile lead to).
 
     Sets with one label count as connected. Two that are not yet connected are intersected only if
     the Hamming distance of their sketches allows a link, so a dense group costs one comparison per set.
     """
-    sizes, roots = np.array([*map(len, sets)]), np.array(labels)
-    sketches = _bit_sketches(sets, int(_most_differences(sizes.max(), threshold)) * BITS_PER_DIFFERENCE // 64 + 1)
-    share, whole = threshold.numerator, threshold.denominator
-    for one, shingles in enumerate(sets):
-        others = np.flatnonzero(roots[:one] != roots[one])
-        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        is_near = distances * (whole + share) <= (sizes[others] + sizes[one]) * (whole - share)
-        candidates = others[is_near][np.argsort(distances[is_near])]
+    tile, roots = _Tile(sets, threshold), np.array(labels)
+    for one in range(len(sets)):
+        candidates = tile.candidates(one, np.flatnonzero(roots[:one] != roots[one]))
         while len(candidates):
             other, candidates = candidates[0], candidates[1:]
-            n_common = np.count_nonzero(shingles[np.searchsorted(shingles[:-1], sets[other])] == sets[other])
-            if n_common * whole >= share * (sizes[one] + sizes[other] - n_common):
+            if tile.similarity(one, other):
                 low, high = sorted(roots[[one, other]])
                 roots[roots == high] = low
                 candidates = candidates[roots[candidates] != low]
     yield from {(label, root) for label, root in zip(labels, roots.tolist()) if label != root}
+
+
+def every_link(
+    sets: Sequence[np.ndarray], parts: Sequence[int], threshold: Fraction
+) -> Iterator[tuple[int, int, float]]:
+    """The places and similarity of every two linked sets that lie in different ``parts``."""
+    tile, parts = _Tile(sets, threshold), np.array(parts)
+    for one in range(len(sets)):
+        for other in tile.candidates(one, np.flatnonzero(parts[:one] != parts[one])):
+            if similarity := tile.similarity(one, other):
+                yield one, other, similarity

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import batched, combinations
 
@@ -72,6 +73,33 @@ def test_components_are_those_of_all_pairs(spark, join):
     assert unordered(found) == unordered(by_brute_force(texts, join.shingle_words, join.threshold))
 
 
+@pytest.mark.parametrize("join", [JaccardJoin(3, 0.9), JaccardJoin(5, 0.8, 8192)], ids=repr)
+def test_links_are_those_of_all_pairs(spark, join):
+    texts = families_of_copies(random.Random(join.shingle_words))
+    sets = [shingles_of(text, join.shingle_words) for text in texts]
+    classes = [sets.index(shingles) if shingles else doc_id for doc_id, shingles in enumerate(sets)]
+    linked = {
+        (one, other): len(a & b) / len(a | b)
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if a and len(a & b) >= Fraction(str(join.threshold)) * len(a | b)
+    }
+    n_links = Counter(doc_id for pair in linked for doc_id in pair)
+    pairs = {(*sorted(classes[doc_id] for doc_id in pair), share) for pair, share in linked.items() if share < 1}
+
+    found = join.links(texts_table(spark, enumerate(texts)))
+    assert unordered(found.pairs().collect()) == unordered(pairs)
+    assert sorted(found.per_document().collect()) == [(at, class_id, n_links[at]) for at, class_id in enumerate(classes)]
+
+
+def test_links_of_odd_rows(spark, nothing_is_small):
+    rows = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "A b c"), (2, "a b c d"), (3, None), (4, "")]
+    docs = texts_table(spark, rows).withColumns(dict.fromkeys(["digest", "part"], F.lit("own")))
+    found = JaccardJoin(1, 0.75).links(docs)
+    assert found.pairs().collect() == [(1, 2, 0.75)]
+    assert sorted(found.per_document().collect()) == [(1, 1, 3), (1, 1, 3), (2, 1, 3), (2, 2, 3), (3, 3, 0), (4, 4, 0)]
+    assert JaccardJoin().links(docs.limit(0)).per_document().collect() == []
+
+
 def test_one_row_of_each_group_stays(spark, nothing_is_small):
     long_text = prose(random.Random(0), 100_000)
     kept = [(None, "a b c"), (1, long_text), (3, None), (4, None), (5, "a b c"), (7, "x")]
