@@ -30,6 +30,8 @@ from segscore.sources.output import stash
 
 SHARD_SIZE = 8192
 BLOCK_SIZE = 16_384
+# Shards are ruled out in at most this many runs, which bounds the lengths in a plan and never changes a result.
+MAX_SHARD_RUNS = 1024
 
 
 def exact_top_k(
@@ -60,17 +62,17 @@ def exact_top_k(
 
 
 def _shards_in_reach(shards: DataFrame) -> Column:
-    """The shards after the first whose longest vector could reach a query's floor. One number per shard is fetched."""
-    longest = shards.where("shard > 0").groupBy("shard").agg(F.max("length").alias("length")).toArrow()
-    numbers, lengths = longest["shard"].to_numpy(), longest["length"].to_numpy() * (1 + SLACK)
-    order = np.argsort(-lengths)
-    numbers, lengths = numbers[order], lengths[order]
+    """The shards after the first that may hold a vector long enough to reach a query's floor.
 
-    @F.arrow_udf("int")
-    def count_long_enough(needed: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(-lengths, -needed.fill_null(0).to_numpy(), "right"), pa.int32())
-
-    return F.slice(F.lit(numbers), 1, count_long_enough(F.try_divide("floor", "query_length")))
+    Lengths fall from shard to shard, so the longest vector of a run of shards speaks for all of the run.
+    """
+    last = _n_shards(shards) - 1
+    run_size = max(math.ceil(last / MAX_SHARD_RUNS), 1)
+    openers = shards.where((F.col("shard") > 0) & ((F.col("shard") - 1) % run_size == 0))
+    longest = [length * (1 + SLACK) for _, length in openers.groupBy("shard").agg(F.max("length")).collect()]
+    needed = F.nanvl(F.zeroifnull(F.try_divide("floor", "query_length")), F.lit(0.0))
+    n_runs = F.size(F.filter(constant(longest, "array<double>"), lambda length: length >= needed))
+    return F.when(n_runs > 0, F.sequence(F.lit(1), F.least(n_runs * run_size, F.lit(last))))
 
 
 @dataclass(frozen=True)

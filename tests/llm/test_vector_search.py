@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from segscore.llm import vector_search
 from segscore.llm.kernels import norm_scan
 from segscore.llm.kernels.pruned_graph import GraphShape, robust_prune
 from segscore.llm.queries import highest_inner_products
@@ -38,6 +39,15 @@ def test_exact_search_over_many_shards_and_blocks(spark, number_type):
     assert unordered(found.collect()) == unordered(by_brute_force(vectors, range(0, 1200, 25), 10))
 
 
+def test_exact_search_when_shards_are_ruled_out_in_runs(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "MAX_SHARD_RUNS", 4)
+    draws = np.random.default_rng(1)
+    vectors = draws.normal(size=(600, 6)) * draws.lognormal(0, 0.3, (600, 1))
+    table = table_of(spark, enumerate(vectors.tolist()))
+    found = exact_top_k(table, table.where("vec_id % 10 = 0"), 10, shard_size=32)
+    assert unordered(found.collect()) == unordered(by_brute_force(vectors, range(0, 600, 10), 10))
+
+
 def test_the_bounds_spare_most_products(monkeypatch):
     vectors, exact_scores, n_products = np.random.default_rng(0).normal(size=(4000, 32)), norm_scan.exact_scores, []
     monkeypatch.setattr(norm_scan, "exact_scores", lambda *args: n_products.append(len(args[1])) or exact_scores(*args))
