@@ -10,3 +10,14 @@ def nothing_is_small(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def small_skew_counts(spark):
+    """Make adaptive execution treat kilobytes under one key as it treats gigabytes."""
+    settings = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    for name in settings:
+        spark.conf.set(f"spark.sql.adaptive.{name}", "8k")
+    yield
+    for name in settings:
+        spark.conf.unset(f"spark.sql.adaptive.{name}")

@@ -1,6 +1,7 @@
 """All pages here are made up, and some are broken on purpose."""
 
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from segscore.llm.html_extraction import extract_main_text, induce_wrappers
 from segscore.llm.kernels.alignment import article_text, filled_slots, grow_skeleton
 from segscore.llm.kernels.dom import parse
+from segscore.sources.output import stash
 from segscore.sources.tables import local_table
 from tests.llm.corpus import prose, unordered
 
@@ -94,3 +96,17 @@ def test_copies_and_odd_rows_keep_their_text(spark, nothing_is_small):
     pages = pages.withColumns(dict.fromkeys(["text", "host", "_wrapper"], F.lit("own")))
     assert unordered(extract_main_text(pages).collect()) == unordered((*case, "own", "own") for case in cases)
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_a_large_host_is_split_when_wrappers_cannot_be_broadcast(spark, nothing_is_small, small_skew_counts):
+    draws = random.Random(0)
+    hosts = ["large"] * 900 + [f"small{number % 40}" for number in range(120)]
+    bodies = [prose(draws, 40) for _ in hosts]
+    rows = [
+        (page_id, f"http://{host}.example/{page_id}", f"<div>Our site</div><section><p>{body}</section>")
+        for page_id, (host, body) in enumerate(zip(hosts, bodies))
+    ]
+    extracted = extract_main_text(stash(local_table(spark, rows, PAGES).repartition(8)))
+    found = extracted.select("page_id", "text", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == list(enumerate(bodies))
+    assert max(Counter(row.task for row in found).values()) < hosts.count("large")
