@@ -1,7 +1,5 @@
 """Training from raw enrolments to a saved model."""
 
-import logging
-from collections.abc import Callable, Mapping
 from dataclasses import asdict
 from functools import partial
 
@@ -25,49 +23,17 @@ from segscore.plans.regression import write_evaluation, write_fit, write_single_
 from segscore.plans.report import gather_findings, write_report
 from segscore.plans.segmentation import write_segments
 from segscore.session import side_by_side
-from segscore.sources import files, students
+from segscore.sources import students
 from segscore.sources.model_store import input_table, load_model, save_model
 from segscore.sources.output import Output, Partitioned, Version
+from segscore.sources.runs import StagedRun
 from segscore.sources.students import FEATURES, KEY, LABEL, SCORING_FILLS
 from segscore.sources.tables import read_table, require_columns, table_path
 
-log = logging.getLogger(__name__)
-
 # The model is published last, so that a run which fails anywhere leaves the old one in use.
 _LAST_STAGE = "model"
 
 
-class _Run:
-    """One training run. Each stage publishes a version of its own folder, noted with the run's name.
-
-    A run that stopped early is taken up again as long as its input and its settings are unchanged.
-    """
-
-    def __init__(self, output: Output, source: str, settings: Mapping[str, object], resume: bool):
-        self.output = output
-        runs = output.child("runs")
-        note = {"input": files.fingerprint(output.spark, source), **settings}
-        previous = runs.latest()
-        self.name = previous.name if resume and previous and previous.note == note else None
-        if self.name is None or self._finished(_LAST_STAGE):
-            with runs.new_version(note) as started:
-                self.name = started.name
-
-    def _finished(self, stage: str) -> Version | None:
-        version = self.output.child(stage).latest()
-        return version if version and version.note.get("run") == self.name else None
-
-    def stage(self, name: str, write: Callable[[Version], object]) -> Version:
-        """The tables of a stage, written now unless this run has them already."""
-        if finished := self._finished(name):
-            log.info("Stage %s is already finished.", name)
-            return finished
-        with self.output.child(name).new_version({"run": self.name}) as out:
-            write(out)
-        log.info("Stage %s is written to %s.", name, out.path)
-        return out
-
-
 @job
 def train_full_run(
     spark: SparkSession,
@@ -89,7 +55,7 @@ def train_full_run(
     require_columns(raw, RAW_COLUMNS)
     tree_limits, bin_limits = TreeLimits(max_depth, min_rows), BinLimits(max_bins, min_rows)
     settings = {"unlabelled": unlabelled, **asdict(tree_limits), **asdict(bin_limits)}
-    run = _Run(Output(spark, output), table_path(spark, data_dir, "enrolments"), settings, resume)
+    run = StagedRun(Output(spark, output), table_path(spark, data_dir, "enrolments"), settings, _LAST_STAGE, resume)
 
     cleaning = run.stage("cleaning", partial(write_cleaned, raw, unlabelled=unlabelled))
     cleaned = Cleaned(cleaning.read("cleaned"), cleaning.read("value_counts"))
