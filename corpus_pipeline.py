@@ -8,6 +8,7 @@ repeated rows and ties is stated with each operator; an empty table passes throu
 """
 
 import argparse
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from segscore.llm.pii.detector import PiiDetector
 from segscore.llm.queries import BYTE_TOKENIZER
 from segscore.session import build_session
 from segscore.sources.output import Output, Version, stash
-from segscore.sources.tables import read_table
+from segscore.sources.runs import StagedRun
+from segscore.sources.tables import read_table, table_path
 
 # Low enough for a document that quotes one or two other languages at length.
 MIN_LANGUAGE_SCORE = 1 / 3
@@ -78,12 +80,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
-def publish(spark: SparkSession, data_dir: str, output: str) -> Version:
-    """Run the pipeline, and publish its ``pieces`` and the ``sequences`` that they make up."""
-    with Output(spark, output).new_version() as out:
-        out.write(pieces=run(spark, data_dir))
-        out.write(sequences=assemble(out.read("pieces")))
-    return out
+def publish(spark: SparkSession, data_dir: str, output: str, resume: bool = True) -> Version:
+    """Run the pipeline into ``output``, which gets a folder per stage, and return the last stage's tables.
+
+    Those are the ``pieces``, the ``sequences`` that they make up, and a ``funnel`` of the documents and characters
+    left after each stage. After a failure the same call goes on from the last finished stage.
+    """
+    *cleaning, (last_name, last) = STAGES
+    settings = {"min_language_score": MIN_LANGUAGE_SCORE}
+    staged = StagedRun(Output(spark, output), table_path(spark, data_dir, "documents"), settings, last_name, resume)
+    docs = read_table(spark, data_dir, "documents")
+    sizes = [_size_of(docs, 0, "input")]
+    for stage_no, (name, stage) in enumerate(cleaning, 1):
+        docs = staged.stage(name, lambda out: out.write(documents=stage(spark, docs, data_dir))).read("documents")
+        sizes.append(_size_of(docs, stage_no, name))
+
+    def write_sequences(out: Version) -> None:
+        out.write(pieces=last(spark, docs, data_dir))
+        out.write(sequences=assemble(out.read("pieces")), funnel=reduce(DataFrame.union, sizes))
+
+    return staged.stage(last_name, write_sequences)
+
+
+def _size_of(docs: DataFrame, stage_no: int, stage: str) -> DataFrame:
+    """One row of the funnel. Texts are read only if the table does not carry their lengths."""
+    n_chars = F.col("n_chars") if "n_chars" in docs.columns else F.length("text")
+    totals = docs.agg(F.count("*").alias("n_documents"), F.zeroifnull(F.sum(n_chars)).alias("n_chars"))
+    return totals.select(F.lit(stage_no).alias("stage_no"), F.lit(stage).alias("stage"), "*")
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
@@ -99,5 +122,5 @@ def _restored(rows: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean a table of documents and pack it into training sequences.")
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="folder to publish the tables pieces and sequences in")
+    parser.add_argument("output", help="folder for each stage's tables; the sequences go to its folder packing")
     publish(build_session(), **vars(parser.parse_args()))

@@ -7,9 +7,10 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from segscore.llm.frames import tokenizer_file
 from segscore.llm.queries import BYTE_TOKENIZER
-from segscore.sources.output import stash
+from segscore.sources.output import Output, stash
 from segscore.sources.tables import local_table
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, prose
+from tests.stopping import stop_after
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -44,3 +45,24 @@ def test_an_empty_table_passes_through(spark, tmp_path):
     local_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     published = corpus_pipeline.publish(spark, str(tmp_path), f"{tmp_path}/out")
     assert published.read("pieces").collect() == published.read("sequences").collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    texts = ["the first of two texts", "the first of two texts", "another", "123"]
+    rows = [(doc_id, text, None, "web", len(text)) for doc_id, text in enumerate(texts)]
+    local_table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    output = Output(spark, f"{tmp_path}/out")
+    with stop_after("corpus_pipeline.drop_repeated_lines"):
+        corpus_pipeline.publish(spark, str(tmp_path), output.path)
+    assert output.child("line_dedup").latest() is None
+
+    published = corpus_pipeline.publish(spark, str(tmp_path), output.path)
+    assert len(list(output.child("language_id").versions())) == 1
+    assert sorted(published.read("funnel").collect()) == [
+        (0, "input", 4, 54),
+        (1, "language_id", 3, 51),
+        (2, "line_dedup", 2, 29),
+        (3, "jaccard_join", 2, 29),
+        (4, "pii", 2, 29),
+    ]
+    assert {piece.doc_id for piece in published.read("pieces").collect()} == {0, 2}
