@@ -8,13 +8,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscore.llm.frames import broadcast_if_small, keep_arrow_batches_small, unused_name
-from segscore.llm.kernels.gru import WINDOW_BYTES, Network, text_probabilities, train
+from segscore.llm.kernels.gru import WINDOW_BYTES, Direction, Network, text_probabilities, train
 from segscore.llm.kernels.ragged import list_array
+from segscore.llm.saved_models import load_json, save_json
 from segscore.operators.ordered import top_rows
+from segscore.sources.output import Version
 
 UNDETERMINED = "und"
 EXCERPT_LENGTH = 4 * WINDOW_BYTES
@@ -51,6 +53,18 @@ class LanguageModel:
         n_hidden = n_hidden or min(max(2 * len(languages), 8), 64)
         return cls(languages.tolist(), train(examples["excerpt"].combine_chunks(), classes, n_hidden, n_updates, seed))
 
+    def save(self, spark: SparkSession, folder: str) -> Version:
+        """Publish the model as the newest one in ``folder``."""
+        network = [[weights.tolist() for weights in direction] for direction in self.network or ()]
+        return save_json(spark, folder, "language_model", {"languages": self.languages, "network": network})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The newest model that was saved in ``folder``. It predicts exactly as it did then."""
+        saved = load_json(spark, folder, "language_model")
+        network = [Direction(*(np.array(weights, np.float32) for weights in way)) for way in saved["network"]]
+        return cls(saved["languages"], tuple(network) or None)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``lang_pred``, its ``score`` from 0 to 1, and the map ``lang_scores`` of all languages.
 

@@ -29,6 +29,15 @@ class BoostedTrees:
 
     trees: list[Split | float]
 
+    @classmethod
+    def from_lists(cls, trees: list[list | float]) -> "BoostedTrees":
+        """Trees whose splits are plain lists, as JSON gives them back."""
+
+        def rebuilt(node: list | float) -> Split | float:
+            return Split(*node[:2], *map(rebuilt, node[2:])) if isinstance(node, list) else node
+
+        return cls([*map(rebuilt, trees)])
+
     @classmethod
     def fit(
         cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 30, depth: int = 5, rate: float = 0.4

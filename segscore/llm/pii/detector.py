@@ -12,7 +12,9 @@ from segscore.llm.pii.arrays import let, running
 from segscore.llm.pii.boosting import BoostedTrees, Calibration, best_threshold
 from segscore.llm.pii.candidates import KINDS, candidates
 from segscore.llm.pii.examples import made_up_examples
-from segscore.llm.pii.features import FEATURE_ARRAY
+from segscore.llm.pii.features import FEATURE_ARRAY, FEATURES
+from segscore.llm.saved_models import load_json, save_json
+from segscore.sources.output import Version
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,19 @@ class PiiDetector:
         thresholds = {kind: best_threshold(chances[kinds == kind], labels[kinds == kind], beta) for kind in KINDS}
         return cls(trees, calibration, thresholds)
 
+    def save(self, spark: SparkSession, folder: str) -> Version:
+        """Publish the detector as the newest one in ``folder``."""
+        parts = {"trees": self.trees.trees, "calibration": self.calibration, "thresholds": self.thresholds}
+        return save_json(spark, folder, "pii_detector", {"features": [*FEATURES], **parts})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PiiDetector":
+        """The newest detector that was saved in ``folder``. Fails if it was fitted on other features."""
+        saved = load_json(spark, folder, "pii_detector")
+        if saved["features"] != [*FEATURES]:
+            raise ValueError(f"The detector in {folder} was fitted on other features; fit it again.")
+        return cls(BoostedTrees.from_lists(saved["trees"]), Calibration(*saved["calibration"]), saved["thresholds"])
+
     def find(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``pii``, the spans of personal data in each whole ``text``, in order of place.
 

@@ -75,3 +75,13 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
 def test_without_labels_every_language_is_undetermined(spark):
     model = LanguageModel.fit(local_table(spark, [], LABELLED))
     assert unordered(model.predict(texts_table(spark, [(1, "words")])).collect()) == [(1, "words", "und", 0, None)]
+
+
+def test_the_newest_saved_model_predicts_as_before(spark, tmp_path):
+    LanguageModel([], None).save(spark, str(tmp_path))
+    assert LanguageModel.load(spark, str(tmp_path)) == LanguageModel([], None)
+
+    docs = local_table(spark, labelled_rows(), LABELLED)
+    model = LanguageModel.fit(docs, n_updates=20)
+    model.save(spark, str(tmp_path))
+    assert LanguageModel.load(spark, str(tmp_path)).predict(docs).collect() == model.predict(docs).collect()

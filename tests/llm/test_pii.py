@@ -124,3 +124,16 @@ def test_calibration_recovers_the_true_odds():
     margins = draws.normal(0, 4, 20_000)
     labels = draws.random(len(margins)) < 1 / (1 + np.exp(1 - margins / 2))
     assert Calibration.fit(margins, labels) == pytest.approx((0.5, -1), abs=0.06)
+
+
+def test_a_saved_detector_comes_back_unchanged(spark, detector, tmp_path, monkeypatch):
+    with pytest.raises(FileNotFoundError):
+        PiiDetector.load(spark, str(tmp_path))
+    detector.save(spark, str(tmp_path))
+    loaded = PiiDetector.load(spark, str(tmp_path))
+    assert loaded == detector
+    assert loaded.trees.sql("features") == detector.trees.sql("features")
+
+    monkeypatch.setattr("segscore.llm.pii.detector.FEATURES", {"length": "length(c.value)"})
+    with pytest.raises(ValueError, match="other features"):
+        PiiDetector.load(spark, str(tmp_path))
