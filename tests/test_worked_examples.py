@@ -19,12 +19,17 @@ from segscore.plans import (
     score_tables,
     scoring,
     segmentation,
+    uploads,
 )
 from tests import odd_tables
 from tests.comparing import as_tuples
 
 LN3 = log(3)
 JANUARY, FEBRUARY = datetime(2025, 1, 31, 23, tzinfo=UTC), datetime(2025, 2, 1, tzinfo=UTC)
+OTHER_FEATURES = (
+    "service_type,government,new_customer,payment_method,dependents,marital_status,"
+    "classification1,classification2,annual_income"
+)
 
 
 def part(share: float, other_share: float) -> float:
@@ -89,10 +94,33 @@ TABLES = {
         (5, None, "Low", 0.8, 0.3, 1),
         (6, JANUARY, "Low", 1.5, 0.3, 1),
     ),
+    "upload_lines": rows_of(
+        "upload_id line_no file_name line_text",
+        (1, 1, "a.csv", f"cust_id,remarks,Segment,credit,age,gender,market,{OTHER_FEATURES}"),
+        (1, 2, "a.csv", '007,"late, sorry",mine,601,31,F,North' + "," * 9),
+        (1, 3, "a.csv", ",,,600,20,,South" + "," * 9),
+        (1, 4, "a.csv", ",,,many,20,,South" + "," * 9),
+        (1, 5, "a.csv", ""),
+        (2, 1, "b.csv", f"Credit,gender,market,{OTHER_FEATURES}"),
+        (2, 2, "b.csv", "700,F,North" + "," * 9),
+    ),
 }
 
 # Per job: the rows to look at, their columns, and what those must hold.
 WORKED = {
+    uploads.upload_column_check: (
+        "true",
+        "*",
+        [(1, [], ["Segment", "cust_id", "remarks"], True, 3), (2, ["age", "credit"], ["Credit"], False, 1)],
+    ),
+    uploads.deliver_upload_predictions: (
+        "true",
+        "line_no file_name cust_id remarks weeks_with_service gender segment dt_proba lr_proba prediction",
+        [
+            (2, "a.csv", "007", "late, sorry", None, "F", "High", 0.6, 3 / 4, 1),
+            (3, "a.csv", None, None, None, None, "Low", 0.2, 1 / 10, 0),
+        ],
+    ),
     preparation.missing_profile: (
         "n_missing < 6",
         "*",
@@ -329,3 +357,15 @@ def test_a_job_gives_the_result_worked_out_by_hand(spark, data_dir, job):
     found = as_tuples(job(spark, data_dir).where(condition), *columns.split())
     close = [tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in row) for row in found]
     assert close == expected
+
+
+@pytest.mark.parametrize(
+    "rival_score, single_auc, single_f1, recommended", [(0.3, 3 / 4, 4 / 5, "Two-Stage"), (0.7, 1, 1, "Single Model")]
+)
+def test_two_stages_must_be_strictly_better(spark, tmp_path, rival_score, single_auc, single_f1, recommended):
+    scores = rows_of(
+        "score_id segment lr_proba single_proba completed",
+        *[(1, "High", 0.8, 0.8, 1), (2, "High", 0.6, 0.6, 0), (3, "Low", 0.4, rival_score, 1), (4, "Low", 0.2, 0.2, 0)],
+    )
+    found = evaluation.approach_recommendation(spark, odd_tables.write({"past_scores": scores}, tmp_path))
+    assert as_tuples(found) == [(1, 1, single_auc, pytest.approx(single_f1), 3 / 4, recommended)]
