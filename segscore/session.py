@@ -1,5 +1,6 @@
 """The Spark session, and the things jobs need from it: shared scratch space and side-by-side actions."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -19,14 +20,21 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Short Python tasks start sooner over Unix sockets. Their paths must be short, which a cluster's often are not.
+LOCAL_LINUX_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs. They give the same results in any other."""
-    builder = SparkSession.builder.appName("segscore").config(map={**SESSION_SETTINGS, **(settings or {})})
+    local = LOCAL_LINUX_SETTINGS if master and _is_local(master) and sys.platform == "linux" else {}
+    builder = SparkSession.builder.appName("segscore").config(map={**SESSION_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
@@ -35,7 +43,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if folder is None and not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="segscore-"))
     return context.getCheckpointDir()

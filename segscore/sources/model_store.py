@@ -70,7 +70,7 @@ def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def _rows(table: DataFrame) -> list[Row]:
-    return collect_bounded(table, MAX_ROWS, "rows in a table of the model")
+    return collect_bounded(table.coalesce(1), MAX_ROWS, "rows in a table of the model")
 
 
 def _tree_of(nodes: DataFrame) -> Tree:
@@ -120,7 +120,7 @@ def regressions_of(bins: DataFrame, weights: DataFrame, features: Sequence[str])
         cuts, listed = side_by_side(
             bins.sparkSession,
             lambda: _by_first_two(bins),
-            lambda: collect_bounded(weights, codebook.MAX_LEVELS, "weights", codebook.MAX_LISTED_BYTES),
+            lambda: collect_bounded(weights.coalesce(1), codebook.MAX_LEVELS, "weights", codebook.MAX_LISTED_BYTES),
         )
     except TooLargeError:
         return _wide_regressions(_by_first_two(bins), weights, features)
