@@ -80,6 +80,7 @@ class Cleaner:
     """Fill values learned from one table, to be applied to it or to any other.
 
     ``counts`` are the ``value_counts`` of that table's features once filled, which spares the tree a pass.
+    ``raw_counts`` are those of every counted column as it was.
     """
 
     label: str
@@ -87,12 +88,21 @@ class Cleaner:
     fills: Fills
     n_missing: Mapping[str, int]
     counts: DataFrame
+    raw_counts: DataFrame
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill features and label, and mark filled labels. Without a label fill, such rows are left out."""
+        return self.fill_label(fill_missing(rows, self.fills))
+
+    def fill_label(self, rows: DataFrame) -> DataFrame:
+        """``apply`` for rows that have only the label."""
         label = F.col(self.label)
         labelled = {"label_filled": label.isNull(), self.label: F.coalesce(label, F.lit(self.label_fill))}
-        return fill_missing(rows, self.fills).withColumns(labelled).where(label.isNotNull())
+        return rows.withColumns(labelled).where(label.isNotNull())
+
+    def counted(self, name: str) -> DataFrame:
+        """A counted column's values as text, null included, with their ``n_rows``."""
+        return self.raw_counts.where(F.col("feature") == name).select(F.col("category").alias(name), "n_rows")
 
     def fill_table(self, spark: SparkSession) -> DataFrame:
         """What was learned, in the form of ``fill_value_table``."""
@@ -104,9 +114,13 @@ class Cleaner:
 
 
 def fit_cleaner(
-    rows: DataFrame, features: Sequence[str], label: str, unlabelled: Literal["fill", "drop", "error"] = "fill"
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    unlabelled: Literal["fill", "drop", "error"] = "fill",
+    also_count: Sequence[str] = (),
 ) -> Cleaner:
-    """Learn all fill values in one pass.
+    """Learn all fill values in one pass, which counts the values of the columns ``also_count`` too.
 
     Rows without a label take the commoner one (0 on a tie), are left out, or fail the fit.
     """
@@ -116,15 +130,15 @@ def fit_cleaner(
     if unlabelled == "drop":
         rows = rows.where(F.col(label).isNotNull())
     label_as_text = rows.withColumn(label, F.col(label).cast("string"))
-    values = Histogram.of(value_counts(label_as_text, [*features, label]))
-    found = _fill_values(values, [*features, label]).collect()
+    values = Histogram.of(value_counts(label_as_text, [*features, label, *also_count]))
+    found = [row for row in _fill_values(values, [*features, label]).collect() if row.feature not in also_count]
     fills = {row.feature: row.fill_text if row.fill_number is None else row.fill_number for row in found}
     n_missing = {row.feature: row.n_missing for row in found}
     if unlabelled == "error" and n_missing[label]:
         raise ValueError(f"{n_missing[label]:,} rows have no label.")
     commoner_label = int(fills.pop(label) or 0)
     label_fill = commoner_label if unlabelled == "fill" else None
-    return Cleaner(label, label_fill, fills, n_missing, _filled_counts(values.counts, fills))
+    return Cleaner(label, label_fill, fills, n_missing, _filled_counts(values.counts, fills), values.counts)
 
 
 def _filled_counts(counts: DataFrame, fills: Fills) -> DataFrame:

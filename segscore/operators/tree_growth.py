@@ -46,16 +46,19 @@ def fit_tree(
     label: str,
     limits: TreeLimits = TreeLimits(),
     counts: DataFrame | None = None,
+    label_counts: DataFrame | None = None,
 ) -> Tree:
     """Grow the greedy Gini tree that tries every cut, on cleaned rows.
 
     Ties go to the earlier feature, then to the smaller value.
-    ``counts`` saves a pass if the ``value_counts`` of these features are at hand.
+    ``counts`` saves a pass if the ``value_counts`` of these features are at hand, and ``label_counts``, a table
+    of the label and ``n_rows``, saves another.
     """
     counts = value_counts(rows, features) if counts is None else counts
+    label_counts = rows.withColumn("n_rows", F.lit(1)) if label_counts is None else label_counts
     root, search = side_by_side(
         rows.sparkSession,
-        lambda: _root(rows, label),
+        lambda: _root(label_counts, label),
         lambda: _choose_search(rows, features, label, limits, rank_values(counts)),
     )
     nodes, frontier = {ROOT: root}, [ROOT]
@@ -100,9 +103,9 @@ def _may_split(node: Node, limits: TreeLimits) -> bool:
     return node.n_rows >= 2 * limits.min_leaf_rows and 0 < node.n_positive < node.n_rows
 
 
-def _root(rows: DataFrame, label: str) -> Node:
-    n_rows, n_positive = rows.agg(F.count("*"), F.sum(label)).first()
-    return _leaf(ROOT, n_rows, n_positive or 0)
+def _root(label_counts: DataFrame, label: str) -> Node:
+    n_rows, n_positive = label_counts.agg(F.sum("n_rows"), F.sum(F.col("n_rows") * F.col(label))).first()
+    return _leaf(ROOT, n_rows or 0, n_positive or 0)
 
 
 def _leaf(path: str, n_rows: int, n_positive: int) -> Node:

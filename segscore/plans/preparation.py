@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscore.operators.cleaning import drop_required, fill_value_table, fit_cleaner
+from segscore.operators.cleaning import Cleaner, drop_required, fill_value_table, fit_cleaner
 from segscore.operators.histogram import value_counts
 from segscore.operators.keys import with_grand_totals
 from segscore.operators.profiling import describe_columns, feature_types, missing_counts, sketch_columns
@@ -72,17 +72,23 @@ def segment_feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Cleaned(NamedTuple):
-    """Training ``rows`` without missing values, and the ``counts`` of their features' values."""
+    """Training ``rows`` without missing values, the ``counts`` of their features' values, and of their labels."""
 
     rows: DataFrame
     counts: DataFrame
+    label_counts: DataFrame
+
+
+def _label_counts(cleaner: Cleaner) -> DataFrame:
+    labelled = cleaner.fill_label(students.with_label(cleaner.counted(STATUS)))
+    return labelled.select(STATUS, LABEL, "label_filled", "n_rows").repartition(1)
 
 
 def clean(raw: DataFrame) -> Cleaned:
     """Key, label and features of ``raw``, with everything missing filled from ``raw`` itself."""
     labelled = students.with_label(raw)
-    cleaner = fit_cleaner(labelled, FEATURES, LABEL)
-    return Cleaned(cleaner.apply(labelled).select(KEY, LABEL, *FEATURES), cleaner.counts)
+    cleaner = fit_cleaner(labelled, FEATURES, LABEL, also_count=[STATUS])
+    return Cleaned(cleaner.apply(labelled).select(KEY, LABEL, *FEATURES), cleaner.counts, _label_counts(cleaner))
 
 
 def clean_enrolments(spark: SparkSession, data_dir: str) -> Cleaned:
@@ -90,18 +96,18 @@ def clean_enrolments(spark: SparkSession, data_dir: str) -> Cleaned:
     if first_table(spark, data_dir, ["enrolments", "cleaned"]) == "enrolments":
         return clean(read_table(spark, data_dir, "enrolments"))
     rows = read_columns(spark, data_dir, "cleaned", [KEY, LABEL, *FEATURES])
-    return Cleaned(rows, read_table(spark, data_dir, "value_counts"))
+    return Cleaned(rows, read_table(spark, data_dir, "value_counts"), read_table(spark, data_dir, "label_counts"))
 
 
 def write_cleaned(raw: DataFrame, out: Version, unlabelled: str = "fill") -> None:
     """Write the ``cleaned`` rows, their ``value_counts``, the ``fill_values`` and ``label_counts`` by raw status."""
     require_columns(raw, RAW_COLUMNS)
     labelled = students.with_label(drop_required(raw, NOT_FOR_TRAINING))
-    cleaner = fit_cleaner(labelled, FEATURES, LABEL, unlabelled)
+    cleaner = fit_cleaner(labelled, FEATURES, LABEL, unlabelled, also_count=[STATUS])
     cleaned = cleaner.apply(labelled)
     out.write(
         cleaned=cleaned.select(KEY, LABEL, "label_filled", *FEATURES),
-        label_counts=cleaned.groupBy(STATUS, LABEL, "label_filled").agg(F.count("*").alias("n_rows")),
+        label_counts=_label_counts(cleaner),
         value_counts=cleaner.counts,
         fill_values=cleaner.fill_table(raw.sparkSession),
     )

@@ -22,7 +22,7 @@ from segscore.sources.students import FEATURES, KEY, LABEL
 
 
 def _grow(cleaned: Cleaned, limits: TreeLimits = TreeLimits()) -> Tree:
-    return fit_tree(cleaned.rows, FEATURES, LABEL, limits, cleaned.counts)
+    return fit_tree(cleaned.rows, FEATURES, LABEL, limits, cleaned.counts, cleaned.label_counts)
 
 
 def _input_columns(counts: DataFrame) -> DataFrame:

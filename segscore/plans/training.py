@@ -58,7 +58,7 @@ def train_full_run(
     run = StagedRun(Output(spark, output), table_path(spark, data_dir, "enrolments"), settings, _LAST_STAGE, resume)
 
     cleaning = run.stage("cleaning", partial(write_cleaned, raw, unlabelled=unlabelled))
-    cleaned = Cleaned(cleaning.read("cleaned"), cleaning.read("value_counts"))
+    cleaned = Cleaned(*map(cleaning.read, ("cleaned", "value_counts", "label_counts")))
     segments = run.stage("segmentation", partial(write_segments, cleaned, limits=tree_limits))
     encoding = run.stage("encoding", partial(_write_variables, segments.read("segmented"), bin_limits))
     matrix, patterns, levels = map(encoding.read, ("matrix", "patterns", "rules"))

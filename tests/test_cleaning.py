@@ -67,7 +67,7 @@ def test_cleaning_names_absent_columns_and_publishes_nothing(spark, odd_dir, tmp
 
 
 def test_the_counts_that_come_with_cleaned_rows_are_their_own(spark, odd_dir):
-    rows, counts = preparation.clean_enrolments(spark, odd_dir)
+    rows, counts, _ = preparation.clean_enrolments(spark, odd_dir)
     assert as_tuples(counts) == as_tuples(value_counts(rows, FEATURES))
 
 
@@ -114,3 +114,10 @@ def test_sketches_of_many_partitions_merge_within_their_error(spark, size):
     profile = sketch_columns(spark.range(0, size, numPartitions=300), ["id"]).first()
     assert (profile.n_values, profile.approx_distinct) == (size, pytest.approx(size, rel=0.05))
     assert profile.approx_median == (pytest.approx(size / 2, abs=size / 1000) if size else None)
+
+
+def test_labels_are_counted_without_another_scan(spark, odd_dir):
+    rows, _, label_counts = preparation.clean_enrolments(spark, odd_dir)
+    assert label_counts.inputFiles() == []
+    found, expected = label_counts.groupBy("completed").sum("n_rows"), rows.groupBy("completed").count()
+    assert sorted(found.collect()) == sorted(expected.collect())
