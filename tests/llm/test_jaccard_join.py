@@ -88,7 +88,7 @@ def test_links_are_those_of_all_pairs(spark, join):
 
     found = join.links(texts_table(spark, enumerate(texts)))
     assert unordered(found.pairs().collect()) == unordered(pairs)
-    assert sorted(found.per_document().collect()) == [(at, class_id, n_links[at]) for at, class_id in enumerate(classes)]
+    assert sorted(found.per_document().collect()) == [(at, first, n_links[at]) for at, first in enumerate(classes)]
 
 
 def test_links_of_odd_rows(spark, nothing_is_small):
