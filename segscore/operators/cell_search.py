@@ -35,6 +35,8 @@ MAX_CELLS = 30_000
 MAX_CELLS_PER_PASS = 4_000_000
 # About the most single values that one probe, and so one task, is given.
 MAX_PROBE_VALUES = 500_000
+# Fewer packed batches than this take less time to count than a task takes to start.
+MIN_BATCHES_PER_TASK = 5
 
 # A node's path, and a flag for each cell that is to be counted value by value.
 Request = tuple[str, np.ndarray]
@@ -81,7 +83,7 @@ class CellSearch:
         inputs = [_input(rows.schema[name], is_cut[at]).alias(f"input_{at}") for at, name in enumerate(features)]
         labelled = rows.select(*inputs, named(label).alias("label"))
         pack = partial(node_counts.pack_rows, self._layout, listed)
-        self._packed = materialize(labelled.mapInArrow(pack, node_counts.PACKED_SCHEMA))
+        self._packed = _on_idle_cores(materialize(labelled.mapInArrow(pack, node_counts.PACKED_SCHEMA)))
 
     def __call__(self, nodes: Mapping[str, Node], open_paths: Sequence[str]) -> dict[str, Split]:
         """The best split of each of ``open_paths`` that has one."""
@@ -131,6 +133,15 @@ class CellSearch:
         return node_counts.Routes(*tests, np.array(children), numbers[ROOT], depth, len(open_paths))
 
 
+def _on_idle_cores(packed: DataFrame) -> DataFrame:
+    """Deal the batches out anew if they came from so few input splits that every pass would leave most cores idle."""
+    n_splits, n_cores = packed.rdd.getNumPartitions(), packed.sparkSession.sparkContext.defaultParallelism
+    if 2 * n_splits > n_cores:
+        return packed
+    n_tasks = min(n_cores, packed.count() // MIN_BATCHES_PER_TASK)
+    return materialize(packed.repartition(n_tasks)) if n_tasks > n_splits else packed
+
+
 def _input(field: StructField, is_cut: bool) -> Column:
     if not is_cut:
         return category_text(field)
