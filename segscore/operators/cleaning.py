@@ -104,6 +104,11 @@ class Cleaner:
         """A counted column's values as text, null included, with their ``n_rows``."""
         return self.raw_counts.where(F.col("feature") == name).select(F.col("category").alias(name), "n_rows")
 
+    def label_counts(self) -> DataFrame:
+        """Labels, as ``apply`` leaves them, with their ``n_rows``. A label that was also filled in comes twice."""
+        given = self.counted(self.label).withColumn(self.label, F.col(self.label).cast("int"))
+        return self.fill_label(given).select(self.label, "n_rows")
+
     def fill_table(self, spark: SparkSession) -> DataFrame:
         """What was learned, in the form of ``fill_value_table``."""
         records = [

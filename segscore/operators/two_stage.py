@@ -93,17 +93,18 @@ def fit_two_stage(
     label: str,
     fills: Fills | None = None,
     counts: DataFrame | None = None,
+    label_counts: DataFrame | None = None,
     tree_limits: TreeLimits = TreeLimits(),
     bin_limits: BinLimits = BinLimits(),
 ) -> Training:
     """Fit tree, bins, regressions and thresholds on rows without missing values.
 
     ``fills`` are what the model will assume for the missing values of the rows it scores. ``counts``
-    are passed on to ``fit_tree``.
+    and ``label_counts`` are passed on to ``fit_tree``.
     """
     if taken := [name for name in features if name.lower() in _ADDED_COLUMNS]:
         raise ValueError(f"Rename these features, as scoring adds columns of the same name: {', '.join(taken)}.")
-    tree = fit_tree(cleaned, features, label, tree_limits, counts)
+    tree = fit_tree(cleaned, features, label, tree_limits, counts, label_counts)
     if not tree.nodes[ROOT].n_rows:
         raise ValueError("There are no rows to train on.")
     segmented = tree.route(cleaned)

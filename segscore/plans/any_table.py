@@ -55,7 +55,8 @@ def train_on_any_table(
     require_columns(rows, [target, *features])
     labelled = with_binary_label(rows, target, positive, _LABEL).select(_LABEL, *map(named, features))
     cleaner = fit_cleaner(labelled, features, _LABEL)
-    model, scores = fit_two_stage(cleaner.apply(labelled), features, _LABEL, cleaner.fills, cleaner.counts)
+    cleaned = cleaner.apply(labelled)
+    model, scores = fit_two_stage(cleaned, features, _LABEL, cleaner.fills, cleaner.counts, cleaner.label_counts())
     evaluation = evaluate(scores, BY_SEGMENT).select(
         "segment", "threshold_type", "threshold", "n_rows", "n_positive", "auc", *METRICS, *CELLS
     )

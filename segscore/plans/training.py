@@ -119,7 +119,7 @@ def _write_findings(
 
 def fit_students(cleaned: Cleaned) -> Training:
     """The two-stage model of course completion, fitted without writing any stage's tables."""
-    return fit_two_stage(cleaned.rows, FEATURES, LABEL, SCORING_FILLS, cleaned.counts)
+    return fit_two_stage(cleaned.rows, FEATURES, LABEL, SCORING_FILLS, cleaned.counts, cleaned.label_counts)
 
 
 @job

@@ -34,7 +34,9 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, first_test_year:
     def by_two_stage_model() -> DataFrame:
         cleaner = fit_cleaner(training, FEATURES, LABEL)
         cleaned = fill_missing(rows, cleaner.fills)
-        model, _ = fit_two_stage(cleaned.where(is_training), FEATURES, LABEL, counts=cleaner.counts)
+        model, _ = fit_two_stage(
+            cleaned.where(is_training), FEATURES, LABEL, counts=cleaner.counts, label_counts=cleaner.label_counts()
+        )
         return model.score(cleaned).withColumn("approach", F.lit(TWO_STAGE))
 
     def by_global_model() -> DataFrame:
