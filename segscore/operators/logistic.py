@@ -102,8 +102,11 @@ def count_patterns(encoded: DataFrame, label: str, by: Sequence[str]) -> DataFra
 
     Fitting and evaluation need nothing else, and the number of patterns levels off as rows grow.
     """
-    patterns = encoded.groupBy(*by, "hot_positions")
-    return materialize(patterns.agg(F.count("*").alias("n_rows"), F.sum(label).alias("n_positive")))
+    return materialize(_patterns(encoded, label, by))
+
+
+def _patterns(encoded: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
+    return encoded.groupBy(*by, "hot_positions").agg(F.count("*").alias("n_rows"), F.sum(label).alias("n_positive"))
 
 
 def fit_regressions(patterns: DataFrame, codebook: Codebook) -> Regressions:
@@ -158,7 +161,7 @@ def fit_many_groups(rows: DataFrame, key: str, features: Sequence[str], label: s
     matrix = level_matrix(rows, key, fit_levels(rows, features, label, [by]), features, by)
     group = F.col(by).cast("string")
     # Ranges keep a small group's patterns together and spread a large one's over many tasks.
-    patterns = count_patterns(matrix.rows, label, [by]).repartitionByRange(by, F.xxhash64("hot_positions"))
+    patterns = materialize(_patterns(matrix.rows, label, [by]).repartitionByRange(by, F.xxhash64("hot_positions")))
     weights = materialize(newton.minimise(patterns.withColumn("group", group)))
 
     is_intercept = F.col("position") == INTERCEPT_POSITION

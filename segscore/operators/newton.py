@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from segscore.kernels import derivatives, newton_steps
 from segscore.operators.keys import is_small
-from segscore.session import in_few_tasks, materialize
+from segscore.session import cached, in_few_tasks, materialize
 
 MAX_PASSES = 200
 # The sums of more tasks than this are added up in two steps, so that no task receives them all.
@@ -26,9 +26,18 @@ def minimise(patterns: DataFrame) -> DataFrame:
     ``patterns`` has a text ``group``, ascending ``hot_positions``, ``n_rows`` and ``n_positive``. The result has
     ``n_rows`` and ``coefficient`` per ``group`` and ``position``, up to the last position that a row sets. The
     intercept is at -1. It is not penalised, and so is infinite for a group with one outcome.
+
+    The passes read a packed copy that stays on the executors. Give a stored table, so that what a lost executor
+    held is packed again from there.
     """
     in_runs = patterns.select("group", "hot_positions", "n_rows", "n_positive").sortWithinPartitions("group")
-    packed = in_few_tasks(materialize(in_runs.mapInArrow(derivatives.pack_patterns, derivatives.PACKED_SCHEMA)))
+    with cached(in_runs.mapInArrow(derivatives.pack_patterns, derivatives.PACKED_SCHEMA)) as packed:
+        searches = _finished_searches(in_few_tasks(packed))
+    return searches.mapInArrow(newton_steps.list_weights, newton_steps.WEIGHT_SCHEMA)
+
+
+def _finished_searches(packed: DataFrame) -> DataFrame:
+    """Step until every group is done. The result no longer depends on ``packed``."""
     n_tasks = packed.rdd.getNumPartitions()
     searches = materialize(_advanced(_sums(packed.withColumn("weights", F.lit(None).cast("binary")), n_tasks)))
     # Searches keep their size. Small ones are passed from step to step without a trip through storage.
@@ -36,7 +45,7 @@ def minimise(patterns: DataFrame) -> DataFrame:
     for _ in range(MAX_PASSES):
         unfinished = searches.where("not is_done").select("group", "weights")
         if unfinished.isEmpty():
-            return searches.mapInArrow(newton_steps.list_weights, newton_steps.WEIGHT_SCHEMA)
+            return searches
         # In a shuffled join, adaptive execution splits a very large group.
         sums = _sums(packed.join(F.broadcast(unfinished) if are_small else unfinished, "group"), n_tasks)
         advanced = _advanced(sums.unionByName(searches.coalesce(n_tasks), allowMissingColumns=True))
