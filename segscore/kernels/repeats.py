@@ -1,13 +1,11 @@
-"""Dropping repeated rows before they are shuffled."""
-
-from collections.abc import Iterator
+"""Spotting repeated rows before they are shuffled."""
 
 import numpy as np
 import pyarrow as pa
 
 
-def first_in_each_batch(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch with only the first of its rows for every value of ``key``, which is never null."""
-    for batch in batches:
-        _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
-        yield batch.take(first_rows)
+def is_first_in_batch(keys: pa.Array) -> pa.Array:
+    """For each of ``keys``, which are never null, whether no equal one stands before it."""
+    is_first = np.zeros(len(keys), bool)
+    is_first[np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+    return pa.array(is_first)

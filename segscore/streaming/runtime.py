@@ -5,12 +5,12 @@ off what has arrived and returns; calling it again with the same ``output`` goes
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from segscore.kernels.repeats import first_in_each_batch
+from segscore.kernels.repeats import is_first_in_batch
 from segscore.session import cached
 from segscore.sources import files
 from segscore.sources.output import Output
@@ -42,9 +42,10 @@ def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     """A stream without the rows whose ``key`` came before, however long ago.
 
     Spark does not combine rows before it shuffles them to this state, so all copies of a much-repeated
-    row would reach one task. They are thinned out first, where they are read.
+    row would reach one task. They are thinned out first, where they are read; only the keys leave the JVM.
     """
-    return rows.mapInArrow(partial(first_in_each_batch, key), rows.schema).dropDuplicates([key])
+    is_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()
+    return rows.where(is_first(key)).dropDuplicates([key])
 
 
 def start(writer: DataStreamWriter, output: Output, every: str | None, state_per_row: bool) -> StreamingQuery:

@@ -60,11 +60,12 @@ def test_a_model_of_110_000_categories_is_fitted_saved_loaded_and_scored(spark,
 
 def test_a_much_repeated_row_leaves_each_batch_once():
     batch = pa.record_batch({"id": [7] * 5000 + [3, 7, 9], "place": range(5003)})
-    thinned = list(repeats.first_in_each_batch("id", iter([batch, batch])))
-    assert [part.to_pydict() for part in thinned] == [{"id": [3, 7, 9], "place": [5000, 0, 5002]}] * 2
+    thinned = [part.filter(repeats.is_first_in_batch(part["id"])) for part in (batch, batch)]
+    assert [part.to_pydict() for part in thinned] == [{"id": [7, 3, 9], "place": [0, 5000, 5002]}] * 2
 
 
 def test_kernels_load_where_the_package_is_not_installed(tmp_path):
     kernels = [cuts.search_stretches, node_counts.choose_splits, derivatives.sum_derivatives, newton_steps.Search]
+    kernels += [repeats.is_first_in_batch]
     load = "import pickle, sys; sys.modules['segscore'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(kernels), cwd=tmp_path, check=True)
