@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segscore.kernels.running_counts import counts_up_to_here
 from segscore.operators.keys import join_group_facts, join_null_safe
 from segscore.session import materialize, shuffle_partitions
 
@@ -28,6 +29,18 @@ def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     return numbered.repartitionById(shuffle_partitions(rows.sparkSession), "block")
 
 
+def count_in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: str) -> DataFrame:
+    """``in_blocks`` with ``<count>_upto``, the running total of a bigint column within each group and block.
+
+    A window over blocks needs a second shuffle. Here each task adds up the range that it has just sorted.
+    """
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    # The hash skips nulls, and would not tell in which column one stands.
+    group = F.xxhash64(F.lit(0), *by, *map(F.isnull, by))
+    up_to_here = F.arrow_udf(counts_up_to_here, "long").asNondeterministic()(group, F.zeroifnull(count))
+    return in_order.withColumns({"block": F.spark_partition_id(), f"{count}_upto": up_to_here})
+
+
 def window_totals(
     rows: DataFrame,
     by: Sequence[str],

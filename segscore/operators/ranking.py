@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from segscore.functions.metrics import f_score
 from segscore.operators.histogram import summed_counts
-from segscore.operators.ordered import UP_TO_HERE, in_blocks, running_totals
+from segscore.operators.ordered import UP_TO_HERE, count_in_blocks, running_totals
 from segscore.operators.thresholds import TUNED_BETAS
 
 
@@ -34,14 +34,13 @@ def auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     Pairs are counted inside each block of scores, and from the blocks' totals between blocks.
     """
     positives, negatives = F.col("n_positive").cast("double"), F.col("n_negative")
-    inside = Window.partitionBy(*by, "block").orderBy("score").rowsBetween(*UP_TO_HERE)
     across = Window.partitionBy(*by).orderBy("block").rowsBetween(*UP_TO_HERE)
     sums = [F.sum(name).alias(name) for name in ("n_rows", "n_positive", "n_negative", "wins", "score_sum")]
     per_score = {
-        "wins": positives * (F.sum(negatives).over(inside) - negatives / 2),
+        "wins": positives * (F.col("n_negative_upto") - negatives / 2),
         "score_sum": F.col("score") * F.col("n_rows"),
     }
-    blocks = in_blocks(distinct_scores(scores, by), by, ["score"]).withColumns(per_score)
+    blocks = count_in_blocks(distinct_scores(scores, by), by, ["score"], "n_negative").withColumns(per_score)
     totals = (
         blocks.groupBy(*by, "block")
         .agg(*sums)

@@ -1,17 +1,23 @@
-"""Work that the jobs save: scans, stored copies and columns sent to Python."""
+"""Work that the jobs save: scans, shuffles, stored copies and columns sent to Python."""
 
+import random
 import re
-from itertools import product
+from itertools import accumulate, chain, groupby, product
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from segscore.operators import newton, tree_growth
+from segscore.kernels.running_counts import counts_up_to_here
+from segscore.operators import newton, ranking, tree_growth
 from segscore.operators.cleaning import fit_cleaner
 from segscore.plans.any_table import train_on_any_table
 from segscore.session import materialize
 from segscore.sources.tables import local_table
 from segscore.streaming.runtime import first_deliveries
+from tests import brute_force
 from tests.comparing import as_tuples, assert_same_rows
 
 
@@ -58,3 +64,28 @@ def test_repeats_are_thinned_by_their_keys_alone(spark, capsys):
     assert as_tuples(firsts) == [(number, f"note {number}") for number in range(900) if number % 3 or not number]
     firsts.explain()
     assert re.search(r"Exchange.*ArrowEvalPython \[is_first_in_batch\(key#\w+\)", capsys.readouterr().out, re.DOTALL)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 10**16)), max_size=8), max_size=6))
+def test_running_counts_cross_batches_and_start_anew_with_each_group(batches):
+    columns = ([pa.array([row[at] for row in batch], pa.int64()) for at in (0, 1)] for batch in batches)
+    runs = groupby(chain(*batches), lambda row: row[0])
+    expected = [total for _, run in runs for total in accumulate(count for _, count in run)]
+    assert [total for totals in counts_up_to_here(columns) for total in totals.to_pylist()] == expected
+
+
+def test_auc_shuffles_merged_scores_once_and_keeps_null_groups_apart(spark, capsys):
+    draws, sizes = random.Random(0), {(None, "a"): 40, ("a", None): 30, ("hot", "hot"): 1500}
+    groups = {
+        group: [(round(draws.random(), 3), draws.randrange(2)) for _ in range(size)] for group, size in sizes.items()
+    }
+    records = [(*group, *row) for group, rows in groups.items() for row in rows]
+    rows = local_table(spark, records, "market string, team string, proba double, label int")
+    found = ranking.auc(ranking.as_scores(materialize(rows.repartition(3)), "proba", "label"), ["market", "team"])
+    assert as_tuples(found, "market", "team", "auc") == [
+        (*group, pytest.approx(brute_force.auc(*zip(*rows)))) for group, rows in groups.items()
+    ]
+    found.explain()
+    # Merging, sorting, and two exchanges of one row per group and block.
+    assert capsys.readouterr().out.count("Exchange") == 4
