@@ -7,45 +7,48 @@ only seeds and hashes are shuffled, so a very large host is no burden on any one
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segscore.llm.frames import broadcast_if_small, keep_arrow_batches_small, unused_name, with_lookup
 from segscore.llm.kernels.alignment import article_text, filled_slots, grow_skeleton, text_hash
 from segscore.llm.kernels.dom import parse
 from segscore.operators.ordered import top_rows
+from segscore.session import materialize
+from segscore.sources.output import stash
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+# Every text is also counted regardless of its page's layout, and of its place in its slot.
+ANY_LAYOUT = ANY_PLACE = 0
+PLACE = ["host", "layout", "slot", "place"]
 
 
 def induce_wrappers(pages: DataFrame, n_seed_pages: int = 8, min_recurring_share: float = 0.8) -> DataFrame:
-    """Rows (host, wrapper) for the hosts of ``pages`` (url, html) that have template slots.
+    """Rows (host, wrapper) for the hosts of ``pages`` (url, html) that have template text.
 
-    A slot is template if ``min_recurring_share`` of the pages that fill it have a text there that another
-    page has too. Pages with the same title and headlines are versions of one, and count once. The slot with
-    the most distinct text is never template.
+    The runs in a slot have *places*, counted from either end. A slot is template if, at each place,
+    ``min_recurring_share`` of the pages that fill it have a text there that another page has too. Pages with the
+    same title and headlines are versions of one, and count once. The slot with the most distinct text is never
+    template. Where template and content share a slot, the wrapper lists the template's texts as ``boxes``.
     """
     keep_arrow_batches_small(pages.sparkSession)
     hosted = pages.select(_host().alias("host"), "html").dropna()
     skeletons = broadcast_if_small(_skeletons(hosted, n_seed_pages), F.octet_length(F.concat("host", "skeleton")))
-
-    n_pages, n_chars = F.col("n_pages"), F.col("n_chars")
-    texts = _slot_texts(hosted.join(skeletons, "host")).groupBy("host", "slot", "text_hash", "n_chars")
-    slots = texts.agg(F.count_distinct("page_hash").alias("n_pages")).groupBy("host", "slot").agg(
-        (F.sum(F.when(n_pages > 1, n_pages)) / F.sum(n_pages)).alias("recurring_share"),
-        F.max(F.when(n_pages > 1, n_chars)).alias("longest"),
-        F.sum(n_chars).alias("distinct_chars"),
-    )
-    recurring = F.when(F.col("recurring_share") >= min_recurring_share, F.struct("slot", "longest"))
-    hosts = slots.groupBy("host").agg(
-        F.collect_list(recurring).alias("recurring"), F.max_by("slot", F.struct("distinct_chars", "slot")).alias("body")
+    texts = _text_counts(stash(_slot_texts(hosted.join(skeletons, "host"))))
+    places = materialize(_place_counts(texts))
+
+    template, boxes = _template_slots(places, min_recurring_share), _boxes(texts, places, min_recurring_share)
+    entries = template.unionByName(boxes.join(template, ["host", "slot"], "anti"), allowMissingColumns=True)
+    is_box = F.col("text_hash").isNotNull()
+    hosts = entries.groupBy("host").agg(
+        F.map_from_entries(F.collect_list(F.when(~is_box, F.struct("slot", "longest")))).alias("template"),
+        F.collect_set(F.when(is_box, F.struct("slot", "text_hash"))).alias("boxes"),
     )
-    template = F.map_from_entries(F.filter("recurring", lambda entry: entry["slot"] != F.col("body")))
-    templates = hosts.select("host", template.alias("template")).where(F.size("template") > 0)
-    return templates.join(skeletons, "host").select("host", F.struct("skeleton", "template").alias("wrapper"))
+    return hosts.join(skeletons, "host").select("host", F.struct("skeleton", "template", "boxes").alias("wrapper"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -58,14 +61,16 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     keep_arrow_batches_small(pages.sparkSession)
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
-    wrapper_bytes = F.octet_length(F.concat("host", "wrapper.skeleton")) + 16 * F.size("wrapper.template")
+    n_entries = F.size("wrapper.template") + F.size("wrapper.boxes")
+    wrapper_bytes = F.octet_length(F.concat("host", "wrapper.skeleton")) + 16 * n_entries
 
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array, page_wrappers: pa.Array) -> pa.Array:
         texts = []
         for html, found in zip(htmls.to_pylist(), page_wrappers.to_pylist()):
             skeleton, template = (json.loads(found["skeleton"]), dict(found["template"])) if found else (None, {})
-            texts.append(article_text(parse(html), skeleton, template))
+            boxes = {(box["slot"], box["text_hash"]) for box in found["boxes"]} if found else ()
+            texts.append(article_text(parse(html), skeleton, template, boxes))
         return pa.array(texts, pa.string())
 
     wrapper = unused_name(pages, "wrapper")
@@ -90,8 +95,8 @@ def _skeletons(hosted: DataFrame, n_seed_pages: int) -> DataFrame:
 
 
 def _slot_texts(pages: DataFrame) -> DataFrame:
-    """One row per page and slot that it fills."""
-    numbers = ("slot", "text_hash", "n_chars", "page_hash")
+    """One row per run of text, with its place among the ``n_runs`` in its slot and the hashes of its neighbours."""
+    numbers = ("layout", "slot", "place", "n_runs", "before", "text_hash", "after", "n_chars", "page_hash")
     schema = pa.schema([("host", pa.string()), *[(name, pa.int64()) for name in numbers]])
 
     def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,9 +105,75 @@ def _slot_texts(pages: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 page = parse(row["html"])
                 page_hash = text_hash(page.titles or [block for node in page.walk() for block in node.blocks])
+                slots = defaultdict(list)
                 for slot, run in filled_slots(page, json.loads(row["skeleton"])):
-                    values = row["host"], slot, text_hash(run.blocks), run.n_chars, page_hash
-                    records.append(dict(zip(schema.names, values)))
+                    slots[slot].append(run)
+                layout = text_hash(map(str, slots))
+                for slot, runs in slots.items():
+                    hashes = [page_hash, *(text_hash(run.blocks) for run in runs), page_hash]
+                    for place, run in enumerate(runs, 1):
+                        around = hashes[place - 1 : place + 2]
+                        values = row["host"], layout, slot, place, len(runs), *around, run.n_chars, page_hash
+                        records.append(dict(zip(schema.names, values)))
             yield pa.RecordBatch.from_pylist(records, schema)
 
     return pages.mapInArrow(align_pages, ", ".join(["host string", *[f"{name} long" for name in numbers]]))
+
+
+def _text_counts(runs: DataFrame) -> DataFrame:
+    """Per place and text, how many pages have it, and whether its neighbours on both sides differ between them."""
+    places = F.array("place", F.col("place") - F.col("n_runs") - 1, F.lit(ANY_PLACE))
+    layouts = F.array("layout", F.lit(ANY_LAYOUT))
+    counted = runs.withColumn("place", F.explode(places)).withColumn("layout", F.explode(layouts))
+    return counted.groupBy(*PLACE, "text_hash", "n_chars").agg(
+        F.count_distinct("page_hash").alias("n_pages"),
+        ((F.min("before") < F.max("before")) & (F.min("after") < F.max("after"))).alias("is_inserted"),
+    )
+
+
+def _place_counts(texts: DataFrame) -> DataFrame:
+    """Per place, how many pages fill it and its slot, and how much of what they have there recurs."""
+    n_pages, n_chars = F.col("n_pages"), F.col("n_chars")
+    places = texts.groupBy(*PLACE).agg(
+        F.sum(n_pages).alias("n_filled"),
+        F.sum(F.when(n_pages > 1, n_pages).otherwise(0)).alias("n_recurring"),
+        F.sum(F.when((n_pages > 1) & F.col("is_inserted"), n_pages).otherwise(0)).alias("n_inserted"),
+        F.max(F.when(n_pages > 1, n_chars)).alias("longest"),
+        F.sum(n_chars).alias("distinct_chars"),
+        F.sum(F.when(n_pages > 1, n_chars).otherwise(0)).alias("recurring_chars"),
+    )
+    n_first = F.max(F.when(F.col("place") == 1, F.col("n_filled")))
+    return places.withColumn("n_in_slot", n_first.over(Window.partitionBy("host", "layout", "slot")))
+
+
+def _template_slots(places: DataFrame, min_share: float) -> DataFrame:
+    """Rows (host, slot, longest) for the slots that hold nothing but template."""
+    slots = places.where(F.col("layout") == ANY_LAYOUT).groupBy("host", "slot").agg(
+        F.min(F.col("n_recurring") / F.col("n_filled")).alias("recurring_share"),
+        F.max("longest").alias("longest"),
+        F.max("distinct_chars").alias("distinct_chars"),
+    )
+    bodies = slots.groupBy("host").agg(F.max_by("slot", F.struct("distinct_chars", "slot")).alias("slot"))
+    recurring = slots.where(F.col("recurring_share") >= min_share).select("host", "slot", "longest")
+    return recurring.join(bodies, ["host", "slot"], "anti")
+
+
+def _boxes(texts: DataFrame, places: DataFrame, min_share: float) -> DataFrame:
+    """Rows (host, slot, text_hash) for the texts that are template on a whole host or in one of its layouts.
+
+    Such a text is on ``min_share`` of the pages that fill its slot, or takes turns with others at one place. At a
+    place that few pages reach, it must stand between varying texts, or it could be part of a reprinted article.
+    Pages that have their main text in common tell nothing about boxes.
+    """
+
+    def is_most(part: str, whole: str) -> Column:
+        return F.col(part) / F.col(whole) >= min_share
+
+    is_fixed, size = F.col("place") != ANY_PLACE, F.struct("distinct_chars", "slot", "place")
+    main_place_recurs = F.max_by(is_most("n_recurring", "n_filled"), F.when(is_fixed, size))
+    main_slot_recurs = F.max_by(2 * F.col("recurring_chars") > F.col("distinct_chars"), size)
+    reprints = places.groupBy("host", "layout").agg((main_place_recurs | main_slot_recurs).alias("recurs"))
+    telling = places.join(reprints.where("recurs"), ["host", "layout"], "anti").where("n_recurring > 0")
+    takes_turns = is_fixed & (is_most("n_recurring", "n_in_slot") | is_most("n_inserted", "n_filled"))
+    boxes = texts.where("n_pages > 1").join(telling, PLACE).where(is_most("n_pages", "n_in_slot") | takes_turns)
+    return boxes.select("host", "slot", "text_hash")

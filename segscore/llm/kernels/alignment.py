@@ -1,31 +1,26 @@
-"""Aligning pages with their host's skeleton by simple tree matching, and reading the article off the result.
+"""Aligning pages with their host's skeleton by top-down tree matching, and reading the article off the result.
 
-A skeleton is the union of a few pages' trees. Its nodes are *slots*, numbered in the order they were added.
+A skeleton is the union of pages' trees. Its nodes are *slots*. Siblings with the same label fold into one
+repeating slot, so a long article needs no more slots than a short one, and matching takes one step per node.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import count
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import TypedDict
 
 import xxhash
 
 from segscore.llm.kernels.dom import TEXT_RUN, Node
 
-# Layout stands at the start and the end of a long list of children. The middle is content, and needs no slots.
-CHILDREN_AT_EACH_END = 16
-MAX_SLOTS = 1024
 MAX_LINK_SHARE = 0.7
 MAIN_SHARE = 0.75
 LAYOUT_TAGS = {"article", "center", "div", "form", "main", "section", "table", "td"}
 
 
 class Slot(TypedDict):
-    """A place in the layout, with the hash of the text that the first page to fill it had there."""
+    """A part of the layout, with the slots inside it by label. Its number is a hash of the labels that lead to it."""
 
     number: int
-    label: str
-    text_hash: int
-    children: list["Slot"]
+    children: dict[str, "Slot"]
 
 
 def text_hash(blocks: Iterable[str]) -> int:
@@ -33,64 +28,47 @@ def text_hash(blocks: Iterable[str]) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(blocks).encode()) >> 1
 
 
-def _outer_children(node: Node) -> list[Node]:
-    children, n = node.children, CHILDREN_AT_EACH_END
-    return children if len(children) <= 2 * n else children[:n] + children[-n:]
-
-
-def match_trees(node: Node, slot: Slot) -> tuple[int, list[tuple[Node, Slot]]]:
-    """The weight and pairs of the largest matching that keeps parents and order. Equal text counts double."""
-    if node.label != slot["label"]:
-        return 0, []
-    if node.label == TEXT_RUN:
-        return 1 + (text_hash(node.blocks) == slot["text_hash"]), [(node, slot)]
-    best = [(1, [(node, slot)])] * (len(slot["children"]) + 1)
-    for child in _outer_children(node):
-        above, best = best, best[:1]
-        for place, child_slot in enumerate(slot["children"]):
-            weight, pairs = match_trees(child, child_slot)
-            skipping = max(best[place], above[place + 1], key=lambda matching: matching[0])
-            is_better = above[place][0] + weight > skipping[0]
-            best.append((above[place][0] + weight, above[place][1] + pairs) if is_better else skipping)
-    return best[-1]
+def match_trees(node: Node, slot: Slot) -> Iterator[tuple[Node, Slot]]:
+    """The pairs of the largest matching that keeps parents and labels, in page order."""
+    yield node, slot
+    for child in node.children:
+        if child_slot := slot["children"].get(child.label):
+            yield from match_trees(child, child_slot)
 
 
 def grow_skeleton(pages: Iterable[Node]) -> Slot:
     """Align each page in turn, and add slots for its nodes that found none."""
-    numbers = count(1)
-    skeleton = Slot(number=0, label="page", text_hash=0, children=[])
-
-    def extend(slot: Slot, node: Node, slot_of: Mapping[int, Slot]) -> None:
-        place = 0
-        for child in _outer_children(node):
-            if child_slot := slot_of.get(id(child)):
-                place = slot["children"].index(child_slot)
-            elif (number := next(numbers)) < MAX_SLOTS:
-                child_slot = Slot(number=number, label=child.label, text_hash=text_hash(child.blocks), children=[])
-                slot["children"].insert(place, child_slot)
-            else:
-                continue
-            extend(child_slot, child, slot_of)
-            place += 1
+    skeleton = Slot(number=0, children={})
+
+    def extend(slot: Slot, node: Node) -> None:
+        for child in node.children:
+            if child.label not in slot["children"]:
+                slot["children"][child.label] = Slot(number=text_hash([str(slot["number"]), child.label]), children={})
+            extend(slot["children"][child.label], child)
 
     for page in pages:
-        extend(skeleton, page, {id(node): slot for node, slot in match_trees(page, skeleton)[1]})
+        extend(skeleton, page)
     return skeleton
 
 
 def filled_slots(page: Node, skeleton: Slot) -> Iterator[tuple[int, Node]]:
     """The page's runs of text that have a slot, with its number."""
-    return ((slot["number"], node) for node, slot in match_trees(page, skeleton)[1] if node.label == TEXT_RUN)
+    return ((slot["number"], node) for node, slot in match_trees(page, skeleton) if node.label == TEXT_RUN)
 
 
-def article_text(page: Node, skeleton: Slot | None, template: Mapping[int, int]) -> str:
-    """The blocks of the page's main region, less link lists and the runs in ``template`` slots.
+def article_text(
+    page: Node, skeleton: Slot | None, template: Mapping[int, int], boxes: Collection[tuple[int, int]] = ()
+) -> str:
+    """The blocks of the page's main region, less link lists, the runs in ``template`` slots and ``boxes``.
 
     ``template`` has the length of the longest repeated text per slot. A longer run there is kept, because it
-    belongs to a page of another layout.
+    belongs to a page of another layout. ``boxes`` has the slot and hash of template texts that stand among content.
     """
-    slots = filled_slots(page, skeleton) if template else ()
-    constant = {id(run) for number, run in slots if run.n_chars <= template.get(number, 0)}
+    constant = {
+        id(run)
+        for number, run in (filled_slots(page, skeleton) if template or boxes else ())
+        if run.n_chars <= template.get(number, 0) or (number, text_hash(run.blocks)) in boxes
+    }
 
     def varying(node: Node, in_article: bool) -> Node:
         if node.label != TEXT_RUN:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from hypothesis import given, settings
@@ -16,6 +17,7 @@ from segscore.sources.tables import local_table
 from tests.llm.corpus import prose, unordered
 
 PAGES = "page_id long, url string, html string"
+NOTICE = "Our shop is closed on Monday"
 
 
 def alone(html):
@@ -110,3 +112,42 @@ def test_a_large_host_is_split_when_wrappers_cannot_be_broadcast(spark, nothing_
     found = extracted.select("page_id", "text", F.spark_partition_id().alias("task")).collect()
     assert sorted(row[:2] for row in found) == list(enumerate(bodies))
     assert max(Counter(row.task for row in found).values()) < hosts.count("large")
+
+
+def article(draws, n_paragraphs, box="", box_after=0, tags=("p class=text",)):
+    """A page with ``box`` among its paragraphs, and its text without that."""
+    title, *blocks = [prose(draws, 12) for _ in range(n_paragraphs + 1)]
+    parts = [f"<{tag}>{block}</{tag.split()[0]}>" for tag, block in zip(cycle(tags), blocks)]
+    parts.insert(box_after, box)
+    return f"<article><h1>{title}</h1>{''.join(parts)}</article>", "\n".join([title, *blocks])
+
+
+def wrong_pages(spark, hosts):
+    """Per host, how many of its pairs (html, text) do not come out as given."""
+    cases = [(host, *page) for host, pages in hosts.items() for page in pages]
+    rows = [(page_id, f"http://{host}.example/{page_id}", html) for page_id, (host, html, _) in enumerate(cases)]
+    found = dict(extract_main_text(local_table(spark, rows, PAGES).repartition(3)).select("page_id", "text").collect())
+    return dict(Counter(host for page_id, (host, _, text) in enumerate(cases) if found[page_id] != text))
+
+
+def test_an_unmarked_box_is_removed_anywhere_in_a_page_of_any_size(spark):
+    draws, box, lookalike = random.Random(0), f"<div>{NOTICE}</div>", f"<p class=text>{NOTICE}</p>"
+
+    def above_box():
+        title, sections = prose(draws, 8), [[prose(draws, 8) for _ in range(26)] for _ in range(20)]
+        body = "".join(f"<section><p class=text>{'<p class=text>'.join(blocks)}</section>" for blocks in sections)
+        return f"<article><h1>{title}</h1>{body}{box}</article>", "\n".join([title, *map("\n".join, sections)])
+
+    offers = [f"<p class=text>{prose(draws, 30)}</p>" for _ in range(3)]
+    html, text = article(draws, 60)
+    reprints = [(html, text), (html.replace("<h1>", "<h1>Again: "), f"Again: {text}")]
+    hosts = {
+        "short": [article(draws, 25, box, 20) for _ in range(6)],
+        "long": [article(draws, 60, box, 20) for _ in range(6)],
+        "moving": [article(draws, 60 + 2 * n, lookalike, 20 + n) for n in range(6)],
+        "rotating": [article(draws, 60 + n, offer, 20) for n, offer in enumerate([*offers * 3, ""])],
+        "sections": [above_box() for _ in range(3)],
+        "alternating": [article(draws, 3000, box, 1500, ("p class=text", "h3 class=part")) for _ in range(2)],
+        "reprinted": [*reprints, *(article(draws, 10) for _ in range(20))],
+    }
+    assert wrong_pages(spark, hosts) == {}
