@@ -1,12 +1,12 @@
 """The main text of web pages, by a wrapper that is induced for each host.
 
-A few seed pages give a host's skeleton. All its pages are then aligned with that, and Spark counts
-the texts found in each slot. A slot whose texts recur from page to page is template, whether it holds
-one constant text or a few in rotation; slots whose texts vary are content. Pages stay where they are:
-only seeds and hashes are shuffled, so a very large host is no burden on any one task.
+A host's skeleton is the union of all its pages' trees. A slot has the same number whichever page adds it,
+so each task grows only the part that its own pages fill, and Spark counts the texts found in each slot.
+A slot whose texts recur from page to page is template, whether it holds one constant text or a few in
+rotation; slots whose texts vary are content. Pages stay where they are: only hashes are shuffled, so a
+very large host is no burden on any one task.
 """
 
-import json
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from segscore.llm.frames import broadcast_if_small, keep_arrow_batches_small, unused_name, with_lookup
 from segscore.llm.kernels.alignment import article_text, filled_slots, grow_skeleton, text_hash
 from segscore.llm.kernels.dom import parse
-from segscore.operators.ordered import top_rows
 from segscore.session import materialize
 from segscore.sources.output import stash
 
@@ -27,7 +26,7 @@ ANY_LAYOUT = ANY_PLACE = 0
 PLACE = ["host", "layout", "slot", "place"]
 
 
-def induce_wrappers(pages: DataFrame, n_seed_pages: int = 8, min_recurring_share: float = 0.8) -> DataFrame:
+def induce_wrappers(pages: DataFrame, *, min_recurring_share: float = 0.8) -> DataFrame:
     """Rows (host, wrapper) for the hosts of ``pages`` (url, html) that have template text.
 
     The runs in a slot have *places*, counted from either end. A slot is template if, at each place,
@@ -37,8 +36,7 @@ def induce_wrappers(pages: DataFrame, n_seed_pages: int = 8, min_recurring_share
     """
     keep_arrow_batches_small(pages.sparkSession)
     hosted = pages.select(_host().alias("host"), "html").dropna()
-    skeletons = broadcast_if_small(_skeletons(hosted, n_seed_pages), F.octet_length(F.concat("host", "skeleton")))
-    texts = _text_counts(stash(_slot_texts(hosted.join(skeletons, "host"))))
+    texts = _text_counts(stash(_slot_texts(hosted)))
     places = materialize(_place_counts(texts))
 
     template, boxes = _template_slots(places, min_recurring_share), _boxes(texts, places, min_recurring_share)
@@ -48,7 +46,7 @@ def induce_wrappers(pages: DataFrame, n_seed_pages: int = 8, min_recurring_share
         F.map_from_entries(F.collect_list(F.when(~is_box, F.struct("slot", "longest")))).alias("template"),
         F.collect_set(F.when(is_box, F.struct("slot", "text_hash"))).alias("boxes"),
     )
-    return hosts.join(skeletons, "host").select("host", F.struct("skeleton", "template", "boxes").alias("wrapper"))
+    return hosts.select("host", F.struct("template", "boxes").alias("wrapper"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -61,16 +59,15 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     keep_arrow_batches_small(pages.sparkSession)
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
-    n_entries = F.size("wrapper.template") + F.size("wrapper.boxes")
-    wrapper_bytes = F.octet_length(F.concat("host", "wrapper.skeleton")) + 16 * n_entries
+    wrapper_bytes = F.octet_length("host") + 16 * F.size("wrapper.template") + 32 * F.size("wrapper.boxes")
 
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array, page_wrappers: pa.Array) -> pa.Array:
         texts = []
         for html, found in zip(htmls.to_pylist(), page_wrappers.to_pylist()):
-            skeleton, template = (json.loads(found["skeleton"]), dict(found["template"])) if found else (None, {})
+            page, template = parse(html), dict(found["template"]) if found else {}
             boxes = {(box["slot"], box["text_hash"]) for box in found["boxes"]} if found else ()
-            texts.append(article_text(parse(html), skeleton, template, boxes))
+            texts.append(article_text(page, grow_skeleton([page]) if found else None, template, boxes))
         return pa.array(texts, pa.string())
 
     wrapper = unused_name(pages, "wrapper")
@@ -82,18 +79,6 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
 
 
-def _skeletons(hosted: DataFrame, n_seed_pages: int) -> DataFrame:
-    """Rows (host, skeleton as JSON) for hosts with several pages. Seeds are picked by hash, and so repeatably."""
-
-    @F.arrow_udf("string")
-    def skeleton_of(seed_lists: pa.Array) -> pa.Array:
-        return pa.array([json.dumps(grow_skeleton(map(parse, seeds))) for seeds in seed_lists.to_pylist()], pa.string())
-
-    seeds = top_rows(hosted.withColumn("draw", F.xxhash64("html")), ["host"], ["draw"], n_seed_pages)
-    per_host = seeds.groupBy("host").agg(F.array_sort(F.collect_list(F.struct("place", "html"))).alias("seeds"))
-    return per_host.where(F.size("seeds") > 1).select("host", skeleton_of("seeds.html").alias("skeleton"))
-
-
 def _slot_texts(pages: DataFrame) -> DataFrame:
     """One row per run of text, with its place among the ``n_runs`` in its slot and the hashes of its neighbours."""
     numbers = ("layout", "slot", "place", "n_runs", "before", "text_hash", "after", "n_chars", "page_hash")
@@ -106,7 +91,7 @@ def _slot_texts(pages: DataFrame) -> DataFrame:
                 page = parse(row["html"])
                 page_hash = text_hash(page.titles or [block for node in page.walk() for block in node.blocks])
                 slots = defaultdict(list)
-                for slot, run in filled_slots(page, json.loads(row["skeleton"])):
+                for slot, run in filled_slots(page, grow_skeleton([page])):
                     slots[slot].append(run)
                 layout = text_hash(map(str, slots))
                 for slot, runs in slots.items():

@@ -151,3 +151,16 @@ def test_an_unmarked_box_is_removed_anywhere_in_a_page_of_any_size(spark):
         "reprinted": [*reprints, *(article(draws, 10) for _ in range(20))],
     }
     assert wrong_pages(spark, hosts) == {}
+
+
+def test_every_layout_of_a_host_shapes_its_wrapper(spark):
+    draws, box = random.Random(0), f"<div>{NOTICE}</div>"
+    common = [article(draws, 3) for _ in range(300)]
+    rare = [article(draws, 3, f"<div class=kind{n // 2}>{NOTICE}</div>", 2) for n in range(40)]
+    in_divs = [article(draws, 3, tags=["div"]) for _ in range(100)]
+    hosts = {
+        "layouts": common + rare,
+        "copies": [common[0]] * 300 + rare,
+        "shared": in_divs + [article(draws, 3, box, 2) for _ in range(3)],
+    }
+    assert wrong_pages(spark, hosts) == {}
