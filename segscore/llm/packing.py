@@ -4,6 +4,9 @@ Every source is a queue of tokens. Deficit round-robin serves the queues, one ro
 the stream that results is cut into full windows. A task works out the exact deficits for any round
 from a small schedule, so all partitions follow one global round-robin and only the very last
 sequence needs padding.
+
+The schedule stays small because the lesser sources enter it as one shared queue. Inside that they take
+turns too, each with a quantum and deficit of its own. Their totals stay in a table, so there can be any number.
 """
 
 import gc
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segscore.llm.frames import broadcast_if_small, keep_arrow_batches_small
-from segscore.llm.kernels.ragged import binary_array, edges_of, flat_bytes
+from segscore.llm.kernels.ragged import binary_array, edges_of, flat_bytes, row_numbers
 from segscore.llm.kernels.round_robin import Schedule
 from segscore.llm.kernels.token_ids import TextEncoder
 from segscore.operators.ordered import running_totals
@@ -27,8 +30,9 @@ WINDOW = 1024
 PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
-# Without weights, the largest sources get a queue each and all others share one.
+# Without weights, the largest sources are served by the schedule itself, and all others through the shared queue.
 N_LARGEST_SOURCES = 63
+SHARED_QUEUE = 0
 
 
 def pack(
@@ -45,22 +49,24 @@ def pack(
     Returns one row per piece: its ``start`` and ``length`` among its document's ``doc_tokens``, its
     ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit integers.
 
-    ``weights`` are the sources' target proportions; sources that it leaves out share ``other_weight``.
+    ``weights`` are the sources' target proportions; sources that it leaves out share ``other_weight`` by size.
     By default each source gets its share of the corpus. A queue sends whole packets of ``packet_tokens``,
     so a window meets the targets to within about a packet per source, and errors never add up. Larger
     packets give longer pieces. When a source runs dry the others fill its part.
 
     A null or empty text is the one id ``end_id``, and a long one runs on through as many sequences as it
-    needs. A null source belongs to the others. Queues are in order of doc_id, null first, and repeated
+    needs. The null source is one of the others. Each source is in order of doc_id, null first, and repeated
     rows are each packed. Other columns are ignored, and an empty table gives no pieces.
     """
     if min(window, packet_tokens, other_weight, *(weights or {}).values()) <= 0:
         raise ValueError("The window, the packet size and all weights must be positive.")
     tokenized, id_type = _tokenize(docs, tokenizer_path)
-    sources = sorted(_largest_sources(tokenized) if weights is None else weights)
+    sources = sorted(_largest_sources(tokenized, packet_tokens / window) if weights is None else weights)
     tokenized = tokenized.withColumn("queue", _queue_of(sources))
 
-    totals = dict(tokenized.groupBy("queue").agg(F.sum("doc_tokens")).collect())
+    is_mixed = F.min(F.xxhash64("source")) < F.max(F.xxhash64("source"))
+    sizes = tokenized.groupBy("queue").agg(F.sum("doc_tokens").alias("tokens"), is_mixed.alias("is_mixed")).collect()
+    totals = {size.queue: size.tokens for size in sizes}
     if not totals:
         return local_table(docs.sparkSession, [], PIECES)
     tokens = [totals.get(queue, 0) for queue in range(len(sources) + 1)]
@@ -69,8 +75,10 @@ def pack(
 
     def cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            queues, starts, lengths = (batch[name].to_numpy() for name in ("queue", "queue_start", "doc_tokens"))
-            pieces = schedule.cut(queues, starts, lengths, window)
+            rows, parts = row_numbers(batch["parts"].value_lengths().to_numpy()), batch["parts"].flatten()
+            starts, lengths, queue_starts = (field.to_numpy() for field in parts.flatten())
+            pieces = schedule.cut(batch["queue"].to_numpy()[rows], queue_starts, lengths, window)
+            pieces = pieces._replace(document=rows[pieces.document], start=starts[pieces.document] + pieces.start)
             packed, edges = flat_bytes(batch["ids"])
             ids = np.insert(packed.view(id_type).astype("<u4"), edges[1:] // id_type.itemsize, end_id)
             yield pa.record_batch(
@@ -79,14 +87,23 @@ def pack(
                     "source": batch["source"].take(pieces.document),
                     "start": pieces.start,
                     "length": pieces.length,
-                    "doc_tokens": lengths[pieces.document],
+                    "doc_tokens": batch["doc_tokens"].take(pieces.document),
                     "sequence_id": pieces.place // window,
                     "offset": pieces.place % window,
                     "ids": binary_array(ids, edges_of(pieces.length)).cast(pa.binary()),
                 }
             )
 
-    return tokenized.join(broadcast_if_small(_queue_starts(tokenized)), "row_no").mapInArrow(cut_into_pieces, PIECES)
+    source_starts = _source_starts(tokenized)
+    whole = F.array(_part(F.lit(0), F.col("doc_tokens"), F.col("source_start")))
+    places = source_starts.select("row_no", "source_start")
+    if any(size.is_mixed for size in sizes):
+        places = places.join(_shared_queue_parts(source_starts, packet_tokens), "row_no", "left")
+        placed = tokenized.join(broadcast_if_small(places, 40 * F.zeroifnull(F.array_size("parts"))), "row_no")
+        placed = placed.withColumn("parts", F.coalesce("parts", whole))
+    else:
+        placed = tokenized.join(broadcast_if_small(places), "row_no").withColumn("parts", whole)
+    return placed.mapInArrow(cut_into_pieces, PIECES)
 
 
 def assemble(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -123,19 +140,55 @@ def _tokenize(docs: DataFrame, tokenizer_path: str) -> tuple[DataFrame, np.dtype
     return stash(rows.withColumns(facts)), id_type
 
 
-def _largest_sources(tokenized: DataFrame) -> list[str]:
+def _largest_sources(tokenized: DataFrame, packet_share: float) -> list[str]:
+    """All sources if the schedule has room for them; else the largest of those that earn a packet in every round."""
     sizes = tokenized.where(F.col("source").isNotNull()).groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    return [row.source for row in sizes.orderBy(F.desc("tokens"), "source").limit(N_LARGEST_SOURCES).collect()]
+    largest = sizes.orderBy(F.desc("tokens"), "source").limit(N_LARGEST_SOURCES + 1).collect()
+    if len(largest) > N_LARGEST_SOURCES:
+        min_tokens = packet_share * tokenized.agg(F.sum("doc_tokens")).first()[0]
+        largest = [row for row in largest[:N_LARGEST_SOURCES] if row.tokens >= min_tokens]
+    return [row.source for row in largest]
 
 
 def _queue_of(sources: list[str]) -> Column:
-    """The source's place in ``sources``, from 1, or 0 for all others."""
-    return F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0))
+    """The source's place in ``sources``, from 1, or the shared queue for all others."""
+    return F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(SHARED_QUEUE))
 
 
-def _queue_starts(tokenized: DataFrame) -> DataFrame:
-    """How many tokens stand before each row in its queue. A large queue is summed by many tasks."""
+def _source_starts(tokenized: DataFrame) -> DataFrame:
+    """How many of its source's ``tokens_total`` stand before each row. A large source is summed by many tasks."""
     order = ["doc_id", "checksum", "row_no"]
-    sizes = tokenized.select("queue", "doc_tokens", *order)
-    totals = running_totals(sizes, ["queue"], order, {"tokens": F.col("doc_tokens")})
-    return totals.select("row_no", (F.col("tokens_upto") - F.col("doc_tokens")).alias("queue_start"))
+    sizes = tokenized.select("queue", "source", "doc_tokens", *order)
+    totals = running_totals(sizes, ["source"], order, {"tokens": F.col("doc_tokens")})
+    return totals.withColumn("source_start", F.col("tokens_upto") - F.col("doc_tokens"))
+
+
+def _part(start: Column, length: Column, queue_start: Column) -> Column:
+    """A stretch of a document that is unbroken in its queue."""
+    return F.struct(start.cast("long").alias("start"), length.alias("length"), queue_start.alias("queue_start"))
+
+
+def _shared_queue_parts(source_starts: DataFrame, packet_tokens: int) -> DataFrame:
+    """Rows (row_no, parts) that put the shared queue's packets in the order in which their sources earn them.
+
+    A source's quantum is in proportion to its size, so a packet a third of the way through its source is due
+    after a third of the rounds. First deficits are staggered by hash; else sources of one size would send in bursts.
+    """
+    first, total = F.col("source_start"), F.col("tokens_total")
+    end, packet = first + F.col("doc_tokens"), F.col("packet_start")
+    packet_starts = F.sequence(first - first % packet_tokens, end - 1, F.lit(packet_tokens).cast("long"))
+    packets = source_starts.where(F.col("queue") == SHARED_QUEUE).withColumn("packet_start", F.explode(packet_starts))
+    unpaid = F.pmod(F.xxhash64("source"), F.lit(2**32)) / 2**32 * F.least(total - packet, F.lit(packet_tokens))
+    begin = F.greatest(packet, first)
+    parts = packets.select(
+        "queue",
+        "source",
+        "row_no",
+        ((packet + unpaid) / total).alias("due"),
+        begin.alias("begin"),
+        (begin - first).alias("start"),
+        (F.least(packet + packet_tokens, end) - begin).alias("length"),
+    )
+    queued = running_totals(parts, ["queue"], ["due", "source", "begin"], {"sent": F.col("length")})
+    part = _part(F.col("start"), F.col("length"), F.col("sent_upto") - F.col("length"))
+    return queued.groupBy("row_no").agg(F.sort_array(F.collect_list(part)).alias("parts"))

@@ -105,3 +105,19 @@ def test_an_empty_table_and_one_without_sources(spark):
     assert assemble(pack(local_table(spark, [], SOURCED), path)).collect() == []
     [piece] = pack(local_table(spark, [(None, None, None)], SOURCED), path).collect()
     assert tuple(piece) == (None, None, 0, 1, 1, 0, 0, bytes(4))
+
+
+@pytest.mark.parametrize("sizes", [[200] * 400, [20_000] + [600] * 70 + [12] * 1500], ids=["equal", "skewed"])
+def test_each_of_hundreds_of_sources_has_its_share_of_every_window(spark, sizes):
+    draws = random.Random(0)
+    rows = [(doc_id, f"source{doc_id}", prose(draws, n_words)) for doc_id, n_words in enumerate(sizes)]
+    rows.append((len(rows), None, prose(draws, 200)))
+    pieces = pack(local_table(spark, rows, SOURCED).repartition(4), tokenizer_file(BYTE_TOKENIZER))
+    windows, sources, lengths = np.array(pieces.select("sequence_id", "doc_id", "length").collect()).T
+    tokens = np.zeros((windows.max() + 1, len(rows)))
+    np.add.at(tokens, (windows, sources), lengths)
+    assert set(tokens.sum(axis=1)[:-1]) == {1024}
+
+    errors = tokens - np.outer(tokens.sum(axis=1), tokens.sum(axis=0)) / tokens.sum()
+    in_a_window, added_up = np.abs(errors).max(), np.abs(errors.cumsum(axis=0)).max()
+    assert max(in_a_window, added_up) < 2 * 16
