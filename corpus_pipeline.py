@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from segscore.llm.frames import tokenizer_file
 from segscore.llm.jaccard_join import JaccardJoin
-from segscore.llm.language_id import UNDETERMINED, LanguageModel, has_letter
+from segscore.llm.language_id import LanguageModel, has_letter
 from segscore.llm.line_dedup import drop_repeated_lines
 from segscore.llm.packing import assemble, pack
 from segscore.llm.pii.detector import PiiDetector
@@ -27,18 +27,19 @@ from segscore.sources.tables import read_table, table_path
 
 # Low enough for a document that quotes one or two other languages at length.
 MIN_LANGUAGE_SCORE = 1 / 3
+# Most of a document must be spelt like the learned languages, measured against held-out examples of its own.
+MIN_FAMILIARITY = 1 / 2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those in which no language that the labels teach stands out.
+    """Drop documents without a letter, junk, and those that are not mainly in languages that the labels teach.
 
     If no document has a ``lang``, there is nothing to learn from, and all that have a letter stay.
     """
-    model = LanguageModel.fit(docs)
+    model = LanguageModel.fit(docs, with_spelling=True)
     if not model.languages:
         return docs.where(has_letter())
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _restored(model.predict(_set_aside(docs)).where(is_known))
+    return _restored(model.keep_known(_set_aside(docs), MIN_LANGUAGE_SCORE, MIN_FAMILIARITY))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def publish(spark: SparkSession, data_dir: str, output: str, resume: bool = True
     left after each stage. After a failure the same call goes on from the last finished stage.
     """
     *cleaning, (last_name, last) = STAGES
-    settings = {"min_language_score": MIN_LANGUAGE_SCORE}
+    settings = {"min_language_score": MIN_LANGUAGE_SCORE, "min_familiarity": MIN_FAMILIARITY}
     staged = StagedRun(Output(spark, output), table_path(spark, data_dir, "documents"), settings, last_name, resume)
     docs = read_table(spark, data_dir, "documents")
     sizes = [_size_of(docs, 0, "input")]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from segscore.llm.frames import broadcast_if_small, keep_arrow_batches_small, unused_name
 from segscore.llm.kernels.gru import WINDOW_BYTES, Direction, Network, text_probabilities, train
 from segscore.llm.kernels.ragged import list_array
+from segscore.llm.kernels.spelling import Spelling, familiarity, learn
 from segscore.llm.saved_models import load_json, save_json
 from segscore.operators.ordered import top_rows
 from segscore.sources.output import Version
@@ -28,6 +29,7 @@ class LanguageModel:
 
     languages: list[str]
     network: Network | None
+    spelling: Spelling | None = None
 
     @classmethod
     def fit(
@@ -38,6 +40,7 @@ class LanguageModel:
         n_hidden: int | None = None,
         n_updates: int = 500,
         seed: int = 0,
+        with_spelling: bool = False,
     ) -> "LanguageModel":
         """Learn from the ``text`` and ``lang`` of ``labelled`` (doc_id, text, lang).
 
@@ -45,25 +48,31 @@ class LanguageModel:
         and from each an excerpt at a random place. It is drawn by hashes, so the model does not depend on
         partitioning. Rows with a null ``lang`` or without a letter teach nothing; if no other is left, the
         model knows no language. By default each direction has two units per language, from 8 to 64.
+        ``with_spelling`` also learns, from the same sample, what ``keep_known`` needs.
         """
         examples = _sample(labelled, max_per_language, max_examples, seed).toArrow()
         if not examples.num_rows:
             return cls([], None)
         languages, classes = np.unique(examples["lang"].to_numpy(), return_inverse=True)
         n_hidden = n_hidden or min(max(2 * len(languages), 8), 64)
-        return cls(languages.tolist(), train(examples["excerpt"].combine_chunks(), classes, n_hidden, n_updates, seed))
+        excerpts = examples["excerpt"].combine_chunks()
+        spelling = learn(excerpts, classes) if with_spelling else None
+        return cls(languages.tolist(), train(excerpts, classes, n_hidden, n_updates, seed), spelling)
 
     def save(self, spark: SparkSession, folder: str) -> Version:
         """Publish the model as the newest one in ``folder``."""
         network = [[weights.tolist() for weights in direction] for direction in self.network or ()]
-        return save_json(spark, folder, "language_model", {"languages": self.languages, "network": network})
+        spelling = [values.tolist() for values in self.spelling or ()]
+        saved = {"languages": self.languages, "network": network, "spelling": spelling}
+        return save_json(spark, folder, "language_model", saved)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         """The newest model that was saved in ``folder``. It predicts exactly as it did then."""
         saved = load_json(spark, folder, "language_model")
         network = [Direction(*(np.array(weights, np.float32) for weights in way)) for way in saved["network"]]
-        return cls(saved["languages"], tuple(network) or None)
+        spelling = Spelling(*map(np.array, saved["spelling"], (int, float))) if saved.get("spelling") else None
+        return cls(saved["languages"], tuple(network) or None, spelling)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``lang_pred``, its ``score`` from 0 to 1, and the map ``lang_scores`` of all languages.
@@ -82,6 +91,25 @@ class LanguageModel:
         keep_arrow_batches_small(docs.sparkSession)
         return docs.withColumn(shares, F.when(has_letter(), self._probabilities())).withColumns(results).drop(shares)
 
+    def keep_known(self, docs: DataFrame, min_score: float, min_familiarity: float) -> DataFrame:
+        """The rows of ``docs`` whose ``text`` is in the model's languages, and neither junk nor in another one.
+
+        Such a text has a letter and a ``score`` of ``min_score``. Its spelling is at least ``min_familiarity``
+        times as familiar as that of a held-out example of its predicted language usually is.
+        """
+        network, spelling = self.network, self.spelling
+        if spelling is None:
+            raise ValueError("The model must be fitted on labelled texts, with with_spelling=True.")
+
+        @F.arrow_udf("boolean")
+        def is_known(texts: pa.Array) -> pa.Array:
+            pooled = text_probabilities(network, texts)
+            is_familiar = familiarity(spelling, texts) >= min_familiarity * spelling.usual[pooled.argmax(axis=1)]
+            return pa.array(is_familiar & (pooled.max(axis=1) >= min_score))
+
+        keep_arrow_batches_small(docs.sparkSession)
+        return docs.where(has_letter()).where(is_known("text"))
+
     def _probabilities(self) -> Column:
         network = self.network
         if network is None:

@@ -85,3 +85,12 @@ def test_the_newest_saved_model_predicts_as_before(spark, tmp_path):
     model = LanguageModel.fit(docs, n_updates=20)
     model.save(spark, str(tmp_path))
     assert LanguageModel.load(spark, str(tmp_path)).predict(docs).collect() == model.predict(docs).collect()
+
+
+def test_a_saved_model_keeps_the_same_documents(spark, tmp_path):
+    model = LanguageModel.fit(local_table(spark, labelled_rows(), LABELLED), n_updates=20, with_spelling=True)
+    model.save(spark, str(tmp_path))
+    # The junk is made up.
+    docs = texts_table(spark, enumerate([None, "", "a1", "xqzj wvkp", prose(random.Random(1), 20)]))
+    for fitted in (model, LanguageModel.load(spark, str(tmp_path))):
+        assert [row.doc_id for row in fitted.keep_known(docs, 0, 0.5).collect()] == [4]

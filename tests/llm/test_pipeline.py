@@ -1,6 +1,8 @@
 import random
+import string
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -41,6 +43,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert (Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)).decode(ids), end) == (expected[54], 0)
 
 
+@pytest.mark.parametrize("languages", [["en"], ["en", "de"]])
+def test_junk_and_unlearned_languages_go_however_few_are_learned(spark, tmp_path, languages):
+    draws = random.Random(0)
+    clean = [(prose(draws, draws.randint(10, 80), lang), lang) for lang in languages * 80]
+    # The key, the junk and the foreign words are made up.
+    clean.append((f"{prose(draws, 8)} {'0a1b' * 20}", None))
+    clean.append((" ".join(prose(draws, 50, lang) for lang in languages), None))
+    others = [
+        ("".join(draws.choices(string.ascii_lowercase + "    ", k=400)), "en"),
+        (draws.randbytes(200).hex(), None),
+        (prose(draws, 60, "ru"), None),
+        (" ".join("".join(draws.choices("ka la mi nen ssa tu on en".split(), k=3)) for _ in range(60)), None),
+    ]
+    rows = [(doc_id, text, lang, None, None) for doc_id, (text, lang) in enumerate(clean + others)]
+    kept = corpus_pipeline.keep_known_languages(spark, local_table(spark, rows, DOCUMENTS), str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     local_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     published = corpus_pipeline.publish(spark, str(tmp_path), f"{tmp_path}/out")
