@@ -3,11 +3,14 @@
 A cell is a range of one continuous feature, one category of another, or the rest of a feature's
 values. Cells are numbered through all features, so a row is one small number per feature. A *probe*
 searches one node, and counts value by value in the ranges that it *refines*.
+
+Spark fills a batch for Python with some thousands of rows, however long they are. Packed rows and
+tallies therefore travel in short *pieces*, so that a batch stays small in a partition of any size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -18,15 +21,20 @@ import pyarrow.compute as pc
 from segscore.kernels.cuts import impurity_drops
 
 Batches = Iterator[pa.RecordBatch]
+# Parts of tallies, each with the number of its probe.
+Tallies = Iterator[tuple[int, np.ndarray]]
 
-PACKED_SCHEMA = "cells binary, numbers binary, labels binary"
+PACKED_SCHEMA = "rows binary"
 COUNT_SCHEMA = "probe long, tally binary"
 FINDING_SCHEMA = (
     "probe long, gain double, cell long, next_cell long, below double, above double, n_right long, "
     "positive_right long, doubtful_cells array<long>, doubtful_rows array<long>"
 )
 # A task hands on the single values that it has gathered once they are this many.
-MAX_HELD_VALUES = 1_000_000
+MAX_HELD_VALUES = 200_000
+PIECE_BYTES = 1024
+# Rows are routed and counted this many at a time.
+ROWS_PER_STEP = 8192
 
 
 @dataclass(frozen=True)
@@ -54,6 +62,12 @@ class Layout:
         """The features that have a range of several values, and whose numbers the rows therefore keep."""
         return np.flatnonzero(np.logical_or.reduceat(self.lowest < self.highest, self.starts[:-1])).tolist()
 
+    @property
+    def row_type(self) -> np.dtype:
+        """A packed row: its cells, the numbers of its thinned features and its label."""
+        cells, numbers = (self.cell_type, (len(self.is_continuous),)), (float, (len(self.thinned),))
+        return np.dtype([("cells", *cells), ("numbers", *numbers), ("label", np.uint8)])
+
 
 class Probe(NamedTuple):
     """An open node's number, and a flag per cell that says whether to refine it."""
@@ -83,28 +97,48 @@ class Routes:
         row = np.arange(inputs.shape[1])
         node = np.full(len(row), self.root)
         for _ in range(self.depth):
-            value = inputs[self.feature[node], row]
-            node = self.children.take(2 * node + ((value >= self.low[node]) & (value <= self.high[node])))
+            value = inputs.take(self.feature.take(node) * len(row) + row)
+            node = self.children.take(2 * node + ((value >= self.low.take(node)) & (value <= self.high.take(node))))
         return node
 
 
+def _pieces(records: np.ndarray) -> pa.Array:
+    """The bytes of some records, cut between records into values of at most ``PIECE_BYTES`` or one record."""
+    size = records.nbytes // len(records)
+    ends = np.append(np.arange(0, records.nbytes, max(1, PIECE_BYTES // size) * size), records.nbytes)
+    buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(records.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
+
+
+def _joined(pieces: pa.Array, record_type: np.dtype) -> np.ndarray:
+    """The records in ``pieces``, without a copy."""
+    _, offsets, content = pieces.buffers()
+    ends = np.frombuffer(offsets, np.int64 if pa.types.is_large_binary(pieces.type) else np.int32)[pieces.offset :]
+    return np.frombuffer(content[ends[0] : ends[len(pieces)]], record_type)
+
+
 def pack_rows(layout: Layout, listed: Sequence[pa.Array], batches: Batches) -> Batches:
-    """Turn each batch of features and label into one row of cells, and of the numbers of thinned features.
+    """Turn batches of features and label into pieces of packed rows.
 
     ``listed`` has, per feature, its cells' highest values or their categories.
     """
-    thinned = layout.thinned
-    for batch in batches:
-        *columns, labels = batch.columns
-        cells = np.empty((len(columns), len(batch)), layout.cell_type)
-        for at, (column, values) in enumerate(zip(columns, listed)):
-            if layout.is_continuous[at]:
-                own_cell = np.searchsorted(values.to_numpy(), column.to_numpy())
-            else:
-                own_cell = pc.index_in(column, values).fill_null(len(values)).to_numpy()
-            cells[at] = layout.starts[at] + own_cell
-        parts = cells, np.array([columns[at].to_numpy() for at in thinned]), labels.to_numpy().astype(np.uint8)
-        yield pa.record_batch([[part.tobytes()] for part in parts], ["cells", "numbers", "labels"])
+    for batch in filter(len, batches):
+        yield pa.record_batch({"rows": _pieces(_packed(layout, listed, batch))})
+
+
+def _packed(layout: Layout, listed: Sequence[pa.Array], batch: pa.RecordBatch) -> np.ndarray:
+    *columns, labels = batch.columns
+    rows = np.empty(len(batch), layout.row_type)
+    for at, (column, values) in enumerate(zip(columns, listed)):
+        if layout.is_continuous[at]:
+            own_cell = np.searchsorted(values.to_numpy(), column.to_numpy())
+        else:
+            own_cell = pc.index_in(column, values).fill_null(len(values)).to_numpy()
+        rows["cells"][:, at] = layout.starts[at] + own_cell
+    for place, at in enumerate(layout.thinned):
+        rows["numbers"][:, place] = columns[at].to_numpy()
+    rows["label"] = labels.to_numpy()
+    return rows
 
 
 def _merged(tallies: Sequence[np.ndarray]) -> np.ndarray:
@@ -120,50 +154,73 @@ def _merged(tallies: Sequence[np.ndarray]) -> np.ndarray:
 
 def count_cells(layout: Layout, routes: Routes, probes: Sequence[Probe], batches: Batches) -> Batches:
     """From a task's packed rows, tallies per probe: of single values where it refines, and else of whole cells."""
+    held, n_held = [], 0
+    for probe_no, tally in _tallies(layout, routes, probes, batches):
+        if len(tally):
+            pieces = _pieces(tally)
+            held.append(pa.table({"probe": np.full(len(pieces), probe_no, np.int64), "tally": pieces}))
+        if (n_held := n_held + len(tally)) > MAX_HELD_VALUES:
+            yield from pa.concat_tables(held).combine_chunks().to_batches()
+            held, n_held = [], 0
+    if held:
+        yield from pa.concat_tables(held).combine_chunks().to_batches()
+
+
+def _tallies(layout: Layout, routes: Routes, probes: Sequence[Probe], batches: Batches) -> Tallies:
     # Rows in any other leaf are counted in one more node, which no probe reads.
     counts = np.zeros((routes.n_open + 1, layout.n_cells, 2), np.int64)
     is_refined, thinned, held = np.zeros(counts.shape[:2], bool), layout.thinned, [np.empty((0, 4))]
     for node, refines in probes:
         is_refined[node] |= refines
 
-    def hand_on() -> pa.RecordBatch:
-        values, tallies = _merged(held), []
-        by_node = np.split(values, np.searchsorted(values[:, 0], np.arange(1, routes.n_open) * layout.n_cells))
-        values[:, 0] %= layout.n_cells
-        for node, refines in probes:
-            n_rows, own_values = counts[node, :, 0] + counts[node, :, 1], by_node[node]
-            whole = np.flatnonzero((n_rows > 0) & ~refines)
-            cells = np.column_stack([whole, layout.lowest[whole], n_rows[whole], counts[node, whole, 1]])
-            tallies.append(cells.tobytes() + own_values[refines[own_values[:, 0].astype(int)]].tobytes())
-        counts[:] = 0
+    def single_values() -> Tallies:
+        values = _merged(held)
         del held[1:]
-        return pa.record_batch({"probe": np.arange(len(probes)), "tally": tallies})
-
-    for batch in batches:
-        for packed_cells, packed_numbers, packed_labels in zip(*batch.columns):
-            labels = np.frombuffer(packed_labels.as_buffer(), np.uint8)
-            cells = np.frombuffer(packed_cells.as_buffer(), layout.cell_type).reshape(-1, len(labels))
-            inputs = cells.astype(float)
-            inputs[thinned] = np.frombuffer(packed_numbers.as_buffer()).reshape(-1, len(labels))
-            places = np.minimum(routes.leaves(inputs), routes.n_open) * layout.n_cells + cells
-            np.add.at(counts.ravel(), (2 * places + labels).ravel(), 1)
-            for at in thinned:
-                rows = np.flatnonzero(is_refined.take(places[at]))
+        by_node = np.split(values, np.searchsorted(values[:, 0], np.arange(1, routes.n_open) * layout.n_cells))
+        values[:, 0] = values[:, 0].astype(int) % layout.n_cells
+        for probe_no, (node, refines) in enumerate(probes):
+            yield probe_no, by_node[node].compress(refines[by_node[node][:, 0].astype(int)], axis=0)
+
+    for cells, numbers, labels in _unpacked(layout.row_type, batches):
+        inputs = cells.astype(float)
+        inputs[thinned] = numbers
+        places = np.minimum(routes.leaves(inputs), routes.n_open) * layout.n_cells + cells
+        np.add.at(counts.ravel(), (2 * places + labels).ravel(), 1)
+        for at in thinned:
+            if len(rows := np.flatnonzero(is_refined.take(places[at]))):
                 held.append(np.column_stack([places[at, rows], inputs[at, rows], np.ones(len(rows)), labels[rows]]))
-            if sum(map(len, held)) > MAX_HELD_VALUES:
-                yield hand_on()
-    yield hand_on()
+        if sum(map(len, held)) > MAX_HELD_VALUES:
+            yield from single_values()
+    yield from single_values()
+    for probe_no, (node, refines) in enumerate(probes):
+        n_rows = counts[node, :, 0] + counts[node, :, 1]
+        whole = np.flatnonzero((n_rows > 0) & ~refines)
+        yield probe_no, np.column_stack([whole, layout.lowest[whole], n_rows[whole], counts[node, whole, 1]])
+
+
+def _unpacked(row_type: np.dtype, batches: Batches) -> Iterator[Iterable[np.ndarray]]:
+    """Cells and numbers by feature, and labels, for ``ROWS_PER_STEP`` rows at a time."""
+    for batch in filter(len, batches):
+        rows = _joined(batch["rows"], row_type)
+        for start in range(0, len(rows), ROWS_PER_STEP):
+            yield [rows[name][start : start + ROWS_PER_STEP].T.copy() for name in row_type.names]
+
+
+def _received(batches: Batches) -> Tallies:
+    for batch in filter(len, batches):
+        runs = pc.run_end_encode(batch["probe"])
+        for probe_no, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+            yield probe_no, _joined(batch["tally"][start:end], np.dtype(float)).reshape(-1, 4)
 
 
 def choose_splits(layout: Layout, probes: Sequence[Probe], min_rows: int, batches: Batches) -> Batches:
     """Add up the tallies of all tasks, which arrive sorted by probe, and give each probe its finding."""
     findings = []
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for probe_no, parts in groupby(rows, itemgetter(0)):
+    for probe_no, parts in groupby(_received(batches), itemgetter(0)):
         tallies, n_added = [], 0
-        for _, packed in parts:
-            tallies.append(np.frombuffer(packed).reshape(-1, 4))
-            if (n_added := n_added + len(tallies[-1])) > MAX_HELD_VALUES:
+        for _, tally in parts:
+            tallies.append(tally)
+            if (n_added := n_added + len(tally)) > max(MAX_HELD_VALUES, len(tallies[0])):
                 tallies, n_added = [_merged(tallies)], 0
         findings.append({"probe": probe_no, **_search(layout, _merged(tallies), probes[probe_no].refines, min_rows)})
     if findings:

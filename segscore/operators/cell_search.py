@@ -35,8 +35,8 @@ MAX_CELLS = 30_000
 MAX_CELLS_PER_PASS = 4_000_000
 # About the most single values that one probe, and so one task, is given.
 MAX_PROBE_VALUES = 500_000
-# Fewer packed batches than this take less time to count than a task takes to start.
-MIN_BATCHES_PER_TASK = 5
+# Fewer packed pieces than this take less time to count than a task takes to start.
+MIN_PIECES_PER_TASK = 2000
 
 # A node's path, and a flag for each cell that is to be counted value by value.
 Request = tuple[str, np.ndarray]
@@ -134,11 +134,11 @@ class CellSearch:
 
 
 def _on_idle_cores(packed: DataFrame) -> DataFrame:
-    """Deal the batches out anew if they came from so few input splits that every pass would leave most cores idle."""
+    """Deal the pieces out anew if they came from so few input splits that every pass would leave most cores idle."""
     n_splits, n_cores = packed.rdd.getNumPartitions(), packed.sparkSession.sparkContext.defaultParallelism
     if 2 * n_splits > n_cores:
         return packed
-    n_tasks = min(n_cores, packed.count() // MIN_BATCHES_PER_TASK)
+    n_tasks = min(n_cores, packed.count() // MIN_PIECES_PER_TASK)
     return materialize(packed.repartition(n_tasks)) if n_tasks > n_splits else packed
 
 
