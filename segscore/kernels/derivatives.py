@@ -16,10 +16,12 @@ import pyarrow.compute as pc
 Batches = Iterator[pa.RecordBatch]
 
 INTERCEPT_SLOT, FIRST_VARIABLE_SLOT = 1, 2
-PACKED_SCHEMA = "group string, counts binary, slots binary"
+PACKED_SCHEMA = "group string, counts binary, slots binary, count_type string, slot_type string"
 SUM_SCHEMA = "group string, cells binary, amounts binary"
 # Products of pairs of slots are formed this many at a time.
-MAX_HELD_CELLS = 2**21
+MAX_HELD_CELLS = 2**18
+# About this much of a batch is copied into Python objects at a time.
+MAX_COPIED_BYTES = 2**20
 
 
 class Sums(NamedTuple):
@@ -36,7 +38,13 @@ class Sums(NamedTuple):
 
 def rows_by_group(batches: Batches) -> Iterator[tuple[str, Iterator[dict]]]:
     """The rows of batches in which those of a group stand together."""
-    return groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["group"])
+    return groupby((row for batch in batches for row in _rows(batch)), lambda row: row["group"])
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    step = max(1, len(batch) * MAX_COPIED_BYTES // max(batch.nbytes, 1))
+    for start in range(0, len(batch), step):
+        yield from batch.slice(start, step).to_pylist()
 
 
 def in_batches(rows: Iterable[dict], max_bytes: int = 2**23) -> Batches:
@@ -53,16 +61,26 @@ def in_batches(rows: Iterable[dict], max_bytes: int = 2**23) -> Batches:
 
 
 def pack_patterns(batches: Batches) -> Batches:
-    """Turn each run of one group's patterns into one row, so that later passes need not convert them again."""
+    """Turn each run of one group's patterns into one row, so that later passes need not convert them again.
+
+    Counts and slots take the narrowest type that holds those of their batch, often a single byte.
+    """
     for batch in batches:
         hot, runs = batch["hot_positions"], pc.run_end_encode(batch["group"])
         lengths, splits = hot.value_lengths().to_numpy(), runs.run_ends.to_numpy()[:-1]
         slots = np.zeros((len(batch), lengths.max() + 1), np.uint32)
         slots[:, 0] = INTERCEPT_SLOT
         slots[:, 1:][np.arange(lengths.max()) < lengths[:, None]] = hot.flatten().to_numpy() + FIRST_VARIABLE_SLOT
-        counts = np.column_stack([batch[name].to_numpy() for name in ("n_rows", "n_positive")]).astype(float)
-        packed = [[part.tobytes() for part in np.split(values, splits)] for values in (counts, slots)]
-        yield pa.record_batch([runs.values, *packed], ["group", "counts", "slots"])
+        counts = np.column_stack([batch[name].to_numpy() for name in ("n_rows", "n_positive")])
+        narrow = [_narrowed(counts), _narrowed(slots)]
+        packed = [[part.tobytes() for part in np.split(values, splits)] for values in narrow]
+        types = [pa.repeat(values.dtype.str, len(runs.values)) for values in narrow]
+        yield pa.record_batch([runs.values, *packed, *types], ["group", "counts", "slots", "count_type", "slot_type"])
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    are_natural = np.issubdtype(values.dtype, np.integer) and values.min() >= 0
+    return values.astype(np.min_scalar_type(values.max()) if are_natural else float)
 
 
 def added_up(parts: Iterable[Sums]) -> Sums:
@@ -103,27 +121,41 @@ def merge_sums(batches: Batches) -> Batches:
 
 
 def _derivatives(packed: dict) -> Iterator[Sums]:
-    n_rows, n_positive = np.frombuffer(packed["counts"]).reshape(-1, 2).T
-    slots = np.ascontiguousarray(np.frombuffer(packed["slots"], np.uint32).reshape(len(n_rows), -1).T, np.int64)
+    n_rows, n_positive = np.frombuffer(packed["counts"], packed["count_type"]).reshape(-1, 2).T.astype(float, "C")
+    slots = np.frombuffer(packed["slots"], packed["slot_type"]).reshape(len(n_rows), -1).T.astype(np.int64, "C")
     log_odds = np.frombuffer(packed["weights"])[slots].sum(axis=0) if packed["weights"] else np.zeros(len(n_rows))
     loss, slope, curvature = _log_loss(log_odds, n_positive, n_rows - n_positive)
     first_row = np.bincount(slots.ravel(), np.tile(slope, len(slots)))
     first_row[0] = loss.sum()
     yield Sums(np.flatnonzero(first_row), first_row[first_row != 0])
 
-    width, (firsts, seconds) = len(first_row), np.triu_indices(len(slots))
-    step = max(1, MAX_HELD_CELLS // len(firsts))
-    for start in range(0, len(n_rows), step):
-        some = slots[:, start : start + step]
-        pairs = ((some * width)[firsts] + some[seconds]).ravel()
-        is_narrow = width * width <= 4 * len(pairs)
-        cells, places = (np.arange(width * width), pairs) if is_narrow else np.unique(pairs, return_inverse=True)
-        amounts = np.bincount(places, np.tile(curvature[start : start + step], len(firsts)), len(cells))
+    width, n_pairs = len(first_row), slots.size * (len(slots) + 1) // 2
+    is_narrow = width * width <= min(n_pairs, 4 * MAX_HELD_CELLS)
+    for cells, amounts in (_dense_products if is_narrow else _sparse_products)(slots, curvature, width):
         rows, columns = np.divmod(cells, width)
         counts = (columns > 0) & (amounts != 0)
         yield Sums((rows * 2**32 + columns)[counts], amounts[counts])
 
 
+def _dense_products(slots: np.ndarray, curvature: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The curvature summed per pair of slots, numbered first * ``width`` + second, in a table of all pairs."""
+    amounts, repeated = np.zeros(width * width), np.tile(curvature, len(slots))
+    for at, firsts in enumerate(slots):
+        pairs = (firsts * width + slots[at:]).ravel()
+        np.add.at(amounts, pairs, repeated[: len(pairs)])
+    yield np.flatnonzero(amounts), amounts[amounts != 0]
+
+
+def _sparse_products(slots: np.ndarray, curvature: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``_dense_products`` by sorting, for a model so wide that few of its pairs occur."""
+    firsts, seconds = np.triu_indices(len(slots))
+    step = max(1, MAX_HELD_CELLS // len(firsts))
+    for start in range(0, len(curvature), step):
+        some = slots[:, start : start + step]
+        cells, places = np.unique(((some * width)[firsts] + some[seconds]).ravel(), return_inverse=True)
+        yield cells, np.bincount(places, np.tile(curvature[start : start + step], len(firsts)), len(cells))
+
+
 def _log_loss(log_odds: np.ndarray, n_positive: np.ndarray, n_negative: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each pattern's loss and its first two derivatives, without cancellation far out in the tails."""
     loss_if_positive, loss_if_negative = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
