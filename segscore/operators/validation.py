@@ -1,15 +1,21 @@
 """Cross-validation that learns all folds in the same passes over the rows."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segscore.functions import sql_text
+from segscore.functions.features import named
 from segscore.operators.codebook import Codebook
 from segscore.operators.histogram import summed_counts, value_counts
 from segscore.operators.levels import levels_from_counts
-from segscore.operators.logistic import count_patterns, fit_regressions
+from segscore.operators.logistic import fit_regressions
 from segscore.operators.ranking import auc
+from segscore.session import materialize
+
+_TRAINING_COUNTS, _TEST_COUNTS = ("_train_rows", "_train_positives"), ("_test_rows", "_test_positives")
 
 
 def cross_validate(
@@ -34,14 +40,18 @@ def cross_validate(
         .agg(*summed_counts())
     )
     codebook = Codebook.from_levels(levels_from_counts(training_counts, ["fold"]), features, "fold")
-    patterns = count_patterns(codebook.encode(for_every_fold(dealt)), label, ["fold", "is_training"])
-    regressions = fit_regressions(patterns.where("is_training"), codebook)
+    encoded = codebook.encode(_samples_per_fold(_merge_alike(dealt, codebook, label, n_folds), n_folds))
+    patterns = materialize(encoded.select("fold", "hot_positions", *_TRAINING_COUNTS, *_TEST_COUNTS))
+    training = patterns.withColumnsRenamed(dict(zip(_TRAINING_COUNTS, ("n_rows", "n_positive")))).where("n_rows > 0")
+    scored = fit_regressions(training, codebook).fitted_scores(patterns)
+    both = f"stack(2, true, {', '.join(_TRAINING_COUNTS)}, false, {', '.join(_TEST_COUNTS)})"
+    scores = scored.selectExpr("fold", "score", f"{both} as (is_training, n_rows, n_positive)").where("n_rows > 0")
 
     def of_sample(is_training: bool, name: str) -> Column:
         return F.max(F.when(F.col("is_training") == is_training, F.col(name)))
 
     return (
-        auc(regressions.fitted_scores(patterns), ["fold", "is_training"])
+        auc(scores, ["fold", "is_training"])
         .groupBy("fold")
         .agg(
             of_sample(True, "n_rows").alias("n_train"),
@@ -51,3 +61,34 @@ def cross_validate(
         )
         .where(F.col("n_test").isNotNull())
     )
+
+
+def _merge_alike(dealt: DataFrame, codebook: Codebook, label: str, n_folds: int) -> DataFrame:
+    """One row for all that every fold encodes alike, with their ``_rows`` and ``_positives`` listed by own fold.
+
+    Where all folds bin a feature, a value is raised to the next cut of any fold, which leaves it in the same bins.
+    """
+    raised = {}
+    for name in codebook.features:
+        cuts = [codebook.cuts.get((fold, name)) for fold in codebook.variables]
+        if cuts and None not in cuts:
+            points, number = sorted(set().union(*cuts)), sql_text.feature_number(dealt.schema[name])
+            n_below = " + ".join(f"int({number} > {sql_text.pick([point], 'double', '0')})" for point in points)
+            next_cut = sql_text.pick([*points, sys.float_info.max], "double", n_below)
+            raised[name] = F.expr(sql_text.compiled_apart(next_cut)).alias(name)
+
+    def by_fold(amount: Column) -> Column:
+        return F.array(*[F.sum(F.when(F.col("own_fold") == fold, amount).otherwise(0)) for fold in range(n_folds)])
+
+    values = [raised.get(name, named(name)) for name in codebook.features]
+    alike = dealt.select(*values, "own_fold", named(label)).groupBy(*map(named, codebook.features))
+    return alike.agg(by_fold(F.lit(1)).alias("_rows"), by_fold(named(label)).alias("_positives"))
+
+
+def _samples_per_fold(merged: DataFrame, n_folds: int) -> DataFrame:
+    """A copy of ``_merge_alike`` output for each ``fold``, with the counts that it trains on and is tested on."""
+    samples = {}
+    for listed, train, test in zip(("_rows", "_positives"), _TRAINING_COUNTS, _TEST_COUNTS):
+        own = F.get(listed, F.col("fold"))
+        samples |= {train: sum(F.get(listed, fold) for fold in range(n_folds)) - own, test: own}
+    return merged.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1)))).withColumns(samples)
