@@ -24,7 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 # Parts of tallies, each with the number of its probe.
 Tallies = Iterator[tuple[int, np.ndarray]]
 
-PACKED_SCHEMA = "rows binary"
+PACKED_SCHEMA = "cell int, rows binary"
 COUNT_SCHEMA = "probe long, tally binary"
 FINDING_SCHEMA = (
     "probe long, gain double, cell long, next_cell long, below double, above double, n_right long, "
@@ -33,6 +33,8 @@ FINDING_SCHEMA = (
 # A task hands on the single values that it has gathered once they are this many.
 MAX_HELD_VALUES = 200_000
 PIECE_BYTES = 1024
+# Packed rows are put in order this many bytes at a time.
+MAX_SORTED_BYTES = 2**23
 # Rows are routed and counted this many at a time.
 ROWS_PER_STEP = 8192
 
@@ -102,10 +104,14 @@ class Routes:
         return node
 
 
+def _per_piece(record_bytes: int) -> int:
+    return max(1, PIECE_BYTES // record_bytes)
+
+
 def _pieces(records: np.ndarray) -> pa.Array:
     """The bytes of some records, cut between records into values of at most ``PIECE_BYTES`` or one record."""
     size = records.nbytes // len(records)
-    ends = np.append(np.arange(0, records.nbytes, max(1, PIECE_BYTES // size) * size), records.nbytes)
+    ends = np.append(np.arange(0, records.nbytes, _per_piece(size) * size), records.nbytes)
     buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(records.tobytes())]
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
 
@@ -117,13 +123,28 @@ def _joined(pieces: pa.Array, record_type: np.dtype) -> np.ndarray:
     return np.frombuffer(content[ends[0] : ends[len(pieces)]], record_type)
 
 
-def pack_rows(layout: Layout, listed: Sequence[pa.Array], batches: Batches) -> Batches:
-    """Turn batches of features and label into pieces of packed rows.
+def pack_rows(layout: Layout, listed: Sequence[pa.Array], leading: int, batches: Batches) -> Batches:
+    """Turn batches of features and label into pieces of packed rows that are close in the ``leading`` feature.
 
-    ``listed`` has, per feature, its cells' highest values or their categories.
+    ``listed`` has, per feature, its cells' highest values or their categories. A piece names that feature's
+    ``cell`` in its first row if it is a range of several values.
     """
+
+    def in_pieces(parts: list[np.ndarray]) -> pa.RecordBatch:
+        rows = np.concatenate([part.view(np.uint8) for part in parts]).view(layout.row_type)
+        rows = rows.take(np.argsort(rows["cells"][:, leading], kind="stable"))
+        cells = rows["cells"][:: _per_piece(rows.itemsize), leading].astype(np.int32)
+        is_range = layout.lowest[cells] < layout.highest[cells]
+        return pa.record_batch({"cell": pa.array(cells, mask=~is_range), "rows": _pieces(rows)})
+
+    held, n_held = [], 0
     for batch in filter(len, batches):
-        yield pa.record_batch({"rows": _pieces(_packed(layout, listed, batch))})
+        held.append(_packed(layout, listed, batch))
+        if (n_held := n_held + held[-1].nbytes) > MAX_SORTED_BYTES:
+            yield in_pieces(held)
+            held, n_held = [], 0
+    if held:
+        yield in_pieces(held)
 
 
 def _packed(layout: Layout, listed: Sequence[pa.Array], batch: pa.RecordBatch) -> np.ndarray:

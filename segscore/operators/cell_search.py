@@ -1,9 +1,10 @@
 """Finding the exact best split of all open tree nodes in one or two light passes over the rows.
 
-Rows are converted once to cell numbers. In each pass every task counts its rows per node and cell, the
-counts are shuffled by node, and only what each node's search found comes back. A small node counts
-every value at once. A large one first counts ranges of values, which bounds what a cut inside each
-could gain, and then the values of just those ranges that could win.
+Rows are converted once to cell numbers, and dealt out by the ranges of the feature with the most values.
+In each pass every task counts its rows per node and cell, the counts are shuffled by node, and only what
+each node's search found comes back. A small node counts every value at once. A large one first counts
+ranges of values, which bounds what a cut inside each could gain, and then the values of just those
+ranges that could win.
 """
 
 import math
@@ -26,7 +27,7 @@ from segscore.kernels.node_counts import Probe
 from segscore.operators.histogram import is_continuous
 from segscore.operators.splits import Split
 from segscore.operators.tree import LEFT, RIGHT, ROOT, Node
-from segscore.session import in_few_tasks, materialize
+from segscore.session import in_few_tasks, materialize, shuffle_partitions
 from segscore.sources.tables import fetch_bounded
 
 # The most cells that may travel with the tasks.
@@ -35,8 +36,6 @@ MAX_CELLS = 30_000
 MAX_CELLS_PER_PASS = 4_000_000
 # About the most single values that one probe, and so one task, is given.
 MAX_PROBE_VALUES = 500_000
-# Fewer packed pieces than this take less time to count than a task takes to start.
-MIN_PIECES_PER_TASK = 2000
 
 # A node's path, and a flag for each cell that is to be counted value by value.
 Request = tuple[str, np.ndarray]
@@ -82,8 +81,10 @@ class CellSearch:
         listed = [own["highest" if cut else "category"].combine_chunks() for own, cut in zip(self._cells, is_cut)]
         inputs = [_input(rows.schema[name], is_cut[at]).alias(f"input_{at}") for at, name in enumerate(features)]
         labelled = rows.select(*inputs, named(label).alias("label"))
-        pack = partial(node_counts.pack_rows, self._layout, listed)
-        self._packed = _on_idle_cores(materialize(labelled.mapInArrow(pack, node_counts.PACKED_SCHEMA)))
+        leading = int(np.add.reduceat(self._n_values, starts[:-1]).argmax())
+        pack = partial(node_counts.pack_rows, self._layout, listed, leading)
+        n_ranges = int(self._is_range[starts[leading] : starts[leading + 1]].sum())
+        self._packed = materialize(_by_range(labelled.mapInArrow(pack, node_counts.PACKED_SCHEMA), n_ranges))
 
     def __call__(self, nodes: Mapping[str, Node], open_paths: Sequence[str]) -> dict[str, Split]:
         """The best split of each of ``open_paths`` that has one."""
@@ -133,13 +134,16 @@ class CellSearch:
         return node_counts.Routes(*tests, np.array(children), numbers[ROOT], depth, len(open_paths))
 
 
-def _on_idle_cores(packed: DataFrame) -> DataFrame:
-    """Deal the pieces out anew if they came from so few input splits that every pass would leave most cores idle."""
-    n_splits, n_cores = packed.rdd.getNumPartitions(), packed.sparkSession.sparkContext.defaultParallelism
-    if 2 * n_splits > n_cores:
-        return packed
-    n_tasks = min(n_cores, packed.count() // MIN_PIECES_PER_TASK)
-    return materialize(packed.repartition(n_tasks)) if n_tasks > n_splits else packed
+def _by_range(pieces: DataFrame, n_ranges: int) -> DataFrame:
+    """Bring the pieces of a range together, so that in every pass equal values are added up before the shuffle.
+
+    Pieces outside any range go anywhere, and ranges are divided if they are too few to fill all partitions evenly.
+    """
+    n_parts = math.ceil(4 * shuffle_partitions(pieces.sparkSession) / max(n_ranges, 1))
+    anywhere = F.xxhash64("rows")
+    part = F.when(F.col("cell").isNull(), anywhere).otherwise(F.pmod(anywhere, n_parts))
+    # Stored first: a task that is run again may get its rows in another order, and must not deal them out anew.
+    return materialize(pieces).repartition("cell", part).sortWithinPartitions("cell").select("rows")
 
 
 def _input(field: StructField, is_cut: bool) -> Column:
