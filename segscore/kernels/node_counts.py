@@ -126,8 +126,9 @@ def _joined(pieces: pa.Array, record_type: np.dtype) -> np.ndarray:
 def pack_rows(layout: Layout, listed: Sequence[pa.Array], leading: int, batches: Batches) -> Batches:
     """Turn batches of features and label into pieces of packed rows that are close in the ``leading`` feature.
 
-    ``listed`` has, per feature, its cells' highest values or their categories. A piece names that feature's
-    ``cell`` in its first row if it is a range of several values.
+    A row lists its continuous features and last its label as ``numbers``, and the other features as ``texts``.
+    ``listed`` has, per feature, its cells' highest values or their categories. A piece names the leading
+    feature's ``cell`` in its first row if that is a range of several values.
     """
 
     def in_pieces(parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -148,17 +149,20 @@ def pack_rows(layout: Layout, listed: Sequence[pa.Array], leading: int, batches:
 
 
 def _packed(layout: Layout, listed: Sequence[pa.Array], batch: pa.RecordBatch) -> np.ndarray:
-    *columns, labels = batch.columns
+    numbers, texts = batch["numbers"].flatten().to_numpy().reshape(len(batch), -1).T, batch["texts"].flatten()
+    text_places = np.arange(len(texts)).reshape(len(batch), -1).T
+    of_kind = {True: iter(numbers), False: map(texts.take, text_places)}
+    columns = [next(of_kind[is_continuous]) for is_continuous in layout.is_continuous]
     rows = np.empty(len(batch), layout.row_type)
     for at, (column, values) in enumerate(zip(columns, listed)):
         if layout.is_continuous[at]:
-            own_cell = np.searchsorted(values.to_numpy(), column.to_numpy())
+            own_cell = np.searchsorted(values.to_numpy(), column)
         else:
             own_cell = pc.index_in(column, values).fill_null(len(values)).to_numpy()
         rows["cells"][:, at] = layout.starts[at] + own_cell
     for place, at in enumerate(layout.thinned):
-        rows["numbers"][:, place] = columns[at].to_numpy()
-    rows["label"] = labels.to_numpy()
+        rows["numbers"][:, place] = columns[at]
+    rows["label"] = numbers[-1]
     return rows
 
 

@@ -79,8 +79,7 @@ class CellSearch:
         self._tests: dict[str, tuple[int, float, float]] = {}
 
         listed = [own["highest" if cut else "category"].combine_chunks() for own, cut in zip(self._cells, is_cut)]
-        inputs = [_input(rows.schema[name], is_cut[at]).alias(f"input_{at}") for at, name in enumerate(features)]
-        labelled = rows.select(*inputs, named(label).alias("label"))
+        labelled = _as_lists(rows, features, is_cut, label)
         leading = int(np.add.reduceat(self._n_values, starts[:-1]).argmax())
         pack = partial(node_counts.pack_rows, self._layout, listed, leading)
         n_ranges = int(self._is_range[starts[leading] : starts[leading + 1]].sum())
@@ -146,6 +145,17 @@ def _by_range(pieces: DataFrame, n_ranges: int) -> DataFrame:
     return materialize(pieces).repartition("cell", part).sortWithinPartitions("cell").select("rows")
 
 
+def _as_lists(rows: DataFrame, features: Sequence[str], is_cut: Sequence[bool], label: str) -> DataFrame:
+    """The input of ``pack_rows``: two lists, because every column adds to the cost of handing a row to Python."""
+    inputs = {True: [], False: []}
+    for name, cut in zip(features, is_cut):
+        inputs[cut].append(_input(rows.schema[name], cut))
+    return rows.select(
+        F.array(*inputs[True], named(label).cast("double")).alias("numbers"),
+        F.array(*inputs[False]).cast("array<string>").alias("texts"),
+    )
+
+
 def _input(field: StructField, is_cut: bool) -> Column:
     if not is_cut:
         return category_text(field)
