@@ -206,6 +206,12 @@ class Codebook:
         found = ", ".join(f"get({own}, get(hot_positions, {at}))" for at in range(len(self.features)))
         return F.expr(f"slice(array({found}), 1, size(hot_positions))")
 
+    def with_entries(self, encoded: DataFrame, entries: Mapping[Group, Sequence], kind: str, name: str) -> DataFrame:
+        """Add the ``hot_entries`` as the column ``name``, which later expressions may use any number of times."""
+        # A projection finds the group's entries once. Inside a generator, each term would have its own code for it.
+        found = encoded.withColumn("_hot", self.hot_entries(entries, kind))
+        return found.withColumn(name, computed_once(F.col("_hot"))).drop("_hot")
+
     def _gathered(self, entries: Mapping[Group, Sequence], kind: str) -> Column:
         """``hot_entries`` for numbers that are too many for a literal, and travel with the tasks instead."""
         own = [np.array(entries[group], {"int": np.int32, "double": float}[kind]) for group in self.variables]
@@ -241,8 +247,7 @@ class Codebook:
         Also returns that group's variable list. It has no cuts, since each source group keeps its own.
         """
         merged, moves = self._merged_tables(name) if self.overflow else self._merged_lists(name)
-        moved = self.hot_entries(moves, "int")
-        return encoded.withColumn("hot_positions", computed_once(moved)).withColumn(self.by, F.lit(name)), merged
+        return self.with_entries(encoded, moves, "int", "hot_positions").withColumn(self.by, F.lit(name)), merged
 
     def _merged_lists(self, name: str) -> tuple["Codebook", dict[Group, Sequence[int]]]:
         merged = sorted({variable for names in self.variables.values() for variable in names})

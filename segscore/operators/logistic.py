@@ -13,7 +13,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscore.functions.constants import computed_once
 from segscore.kernels.newton_steps import INTERCEPT_POSITION
 from segscore.operators import newton
 from segscore.operators.codebook import Codebook, Group
@@ -50,7 +49,7 @@ class Regressions:
         """``score_rows`` for encoded rows or patterns."""
         terms = [F.coalesce(F.get("_weights", at), F.lit(0.0)) for at in range(len(self.codebook.features))]
         intercept = self.codebook.per_group({group: weights[-1] for group, weights in self.weights.items()}, "double")
-        weighted = encoded.withColumn("_weights", computed_once(self.codebook.hot_entries(self.weights, "double")))
+        weighted = self.codebook.with_entries(encoded, self.weights, "double", "_weights")
         return weighted.withColumn(name, _chance(sum(terms, intercept))).drop("_weights")
 
     def explain(self, rows: DataFrame, n_risks: int) -> DataFrame:
