@@ -38,11 +38,14 @@ def train_stage_by_stage(spark: SparkSession, data_dir: str, output: str | None
         "segment", "position", F.struct("variable_name", "woe").alias("variable")
     )
     bins, weights = (read_table(spark, regression, name) for name in ("model_bins", "model_weights"))
-    scored = regressions_of(bins, weights, FEATURES).score(read_table(spark, encoding, "matrix"))
-    explained = with_hot_entries(scored, "member_id", described, "segment", "variables").select(
-        F.col("member_id").alias(KEY),
+    # Joined while a row's variables are still positions: their names would be most of what is shuffled and sorted.
+    matrix = read_table(spark, encoding, "matrix").select(F.col("member_id").alias(KEY), "segment", "hot_positions")
+    encoded = segmented.withColumnRenamed("segment", "_tree_segment").join(matrix, KEY)
+    scored = regressions_of(bins, weights, FEATURES).score(encoded)
+    return with_hot_entries(scored, KEY, described, "segment", "variables").select(
+        *segmented.drop("segment").columns,
+        F.col("_tree_segment").alias("segment"),
         F.col("variables.variable_name").alias("variable_names"),
         F.aggregate("variables.woe", F.lit(0.0), lambda total, woe: total + woe).alias("woe_sum"),
         "lr_proba",
     )
-    return segmented.join(explained, KEY)

@@ -82,3 +82,12 @@ def test_without_both_outcomes_there_is_no_risk_list(spark, tmp_path):
     tables = odd_tables.build()
     tables["enrolments"] = [row for row in tables["enrolments"] if row["service_status"] != "Quit"]
     assert global_model.global_model_risk_list(spark, odd_tables.write(tables, tmp_path)).collect() == []
+
+
+def test_chained_stages_name_the_variables_only_after_their_join(spark, odd_dir, capsys):
+    found = stages.train_stage_by_stage(spark, odd_dir)
+    from_tree = ["enrolment_id", "completed", "leaf_id", "dt_proba", "segment"]
+    assert found.columns == [*from_tree, "variable_names", "woe_sum", "lr_proba"]
+    found.explain()
+    above, _, joined = capsys.readouterr().out.partition("Join")
+    assert "variable_names" in above and "hot_positions" in joined and "variable_names" not in joined
