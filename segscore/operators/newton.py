@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from segscore.kernels import derivatives, newton_steps
 from segscore.operators.keys import is_small
-from segscore.session import cached, in_few_tasks, materialize
+from segscore.session import cached, in_few_tasks, materialize, small_batches
 
 MAX_PASSES = 200
 # The sums of more tasks than this are added up in two steps, so that no task receives them all.
@@ -31,7 +31,8 @@ def minimise(patterns: DataFrame) -> DataFrame:
     held is packed again from there.
     """
     in_runs = patterns.select("group", "hot_positions", "n_rows", "n_positive").sortWithinPartitions("group")
-    with cached(in_runs.mapInArrow(derivatives.pack_patterns, derivatives.PACKED_SCHEMA)) as packed:
+    packed = in_runs.mapInArrow(derivatives.pack_patterns, derivatives.PACKED_SCHEMA)
+    with small_batches(patterns.sparkSession), cached(packed):
         searches = _finished_searches(in_few_tasks(packed))
     return searches.mapInArrow(newton_steps.list_weights, newton_steps.WEIGHT_SCHEMA)
 
