@@ -12,6 +12,8 @@ import pyarrow as pa
 
 Edge = dict[str, int | float | None]
 
+# Cuts are tried this many at a time.
+CUTS_PER_STEP = 2**14
 _EDGE = pa.struct({"rows": pa.int64(), "positives": pa.int64(), "cut": pa.float64()})
 
 
@@ -50,13 +52,18 @@ class _Stretch:
     def best_edge(self, edges: Sequence[Edge], min_rows: int) -> tuple[float, Edge | None]:
         """The gain and the edge of the best cut after any value, within its bin. Ties go to the lowest."""
         ends = np.array([[edge[count] for edge in edges] for count in ("rows", "positives")])
-        upper = np.maximum(np.searchsorted(ends[0], self.upto[0]), 1)
-        gains = impurity_drops(self.upto - ends[:, upper - 1], ends[:, upper] - self.upto, min_rows)
-        gains *= self.numbers < self.following
-        if not gains.any():
+        gain, at = 0.0, None
+        for start in range(0, len(self.numbers), CUTS_PER_STEP):
+            step = slice(start, start + CUTS_PER_STEP)
+            upto = self.upto[:, step]
+            upper = np.maximum(np.searchsorted(ends[0], upto[0]), 1)
+            gains = impurity_drops(upto - ends[:, upper - 1], ends[:, upper] - upto, min_rows)
+            gains *= self.numbers[step] < self.following[step]
+            if gains.max() > gain:
+                gain, at = gains.max(), start + gains.argmax()
+        if at is None:
             return 0.0, None
-        at = gains.argmax()
-        return gains[at], _edge(*self.upto[:, at], cut_between(self.numbers[at], self.following[at]))
+        return gain, _edge(*self.upto[:, at], cut_between(self.numbers[at], self.following[at]))
 
     def median_edge(self, rows_total: int) -> Edge | None:
         """The edge at the first value that has half of all rows up to it: the median, unless one came earlier."""

@@ -19,7 +19,7 @@ from segscore.kernels.cuts import search_feature, search_stretches
 from segscore.operators.histogram import Histogram, median_here, rank_values, summed_counts, value_counts
 from segscore.operators.keys import join_group_facts, salt_of
 from segscore.operators.ordered import running_totals
-from segscore.session import materialize
+from segscore.session import materialize, small_batches
 
 VALUES_PER_STRETCH = 8192
 _EDGE = "struct<rows: bigint, positives: bigint, cut: double>"
@@ -74,7 +74,9 @@ def _search_across_tasks(values: Histogram, limits: BinLimits) -> DataFrame:
     def add_best_cut(with_edges: DataFrame) -> DataFrame:
         needed = with_edges.select(*keys, "edges", "values", "before", "next_number")
         tried = needed.mapInArrow(partial(search_stretches, limits.min_bin_rows), schema)
-        return materialize(tried.groupBy(keys).agg(extended.alias("edges"), F.min("median_edge").alias("median_edge")))
+        chosen = tried.groupBy(keys).agg(extended.alias("edges"), F.min("median_edge").alias("median_edge"))
+        with small_batches(chosen.sparkSession):
+            return materialize(chosen)
 
     open_ends = F.array(_open_end(F.lit(0), F.lit(0)), _open_end(F.col("rows_total"), F.col("positives_total")))
     found = add_best_cut(stretches.withColumn("edges", open_ends))
