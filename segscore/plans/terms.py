term_refresh_merge: shuffle the enrolments once

Symptom: Refreshing a term wrote and read 599 MB of shuffle for 0.07 GB of input.
Evidence: The full join with the applicants loses its partitioning, so all 2.6 million merged rows (249 MB) were shuffled again only to pick up their statuses.
Fix: Put applicants and latest statuses together first, by a union and a window that stay partitioned by id, and join the enrolments to them once. Nothing new is broadcast.
Effect: at 1 GB of input CPU 854 -> 756 s, shuffle 6.15 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 239 -> 235 MB; at 6 GB of input CPU 3389 -> 2899 s, shuffle 36.97 -> 21.83 GB, spill 0.00 -> 0.00 GB, read 8.16 -> 8.16 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 897 -> 782 s, shuffle 6.09 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 239 -> 235 MB.

@@ -1,6 +1,6 @@
 """The turn of a term: bringing the training table up to date and retraining on it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segscore.operators.cleaning import has_both_labels
@@ -31,17 +31,15 @@ _RETRAIN_SCHEMA = (
 def merge_term(enrolments: DataFrame, applicants: DataFrame, updates: DataFrame) -> DataFrame:
     """``enrolments`` with applicants upserted and latest statuses applied, and each row's ``change_kind``.
 
-    Applicants and updates are reduced to one row per enrolment first, so no join key is hot.
+    Applicants and updates are reduced to one row per enrolment first, so no join key is hot and the
+    enrolments are shuffled only once.
     """
-    applications = applicants.select(KEY, *_FROM_APPLICANT).distinct()
-    reported = updates.dropna(subset=[KEY, STATUS]).select(KEY, STATUS, *UPDATE_ORDER)
-    statuses = latest_per_key(reported, KEY, UPDATE_ORDER).select(KEY, F.col(STATUS).alias("new_status"))
+    applicant = F.col("applicant")
     joined = (
         enrolments.withColumn("is_known", F.lit(True))
-        .join(applications.select(KEY, F.struct(*_FROM_APPLICANT).alias("applicant")), KEY, "full")
-        .join(statuses, KEY, "left")
+        .join(_term_changes(applicants, updates), KEY, "full")
+        .where(F.col("is_known") | applicant.isNotNull())
     )
-    applicant = F.col("applicant")
     upserted = {name: applicant[name] for name in _FROM_APPLICANT} | {
         "start_year": F.year(applicant["service_start_date"]),
         "start_month": F.month(applicant["service_start_date"]),
@@ -53,6 +51,21 @@ def merge_term(enrolments: DataFrame, applicants: DataFrame, updates: DataFrame)
     return joined.withColumns(merged | {"change_kind": change_kind}).select(*RAW_COLUMNS, "change_kind")
 
 
+def _term_changes(applicants: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per enrolment id its ``applicant`` and its ``new_status``, one of which may be null.
+
+    A window and not a full join, whose result Spark would shuffle again for the next join on the same key.
+    """
+    distinct = applicants.select(KEY, *_FROM_APPLICANT).distinct()
+    applications = distinct.select(KEY, F.struct(*_FROM_APPLICANT).alias("applicant"))
+    reported = updates.dropna(subset=[KEY, STATUS]).select(KEY, STATUS, *UPDATE_ORDER)
+    statuses = latest_per_key(reported, KEY, UPDATE_ORDER).select(KEY, F.col(STATUS).alias("new_status"))
+    same_id = Window.partitionBy(KEY)
+    per_id = {"new_status": F.max("new_status").over(same_id), "n_applications": F.count("applicant").over(same_id)}
+    changes = applications.unionByName(statuses, allowMissingColumns=True).withColumns(per_id)
+    return changes.where(F.col("applicant").isNotNull() | (F.col("n_applications") == 0)).drop("n_applications")
+
+
 def _term_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("enrolments", "applicants", "status_updates")]
 
