op4_license_scan: look word separators up in a table

Symptom: The license scan took 428 CPU seconds a GB, nearly all in its two passes over the texts.
Evidence: Both passes match words by a negated class of four ranges, which Java tests through a chain of calls for every character. The second pass does little more than count words and still took 103 s of JVM CPU, against 112 s for the first.
Fix: List the same separators one by one, so that the regex engine needs one table lookup a character. Words, votes and matches stay as they were.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 762 -> 274 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6357 -> 1267 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 73 -> 24 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 304 -> 187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -17,8 +17,10 @@ from segscore.functions.constants import computed_once, constant, pick
 from segscore.llm.frames import ascii_lower, broadcast_if_small, unused_name, whole_text, with_lookup
 from segscore.llm.license_templates import TEMPLATES, Template
 
+# Listed one by one: Java looks single characters up in a table, but tests every range by calls of its own.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 # Digits, letters and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = f"[^{SEPARATORS}]+"
 GRAM_WORDS = 3
 # A shorter template is a name, in which every word counts.
 MIN_NOTICE_WORDS = 10

@@ -68,3 +68,22 @@ def test_other_columns_pass_and_an_empty_table_stays_empty(spark, nothing_is_sma
     [row] = scan_licenses(docs, [Template("zlib", "zlib")]).collect()
     assert (row["_words"], row.spans, row.n_words, row.licenses) == ("own", "own", 3, [(1, 2, 0, "zlib", 1)])
     assert scan_licenses(docs.limit(0)).collect() == []
+
+
+def test_words_are_matched_by_a_list_of_characters_and_not_by_ranges(spark):
+    plan = physical_plan(scan_licenses(texts_table(spark, [(1, "MIT License")])))
+    classes = re.findall(r"\[\^(.*?)\]", plan)
+    assert classes
+    assert not any("-" in characters for characters in classes)
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    # Texts made up for the test: a name with each control character, sign or letter in place of its space.
+    between = [*map(chr, range(0x180)), "\N{EM SPACE}", "\N{KELVIN SIGN}", "\N{GRINNING FACE}"]
+    rows = [(number % 7 or None, f"MIT{character}License") for number, character in enumerate(between)]
+    rows += [rows[0], rows[1], (1, None), (None, None), (2, ""), (3, " _-\n")]
+    found = scan_licenses(texts_table(spark, rows)).select("doc_id", "text", "n_words", "licenses.label")
+    assert unordered(found.collect()) == unordered(
+        (doc_id, text, len(words_of(text)), ["mit"] if words_of(text) == ["mit", "license"] else [])
+        for doc_id, text in rows
+    )
