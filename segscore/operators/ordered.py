@@ -29,12 +29,16 @@ def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     return numbered.repartitionById(shuffle_partitions(rows.sparkSession), "block")
 
 
-def count_in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: str) -> DataFrame:
+def count_in_blocks(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], count: str, is_in_ranges: bool = False
+) -> DataFrame:
     """``in_blocks`` with ``<count>_upto``, the running total of a bigint column within each group and block.
 
     A window over blocks needs a second shuffle. Here each task adds up the range that it has just sorted.
+    With ``is_in_ranges``, the partitions already cut each group into ascending ranges, and nothing is shuffled.
     """
-    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    ranges = rows if is_in_ranges else rows.repartitionByRange(*by, *order)
+    in_order = ranges.sortWithinPartitions(*by, *order)
     # The hash skips nulls, and would not tell in which column one stands.
     group = F.xxhash64(F.lit(0), *by, *map(F.isnull, by))
     up_to_here = F.arrow_udf(counts_up_to_here, "long").asNondeterministic()(group, F.zeroifnull(count))

@@ -4,7 +4,7 @@ All take *scores*: a table with ``score``, ``n_rows`` and ``n_positive``, in whi
 more than once. Equal scores are merged before anything is sorted, so heavy ties cost nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,18 +21,43 @@ def as_scores(rows: DataFrame, score: Column | str, label: str) -> DataFrame:
     return rows.withColumns({"score": score, "n_rows": F.lit(1), "n_positive": F.col(label)})
 
 
-def distinct_scores(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group and score, with ``n_negative`` as well."""
-    merged = scores.groupBy(*by, "score").agg(*summed_counts())
-    return merged.withColumn("n_negative", F.col("n_rows") - F.col("n_positive"))
+def distinct_scores(scores: DataFrame, by: Sequence[str], *more_sums: Column) -> DataFrame:
+    """One row per group and score, with ``n_negative`` and any ``more_sums`` as well."""
+    return _with_negatives(scores.groupBy(*by, "score").agg(*summed_counts(), *more_sums))
 
 
-def auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_negatives(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("n_negative", F.col("n_rows") - F.col("n_positive"))
+
+
+def _scoped_ranges(scores: DataFrame, by: Sequence[str], scopes: Mapping[str, Column]) -> DataFrame:
+    """One row per group, ``scope`` and score, in partitions that are ranges of groups and scores.
+
+    A score is shuffled as one row that holds every scope's counts, and is copied to its scopes only afterwards.
+    """
+    sums, per_scope = [], []
+    for number, (scope, is_member) in enumerate(scopes.items()):
+        own_names = {name: f"{name}_{number}" for name in ("n_rows", "n_positive")}
+        sums += [F.sum(F.when(is_member, F.col(name)).otherwise(0)).alias(own) for name, own in own_names.items()]
+        counts = [F.col(own).alias(name) for name, own in own_names.items()]
+        per_scope.append(F.struct(F.lit(scope).alias("scope"), *counts))
+    ranges = distinct_scores(scores, by, *sums).repartitionByRange(*by, "score")
+    return _with_negatives(ranges.select(*by, "score", F.inline(F.array(*per_scope))).where(F.col("n_rows") > 0))
+
+
+def auc(scores: DataFrame, by: Sequence[str], scopes: Mapping[str, Column] | None = None) -> DataFrame:
     """Per group ``n_rows``, ``n_positive``, ``mean_score`` and the exact ``auc``.
 
     That is the chance that a positive outscores a negative, ties counting half; null without both.
     Pairs are counted inside each block of scores, and from the blocks' totals between blocks.
+
+    ``scopes`` names a few conditions on the rows, which may overlap. Each group then has a result for
+    every ``scope`` that holds some of its rows.
     """
+    if scopes:
+        merged, by = _scoped_ranges(scores, by, scopes), [*by, "scope"]
+    else:
+        merged = distinct_scores(scores, by)
     positives, negatives = F.col("n_positive").cast("double"), F.col("n_negative")
     across = Window.partitionBy(*by).orderBy("block").rowsBetween(*UP_TO_HERE)
     sums = [F.sum(name).alias(name) for name in ("n_rows", "n_positive", "n_negative", "wins", "score_sum")]
@@ -40,7 +65,7 @@ def auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         "wins": positives * (F.col("n_negative_upto") - negatives / 2),
         "score_sum": F.col("score") * F.col("n_rows"),
     }
-    blocks = count_in_blocks(distinct_scores(scores, by), by, ["score"], "n_negative").withColumns(per_score)
+    blocks = count_in_blocks(merged, by, ["score"], "n_negative", is_in_ranges=bool(scopes)).withColumns(per_score)
     totals = (
         blocks.groupBy(*by, "block")
         .agg(*sums)

@@ -14,6 +14,7 @@ from segscore.operators.evaluation import (
     recommend,
     scope_figure,
 )
+from segscore.operators.tree import SEGMENTS
 from segscore.plans import BY_SEGMENT, job
 from segscore.sources import students
 from segscore.sources.output import Output
@@ -67,9 +68,9 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def auc_by_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade both approaches by exact AUC on the same rows: each segment's, and all together."""
-    per_segment = ranking.distinct_scores(scores_by_approach(spark, data_dir), ["approach", "segment"])
-    scoped = per_segment.withColumn("scope", F.explode(F.array("segment", F.lit(ALL))))
-    graded = ranking.auc(scoped, ["approach", "scope"]).withColumn("auc_band", auc_band(F.col("auc")))
+    scores = scores_by_approach(spark, data_dir)
+    scopes = {segment: F.col("segment") == segment for segment in SEGMENTS} | {ALL: F.lit(True)}
+    graded = ranking.auc(scores, ["approach"], scopes).withColumn("auc_band", auc_band(F.col("auc")))
     return students.in_school_terms(graded.drop("mean_score"))
 
 
